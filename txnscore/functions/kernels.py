@@ -1,0 +1,104 @@
+"""NumPy routines that tasks apply to one Arrow batch at a time.
+
+They cover the two places where a SQL expression would be too large for the JVM to compile well: walking the
+trees of a forest, and the cross products of all pairs of columns.
+"""
+
+import sys
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The routines travel with the task, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def as_matrix(columns: list[pa.Array]) -> np.ndarray:
+    """Stack double columns into a (columns, rows) matrix in which null is NaN."""
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+
+
+class FlatTrees(NamedTuple):
+    """The nodes of a forest as parallel arrays. A leaf is its own left and right child."""
+
+    roots: np.ndarray
+    depths: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    vote: np.ndarray
+
+
+def summed_votes(trees: FlatTrees, values: np.ndarray) -> np.ndarray:
+    """For each column of the (features, rows) matrix, the sum over the trees of the reached leaf's vote."""
+    n_rows = values.shape[1]
+    rows = np.arange(n_rows)
+    feature_start = trees.feature * n_rows
+    votes = np.zeros(n_rows)
+    for node, depth in zip(trees.roots, trees.depths):
+        for _ in range(depth):
+            goes_right = values.take(feature_start.take(node) + rows) > trees.threshold.take(node)
+            node = trees.children.take(2 * node + goes_right)
+        votes += trees.vote.take(node)
+    return votes
+
+
+class PairMoments(NamedTuple):
+    """Square matrices whose entry [a, b] describes column a on the rows where a and b are both finite."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def pair_moments(values: np.ndarray) -> PairMoments:
+    """Count, mean, centred sums of squares and products, and range for all pairs of matrix rows."""
+    finite = np.isfinite(values)
+    present = finite.astype(float)
+    floor, ceiling = np.where(finite, values, np.inf), np.where(finite, values, -np.inf)
+
+    # Measuring from a typical value keeps the sums accurate for columns that lie far from zero.
+    origin = np.array([[np.median(row[ok][:101]) if ok.any() else 0.0] for row, ok in zip(values, finite)])
+    offsets = np.where(finite, values - origin, 0.0)
+    n = present @ present.T
+    sums = offsets @ present.T
+    means = sums / np.maximum(n, 1)
+
+    # Complete rows count for every pair alike; only the others need a look per partner column.
+    complete = finite.all(axis=0)
+    partners = finite[:, ~complete]
+
+    def extreme(reduce, filled, neutral):
+        shared = reduce(filled, axis=1, where=complete, initial=neutral)
+        rest = np.column_stack([shared, filled[:, ~complete]])
+        return np.column_stack([reduce(rest[:, np.append(True, ok)], axis=1) for ok in partners])
+
+    return PairMoments(
+        n=n,
+        mean=origin + means,
+        squares=(offsets * offsets) @ present.T - sums * means,
+        products=offsets @ offsets.T - sums * means.T,
+        low=extreme(np.min, floor, np.inf),
+        high=extreme(np.max, ceiling, -np.inf),
+    )
+
+
+def merge_pair_moments(first: PairMoments, second: PairMoments) -> PairMoments:
+    """The moments of two batches taken together (Chan, Golub and LeVeque, 1979)."""
+    n = first.n + second.n
+    share = second.n / np.maximum(n, 1)
+    shift = second.mean - first.mean
+    weighted_shift = first.n * share * shift
+    return PairMoments(
+        n=n,
+        mean=first.mean + share * shift,
+        squares=first.squares + second.squares + weighted_shift * shift,
+        products=first.products + second.products + weighted_shift * shift.T,
+        low=np.minimum(first.low, second.low),
+        high=np.maximum(first.high, second.high),
+    )
