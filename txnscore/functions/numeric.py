@@ -16,7 +16,7 @@ def quoted(name: str) -> str:
 
 def double_array(values: Iterable[float]) -> Column:
     """A constant array of doubles, handed to Spark in one call rather than one per value."""
-    return F.expr("array(" + ", ".join(f"double('{float(value)!r}')" for value in values) + ")")
+    return F.expr("cast(array(" + ", ".join(f"'{float(value)!r}'" for value in values) + ") AS array<double>)")
 
 
 def is_finite(column: Column | str) -> Column:
@@ -31,8 +31,8 @@ def finite_or_null(name: str) -> Column:
 
 def all_finite(names: Sequence[str]) -> Column:
     """True if every named column holds a finite number, else false; never null."""
-    checks = " AND ".join(f"abs({quoted(name)}) < double('inf')" for name in names)
-    return F.expr(f"coalesce({checks}, false)")
+    # Kept a plain conjunction: the optimizer copies a condition on k renamed columns 2^k times.
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND abs({name}) < double('inf')" for name in map(quoted, names)))
 
 
 def hour_number(seconds: str) -> Column:
@@ -55,6 +55,11 @@ def log_loss(margin: Column, label: Column) -> Column:
     return F.greatest(margin, F.lit(0.0)) - label * margin + F.log1p(F.exp(-F.abs(margin)))
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """The double rounded in floating point; `round` goes through a decimal object for every row."""
+    return F.rint(value * 10.0**decimals) / 10.0**decimals
+
+
 def decision(score: Column, cutoff: Column | float = 0.5) -> Column:
     """1.0 above the cut-off, 0.0 at or below it, null without a score."""
     return (score > cutoff).cast("double")

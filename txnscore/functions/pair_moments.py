@@ -1,48 +1,8 @@
-"""NumPy routines that tasks apply to one Arrow batch at a time.
+"""Centred sums of squares and products for all pairs of columns in a batch, by matrix products."""
 
-They cover the two places where a SQL expression would be too large for the JVM to compile well: walking the
-trees of a forest, and the cross products of all pairs of columns.
-"""
-
-import sys
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-
-# The routines travel with the task, so executors don't need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def as_matrix(columns: list[pa.Array]) -> np.ndarray:
-    """Stack double columns into a (columns, rows) matrix in which null is NaN."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
-
-
-class FlatTrees(NamedTuple):
-    """The nodes of a forest as parallel arrays. A leaf is its own left and right child."""
-
-    roots: np.ndarray
-    depths: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    vote: np.ndarray
-
-
-def summed_votes(trees: FlatTrees, values: np.ndarray) -> np.ndarray:
-    """For each column of the (features, rows) matrix, the sum over the trees of the reached leaf's vote."""
-    n_rows = values.shape[1]
-    rows = np.arange(n_rows)
-    feature_start = trees.feature * n_rows
-    votes = np.zeros(n_rows)
-    for node, depth in zip(trees.roots, trees.depths):
-        for _ in range(depth):
-            goes_right = values.take(feature_start.take(node) + rows) > trees.threshold.take(node)
-            node = trees.children.take(2 * node + goes_right)
-        votes += trees.vote.take(node)
-    return votes
 
 
 class PairMoments(NamedTuple):

@@ -1,35 +1,40 @@
-"""Strict readers for numbers in text.
+"""Strict rules for numbers and CSV lines.
 
-Spark's own casts also take `1.5d`, `0x1p3` and `infinity` for numbers. In payment data these are signs of a
-broken feed, so text is matched against a pattern before it is cast. All quantifiers are possessive: matching
-takes linear time and constant stack on lines of any length.
+The JVM also takes `1.5d`, `0x1p3` and `Infinity` for numbers. In payment data these are signs of a broken feed,
+so they count as unreadable here. All repetitions in the patterns are possessive: matching takes linear time and
+constant stack on lines of any length.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnscore.functions.numeric import quoted
-
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-_INTEGER_FIELD = r"^[+-]?+[0-9]++\z"
-_FIELD_PATTERNS = {
-    "int": _INTEGER_FIELD,
-    "bigint": _INTEGER_FIELD,
-    "double": rf"^(?: *+{DECIMAL} *+|NaN|-?Inf)\z",
-}
+FIELD_TYPES = ("int", "bigint", "double", "string")
 
 _CSV_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 
 
-def read_field(name: str, data_type: str) -> Column:
-    """A CSV field as `int`, `bigint` or `double`; null if it is empty or not of that type.
+def narrowest_type(field: str) -> Column:
+    """The position in `FIELD_TYPES` of the first type that a non-empty CSV field fits.
+
+    Integers are unpadded digits with an optional sign. Doubles are decimal numbers, which may have an exponent
+    and surrounding spaces, or one of NaN, Inf and -Inf.
+    """
+    text = F.col(field)
+    by_size = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(2)
+    is_double = text.rlike(rf"^(?: *+{DECIMAL} *+|NaN|-?Inf)\z")
+    return F.when(text.rlike(r"^[+-]?+[0-9]++\z"), by_size).when(is_double, 2).otherwise(3)
+
+
+def spoil_lax_numbers(line: Column) -> Column:
+    """The CSV line with `?` put into every field that only the JVM would read as a number.
 
-    Integers are unpadded digits with an optional sign. Doubles are decimal numbers, which may have an
-    exponent and surrounding spaces, or one of NaN, Inf and -Inf.
+    After this Spark's CSV parser accepts just the integers and doubles of `narrowest_type`. Nearly all lines
+    consist of plain characters and pass untouched.
     """
-    field = quoted(name)
-    return F.expr(f"if({field} RLIKE r'{_FIELD_PATTERNS[data_type]}', try_cast({field} AS {data_type}), NULL)")
+    lax = r'[^-+.,0-9eE" NaInf]|(?<!In)f|[-+ ]NaN|NaN '
+    return F.when(line.rlike(r'^[-+.,0123456789eE" ]*+\z'), line).otherwise(F.regexp_replace(line, lax, "?"))
 
 
 def is_blank(line: str) -> Column:
@@ -39,10 +44,9 @@ def is_blank(line: str) -> Column:
 
 def count_fields(line: str) -> Column:
     """Number of comma-separated fields in a line; a comma inside double quotes doesn't separate."""
-    unquoted = F.regexp_replace(line, r'"[^"]*+"', "")
-    return F.size(F.split(unquoted, ","))
+    return F.size(F.split(F.regexp_replace(line, r'"[^"]*+"', ""), ","))
 
 
-def has_stray_quote(line: str) -> Column:
-    """True if a double quote in the line neither encloses a whole field nor is doubled inside one."""
-    return ~F.col(line).rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+def is_well_formed(line: str, n_fields: int) -> Column:
+    """True if the line has so many fields, and every quote encloses a whole field or is doubled inside one."""
+    return F.col(line).rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{n_fields - 1}}}+\z")

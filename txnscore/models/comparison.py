@@ -3,50 +3,52 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
-from txnscore.functions.numeric import all_finite, decision, log_loss
-from txnscore.models.forest import Forest, score_with_first_trees
+from txnscore.functions.numeric import all_finite, decision, rounded
+from txnscore.models.forest import Forest
 from txnscore.models.logistic import LogisticModel, fit_logistic
-from txnscore.operators.curves import curve_areas, threshold_counts
 from txnscore.operators.prepare import usable
-from txnscore.operators.reshape import top_rows, with_columns_once
+from txnscore.operators.reshape import column_name, top_rows, with_columns_once
+from txnscore.operators.score_columns import judge_scores
 from txnscore.operators.separation import rank_by_ks
 from txnscore.operators.splits import TEST, TRAIN, split_by_time
-from txnscore.schema import COMPONENTS, KEY, LABEL, MODEL_FEATURES
+from txnscore.schema import COMPONENTS, KEY, MODEL_FEATURES
 from txnscore.sources.small import small_table
 
 # Scores are compared at this many decimals, so that the order of a sum can't make or break a tie.
 SCORE_DECIMALS = 9
 SECONDS_PER_DAY = 86_400
 
+_FIGURES = ("misclassified", "area_roc", "area_pr")
+
 
 def compare_models(rows: DataFrame, logistic: Mapping[str, LogisticModel], forests: Mapping[str, Forest]) -> DataFrame:
     """Per `kind` and `model_name`: the `misclassified` count and both curve areas on the usable rows."""
-    scores = {("logistic", name): (model.margin(), 0.0) for name, model in logistic.items()}
-    scores |= {("forest", name): (forest.probability(), 0.5) for name, forest in forests.items()}
-    candidates = small_table(
-        rows.sparkSession,
-        [(number, *model) for number, model in enumerate(scores)],
-        "model_no int, kind string, model_name string",
+    scores = [model.margin() for model in logistic.values()] + [forest.probability() for forest in forests.values()]
+    cutoffs = [0.0] * len(logistic) + [0.5] * len(forests)
+    return judge_scores(rows, [rounded(score, SCORE_DECIMALS) for score in scores], cutoffs).select(
+        F.when(F.col("column_no") < len(logistic), "logistic").otherwise("forest").alias("kind"),
+        column_name([*logistic, *forests]).alias("model_name"),
+        *_FIGURES,
     )
-    all_scores = F.array(*(score for score, _ in scores.values())).cast("array<double>")
-    cutoffs = F.lit([cutoff for _, cutoff in scores.values()]).cast("array<double>")
-    scored = rows.select(LABEL, all_scores.alias("scores")).select(LABEL, F.posexplode("scores").alias("model_no", "score"))
-    return _quality(scored, candidates, "model_no", "score", cutoffs[F.col("model_no")]).drop("model_no")
 
 
 def compare_forest_sizes(rows: DataFrame, forest: Forest, tree_counts: Sequence[int]) -> DataFrame:
     """Per `num_trees`: the `misclassified` count and both curve areas of the forest's first that many trees."""
-    candidates = small_table(rows.sparkSession, [(size,) for size in sorted(set(tree_counts))], "num_trees int")
-    return _quality(score_with_first_trees(rows, forest, tree_counts), candidates, "num_trees", "probability", 0.5)
+    sizes = sorted(set(tree_counts))
+    scores = [rounded(score, SCORE_DECIMALS) for score in forest.probabilities_by_size(sizes)]
+    num_trees = F.get(F.lit(sizes), "column_no").alias("num_trees")
+    return judge_scores(rows, scores, [0.5] * len(sizes)).select(num_trees, *_FIGURES)
 
 
 def disagreements(rows: DataFrame, logistic: LogisticModel, forest: Forest) -> DataFrame:
     """The rows that exactly one of the models flags, with both probabilities and who they were `flagged_by`."""
-    scored = with_columns_once(rows, logistic_probability=logistic.probability(), forest_probability=forest.probability())
+    scored = with_columns_once(
+        rows, logistic_probability=logistic.probability(), forest_probability=forest.probability()
+    )
     by_logistic, by_forest = (decision(F.col(f"{kind}_probability")) for kind in ("logistic", "forest"))
     flagged_by = F.when(by_logistic > by_forest, "logistic").otherwise("forest")
     return scored.where(by_logistic != by_forest).withColumn("flagged_by", flagged_by)
@@ -54,7 +56,8 @@ def disagreements(rows: DataFrame, logistic: LogisticModel, forest: Forest) -> D
 
 def riskiest(rows: DataFrame, forest: Forest, count: int) -> DataFrame:
     """The `count` rows with the highest fraud `probability`, ties to the lower key, with their `risk_rank`."""
-    scored = rows.where(all_finite(forest.features)).withColumn("probability", F.round(forest.probability(), SCORE_DECIMALS))
+    probability = F.round(forest.probability(), SCORE_DECIMALS)
+    scored = rows.where(all_finite(forest.features)).withColumn("probability", probability)
     return top_rows(scored, [F.desc("probability"), KEY], count, "risk_rank")
 
 
@@ -79,26 +82,15 @@ def compare_feature_sets(transactions: DataFrame, train_before: float = SECONDS_
             f"top_{top}": fit_best_separating,
         }
         models = run_together(spark, fits.values())
-        margins = F.posexplode(F.array(*(model.margin() for model in models))).alias("model_no", "margin")
-        losses = train.select(LABEL, margins).groupBy("model_no").agg(F.avg(log_loss(F.col("margin"), F.col(LABEL))))
-        counts = threshold_counts(split.part(TEST).select(LABEL, margins), ["model_no"], "margin", max_group_rows=split.size(TEST))
-        areas = curve_areas(counts, ["model_no"]).select("model_no", "area_roc")
-        losses, areas = map(dict, run_together(spark, [losses.collect, areas.collect]))
+        margins = [model.margin() for model in models]
+        on_test = judge_scores(split.part(TEST), margins, [0.0] * len(models), n_rows=split.size(TEST))
         results = [
-            (name, ",".join(model.features), split.size(TRAIN), split.size(TEST), losses[number], areas[number])
-            for number, (name, model) in enumerate(zip(fits, models))
+            (name, ",".join(model.features), split.size(TRAIN), split.size(TEST), model.losses[-1], figures.area_roc)
+            for name, model, figures in zip(fits, models, sorted(on_test.collect()))
         ]
     return small_table(
         spark,
         results,
-        "feature_set string, features string, n_train bigint, n_test bigint, train_log_loss double, test_area_roc double",
-    )
-
-
-def _quality(scored: DataFrame, candidates: DataFrame, key: str, score: str, cutoff: Column | float) -> DataFrame:
-    """Attach errors and areas to the candidates. The figures have at most one row for each."""
-    decided = scored.withColumn(score, F.round(score, SCORE_DECIMALS)).withColumn("prediction", decision(F.col(score), cutoff))
-    figures = curve_areas(threshold_counts(decided, [key], score, prediction="prediction", rescan=False), [key])
-    return candidates.join(F.broadcast(figures), key, "left").select(
-        *candidates.columns, F.coalesce("misclassified", F.lit(0)).alias("misclassified"), "area_roc", "area_pr"
+        "feature_set string, features string, n_train bigint, n_test bigint, "
+        "train_log_loss double, test_area_roc double",
     )

@@ -6,14 +6,16 @@ Fitted, reloaded and imported forests all take this form, so there is one way to
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.kernels import FlatTrees, as_matrix, summed_votes
+from txnscore.functions.batches import as_matrix
 from txnscore.functions.numeric import decision, quoted
+from txnscore.functions.tree_walk import FlatTrees, summed_votes
 from txnscore.operators.requests import parse_payloads
 from txnscore.schema import FOREST_NODE_SCHEMA
 from txnscore.sources.small import small_table
@@ -51,6 +53,14 @@ class Forest:
         """The mean vote; null unless all features are finite."""
         return self.votes() / self.num_trees
 
+    def probabilities_by_size(self, tree_counts: Sequence[int]) -> list[Column]:
+        """The mean vote of the first so many trees, for each of the rising counts. Every tree is walked once."""
+        slices = list(pairwise([0, *tree_counts]))
+        if not all(start < stop <= self.num_trees for start, stop in slices):
+            raise ValueError(f"tree counts must rise from 1 to at most {self.num_trees}, not {list(tree_counts)}")
+        sums = accumulate(self.votes(start, stop) for start, stop in slices)
+        return [votes / count for votes, count in zip(sums, tree_counts)]
+
     @cached_property
     def _trees(self) -> FlatTrees:
         tree, node, left, right, feature, threshold, normal, fraud = (
@@ -84,19 +94,6 @@ def score_forest(rows: DataFrame, forest: Forest | None) -> DataFrame:
     )
 
 
-def score_with_first_trees(rows: DataFrame, forest: Forest, tree_counts: Sequence[int]) -> DataFrame:
-    """One row per input row and `num_trees`, with the `probability` from that many trees. Each tree is walked once."""
-    sizes = sorted(set(tree_counts))
-    if not sizes or sizes[0] < 1 or sizes[-1] > forest.num_trees:
-        raise ValueError(f"tree counts must lie between 1 and {forest.num_trees}, not {list(tree_counts)}")
-    slices = {f"_votes_{stop}": forest.votes(start, stop) for start, stop in zip([0, *sizes], sizes)}
-    votes, scores = F.lit(0.0), []
-    for size, name in zip(sizes, slices):
-        votes = votes + F.col(name)
-        scores.append(F.struct(F.lit(size).alias("num_trees"), (votes / size).alias("probability")))
-    return rows.withColumns(slices).select(*rows.columns, F.inline(F.array(*scores)))
-
-
 def answer_requests(requests: DataFrame, forest: Forest) -> DataFrame:
     """Replace each request's payload with `probability` and `result`, or with an `error` if it can't be scored."""
     scored = score_forest(parse_payloads(requests, forest.features), forest)

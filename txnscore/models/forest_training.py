@@ -1,7 +1,8 @@
 """Fitting random forests with Spark ML, repeatably."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from numbers import Integral
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,9 +31,9 @@ def checked_tree_count(num_trees: object) -> int:
     return int(num_trees)
 
 
-def fit_forest_model(
+@contextmanager
+def forest_trainer(
     train: DataFrame,
-    num_trees: int = DEFAULT_TREES,
     features: Sequence[str] = MODEL_FEATURES,
     *,
     n_rows: int | None = None,
@@ -40,22 +41,34 @@ def fit_forest_model(
     seed: int = FOREST_SEED,
     key: str = KEY,
     label: str = LABEL,
-) -> PipelineModel:
-    """Fit bootstrapped Gini trees with 32 bins, trying the square root of the features at each split.
+) -> Iterator[Callable[[int], PipelineModel]]:
+    """A function that fits a forest of a given size on the usable rows, which stay cached for the block.
 
-    The rows must be usable. Spark ML draws by partition and position, so a seed alone doesn't fix the trees:
-    the rows are first laid out by key, in a number of partitions that depends only on their count. Pass that
-    count as `n_rows` if it is known.
+    The trees are bootstrapped Gini trees with 32 bins that try the square root of the features at each split.
+    Spark ML draws by partition and position, so a seed alone doesn't fix them: the rows are first laid out by
+    key, in a number of partitions that depends only on their count. Pass that as `n_rows` if it is known.
     """
-    classifier = RandomForestClassifier(
-        featuresCol=FEATURE_VECTOR, labelCol=label, numTrees=checked_tree_count(num_trees), maxDepth=max_depth, seed=seed
-    )
     n_rows = train.count() if n_rows is None else n_rows
     tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), _FEW_TASKS), 1)
+    laid_out = train.select(key, *features, label).repartition(tasks, key).sortWithinPartitions(key).drop(key).persist()
     # Declaring the classes spares the estimator a scan for the greatest label.
-    classes = F.col(label).alias(label, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
-    laid_out = train.select(key, *features, classes).repartition(tasks, key).sortWithinPartitions(key)
-    return Pipeline(stages=[feature_assembler(features), classifier]).fit(laid_out)
+    declared = laid_out.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
+
+    def fit(num_trees: int) -> PipelineModel:
+        classifier = RandomForestClassifier(featuresCol=FEATURE_VECTOR, labelCol=label, maxDepth=max_depth, seed=seed)
+        stages = [feature_assembler(features), classifier.setNumTrees(checked_tree_count(num_trees))]
+        return Pipeline(stages=stages).fit(declared)
+
+    try:
+        yield fit
+    finally:
+        laid_out.unpersist()
+
+
+def fit_forest_model(train: DataFrame, num_trees: int = DEFAULT_TREES, **options) -> PipelineModel:
+    """Fit one forest, as a Spark ML pipeline that knows its feature order. Options are those of `forest_trainer`."""
+    with forest_trainer(train, **options) as fit:
+        return fit(num_trees)
 
 
 def fit_forest(train: DataFrame, num_trees: int = DEFAULT_TREES, **options) -> Forest:

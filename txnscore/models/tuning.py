@@ -13,9 +13,9 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from txnscore.concurrency import run_together
-from txnscore.models.forest import score_with_first_trees
 from txnscore.models.forest_training import checked_tree_count, fit_forest
-from txnscore.operators.curves import curve_areas, threshold_counts
+from txnscore.operators.curves import curve_areas
+from txnscore.operators.score_columns import corner_counts
 from txnscore.operators.splits import TEST, TRAIN, VALIDATION_SEED, Part, Split, folds_by_class, holdout_split
 from txnscore.schema import FRAUD, MODEL_FEATURES
 from txnscore.sources.small import small_table
@@ -68,17 +68,19 @@ def search_by_folds(
     split = folds_by_class(rows, folds, seed)
     areas, means = [{}] * folds, {}
     if split.has_both_classes(*range(folds)):
-        areas = run_together(rows.sparkSession, (partial(_areas_on, split, fold, sizes, features) for fold in range(folds)))
+        fits = (partial(_areas_on, split, fold, sizes, features) for fold in range(folds))
+        areas = run_together(rows.sparkSession, fits)
         means = {size: fmean(of_fold[size] for of_fold in areas) for size in sizes}
     best = _winner(means)
     results = small_table(
         rows.sparkSession,
         [
-            (size, fold, split.size(fold), split.counts[fold, FRAUD], areas[fold].get(size), means.get(size), size == best)
+            (size, fold, split.size(fold), split.counts[fold, FRAUD], of_fold.get(size), means.get(size), size == best)
             for size in sizes
-            for fold in range(folds)
+            for fold, of_fold in enumerate(areas)
         ],
-        "num_trees int, fold_no int, n_rows bigint, n_fraud bigint, area_pr double, mean_area_pr double, is_best boolean",
+        "num_trees int, fold_no int, n_rows bigint, n_fraud bigint, "
+        "area_pr double, mean_area_pr double, is_best boolean",
     )
     return Search(results, best)
 
@@ -93,9 +95,8 @@ def _areas_on(split: Split, held_out: Part, sizes: Sequence[int], features: Sequ
     """Each size's precision-recall area on one part, of a forest fitted on the other parts."""
     n_held_out = split.size(held_out)
     forest = fit_forest(split.without(held_out), max(sizes), features=features, n_rows=split.size() - n_held_out)
-    scored = score_with_first_trees(split.part(held_out), forest, sizes)
-    counts = threshold_counts(scored, ["num_trees"], "probability", rescan=False, max_group_rows=n_held_out)
-    return {row.num_trees: row.area_pr for row in curve_areas(counts, ["num_trees"]).collect()}
+    corners = corner_counts(split.part(held_out), forest.probabilities_by_size(sizes), n_rows=n_held_out)
+    return {sizes[row.column_no]: row.area_pr for row in curve_areas(corners, ["column_no"]).collect()}
 
 
 def _winner(areas: Mapping[int, float]) -> int | None:

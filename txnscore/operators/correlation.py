@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.kernels import as_matrix, merge_pair_moments, pair_moments
+from txnscore.functions.batches import as_matrix
 from txnscore.functions.numeric import quoted
+from txnscore.functions.pair_moments import merge_pair_moments, pair_moments
 from txnscore.sources.small import small_table
 
 _PER_SIDE = ("mean", "squares", "low", "high")

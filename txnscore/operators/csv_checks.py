@@ -1,21 +1,28 @@
 """Quality checks on delivered CSV lines, held as a table of `file_name`, `line_no` and `line_text`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.numeric import finite_or_null
-from txnscore.functions.text import count_fields, has_stray_quote, is_blank
+from txnscore.functions.numeric import all_finite, finite_or_null
+from txnscore.functions.text import count_fields, is_blank, is_well_formed
 from txnscore.operators.prepare import is_complete
-from txnscore.operators.reshape import column_name, with_columns_once
-from txnscore.schema import CLASSES, FRAUD, LABEL, RECORD_COLUMNS, TIME
-from txnscore.sources.csv_files import DIALECT, RECORD_FIELDS, typed_fields
+from txnscore.operators.reshape import column_name
+from txnscore.schema import CLASSES, FRAUD, LABEL, MEASURES, RECORD_COLUMNS, TIME
+from txnscore.sources.csv_files import typed_record, with_raw_fields
 from txnscore.sources.small import broadcast_if_small
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
+# What can be wrong with a single field, in order of precedence.
+_FIELD_FAULTS = {
+    "unreadable": "value IS NULL AND field != ''",
+    "incomplete": "value IS NULL OR isnan(value)",
+    "infinite": "abs(value) = double('inf')",
+}
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with `is_record`, its raw `fields` and the typed columns, which are null for other lines.
+    """Every line with `is_record` and the typed columns, which are null for other lines.
 
     A line is a record unless it is blank or its file's first non-blank line. Headers are matched by file and
     line number, so a file of any length stays spread over many tasks.
@@ -25,45 +32,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     marked = lines.join(
         broadcast_if_small(headers.withColumn("is_header", F.lit(True))), ["file_name", "line_no"], "left"
     ).select(*LINE_COLUMNS, (filled & F.col("is_header").isNull()).alias("is_record"))
-    fields = F.from_csv(F.when(F.col("is_record"), F.col("line_text")), RECORD_FIELDS.simpleString(), DIALECT)
-    return marked.select("*", F.inline_outer(F.array(fields))).select(
-        *marked.columns, F.array(*RECORD_COLUMNS).alias("fields"), *typed_fields()
-    )
+    record = F.when(F.col("is_record"), F.col("line_text")).otherwise("")
+    return marked.select("*", F.inline(F.array(typed_record(record))))
 
 
-def validate_records(lines: DataFrame) -> DataFrame:
-    """Every record with its typed columns, `n_fields`, and the `reason` and `bad_column` of its first fault.
+def sort_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound records with their typed columns, and the other records as lines with their first fault.
 
-    In order of precedence the reasons are 'field_count', 'unreadable', 'incomplete', 'infinite' and
-    'bad_label'. A stray quote makes an otherwise sound record 'unreadable'. A good record has no reason.
+    A sound record has 31 well-formed fields, finite values and a class of 0 or 1. The others get `n_fields`, a
+    `reason` ('field_count', 'unreadable', 'incomplete', 'infinite' or 'bad_label', the first that applies) and
+    the leftmost `bad_column` with that fault. If only a stray quote is wrong, a record is 'unreadable'.
     """
-    records = parse_lines(lines).where("is_record").withColumn("n_fields", count_fields("line_text"))
-
-    def leftmost(reason: str, condition: str) -> Column:
-        cases = " ".join(
-            f"WHEN {condition.format(name=name, index=index)} THEN {index}" for index, name in enumerate(RECORD_COLUMNS)
-        )
-        position = F.expr(f"CASE {cases} END")
-        return fault(reason, position.isNotNull(), position)
-
-    def fault(reason: str, applies: Column, position: Column | int | None = None) -> Column:
-        return F.when(applies, F.struct(F.lit(reason).alias("reason"), F.lit(position).cast("int").alias("column_no")))
-
-    first_fault = F.coalesce(
-        fault("field_count", F.col("n_fields") != len(RECORD_COLUMNS)),
-        leftmost("unreadable", "{name} IS NULL AND fields[{index}] != ''"),
-        leftmost("incomplete", "{name} IS NULL OR isnan({name})"),
-        leftmost("infinite", "abs(double({name})) = double('inf')"),
-        fault("bad_label", ~F.col(LABEL).isin(*CLASSES), RECORD_COLUMNS.index(LABEL)),
-        fault("unreadable", has_stray_quote("line_text")),
-    )
-    return with_columns_once(records, fault=first_fault).select(
-        *LINE_COLUMNS,
-        *RECORD_COLUMNS,
-        "n_fields",
-        "fault.reason",
-        column_name(RECORD_COLUMNS, "fault.column_no").alias("bad_column"),
-    )
+    records = parse_lines(lines).where("is_record")
+    has_class = F.col(LABEL).isNotNull() & F.col(LABEL).isin(*CLASSES)
+    is_sound = has_class & all_finite(MEASURES) & is_well_formed("line_text", len(RECORD_COLUMNS))
+    return records.where(is_sound).select("file_name", "line_no", *RECORD_COLUMNS), _diagnose(records.where(~is_sound))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -77,3 +60,23 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.min(finite_or_null(TIME)).alias("first_time_s"),
         F.max(finite_or_null(TIME)).alias("last_time_s"),
     )
+
+
+def _diagnose(bad: DataFrame) -> DataFrame:
+    width = len(RECORD_COLUMNS)
+    valued = bad.selectExpr(*LINE_COLUMNS, LABEL, f"array({', '.join(RECORD_COLUMNS)}) AS parsed")
+    places = {
+        reason: F.expr(f"nullif(array_position(zip_with(parsed, fields, (value, field) -> {fault}), true), 0) - 1")
+        for reason, fault in _FIELD_FAULTS.items()
+    }
+    places["bad_label"] = F.when(~F.col(LABEL).isin(*CLASSES), RECORD_COLUMNS.index(LABEL))
+    located = with_raw_fields(valued, width).withColumns({"n_fields": count_fields("line_text"), **places})
+
+    right_width = F.col("n_fields") == width
+    first_fault = F.coalesce(*(F.when(F.col(reason).isNotNull(), reason) for reason in places), F.lit("unreadable"))
+    return located.withColumn("column_no", F.when(right_width, F.coalesce(*places)).cast("int")).select(
+        *LINE_COLUMNS,
+        "n_fields",
+        F.when(right_width, first_fault).otherwise("field_count").alias("reason"),
+        column_name(RECORD_COLUMNS).alias("bad_column"),
+    )

@@ -14,7 +14,7 @@ from txnscore.operators.running import running_totals
 from txnscore.schema import CLASSES, FRAUD, LABEL, NORMAL
 
 
-def ranking_rows(scored: DataFrame, by: Sequence[str], score: str, label: str = LABEL, *extra: Column) -> DataFrame:
+def ranking_rows(scored: DataFrame, by: Sequence[str], score: str, label: str = LABEL) -> DataFrame:
     """The group, the `score` and the flags `is_fraud` and `is_normal` of each row.
 
     A row without a class or a finite score gets a null score and no flag. It only keeps its group in sight.
@@ -25,7 +25,6 @@ def ranking_rows(scored: DataFrame, by: Sequence[str], score: str, label: str =
         F.when(counted, F.col(score).cast("double")).alias("score"),
         (counted & (F.col(label) == FRAUD)).alias("is_fraud"),
         (counted & (F.col(label) == NORMAL)).alias("is_normal"),
-        *extra,
     )
 
 
@@ -35,45 +34,29 @@ def class_counts() -> list[Column]:
 
 
 def threshold_counts(
-    scored: DataFrame,
-    by: Sequence[str],
-    score: str,
-    label: str = LABEL,
-    *,
-    prediction: str | None = None,
-    rescan: bool = True,
-    max_group_rows: int | None = None,
+    scored: DataFrame, by: Sequence[str], score: str, label: str = LABEL, *, rescan: bool = True
 ) -> DataFrame:
     """One row per group and distinct score, the `threshold`, numbered by `point_upto` from the highest down.
 
     `fraud` and `normal` count the rows with that score, `fraud_upto` and `normal_upto` those at or above it,
-    and `fraud_total` and `normal_total` those of the group. With a `prediction` column, `wrong_total` counts
-    the group's wrong predictions. Rows that don't count are gathered under a null threshold, which comes last.
+    and `fraud_total` and `normal_total` those of the group. Rows that don't count are gathered under a null
+    threshold, which comes last.
 
     Pass `rescan=False` if `scored` is costly to compute: the counts are then checkpointed instead of scanning
-    it again. `max_group_rows` is a bound on the rows per group, if one is known.
+    it again.
     """
-    flags, aggregates = [], class_counts()
-    if prediction:
-        flags.append((F.col(label) != F.col(prediction)).alias("is_wrong"))
-        aggregates.append(F.count_if("is_wrong").alias("wrong"))
-    rows = ranking_rows(scored, by, score, label, *flags).withColumn("descent", _descent("score"))
-    counts = rows.groupBy(*by, "descent").agg(*aggregates)
-    return _accumulate(counts, by, source=rows if rescan else None, max_group_rows=max_group_rows)
+    rows = ranking_rows(scored, by, score, label).withColumn("descent", _descent("score"))
+    counts = rows.groupBy(*by, "descent").agg(*class_counts())
+    return _accumulate(counts, by, source=rows if rescan else None)
 
 
 def accumulate_cells(cells: DataFrame, by: Sequence[str], max_group_rows: int) -> DataFrame:
     """`threshold_counts` from a bounded table of `threshold`, `fraud` and `normal` per group."""
     counts = cells.select(*by, _descent("threshold").alias("descent"), "fraud", "normal")
-    return _accumulate(counts, by, source=None, max_group_rows=max_group_rows)
+    return _accumulate(counts, by, max_group_rows=max_group_rows)
 
 
-def fraud_steps(counts: DataFrame) -> DataFrame:
-    """The thresholds at which recall rises, and each group's last. No others add to an area."""
-    return counts.where((F.col("fraud") > 0) | (F.col("point_upto") == F.col("point_total")))
-
-
-def has_both_classes() -> Column:
+def has_curve() -> Column:
     """True on the `threshold_counts` rows of a group that has fraud as well as normal rows."""
     return (F.col("fraud_total") > 0) & (F.col("normal_total") > 0)
 
@@ -89,31 +72,29 @@ def roc_points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def precision_recall_points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The precision-recall curve of every group with both classes, starting level at recall 0."""
-    rates = {"fraud_recall": F.col("fraud_upto") / F.col("fraud_total"), "fraud_precision": _precision()}
+    caught = F.col("fraud_upto")
+    rates = {"fraud_recall": caught / F.col("fraud_total"), "fraud_precision": caught / (caught + F.col("normal_upto"))}
     return _curve(counts, by, rates, origin={**rates, "fraud_recall": F.lit(0.0)})
 
 
-def curve_areas(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: `n_fraud`, `n_normal` and the trapezoid areas `area_roc` and `area_pr`, null without both.
+def area_figures() -> list[Column]:
+    """Aggregates over a group's threshold counts: its class sizes and both trapezoid areas, null without both."""
+    outranked = "(normal_total - normal_upto + normal / 2)"
+    precision = "try_divide(fraud_upto, fraud_upto + normal_upto)"
+    previous = f"coalesce(try_divide(fraud_upto - fraud, fraud_upto - fraud + normal_upto - normal), {precision})"
+    both = "max(fraud_total) > 0 AND max(normal_total) > 0"
+    figures = {
+        "n_fraud": "max(fraud_total)",
+        "n_normal": "max(normal_total)",
+        "area_roc": f"if({both}, sum(fraud * {outranked}) / max(fraud_total) / max(normal_total), NULL)",
+        "area_pr": f"if({both}, sum(fraud * ({previous} + {precision}) / 2) / max(fraud_total), NULL)",
+    }
+    return [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
 
-    Also `misclassified`, if the counts were made with a prediction column.
-    """
-    fraud, normal = F.col("fraud"), F.col("normal")
-    fraud_above, normal_above = F.col("fraud_upto") - fraud, F.col("normal_upto") - normal
-    outranked = F.col("normal_total") - F.col("normal_upto") + normal / 2
-    previous_precision = F.coalesce(F.try_divide(fraud_above, fraud_above + normal_above), _precision())
-
-    n_fraud, n_normal = F.max("fraud_total"), F.max("normal_total")
-    both = (n_fraud > 0) & (n_normal > 0)
-    figures = [
-        n_fraud.alias("n_fraud"),
-        n_normal.alias("n_normal"),
-        F.when(both, F.sum(fraud * outranked) / n_fraud / n_normal).alias("area_roc"),
-        F.when(both, F.sum(fraud * (previous_precision + _precision()) / 2) / n_fraud).alias("area_pr"),
-    ]
-    if "wrong_total" in counts.columns:
-        figures.append(F.max("wrong_total").alias("misclassified"))
-    return fraud_steps(counts).groupBy(*by).agg(*figures)
+
+def curve_areas(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: `n_fraud`, `n_normal`, `area_roc` and `area_pr`."""
+    return counts.groupBy(*by).agg(*area_figures())
 
 
 def best_f1_thresholds(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -127,7 +108,7 @@ def best_f1_thresholds(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         (frauds - caught).alias("false_neg"),
     )
     return (
-        counts.where(has_both_classes() & (F.col("fraud") > 0))
+        counts.where(has_curve() & (F.col("fraud") > 0))
         .groupBy(*by)
         .agg(F.max(candidate).alias("best"))
         .select(*by, "best.threshold", "best.true_pos", "best.false_pos", "best.false_neg", "best.f1")
@@ -139,19 +120,12 @@ def _descent(score: str) -> Column:
     return F.coalesce(0.0 - F.col(score), F.lit(float("inf")))
 
 
-def _accumulate(
-    counts: DataFrame, by: Sequence[str], source: DataFrame | None, max_group_rows: int | None
-) -> DataFrame:
-    counts = counts.withColumn("point", F.lit(1))
-    summed = [name for name in counts.columns if name not in (*by, "descent")]
-    totals = running_totals(counts, by, ["descent"], summed, source=source, max_group_rows=max_group_rows)
+def _accumulate(counts: DataFrame, by: Sequence[str], **hints) -> DataFrame:
+    points = counts.withColumn("point", F.lit(1))
+    totals = running_totals(points, by, ["descent"], ["fraud", "normal", "point"], **hints)
     return totals.withColumn("threshold", F.when(is_finite("descent"), 0.0 - F.col("descent"))).drop("descent")
 
 
-def _precision() -> Column:
-    return F.try_divide("fraud_upto", F.col("fraud_upto") + F.col("normal_upto"))
-
-
 def _curve(
     counts: DataFrame, by: Sequence[str], rates: Mapping[str, Column], origin: Mapping[str, Column]
 ) -> DataFrame:
@@ -164,4 +138,4 @@ def _curve(
     own = point(F.col("point_upto"), F.col("threshold"), rates)
     first_two = F.array(point(F.lit(0), F.lit(None), origin), own)
     points = F.when(F.col("point_upto") == 1, first_two).otherwise(F.array(own))
-    return counts.where(has_both_classes() & (F.col("fraud") + F.col("normal") > 0)).select(*by, F.inline(points))
+    return counts.where(has_curve() & (F.col("fraud") + F.col("normal") > 0)).select(*by, F.inline(points))

@@ -55,6 +55,11 @@ def unusable(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: s
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def has_both_classes(rows: DataFrame, label: str = LABEL) -> bool:
+    """Whether there are normal as well as fraud rows. Reading stops at the first of each."""
+    return not any(of_class(rows, value, label).isEmpty() for value in CLASSES)
+
+
 def class_sizes(rows: DataFrame, label: str = LABEL) -> tuple[int, int]:
     """The number of normal rows and of fraud rows."""
     return tuple(rows.agg(*(F.count_if(F.col(label) == value) for value in CLASSES)).collect()[0])

@@ -1,7 +1,7 @@
 """Exact and approximate quartiles of many columns.
 
 Spark's exact `percentile` holds all distinct values of a column in one task. The exact quartiles here take two
-scans instead: a sketch brackets each quartile, then only the values inside the brackets, under 2% of all, are
+scans instead: a sketch brackets each quartile, then only the values inside the brackets, about 1% of all, are
 shuffled and ranked. The others are just counted.
 """
 
@@ -14,25 +14,21 @@ from pyspark.sql import functions as F
 from txnscore.operators.prepare import labelled
 from txnscore.operators.reshape import column_name, finite_values, for_every_column
 from txnscore.operators.running import running_totals
-from txnscore.operators.summaries import statistics
+from txnscore.operators.sketches import STEPS_OF_ERROR, sketch_columns
 from txnscore.schema import CLASSES, LABEL
 from txnscore.sources.small import freeze
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_BRACKET_ACCURACY = 1000
-_BRACKET_MARGIN = 3 / _BRACKET_ACCURACY
-# In a smaller group the margin is too few rows to be sure of both neighbours, so all values are ranked.
-_FEWEST_BRACKETED = 2 * _BRACKET_ACCURACY
+_SKETCH_SIZE = 4000
+# A bracket reaches this many quantiles of the sketch to either side: beyond the error and the half step to the first.
+_BRACKET_STEPS = math.ceil(STEPS_OF_ERROR + 1)
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: counts of finite and other values, and mean, deviation, range and exact quartiles of the former."""
-    values = finite_values(rows, columns)
-    sketches = freeze(values.groupBy("column_no").agg(*statistics("value"), _brackets()), len(columns))
-    profile = sketches.join(F.broadcast(_exact_quartiles(values, sketches, ["column_no"])), "column_no")
     n_rows = rows.agg(F.count("*")).scalar()
-    return for_every_column(profile, columns, ["n"]).select(
+    return for_every_column(_with_exact_quartiles(rows, columns, None), columns, ["n"]).select(
         column_name(columns).alias("column_name"),
         "n",
         (n_rows - F.col("n")).alias("n_missing"),
@@ -46,64 +42,64 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def quartiles_by_class(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """Count and exact quartiles of the finite values of each column and class."""
-    keys = ["column_no", label]
-    values = finite_values(labelled(rows, label), columns, [label])
-    sketches = values.groupBy(*keys).agg(F.count("*").alias("n"), _brackets())
-    quartiles = _exact_quartiles(values, freeze(sketches, len(columns) * len(CLASSES)), keys)
-    return quartiles.select(column_name(columns).alias("column_name"), label, F.col("ranked").alias("n"), *QUARTILES)
+    profile = _with_exact_quartiles(labelled(rows, label), columns, label)
+    return profile.select(column_name(columns).alias("column_name"), label, "n", *QUARTILES)
 
 
 def estimate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per column: exact count and range, and quartiles within the given share of ranks, from one scan."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(2 / rank_error))
-    profile = finite_values(rows, columns).groupBy("column_no").agg(*statistics("value"), estimates.alias("at"))
-    return for_every_column(profile, columns, ["n"]).select(
-        column_name(columns).alias("column_name"),
-        "n",
-        "min_value",
-        *(F.get("at", index).alias(name) for index, name in enumerate(QUARTILES)),
-        "max_value",
+    size = math.ceil((STEPS_OF_ERROR + 1) / rank_error)
+    estimates = [F.get("quantiles", int(level * size)).alias(name) for name, level in QUARTILES.items()]
+    profile = sketch_columns(rows, columns, size).select("column_no", "n", "min_value", *estimates, "max_value")
+    named = for_every_column(profile, columns, ["n"]).withColumn("column_no", column_name(columns))
+    return named.withColumnRenamed("column_no", "column_name")
+
+
+def _with_exact_quartiles(rows: DataFrame, columns: Sequence[str], label: str | None) -> DataFrame:
+    """Statistics and interpolated quartiles per column, or column and class, that has finite values."""
+    classes = [label] if label else []
+    keys = ["column_no", *classes]
+    sketches = sketch_columns(rows, columns, _SKETCH_SIZE, label).withColumn("brackets", _brackets()).drop("quantiles")
+    sketches = freeze(sketches, len(columns) * len(CLASSES))
+    counts = (
+        finite_values(rows, columns, classes)
+        .join(F.broadcast(sketches.select(*keys, "brackets")), keys)
+        .withColumn("zone", _zone())
+        .groupBy(*keys, "zone", F.when(F.col("zone") % 2 == 1, F.col("value")).alias("value"))
+        .count()
     )
+    largest = max((row.n for row in sketches.select("n").collect()), default=0)
+    per_bracket = 2 * (_BRACKET_STEPS + STEPS_OF_ERROR + 2) * math.ceil(largest / _SKETCH_SIZE) + 10
+    ranked = running_totals(counts, keys, ["zone", "value"], ["count"], max_group_rows=len(QUARTILES) * per_bracket)
+    quartiles = ranked.groupBy(*keys).agg(*(_interpolate(level).alias(name) for name, level in QUARTILES.items()))
+    return quartiles.join(F.broadcast(sketches.drop("brackets")), keys)
 
 
 def _brackets() -> Column:
-    """The aggregate that lists a lower and an upper bound for each quartile."""
-    levels = [level + side * _BRACKET_MARGIN for level in QUARTILES.values() for side in (-1, 1)]
-    unbounded = F.lit([-math.inf, math.inf] * len(QUARTILES))
-    bounds = F.percentile_approx("value", levels, _BRACKET_ACCURACY)
-    return F.when(F.count("*") < _FEWEST_BRACKETED, unbounded).otherwise(bounds).alias("brackets")
-
-
-def _exact_quartiles(values: DataFrame, sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of the frozen `sketches`: the number of values `ranked`, and their interpolated quartiles."""
-    # Odd zones are the brackets. Even zones are the gaps around them, which shrink to one row each.
-    value, brackets = F.col("value"), F.col("brackets")
-    zone = F.lit(2 * len(QUARTILES))
-    for index in reversed(range(0, 2 * len(QUARTILES), 2)):
-        zone = F.when(value < brackets[index], index).when(value <= brackets[index + 1], index + 1).otherwise(zone)
-    counts = (
-        values.join(F.broadcast(sketches.select(*keys, "brackets")), list(keys))
-        .withColumn("zone", zone)
-        .groupBy(*keys, "zone", F.when(F.col("zone") % 2 == 1, value).alias("value"))
-        .count()
+    """A lower and an upper bound for each quartile, with two rows to spare for the neighbours of its position."""
+    reach = f"({_BRACKET_STEPS} + int(ceil(2 * {_SKETCH_SIZE} / n)))"
+    bounds = (
+        f"coalesce(get(quantiles, {int(level * _SKETCH_SIZE)} {sign} {reach}), double('{sign}inf'))"
+        for level in QUARTILES.values()
+        for sign in "-+"
     )
-    largest = max((row.n for row in sketches.select("n").collect()), default=0)
-    bracketed_share = len(QUARTILES) * 2 * (_BRACKET_MARGIN + 1 / _BRACKET_ACCURACY)
-    bound = _FEWEST_BRACKETED + math.ceil(bracketed_share * largest)
-    ranked = running_totals(counts, keys, ["zone", "value"], ["count"], max_group_rows=bound)
-    return ranked.groupBy(*keys).agg(
-        F.max("count_total").alias("ranked"), *(_interpolate(level).alias(name) for name, level in QUARTILES.items())
+    return F.expr(f"array({', '.join(bounds)})")
+
+
+def _zone() -> Column:
+    """Odd zones are the brackets. Even zones are the gaps around them, which shrink to one row each."""
+    zones = " ".join(
+        f"WHEN value {'<=' if index % 2 else '<'} brackets[{index}] THEN {index}" for index in range(2 * len(QUARTILES))
     )
+    return F.expr(f"CASE {zones} ELSE {2 * len(QUARTILES)} END")
 
 
 def _interpolate(level: float) -> Column:
     """The aggregate for the value at position level * (n - 1), between its two neighbours."""
-    position = level * (F.col("count_total") - 1)
-
-    def value_at(index: Column) -> Column:
-        holds_index = index.between(F.col("count_upto") - F.col("count"), F.col("count_upto") - 1)
-        found = F.max(F.when(holds_index, F.col("value")))
-        return F.coalesce(found, F.raise_error("a quartile lies outside its bracket"))
-
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    position = f"({level}D * (count_total - 1))"
+    lower, upper = (
+        f"max(value) FILTER (WHERE {neighbour}{position} BETWEEN count_upto - count AND count_upto - 1)"
+        for neighbour in ("floor", "ceil")
+    )
+    interpolated = f"{lower} + ({upper} - {lower}) * max({position} - floor{position})"
+    return F.expr(f"coalesce({interpolated}, raise_error('a quartile lies outside its bracket'))")

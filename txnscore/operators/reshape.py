@@ -1,6 +1,7 @@
 """Helpers that let one scan treat many columns alike."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Sequence, Sized
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,12 +20,23 @@ def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return long_values(rows, columns, keep).where(is_finite("value"))
 
 
+def flagged_doubles(rows: DataFrame, flag: Column, columns: Sequence[Column | str]) -> DataFrame:
+    """The flag followed by the columns as doubles: the layout that `finite_by_class` reads."""
+    doubles = (
+        F.expr(f"double({quoted(column)}) AS value_{number}")
+        if isinstance(column, str)
+        else column.cast("double").alias(f"value_{number}")
+        for number, column in enumerate(columns)
+    )
+    return rows.select(flag.alias("flag"), *doubles)
+
+
 def column_name(columns: Sequence[str], number: str = "column_no") -> Column:
     """The name that a column number stands for."""
-    return F.get(F.lit(list(columns)), number)
+    return F.get(F.from_json(F.lit(json.dumps(list(columns))), "array<string>"), number)
 
 
-def for_every_column(stats: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def for_every_column(stats: DataFrame, columns: Sized, counts: Sequence[str]) -> DataFrame:
     """Complete a table of at most one row per `column_no`: absent columns get nulls and zero `counts`."""
     numbers = stats.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column_no")
     return numbers.join(F.broadcast(stats), "column_no", "left").fillna(0, list(counts))

@@ -18,7 +18,7 @@ from txnscore.sources.small import MAX_BROADCAST_ROWS, freeze
 RANGE_ROWS_SETTING = "spark.txnscore.rowsPerRange"
 DEFAULT_RANGE_ROWS = 100_000
 MAX_RANGES = 1 << 17
-_PROBES_PER_RANGE = 16
+PROBES_PER_RANGE = 16
 
 
 def rows_per_range(spark: SparkSession) -> int:
@@ -33,7 +33,7 @@ def running_totals(
     counts: Sequence[str],
     *,
     source: DataFrame | None = None,
-    max_group_rows: int | None = None,
+    max_group_rows: float | None = None,
 ) -> DataFrame:
     """Add `<count>_upto`, the sum up to and including the row, and `<count>_total`, the sum of its group.
 
@@ -99,7 +99,7 @@ def _range_edges(source: DataFrame, position: Column, n_rows: int, n_ranges: int
 
     The edges come from a sample of bounded size. They decide only how work is shared, never a result.
     """
-    probes = min(_PROBES_PER_RANGE, n_rows // n_ranges)
+    probes = min(PROBES_PER_RANGE, n_rows // n_ranges)
     sample = source.sample(fraction=probes * n_ranges / n_rows, seed=1)
     edges = F.filter(F.sort_array(F.collect_list(position)), lambda _, index: index % probes == probes - 1)
     return freeze(sample.agg(edges.alias("edges")), max_rows=1)

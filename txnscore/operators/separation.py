@@ -1,7 +1,7 @@
 """How far each feature's distribution differs between two groups of rows.
 
-The exact statistics treat every feature as a score and use the threshold counts of `curves`, so all features
-share one scan and no feature has to fit in one task.
+The exact statistics treat every feature as a score, so all features share one scan and one shuffle, and they
+count in whole numbers, so features rank by exact fractions.
 """
 
 import math
@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.numeric import double_array, fraction_order, wide_integer
-from txnscore.operators.curves import fraud_steps, threshold_counts
-from txnscore.operators.prepare import labelled
-from txnscore.operators.reshape import column_name, finite_values, for_every_column, top_rows
+from txnscore.functions.numeric import finite_or_null, fraction_order, wide_integer
+from txnscore.operators.prepare import concatenate, labelled
+from txnscore.operators.reshape import column_name, for_every_column, top_rows
+from txnscore.operators.score_columns import corner_counts
+from txnscore.operators.sketches import STEPS_OF_ERROR, sketch_columns
 from txnscore.schema import COMPONENTS, FRAUD, LABEL, MODEL_FEATURES, NORMAL
 
 _CLASS_SIZES = ("n_fraud", "n_normal")
@@ -23,8 +24,7 @@ def rank_by_ks(
     rows: DataFrame, features: Sequence[str] = COMPONENTS, select: int = len(MODEL_FEATURES), label: str = LABEL
 ) -> DataFrame:
     """Rank the features by the exact Kolmogorov-Smirnov distance between the classes and select the best."""
-    gaps = _largest_gaps(finite_values(labelled(rows, label), features, [label]), label)
-    gaps = for_every_column(gaps, features, _CLASS_SIZES).withColumn("ks", _share_of_pairs("gap"))
+    gaps = _largest_gaps(rows, features, label)
     return _select_best(gaps, features, fraction_order(F.col("gap"), _pairs()), select)
 
 
@@ -35,20 +35,12 @@ def rank_by_estimated_ks(
     error: float = 0.005,
     label: str = LABEL,
 ) -> DataFrame:
-    """`rank_by_ks` within the given absolute error, from one scan and a quantile sketch per feature and class.
-
-    Each class is stood in for by evenly spaced quantiles. These miss its distribution by at most half a step
-    plus the sketch's own error, a quarter of `error` each.
-    """
-    steps = math.ceil(2 / error)
-    levels = double_array((step + 0.5) / steps for step in range(steps))
-    quantiles = F.percentile_approx("value", levels, math.ceil(4 / error))
+    """`rank_by_ks` within the given absolute error, from one scan that shuffles only quantile sketches."""
+    steps = math.ceil(2 * STEPS_OF_ERROR / error) + 1
     is_fraud = F.col(label) == FRAUD
     lead = F.sum(F.when(is_fraud, 1).otherwise(-1)).over(Window.partitionBy("column_no").orderBy("value"))
     gaps = (
-        finite_values(labelled(rows, label), features, [label])
-        .groupBy("column_no", label)
-        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+        sketch_columns(labelled(rows, label), features, steps, label)
         .select("column_no", label, "n", F.explode("quantiles").alias("value"))
         .withColumn("lead", lead)
         .groupBy("column_no")
@@ -64,10 +56,8 @@ def rank_by_estimated_ks(
 
 def rank_by_roc_area(rows: DataFrame, features: Sequence[str] = COMPONENTS, label: str = LABEL) -> DataFrame:
     """The exact ROC area of each feature alone, and its rank by `strength`, the area in the better direction."""
-    counts = threshold_counts(finite_values(labelled(rows, label), features, [label]), ["column_no"], "value", label)
     half_wins = wide_integer("fraud") * (2 * (F.col("normal_total") - F.col("normal_upto")) + F.col("normal"))
-    wins = fraud_steps(counts).groupBy("column_no").agg(*_class_sizes(), F.sum(half_wins).alias("half_wins"))
-    wins = for_every_column(wins, features, _CLASS_SIZES).withColumn(
+    wins = _per_feature(rows, features, label, F.sum(half_wins).alias("half_wins")).withColumn(
         "best_half_wins", F.greatest("half_wins", 2 * _pairs() - F.col("half_wins"))
     )
     exact_strength = fraction_order(F.col("best_half_wins"), 2 * _pairs())
@@ -82,44 +72,45 @@ def rank_by_roc_area(rows: DataFrame, features: Sequence[str] = COMPONENTS, labe
 
 def compare_distributions(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: count and mean of its finite values in two tables, and the exact `ks` distance between them."""
-    tagged = [table.select(*features, F.lit(tag).alias("table")) for table, tag in ((baseline, NORMAL), (current, FRAUD))]
-    values = finite_values(tagged[0].unionByName(tagged[1]), features, ["table"])
-    means = values.groupBy("column_no").agg(
-        F.avg(F.when(F.col("table") == NORMAL, F.col("value"))).alias("baseline_mean"),
-        F.avg(F.when(F.col("table") == FRAUD, F.col("value"))).alias("current_mean"),
-    )
-    compared = _largest_gaps(values, "table").join(F.broadcast(means), "column_no")
-    return for_every_column(compared, features, _CLASS_SIZES).select(
+    tables = {NORMAL: baseline, FRAUD: current}
+    both = concatenate(table.select(*features, F.lit(tag).alias("table")) for tag, table in tables.items())
+
+    def mean_in(table: DataFrame) -> Column:
+        means = table.agg(F.array(*(F.avg(finite_or_null(name)) for name in features)))
+        return F.get(means.scalar(), "column_no")
+
+    return _largest_gaps(both, features, "table").select(
         column_name(features).alias("feature"),
         F.col("n_normal").alias("n_baseline"),
-        "baseline_mean",
+        mean_in(baseline).alias("baseline_mean"),
         F.col("n_fraud").alias("n_current"),
-        "current_mean",
-        _share_of_pairs("gap").alias("ks"),
+        mean_in(current).alias("current_mean"),
+        "ks",
     )
 
 
-def _largest_gaps(values: DataFrame, label: str) -> DataFrame:
-    """Per column: the class sizes and `gap`, the Kolmogorov-Smirnov distance times both sizes."""
+def _largest_gaps(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Per feature: the Kolmogorov-Smirnov distance `ks`, and `gap`, that distance times both class sizes."""
+    fraud_lead = wide_integer("fraud_upto") * F.col("normal_total") - wide_integer("normal_upto") * F.col("fraud_total")
+    gaps = _per_feature(rows, features, label, F.max(F.abs(fraud_lead)).alias("gap"))
+    return gaps.withColumn("ks", _share_of_pairs("gap"))
 
-    def gap(fraud: Column, normal: Column) -> Column:
-        return F.abs(wide_integer(fraud) * F.col("normal_total") - wide_integer(normal) * F.col("fraud_total"))
 
-    # Between two fraud values the gap moves one way only, so its extremes lie just before or at such values.
-    at = gap(F.col("fraud_upto"), F.col("normal_upto"))
-    before = gap(F.col("fraud_upto") - F.col("fraud"), F.col("normal_upto") - F.col("normal"))
-    steps = fraud_steps(threshold_counts(values, ["column_no"], "value", label))
-    return steps.groupBy("column_no").agg(*_class_sizes(), F.max(F.greatest(at, before)).alias("gap"))
+def _per_feature(rows: DataFrame, features: Sequence[str], label: str, figure: Column) -> DataFrame:
+    """One row per feature with the class sizes and an aggregate of its corner counts."""
+    sizes = F.max("fraud_total").alias("n_fraud"), F.max("normal_total").alias("n_normal")
+    figures = corner_counts(rows, features, label).groupBy("column_no").agg(*sizes, figure)
+    return for_every_column(figures, features, _CLASS_SIZES)
 
 
 def _select_best(gaps: DataFrame, features: Sequence[str], order: Column, select: int) -> DataFrame:
-    ranked = top_rows(gaps, [order.desc_nulls_last(), "column_no"], len(features), "ks_rank")
-    selected = (F.col("ks_rank") <= select) & F.col("ks").isNotNull()
-    return ranked.select(column_name(features).alias("feature"), *_CLASS_SIZES, "ks", "ks_rank", selected.alias("selected"))
-
-
-def _class_sizes() -> list[Column]:
-    return [F.max("fraud_total").alias("n_fraud"), F.max("normal_total").alias("n_normal")]
+    return top_rows(gaps, [order.desc_nulls_last(), "column_no"], len(features), "ks_rank").select(
+        column_name(features).alias("feature"),
+        *_CLASS_SIZES,
+        "ks",
+        "ks_rank",
+        ((F.col("ks_rank") <= select) & F.col("ks").isNotNull()).alias("selected"),
+    )
 
 
 def _pairs() -> Column:

@@ -24,6 +24,7 @@ TRAIN_SHARE = 0.7
 
 TRAIN = "train"
 TEST = "test"
+SIDES = (TRAIN, TEST)
 
 # Each pass of the search for a cut looks at this many more bits of the draw; 64 in all.
 _BITS_PER_PASS = (8, 16, 16, 16, 8)
@@ -68,7 +69,8 @@ def holdout_split(
     rows: DataFrame, train_share: float, seed: int = VALIDATION_SEED, key: str = KEY, label: str = LABEL
 ) -> Split:
     """Draw a `holdout_side` for each labelled row on its own, and count the outcome."""
-    return _counted(with_random_side(labelled(rows, label), train_share, seed, key, "holdout_side"), "holdout_side", label)
+    sided = with_random_side(labelled(rows, label), train_share, seed, key, "holdout_side")
+    return _counted(sided, "holdout_side", label)
 
 
 def split_by_time(rows: DataFrame, train_before: float, label: str = LABEL) -> Split:
@@ -86,7 +88,7 @@ def split_by_class(
     def sizes(n: int) -> list[int]:
         return [int(share * n), n - int(share * n)]
 
-    return _deal(rows, "side", (TRAIN, TEST), sizes, seed, key, label)
+    return _deal(rows, "side", SIDES, sizes, seed, key, label)
 
 
 def folds_by_class(
@@ -110,7 +112,7 @@ def _share(share: float) -> Fraction:
 
 
 def _counted(sided: DataFrame, column: str, label: str) -> Split:
-    counts = {(side, value): 0 for side in (TRAIN, TEST) for value in CLASSES}
+    counts = {(side, value): 0 for side in SIDES for value in CLASSES}
     counts |= {(side, value): n for side, value, n in sided.groupBy(column, label).count().collect()}
     return Split(sided, column, counts)
 

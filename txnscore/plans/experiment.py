@@ -1,18 +1,19 @@
 """Forest experiments whose test ROC area goes into the run log: single runs and resumable sweeps."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models.forest import score_forest
-from txnscore.models.forest_training import checked_tree_count
+from txnscore.models.forest_store import as_forest
+from txnscore.models.forest_training import checked_tree_count, forest_trainer
 from txnscore.operators.prepare import usable
 from txnscore.operators.splits import TEST, TRAIN, Split, split_by_class
 from txnscore.plans.common import read_transactions
-from txnscore.plans.training import forest_on_train, quality_on_test
+from txnscore.plans.training import quality_on_test
 from txnscore.schema import FRAUD
 from txnscore.sources.run_log import LOG_SCHEMA, RunLog
 from txnscore.sources.small import small_table
@@ -20,19 +21,22 @@ from txnscore.sources.small import small_table
 METRIC = "auroc"
 
 
-def roc_area_on_test(split: Split, num_trees: int) -> float | None:
-    """Fit a forest on train and measure its ROC area on test; None if a side lacks a class."""
+def roc_areas_on_test(split: Split, tree_counts: Sequence[int]) -> Iterator[float | None]:
+    """For each tree count in turn, the test ROC area of a forest fitted on train; None if a side lacks a class."""
     if not split.has_both_classes(TRAIN, TEST):
-        return None
-    scored = score_forest(split.part(TEST), forest_on_train(split, num_trees))
-    return quality_on_test(scored, split, stored=False).collect()[0].area_roc
+        yield from (None for _ in tree_counts)
+        return
+    with forest_trainer(split.part(TRAIN), n_rows=split.size(TRAIN)) as fit:
+        for num_trees in tree_counts:
+            scored = score_forest(split.part(TEST), as_forest(split.rows.sparkSession, fit(num_trees)))
+            yield quality_on_test(scored, split).collect()[0].area_roc
 
 
 def run_experiment(spark: SparkSession, transactions_path: str, log_path: str, num_trees: int) -> DataFrame:
     """Run one experiment, append it to the log, and return its entry as read back."""
     num_trees = checked_tree_count(num_trees)
     log = RunLog(spark, log_path)
-    run_id = _run_and_log(split_by_class(usable(read_transactions(spark, transactions_path))), num_trees, log)
+    (run_id,) = _run_and_log(transactions_path, [num_trees], log)
     return log.entries().where(F.col("run_id") == run_id)
 
 
@@ -55,9 +59,7 @@ def run_sweep(
     done = F.collect_set(F.when(F.col("num_trees").isin(wanted), F.col("num_trees")))
     finished, last_attempt = log.entries().where(in_sweep).agg(done, F.max("attempt")).collect()[0]
     if pending := [size for size in wanted if size not in finished][:max_runs]:
-        split = split_by_class(usable(read_transactions(spark, transactions_path)))
-        for num_trees in pending:
-            _run_and_log(split, num_trees, log, sweep, (last_attempt or 0) + 1)
+        _run_and_log(transactions_path, pending, log, sweep, (last_attempt or 0) + 1)
     return log.entries().where(in_sweep)
 
 
@@ -72,11 +74,15 @@ def import_metrics(metrics: DataFrame, log_path: str) -> DataFrame:
     return log.entries()
 
 
-def _run_and_log(split: Split, num_trees: int, log: RunLog, sweep: str | None = None, attempt: int = 1) -> int:
-    """Run one experiment and log it under a random id, which runs in other sessions won't draw as well."""
-    area = roc_area_on_test(split, num_trees)
-    run_id, now = secrets.randbits(63), datetime.now(timezone.utc).replace(tzinfo=None)
+def _run_and_log(
+    transactions_path: str, tree_counts: Sequence[int], log: RunLog, sweep: str | None = None, attempt: int = 1
+) -> list[int]:
+    """Run the experiments on one split. Each is logged under a random id, which other sessions won't draw too."""
+    split = split_by_class(usable(read_transactions(log.spark, transactions_path)))
     sizes = (split.size(TRAIN), split.size(TEST), split.counts[TEST, FRAUD])
-    entry = (run_id, now, num_trees, METRIC, area, sweep, attempt, *sizes)
-    log.append(small_table(log.spark, [entry], LOG_SCHEMA.toDDL()))
-    return run_id
+    run_ids = [secrets.randbits(63) for _ in tree_counts]
+    for area, run_id, num_trees in zip(roc_areas_on_test(split, tree_counts), run_ids, tree_counts):
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        entry = (run_id, now, num_trees, METRIC, area, sweep, attempt, *sizes)
+        log.append(small_table(log.spark, [entry], LOG_SCHEMA.toDDL()))
+    return run_ids

@@ -17,7 +17,7 @@ from txnscore.sources.tables import overwrite_parquet
 
 def publish_explored(spark: SparkSession, csv_dir: str, explored_path: str) -> DataFrame:
     """Replace the explored table with every CSV record, complete or not, numbered and flagged for fraud."""
-    records = read_records(spark, csv_dir).select(*RECORD_COLUMNS)
+    records = read_records(spark.read, csv_dir).select(*RECORD_COLUMNS)
     return overwrite_parquet(flag_fraud(with_row_ids(records)), explored_path)
 
 

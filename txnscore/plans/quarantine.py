@@ -3,13 +3,11 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
-from txnscore.operators.csv_checks import LINE_COLUMNS, validate_records
-from txnscore.schema import CSV_LINE_SCHEMA, RECORD_COLUMNS
+from txnscore.operators.csv_checks import sort_records
+from txnscore.schema import CSV_LINE_SCHEMA
 from txnscore.sources.tables import overwrite_parquet, read_parquet
 
 
@@ -22,19 +20,6 @@ class SortedRecords(NamedTuple):
 
 def run_quarantine(spark: SparkSession, lines_path: str, output_dir: str) -> SortedRecords:
     """Replace `accepted` with the sound records, typed, and `quarantine` with the other lines and their faults."""
-    is_bad = F.col("reason").isNotNull()
-    # Both outputs come from one parse. What is kept for that holds the text of bad lines only.
-    checked = (
-        validate_records(read_parquet(spark, lines_path, CSV_LINE_SCHEMA))
-        .withColumn("line_text", F.when(is_bad, F.col("line_text")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    outputs = {
-        "accepted": checked.where(~is_bad).select("file_name", "line_no", *RECORD_COLUMNS),
-        "quarantine": checked.where(is_bad).select(*LINE_COLUMNS, "n_fields", "reason", "bad_column"),
-    }
-    try:
-        writes = (partial(overwrite_parquet, rows, f"{output_dir}/{name}") for name, rows in outputs.items())
-        return SortedRecords(*run_together(spark, writes))
-    finally:
-        checked.unpersist()
+    tables = zip(("accepted", "quarantine"), sort_records(read_parquet(spark, lines_path, CSV_LINE_SCHEMA)))
+    writes = (partial(overwrite_parquet, rows, f"{output_dir}/{name}") for name, rows in tables)
+    return SortedRecords(*run_together(spark, writes))

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
-from txnscore.functions.numeric import decision
 from txnscore.models.forest import Forest, score_forest
 from txnscore.models.forest_training import DEFAULT_TREES, checked_tree_count, fit_forest
 from txnscore.models.logistic import LogisticModel, fit_logistic, loss_table, score_logistic, weight_table
-from txnscore.operators.curves import curve_areas, roc_points, threshold_counts
 from txnscore.operators.outcomes import misclassified
 from txnscore.operators.prepare import usable, with_feature_vector
-from txnscore.operators.splits import TEST, TRAIN, Split, split_by_class
+from txnscore.operators.reshape import column_name, top_rows
+from txnscore.operators.score_columns import corner_counts, judge_scores, quality, roc_corners
+from txnscore.operators.splits import SIDES, TEST, TRAIN, Split, split_by_class
 from txnscore.plans.common import JobResult, Reports, publish_reports, read_transactions, split_reports
 from txnscore.plans.features import publish_features
 from txnscore.schema import FRAUD, KEY, LABEL
+from txnscore.sources.scratch import checkpoint
 from txnscore.sources.small import small_table
 from txnscore.sources.tables import overwrite_parquet, replace_table
 
@@ -35,12 +36,9 @@ def forest_on_train(split: Split, num_trees: int = DEFAULT_TREES) -> Forest | No
     return fit_forest(split.part(TRAIN), num_trees, n_rows=split.size(TRAIN)) if split.has_both_classes(TRAIN) else None
 
 
-def quality_on_test(scored: DataFrame, split: Split, *, stored: bool) -> DataFrame:
+def quality_on_test(scored: DataFrame, split: Split) -> DataFrame:
     """One row on the scored test rows: class sizes, both curve areas and the `misclassified` count."""
-    counts = threshold_counts(
-        scored, [], "probability", prediction="prediction", rescan=stored, max_group_rows=split.size(TEST)
-    )
-    return curve_areas(counts, [])
+    return judge_scores(scored, ["probability"], [0.5], n_rows=split.size(TEST)).drop("column_no")
 
 
 def evaluate_logistic(split: Split, model: LogisticModel | None, output_dir: str) -> JobResult:
@@ -48,12 +46,13 @@ def evaluate_logistic(split: Split, model: LogisticModel | None, output_dir: str
     spark = split.rows.sparkSession
     scores = score_logistic(split.rows, model).select(KEY, LABEL, "side", "margin", "probability", "prediction")
     scored = overwrite_parquet(scores, f"{output_dir}/scored")
-    counts = threshold_counts(scored, ["side"], "margin", prediction="prediction", max_group_rows=split.size())
+    margins = [F.when(F.col("side") == side, F.col("margin")) for side in SIDES]
+    corners = checkpoint(corner_counts(scored, margins, cutoffs=[0.0], n_rows=split.size()))
     reports: Reports = {
         "weights": lambda: weight_table(spark, model),
         "loss_history": lambda: loss_table(spark, model),
-        "roc_curves": lambda: roc_points(counts, ["side"]),
-        "quality": lambda: _quality_by_side(split, curve_areas(counts, ["side"]) if model else None),
+        "roc_curves": lambda: roc_corners(corners).select(column_name(SIDES).alias("side"), "threshold", "fpr", "tpr"),
+        "quality": lambda: _quality_by_side(split, corners, fitted=model is not None),
         "misclassified": lambda: misclassified(scored.where(F.col("side") == TEST)),
     }
     return JobResult(scored, publish_reports(spark, output_dir, reports))
@@ -107,7 +106,7 @@ def run_forest(
     )
     scored = publish_scored_table(split.part(TEST), forest, table, f"{output_dir}/scored")
     reports: Reports = {
-        "quality": lambda: quality_on_test(scored, split, stored=True),
+        "quality": lambda: quality_on_test(scored, split),
         "misclassified": lambda: misclassified(scored),
     }
     listed = scored.select(KEY, LABEL, "side", "votes", "probability", "prediction").unionByName(
@@ -133,15 +132,15 @@ def run_comparison(
     return JobResult(scored, publish_reports(spark, output_dir, reports))
 
 
-def _quality_by_side(split: Split, areas: DataFrame | None) -> DataFrame:
-    """Per side that has rows: its sizes and, if there was a model, its areas and errors."""
-    figures = {row.side: (row.area_roc, row.area_pr, row.misclassified) for row in areas.collect()} if areas else {}
+def _quality_by_side(split: Split, corners: DataFrame, fitted: bool) -> DataFrame:
+    """Per side that has rows: its sizes and, if a model was fitted, its areas and errors."""
+    figures = sorted(quality(corners, [0.0] * len(SIDES)).collect())
     return small_table(
-        split.rows.sparkSession,
+        corners.sparkSession,
         [
-            (side, split.size(side), split.counts[side, FRAUD], *figures.get(side, (None, None, None)))
-            for side in (TRAIN, TEST)
-            if split.size(side)
+            (side, size, split.counts[side, FRAUD], own.area_roc, own.area_pr, own.misclassified if fitted else None)
+            for side, own in zip(SIDES, figures)
+            if (size := split.size(side))
         ],
         "side string, n_rows bigint, n_fraud bigint, area_roc double, area_pr double, misclassified bigint",
     )
@@ -149,19 +148,12 @@ def _quality_by_side(split: Split, areas: DataFrame | None) -> DataFrame:
 
 def _quality_by_model(scored: DataFrame, kinds: list[str], split: Split) -> DataFrame:
     """Per model its test figures. The higher precision-recall area `is_better`; a tie goes to the first kind."""
-    probabilities = [F.col(f"{kind}_probability").alias(kind) for kind in kinds]
-    by_model = (
-        scored.where(F.col("side") == TEST)
-        .unpivot(LABEL, probabilities, "model", "probability")
-        .dropna()
-        .withColumn("prediction", decision(F.col("probability")))
-    )
-    counts = threshold_counts(by_model, ["model"], "probability", prediction="prediction", max_group_rows=split.size(TEST))
-    figures = curve_areas(counts, ["model"]).select("model", "area_roc", "area_pr", "misclassified").collect()
-    judged = sorted((row for row in figures if row.area_pr is not None), key=lambda row: kinds.index(row.model))
-    better = max(judged, key=lambda row: row.area_pr, default=None)
-    return small_table(
-        scored.sparkSession,
-        [(*row, row is better) for row in figures],
-        "model string, area_roc double, area_pr double, misclassified bigint, is_better boolean",
+    scores = [f"{kind}_probability" for kind in kinds]
+    on_test = judge_scores(scored.where(F.col("side") == TEST), scores, [0.5] * len(kinds), n_rows=split.size(TEST))
+    return top_rows(on_test, [F.desc_nulls_last("area_pr"), "column_no"], len(kinds), "place").select(
+        column_name(kinds).alias("model"),
+        "area_roc",
+        "area_pr",
+        "misclassified",
+        ((F.col("place") == 1) & F.col("area_pr").isNotNull()).alias("is_better"),
     )

@@ -62,6 +62,6 @@ def evaluate_winner(tuning: Tuning, output_dir: str) -> JobResult:
     described = [KEY, LABEL, "side", F.lit(tuning.num_trees).cast("int").alias("num_trees")]
     scores = score_forest(split.part(TEST), forest).select(*described, "probability", "prediction")
     scored = overwrite_parquet(scores, f"{output_dir}/scored")
-    reports = publish_reports(spark, output_dir, {"quality": lambda: quality_on_test(scored, split, stored=True)})
+    reports = publish_reports(spark, output_dir, {"quality": lambda: quality_on_test(scored, split)})
     listed = scored.unionByName(split.part(TRAIN).select(*described), allowMissingColumns=True)
     return JobResult(listed, {"search": tuning.search, **reports})

@@ -20,7 +20,7 @@ def _transactions(spark: SparkSession, data_dir: str, *, spread: bool = False) -
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 features ranked by the exact Kolmogorov-Smirnov distance between the classes; the best 13 selected."""
-    return separation.rank_by_ks(_transactions(spark, data_dir, spread=True))
+    return separation.rank_by_ks(_transactions(spark, data_dir))
 
 
 _FEATURE_SCORES = f"(SELECT *, value AS score FROM {sql.COMPONENT_VALUES})"
@@ -41,12 +41,12 @@ FROM distances
 
 def feature_separation_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked and selected by their Kolmogorov-Smirnov distance within 0.005, from a single scan."""
-    return separation.rank_by_estimated_ks(_transactions(spark, data_dir, spread=True))
+    return separation.rank_by_estimated_ks(_transactions(spark, data_dir))
 
 
 def feature_roc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone ranks fraud above or below normal rows: the baseline that a model must beat."""
-    return separation.rank_by_roc_area(_transactions(spark, data_dir, spread=True))
+    return separation.rank_by_roc_area(_transactions(spark, data_dir))
 
 
 FEATURE_ROC_RANKING_SQL = f"""
@@ -93,7 +93,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 28 features ranked by their share of a 30-tree forest's impurity reduction, the hand-picked marked."""
     rows = usable(_transactions(spark, data_dir), COMPONENTS)
     sizes = class_sizes(rows)
-    return importance_table(spark, fit_forest_model(rows, 30, COMPONENTS, n_rows=sum(sizes)) if all(sizes) else None)
+    model = fit_forest_model(rows, 30, features=COMPONENTS, n_rows=sum(sizes)) if all(sizes) else None
+    return importance_table(spark, model)
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

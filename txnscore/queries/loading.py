@@ -47,7 +47,7 @@ GROUP BY column_no, column_name
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the delivered CSV files in the fixed schema, with null for what can't be read."""
-    return read_records(spark, _landed_files(spark, data_dir))
+    return read_records(spark.read, _landed_files(spark, data_dir))
 
 
 CSV_SCAN_TYPED_SQL = f"SELECT file_name, {sql.RECORD} FROM {sql.CSV_RECORDS}"

@@ -44,7 +44,7 @@ FROM {sql.names(_AUDITED)} LEFT JOIN {sql.values_of("complete", _AUDITED)} USING
 
 def quartile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column's missing count, mean, deviation, range and exact quartiles."""
-    return quartiles.profile_columns(_transactions(spark, data_dir, spread=True), RECORD_COLUMNS)
+    return quartiles.profile_columns(_transactions(spark, data_dir), RECORD_COLUMNS)
 
 
 _QUARTILES = "quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3"
@@ -60,12 +60,12 @@ GROUP BY name
 
 def quartile_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column's quartiles within 0.1% of the ranks, from a single scan."""
-    return quartiles.estimate_quartiles(_transactions(spark, data_dir, spread=True), RECORD_COLUMNS)
+    return quartiles.estimate_quartiles(_transactions(spark, data_dir), RECORD_COLUMNS)
 
 
 def class_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles of each feature and of the amount, for fraud and for normal rows."""
-    return quartiles.quartiles_by_class(_transactions(spark, data_dir, spread=True), _COMPARED)
+    return quartiles.quartiles_by_class(_transactions(spark, data_dir), _COMPARED)
 
 
 CLASS_QUARTILES_SQL = f"""

@@ -9,7 +9,7 @@ from txnscore.models.forest import node_table, score_forest
 from txnscore.models.forest_store import as_forest, load_forest, save_forest_model
 from txnscore.models.forest_training import fit_forest_model
 from txnscore.models.logistic import LogisticModel, fit_logistic, loss_table, weight_table
-from txnscore.operators.prepare import class_sizes, usable
+from txnscore.operators.prepare import class_sizes, has_both_classes, usable
 from txnscore.operators.splits import split_by_class
 from txnscore.plans import training
 from txnscore.plans.common import JobResult
@@ -25,7 +25,7 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logistic_on(rows: DataFrame) -> LogisticModel | None:
-    return fit_logistic(rows) if all(class_sizes(rows)) else None
+    return fit_logistic(rows) if has_both_classes(rows) else None
 
 
 def _forest_on(rows: DataFrame) -> PipelineModel | None:
@@ -87,7 +87,8 @@ def forest_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         loaded, before = load_forest(spark, path), vector_to_array("probability")[1]
         rows = model.transform(rows)
     scored = score_forest(rows.withColumn("probability_before", before), loaded)
-    return scored.select(KEY, LABEL, "probability_before", F.col("probability").alias("probability_after"), "prediction")
+    after = F.col("probability").alias("probability_after")
+    return scored.select(KEY, LABEL, "probability_before", after, "prediction")
 
 
 def forest_job(spark: SparkSession, data_dir: str) -> DataFrame:

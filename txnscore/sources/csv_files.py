@@ -2,47 +2,48 @@
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from txnscore.functions.text import is_blank, read_field
+from txnscore.functions.text import FIELD_TYPES, is_blank, narrowest_type, spoil_lax_numbers
 from txnscore.operators.reshape import column_name, for_every_column
-from txnscore.schema import COMPONENTS, RECORD_COLUMNS, RECORD_SCHEMA
+from txnscore.schema import COMPONENTS, RECORD_SCHEMA
 from txnscore.sources.small import small_table
 
 HEADER = ",".join(f'"{name}"' for name in ("Time", *map(str.upper, COMPONENTS), "Amount", "Class"))
 
+LINES_PER_PART = 250_000
+
 # Quotes are escaped by doubling them. The column limit only has to outlast a line of runaway commas.
-DIALECT = {"escape": '"', "maxColumns": str(1 << 18)}
+_DIALECT = {"escape": '"', "maxColumns": str(1 << 20)}
 
-# The columns of the fixed schema as they are tokenized, before `typed_fields` reads them strictly.
-RECORD_FIELDS = StructType([StructField(name, StringType()) for name in RECORD_COLUMNS])
+# The CSV source drops each file's header and blank lines. With a separator that no line can hold, and no quote
+# character, it leaves the other lines whole.
+_WHOLE_LINES = {"header": "true", "recursiveFileLookup": "true", "sep": "\r", "quote": ""}
 
-LINES_PER_PART = 250_000
 
-_FOLDER_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
-_INFERRED_TYPES = ("int", "bigint", "double", "string")
+def typed_record(line: Column) -> Column:
+    """A CSV line as a struct of the fixed schema. Missing, empty and unreadable fields are null; extra ones ignored."""
+    return F.from_csv(spoil_lax_numbers(line), RECORD_SCHEMA.simpleString(), _DIALECT)
 
 
-def typed_fields(prefix: str = "") -> list[Column]:
-    """The `RECORD_FIELDS` in the types of the fixed schema; a missing, empty or unreadable field is null."""
-    return [read_field(field.name, field.dataType.simpleString()).alias(prefix + field.name) for field in RECORD_SCHEMA]
+def with_raw_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add `fields`, the first so many fields of `line_text` without their quotes; missing and empty ones are null."""
+    names = [f"_field_{index}" for index in range(count)]
+    tokens = F.from_csv("line_text", ", ".join(f"{name} string" for name in names), _DIALECT)
+    fields = f"array({', '.join(names)}) AS fields"
+    return lines.select("*", F.inline(F.array(tokens))).selectExpr(*lines.columns, fields)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The `file_name` and the typed columns of every record in the folder's headed CSV files.
 
-    Blank lines and each file's first line are skipped. No other line is lost, and extra fields are ignored.
+    Blank lines and each file's first line are skipped; no other line is lost. Pass `spark.read` for the files
+    that are there, or `spark.readStream` for those that arrive.
     """
-    fields = spark.read.schema(RECORD_FIELDS).options(**_FOLDER_OPTIONS).csv(folder)
-    return fields.select(_file_name().alias("file_name"), *typed_fields())
-
-
-def stream_records(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`read_records` on the files that arrive in the folder, with further options of the file source."""
-    fields = spark.readStream.schema(RECORD_FIELDS).options(**_FOLDER_OPTIONS, **options).csv(folder)
-    return fields.select(_file_name().alias("file_name"), *typed_fields())
+    lines = _read_lines(reader, folder)
+    return lines.select(_file_name().alias("file_name"), F.inline(F.array(typed_record(F.col("line_text")))))
 
 
 def land_files(lines: DataFrame, folder: str, *, deliveries: int = 1, lines_per_part: int = LINES_PER_PART) -> None:
@@ -91,35 +92,32 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     The header is that of the file whose name sorts first, and copies of it are skipped. Unlike `inferSchema`,
     this counts and infers in one scan, and by the same rules as `read_records` reads numbers.
     """
-    header = _first_header(spark, folder)
-    if not header:
+    header_line = _first_header(spark, folder)
+    if header_line is None:
         return small_table(spark, [], "column_no int, column_name string, n_filled bigint, inferred_type string")
-    positions = StructType([StructField(f"field_{index}", StringType()) for index in range(len(header))])
-    lines = spark.read.schema(positions).options(**_FOLDER_OPTIONS).csv(folder)
-    fields = F.array(*positions.names)
-    header_fields = F.lit([name or None for name in header]).cast("array<string>")
-
-    def fits(data_type: str) -> Column:
-        return read_field("value", data_type).isNotNull()
-
-    type_no = F.when(fits("bigint"), F.when(fits("int"), 0).otherwise(1)).when(fits("double"), 2).otherwise(3)
+    header = next(csv.reader([header_line]))
+    lines = _read_lines(spark.read, folder).where(F.col("line_text") != header_line)
     found = (
-        lines.where(fields != header_fields)
-        .select(F.posexplode(fields).alias("column_no", "value"))
-        .where(F.col("value") != "")
+        with_raw_fields(lines, len(header))
+        .select(F.posexplode("fields").alias("column_no", "field"))
+        .where(F.col("field") != "")
         .groupBy("column_no")
-        .agg(F.count("*").alias("n_filled"), F.max(type_no).alias("type_no"))
+        .agg(F.count("*").alias("n_filled"), F.max(narrowest_type("field")).alias("type_no"))
     )
     return for_every_column(found, header, ["n_filled"]).select(
         (F.col("column_no") + 1).alias("column_no"),
         column_name(header).alias("column_name"),
         "n_filled",
-        F.coalesce(column_name(_INFERRED_TYPES, "type_no"), F.lit("string")).alias("inferred_type"),
+        F.coalesce(column_name(FIELD_TYPES, "type_no"), F.lit("string")).alias("inferred_type"),
     )
 
 
-def _first_header(spark: SparkSession, folder: str) -> list[str]:
-    """The fields of the first non-blank line of the first file that has one."""
+def _read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
+
+
+def _first_header(spark: SparkSession, folder: str) -> str | None:
+    """The first non-blank line of the first file that has one."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     part_no = F.regexp_extract("path", r"/part=[^/]*@(-?\d+)/[^/]*\z", 1).try_cast("bigint")
     in_order = listing.select(F.struct(_file_name(), part_no, "path").alias("file")).orderBy("file")
@@ -127,9 +125,9 @@ def _first_header(spark: SparkSession, folder: str) -> list[str]:
     while first := in_order.offset(skipped).head(1):
         literal_path = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in first[0].file.path)
         if line := spark.read.text(literal_path).where(~is_blank("value")).head(1):
-            return next(csv.reader([line[0].value]))
+            return line[0].value
         skipped += 1
-    return []
+    return None
 
 
 def _encode_name(name: Column) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txnscore.sources.tables import read_parquet
@@ -30,7 +30,7 @@ class Stream(ABC):
     columns: ClassVar[str]
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. Stop when the inbox is worked off, or go on at an interval like '1 minute'."""
+        """Resume from the saved progress; stop when caught up, or go on at an interval such as '1 minute'."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self._writer().option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger).start()
 
@@ -58,17 +58,13 @@ class Stream(ABC):
     def _table_path(self) -> str:
         return f"{self.output_dir}/table"
 
-    @property
-    def _source_options(self) -> dict[str, str]:
+    def _reader(self) -> DataStreamReader:
         # By default a file is ignored if it was last changed a week before the newest, however recently it came.
-        options = {"maxFileAge": "36500d"}
-        if self.max_bytes_per_batch:
-            options["maxBytesPerTrigger"] = str(self.max_bytes_per_batch)
-        return options
+        reader = self.spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+        return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch) if self.max_bytes_per_batch else reader
 
     def _arriving(self, columns: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(columns).options(recursiveFileLookup="true", **self._source_options)
-        return reader.parquet(self.inbox)
+        return self._reader().schema(columns).parquet(self.inbox)
 
 
 class AppendingStream(Stream):

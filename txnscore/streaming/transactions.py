@@ -6,7 +6,7 @@ from txnscore.operators.outcomes import confusion
 from txnscore.operators.prepare import flag_fraud
 from txnscore.operators.summaries import profile_by_class
 from txnscore.schema import LABEL, MEASURES, PAST_SCORE_SCHEMA, TRANSACTION_SCHEMA
-from txnscore.sources.csv_files import stream_records
+from txnscore.sources.csv_files import read_records
 from txnscore.streaming.base import AggregatingStream, AppendingStream
 
 
@@ -16,13 +16,15 @@ class CsvIngest(AppendingStream):
     columns = f"file_name string, {', '.join(f'{name} double' for name in MEASURES)}, {LABEL} int, fraud boolean"
 
     def _rows(self) -> DataFrame:
-        return flag_fraud(stream_records(self.spark, self.inbox, **self._source_options))
+        return flag_fraud(read_records(self._reader(), self.inbox))
 
 
 class ClassProfile(AggregatingStream):
     """Count, mean, deviation and range of every feature per class, over arriving Parquet files of transactions."""
 
-    columns = "feature string, class_label int, n bigint, mean double, stddev double, min_value double, max_value double"
+    columns = (
+        "feature string, class_label int, n bigint, mean double, stddev double, min_value double, max_value double"
+    )
     keys = ("feature", LABEL)
 
     def _rows(self) -> DataFrame:
