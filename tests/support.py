@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _same(got, wanted, tolerance), f"{actual.column_names}: {got} != {wanted}"
 
 
+def by_key(rows: DataFrame, key: str | list[str] = "txn_id") -> pd.DataFrame:
+    """The rows in pandas, indexed and sorted by their key."""
+    return rows.toArrow().to_pandas().set_index(key).sort_index()
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on `rows`, the one that adaptive execution ended with."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

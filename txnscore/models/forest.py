@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from txnscore.functions.batches import as_matrix
 from txnscore.functions.numeric import decision, quoted
 from txnscore.functions.tree_walk import FlatTrees, summed_votes
-from txnscore.operators.requests import parse_payloads
-from txnscore.schema import FOREST_NODE_SCHEMA
+from txnscore.operators.requests import PAYLOAD, parse_payloads
+from txnscore.schema import FOREST_NODE_SCHEMA, MODEL_FEATURES
 from txnscore.sources.small import small_table
 
 NODE_COLUMNS = tuple(name for name in FOREST_NODE_SCHEMA.names if name != "model_name")
@@ -94,11 +94,12 @@ def score_forest(rows: DataFrame, forest: Forest | None) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, forest: Forest) -> DataFrame:
+def answer_requests(requests: DataFrame, forest: Forest | None) -> DataFrame:
     """Replace each request's payload with `probability` and `result`, or with an `error` if it can't be scored."""
-    scored = score_forest(parse_payloads(requests, forest.features), forest)
-    kept = [name for name in requests.columns if name in scored.columns]
-    return scored.select(*kept, "probability", F.col("prediction").alias("result"), "error")
+    scored = score_forest(parse_payloads(requests, forest.features if forest else MODEL_FEATURES), forest)
+    error = F.col("error") if forest else F.coalesce("error", F.lit("there is no model"))
+    kept = [name for name in requests.columns if name != PAYLOAD]
+    return scored.select(*kept, "probability", F.col("prediction").alias("result"), error.alias("error"))
 
 
 def node_table(spark: SparkSession, forest: Forest | None) -> DataFrame:

@@ -79,6 +79,7 @@ def as_forest(spark: SparkSession, model: PipelineModel) -> Forest:
 def _read_classifier(spark: SparkSession, path: str, features: Sequence[str]) -> Forest:
     saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{path}/data").select("treeID", "nodeData.*")
     supported = "split.numCategories < 0 AND size(impurityStats) = 2"
+    refusal = "raise_error('only two-class forests on numeric features can be loaded')"
     nodes = saved.selectExpr(
         "treeID AS tree_no",
         "id AS node_no",
@@ -86,7 +87,7 @@ def _read_classifier(spark: SparkSession, path: str, features: Sequence[str]) ->
         "rightChild AS right_child",
         "split.featureIndex AS feature_index",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        f"if({supported}, impurityStats[0], raise_error('need a two-class forest on numeric features')) AS normal_weight",
+        f"if({supported}, impurityStats[0], {refusal}) AS normal_weight",
         "get(impurityStats, 1) AS fraud_weight",
     )
     return _forest(fetch(nodes, MAX_NODES, "forest nodes"), features)

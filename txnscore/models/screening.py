@@ -8,6 +8,7 @@ from a fit to a histogram of the values, which is close enough that two or three
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from txnscore.functions.numeric import double_array, log_loss, sigmoid
 from txnscore.models.logistic import MAX_ITERATIONS
 from txnscore.operators.prepare import labelled
 from txnscore.operators.reshape import finite_values
+from txnscore.operators.summaries import statistics
 from txnscore.schema import CLASSES, COMPONENTS, LABEL
 from txnscore.sources.small import fetch, small_table
 
@@ -26,6 +28,8 @@ _CELLS_PER_LOG_UNIT = 32
 _MAX_CELLS = 2 * 720 * _CELLS_PER_LOG_UNIT
 # A fit is finished when a full step promises to lower its mean loss by less than this.
 _TOLERANCE = 1e-12
+# A start that is worse than the flat model by less than this is still a good one for an idle feature.
+_START_SLACK = 1e-6
 
 
 class _Evaluation(NamedTuple):
@@ -48,7 +52,7 @@ class _Histogram:
     values: np.ndarray
     shares: np.ndarray
 
-    @property
+    @cached_property
     def centre(self) -> float:
         """About the median, which outliers can't drag away from the bulk."""
         order = np.argsort(self.values)
@@ -89,7 +93,8 @@ def fit_each_feature(rows: DataFrame, features: Sequence[str] = COMPONENTS, labe
 
     start = on_rows({number: fit.coefficients for number, fit in _minimise(on_histograms, flat).items()})
     # A histogram that is too coarse for its feature can mislead. Such a feature starts from the flat model.
-    start |= on_rows({number: fit.coefficients for number, fit in flat.items() if not start[number].loss <= fit.loss + 1e-6})
+    misled = [number for number, fit in flat.items() if not start[number].loss <= fit.loss + _START_SLACK]
+    start |= on_rows({number: flat[number].coefficients for number in misled})
     fits = _minimise(on_rows, start)
 
     def on_own_scale(number: int) -> tuple:
@@ -111,14 +116,15 @@ def _histograms(rows: DataFrame, features: Sequence[str], label: str) -> tuple[d
     cells = (
         finite_values(rows, features, [label])
         .groupBy("column_no", F.col(label).alias("label"), cell.alias("cell"))
-        .agg(F.count("*").alias("n"), F.avg("value").alias("value"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(*statistics("value"))
     )
     table = fetch(cells, len(features) * len(CLASSES) * _MAX_CELLS, "histogram cells").to_pandas()
     sizes, histograms = {}, {}
     for number, own in table.sort_values(["label", "cell"]).groupby("column_no"):
-        sizes[number] = int(own.n.sum())
-        if own.label.nunique() == len(CLASSES) and own.high.max() > own.low.min():
-            histograms[number] = _Histogram(own.label.to_numpy(), own.value.to_numpy(), own.n.to_numpy() / sizes[number])
+        sizes[number] = int(own["n"].sum())
+        if own["label"].nunique() == len(CLASSES) and own["max_value"].max() > own["min_value"].min():
+            labels, values, counts = (own[name].to_numpy() for name in ("label", "mean", "n"))
+            histograms[number] = _Histogram(labels, values, counts / sizes[number])
     return sizes, histograms
 
 

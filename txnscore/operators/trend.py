@@ -75,7 +75,8 @@ def trend_bands(
             F.percentile(F.when(is_resample, height), [tail, 1 - tail]).alias("band"),
             F.count_if(is_resample).alias("n_resamples"),
         )
-        .selectExpr(label, "point_no", x, "fitted", "get(band, 0) AS band_low", "get(band, 1) AS band_high", "n_resamples")
+        .withColumns({"band_low": F.get("band", 0), "band_high": F.get("band", 1)})
+        .select(label, "point_no", x, "fitted", "band_low", "band_high", "n_resamples")
     )
 
 

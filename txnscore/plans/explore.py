@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscore.operators.distributions import histograms
+from txnscore.operators.distributions import amount_time_grid, density_curves, histograms
 from txnscore.operators.prepare import flag_fraud
 from txnscore.operators.quartiles import profile_columns
 from txnscore.operators.summaries import audit_missing, means_by_class
-from txnscore.operators.trend import trend_lines
+from txnscore.operators.trend import trend_bands, trend_lines
 from txnscore.plans.common import JobResult, publish_reports, with_row_ids
-from txnscore.schema import AMOUNT, COMPONENTS, LABEL, RECORD_COLUMNS, TIME
+from txnscore.schema import AMOUNT, LABEL, MEASURES, RECORD_COLUMNS, TIME
 from txnscore.sources.csv_files import read_records
 from txnscore.sources.tables import overwrite_parquet
 
@@ -21,19 +21,26 @@ def publish_explored(spark: SparkSession, csv_dir: str, explored_path: str) -> D
     return overwrite_parquet(flag_fraud(with_row_ids(records)), explored_path)
 
 
-def profile_explored(explored: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Store the reports that show what the data look like and which features tell the classes apart."""
+def profile_explored(explored: DataFrame, output_dir: str, charts: bool = False) -> dict[str, DataFrame]:
+    """Store the reports that show what the data look like and which features tell the classes apart.
+
+    With `charts`, also the numbers behind the smooth densities, the scatter plot and the band around the trend.
+    """
     reports = {
         "missing_values": partial(audit_missing, explored, [TIME, AMOUNT, LABEL]),
         "quartiles": partial(profile_columns, explored, RECORD_COLUMNS),
         "class_means": partial(means_by_class, explored),
-        "histograms": partial(histograms, explored, COMPONENTS),
+        "histograms": partial(histograms, explored, MEASURES),
         "amount_trend": partial(trend_lines, explored),
     }
+    if charts:
+        reports["densities"] = partial(density_curves, explored, MEASURES)
+        reports["amount_grid"] = partial(amount_time_grid, explored)
+        reports["amount_trend_band"] = partial(trend_bands, explored)
     return publish_reports(explored.sparkSession, output_dir, reports)
 
 
-def run_explore(spark: SparkSession, csv_dir: str, output_dir: str) -> JobResult:
+def run_explore(spark: SparkSession, csv_dir: str, output_dir: str, charts: bool = False) -> JobResult:
     """Publish `explored` and profile it. The text is parsed once; every report reads the Parquet copy."""
     explored = publish_explored(spark, csv_dir, f"{output_dir}/explored")
-    return JobResult(explored, profile_explored(explored, output_dir))
+    return JobResult(explored, profile_explored(explored, output_dir, charts))

@@ -1,19 +1,20 @@
 """The whole way from delivered CSV lines to scored transactions and answered requests, in resumable stages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.concurrency import run_together
 from txnscore.functions.numeric import all_finite
 from txnscore.models.forest import Forest, answer_requests, score_forest
 from txnscore.models.forest_store import load_forest
 from txnscore.models.tuning import TREE_COUNTS
-from txnscore.operators.requests import parse_payloads
+from txnscore.operators.splits import TRAIN
 from txnscore.plans.explore import profile_explored, publish_explored
 from txnscore.plans.stages import Stages
 from txnscore.plans.tuning import run_tuning
 from txnscore.schema import CSV_LINE_SCHEMA, KEY, MODEL_FEATURES, REQUEST_SCHEMA, TRANSACTION_SCHEMA
-from txnscore.concurrency import run_together
-from txnscore.operators.splits import TRAIN
 from txnscore.sources.csv_files import land_files
 from txnscore.sources.tables import overwrite_parquet, read_parquet
 
@@ -24,7 +25,7 @@ def run_all(
     transactions_path: str,
     requests_path: str,
     output_dir: str,
-    tree_counts: tuple[int, ...] = TREE_COUNTS,
+    tree_counts: Sequence[int] = TREE_COUNTS,
     profile: bool = False,
 ) -> DataFrame:
     """Land, explore, tune and predict, and return the scored transactions as stored.
@@ -51,7 +52,7 @@ def run_all(
         # A model left by an earlier run must not stand in for a search without a winner.
         forest = None if tuned["num_trees"] is None else load_forest(spark, model_path)
         scores = _scores(read_parquet(spark, transactions_path, TRANSACTION_SCHEMA), forest, **tuned)
-        responses = _responses(read_parquet(spark, requests_path, REQUEST_SCHEMA), forest)
+        responses = answer_requests(read_parquet(spark, requests_path, REQUEST_SCHEMA), forest)
         run_together(
             spark,
             [
@@ -76,15 +77,3 @@ def _scores(transactions: DataFrame, forest: Forest | None, n_train: int, num_tr
         "probability",
         "prediction",
     )
-
-
-def _responses(requests: DataFrame, forest: Forest | None) -> DataFrame:
-    if forest:
-        return answer_requests(requests, forest)
-    return parse_payloads(requests).selectExpr(
-        "request_id",
-        "sent_at",
-        "double(NULL) AS probability",
-        "double(NULL) AS result",
-        "coalesce(error, 'no model could be trained') AS error",
-    )

@@ -1,12 +1,13 @@
 """Choosing the forest's tree count and storing the winner for serving."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
-from txnscore.models.forest import score_forest
+from txnscore.models.forest import Forest, score_forest
 from txnscore.models.forest_store import load_forest, save_forest_model
 from txnscore.models.forest_training import fit_forest_model
 from txnscore.models.tuning import TREE_COUNTS, search_by_holdout
@@ -27,13 +28,17 @@ class Tuning:
     num_trees: int | None
     model_path: str
 
+    def winner(self) -> Forest | None:
+        """The winner as loaded from storage. Without one, an older model at the path doesn't stand in for it."""
+        return None if self.num_trees is None else load_forest(self.search.sparkSession, self.model_path)
+
 
 def run_tuning(
     spark: SparkSession,
     transactions_path: str,
     output_dir: str,
     model_path: str,
-    tree_counts: tuple[int, ...] = TREE_COUNTS,
+    tree_counts: Sequence[int] = TREE_COUNTS,
 ) -> Tuning:
     """Search on a holdout of train, refit the winner on all of train, and replace the stored model with it.
 
@@ -58,9 +63,8 @@ def evaluate_winner(tuning: Tuning, output_dir: str) -> JobResult:
     The result lists every usable row; train rows have no scores.
     """
     split, spark = tuning.split, tuning.search.sparkSession
-    forest = None if tuning.num_trees is None else load_forest(spark, tuning.model_path)
     described = [KEY, LABEL, "side", F.lit(tuning.num_trees).cast("int").alias("num_trees")]
-    scores = score_forest(split.part(TEST), forest).select(*described, "probability", "prediction")
+    scores = score_forest(split.part(TEST), tuning.winner()).select(*described, "probability", "prediction")
     scored = overwrite_parquet(scores, f"{output_dir}/scored")
     reports = publish_reports(spark, output_dir, {"quality": lambda: quality_on_test(scored, split)})
     listed = scored.unionByName(split.part(TRAIN).select(*described), allowMissingColumns=True)

@@ -143,7 +143,8 @@ WITH scores AS MATERIALIZED (
 ),
 errors AS (
     SELECT kind, model_name, count(*) FILTER (flagged <> (class_label = 1)) AS misclassified
-    FROM (SELECT 'logistic' AS kind, model_name FROM logistic_models UNION SELECT 'forest', model_name FROM forest_nodes)
+    FROM (SELECT 'logistic' AS kind, model_name FROM logistic_models
+          UNION SELECT 'forest', model_name FROM forest_nodes)
     LEFT JOIN scores USING (kind, model_name) GROUP BY kind, model_name
 )
 SELECT kind, model_name, misclassified, area_roc, area_pr

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.models.forest import node_table, score_forest
+from txnscore.models.forest import answer_requests, node_table, score_forest
 from txnscore.models.forest_store import as_forest, load_forest, save_forest_model
 from txnscore.models.forest_training import fit_forest_model
 from txnscore.models.logistic import LogisticModel, fit_logistic, loss_table, weight_table
@@ -77,6 +77,31 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return node_table(spark, as_forest(spark, model) if model else None)
 
 
+def stored_forest_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store a forest, then outline each stored tree: its nodes, its leaves and the features it asks for."""
+    stored = None
+    if model := _forest_on(_usable(spark, data_dir)):
+        path = scratch_folder(spark, "model")
+        save_forest_model(model, path)
+        stored = load_forest(spark, path)
+    outline = (
+        F.count("*").alias("n_nodes"),
+        F.count_if(F.col("feature").isNull()).alias("n_leaves"),
+        F.array_join(F.sort_array(F.collect_set("feature")), ",").alias("features"),
+    )
+    return node_table(spark, stored).groupBy("tree_no").agg(*outline)
+
+
+def bare_forest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all requests with a forest that was stored as a bare Spark ML classifier, without its feature order."""
+    stored = None
+    if model := _forest_on(_usable(spark, data_dir)):
+        path = scratch_folder(spark, "model")
+        model.stages[-1].save(path)
+        stored = load_forest(spark, path)
+    return answer_requests(read_table(spark, data_dir, "score_requests"), stored)
+
+
 def forest_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable row's probability from a fitted forest, and from the same forest after storing and loading it."""
     rows = _usable(spark, data_dir)

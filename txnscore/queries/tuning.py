@@ -3,26 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.models.forest import node_table
 from txnscore.models.forest_training import DEFAULT_TREES
-from txnscore.models.tuning import TREE_COUNTS, search_by_folds
+from txnscore.models.tuning import TREE_COUNTS, search_by_folds, search_by_holdout
 from txnscore.operators.experiments import current_metrics, leaderboard
 from txnscore.operators.prepare import usable
-from txnscore.plans.experiment import METRIC, import_metrics, run_experiment, run_sweep
+from txnscore.operators.splits import TRAIN, Split, split_by_class
+from txnscore.plans.experiment import METRIC, import_metrics, roc_areas_on_test, run_experiment, run_sweep
 from txnscore.plans.tuning import Tuning, evaluate_winner, run_tuning
 from txnscore.sources.scratch import scratch_folder
+from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_table, table_path
 
 
+def _split(spark: SparkSession, data_dir: str) -> Split:
+    return split_by_class(usable(read_table(spark, data_dir, "card_transactions")))
+
+
 def _tuned(spark: SparkSession, data_dir: str) -> Tuning:
     output_dir = scratch_folder(spark, "tuning")
     return run_tuning(spark, table_path(data_dir, "card_transactions"), output_dir, f"{output_dir}/model")
 
 
+def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout search over 5, 10, 20 and 30 trees on its own: nothing is refitted and no model replaced."""
+    return search_by_holdout(_split(spark, data_dir).part(TRAIN)).results
+
+
+def tuning_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout precision-recall area from 1 to 50 trees, to plot where more trees stop helping."""
+    search = search_by_holdout(_split(spark, data_dir).part(TRAIN), (1, 2, *TREE_COUNTS, 50))
+    return search.results.select("num_trees", "area_pr", "is_best")
+
+
 def tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tuning job, which stores the winner, and return each tree count's holdout precision-recall area."""
     return _tuned(spark, data_dir).search
 
 
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest that the tuning job stores for serving, node by node."""
+    return node_table(spark, _tuned(spark, data_dir).winner())
+
+
 def best_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable row with its side; the untouched test rows scored by the refitted winner of the search."""
     return evaluate_winner(_tuned(spark, data_dir), scratch_folder(spark, "winner")).table
@@ -33,6 +56,12 @@ def forest_kfold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_by_folds(usable(read_table(spark, data_dir, "card_transactions"))).results
 
 
+def forest_experiment(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """A trial run that leaves the run log alone: the test ROC area of a forest of the given size."""
+    (area,) = roc_areas_on_test(_split(spark, data_dir), [num_trees])
+    return small_table(spark, [(num_trees, area)], f"num_trees int, {METRIC} double")
+
+
 def experiment_job(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Run one forest experiment, and return its sizes and test ROC area as read back from the run log."""
     entry = run_experiment(spark, table_path(data_dir, "card_transactions"), scratch_folder(spark, "runs"), num_trees)
@@ -43,7 +72,8 @@ def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a sweep over 5, 10, 20 and 30 trees that is stopped after two runs and started again."""
     arguments = (spark, table_path(data_dir, "card_transactions"), scratch_folder(spark, "runs"), TREE_COUNTS)
     run_sweep(*arguments, max_runs=2)
-    return run_sweep(*arguments).select("num_trees", "attempt", "n_train", "n_test", F.col("metric_value").alias(METRIC))
+    log = run_sweep(*arguments)
+    return log.select("num_trees", "attempt", "n_train", "n_test", F.col("metric_value").alias(METRIC))
 
 
 def experiment_log(spark: SparkSession, data_dir: str) -> DataFrame:

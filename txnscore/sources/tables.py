@@ -1,11 +1,15 @@
 """Parquet and catalog tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txnscore import schema
 from txnscore.sources import files
 
+logger = logging.getLogger(__name__)
+
 TABLE_SCHEMAS = {
     "card_transactions": schema.TRANSACTION_SCHEMA,
     "csv_lines": schema.CSV_LINE_SCHEMA,
@@ -49,6 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 def overwrite_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder with the rows and return them as read back from it."""
     rows.write.mode("overwrite").parquet(path)
+    logger.info("wrote %s", path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -59,4 +64,5 @@ def replace_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     its files are still in the warehouse.
     """
     rows.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    logger.info("wrote table %s to %s", name, path)
     return rows.sparkSession.table(name)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from txnscore.sources import files
+from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_parquet
 from txnscore.streaming.keyed_table import KeyedTable
 
@@ -71,6 +73,8 @@ class AppendingStream(Stream):
     """A stream that adds rows to a Parquet table. The file sink's log hides the files of unfinished batches."""
 
     def read(self) -> DataFrame:
+        if not files.exists(self.spark, self._table_path):
+            return small_table(self.spark, [], self.columns)
         return read_parquet(self.spark, self._table_path, StructType.fromDDL(self.columns))
 
     def _writer(self) -> DataStreamWriter:

@@ -34,10 +34,7 @@ def _deliver(staging: str, stream: Stream) -> DataFrame:
     spark = stream.spark
     arrivals = f"{stream.inbox}/{staging.rpartition('/')[2]}"
     files.make_folder(spark, arrivals)
-    deliveries = files.list_names(spark, staging, "delivery=")
-    for delivery in deliveries:
+    for delivery in files.list_names(spark, staging, "delivery="):
         files.move(spark, f"{staging}/{delivery}", f"{arrivals}/{delivery}")
         stream.catch_up()
-    if not deliveries:
-        stream.catch_up()
     return stream.read()
