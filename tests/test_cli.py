@@ -38,8 +38,9 @@ def test_batch_and_stream_give_the_same_answers(spark, hostile_dir, tmp_path):
 
 def test_a_query_is_stored_or_shown(spark, hostile_dir, tmp_path, capsys):
     command = ["query", "--name", "misclassified_count", "--data", hostile_dir]
-    cli.main([*command, "--output", str(tmp_path / "result")])
+    cli.main([*command, "--output", str(tmp_path)])
     cli.main(command)
 
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), evaluation.misclassified_count(spark, hostile_dir))
+    stored = spark.read.parquet(str(tmp_path / "misclassified_count"))
+    assert_same_rows(stored, evaluation.misclassified_count(spark, hostile_dir))
     assert "never scored" in capsys.readouterr().out

@@ -37,6 +37,18 @@ def test_a_long_file_is_landed_in_parts_without_changing_its_records(spark, host
     assert_same_rows(infer_column_types(spark, str(parts)), infer_column_types(spark, str(whole)))
 
 
+def test_landing_replaces_landed_files_but_nothing_else(spark, hostile_dir, tmp_path):
+    lines = read_table(spark, hostile_dir, "csv_lines")
+    land_files(lines, str(tmp_path), deliveries=3)
+    land_files(lines.where("file_name = 'B.csv'"), str(tmp_path))
+    assert read_records(spark.read, str(tmp_path)).count() == 1
+
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        land_files(lines, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark, tmp_path):
     header = 'small,"a, b",huge,padded,word,lax,never,small'
     (tmp_path / "0 blank.csv").write_text("  \n")
@@ -100,9 +112,9 @@ def test_exploring_twice_leaves_one_table_and_reports_that_describe_it(spark, ti
     assert in_bins == len(brute_force.finite(rows.v1[rows.class_label == 0]))
 
 
-def test_transactions_without_ids_are_numbered_and_none_is_lost(spark, hostile_dir, tmp_path):
+def test_a_table_with_header_names_and_without_ids_is_numbered_and_loses_no_row(spark, hostile_dir, tmp_path):
     transactions = read_table(spark, hostile_dir, "card_transactions")
-    transactions.drop("txn_id").write.parquet(str(tmp_path / "keyless"))
+    transactions.drop("txn_id").toDF(*HEADER.replace('"', "").split(",")).write.parquet(str(tmp_path / "keyless"))
     result = run_features(spark, str(tmp_path / "keyless"), str(tmp_path))
 
     set_aside = result.reports["set_aside"].first().n_rows

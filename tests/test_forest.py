@@ -68,6 +68,13 @@ def test_a_stored_model_replaces_an_older_one_and_keeps_its_feature_order(spark,
     assert_same_rows(scored.select("txn_id", "probability"), by_spark.select("txn_id", "probability"), 1e-12)
 
 
+def test_a_model_is_not_saved_over_other_files(train, tmp_path):
+    (tmp_path / "payments.csv").write_text("keep")
+    with pytest.raises(FileExistsError):
+        save_forest_model(fit_forest_model(train, 1), str(tmp_path))
+    assert (tmp_path / "payments.csv").exists()
+
+
 def test_stored_forests_match_the_fitted_one(spark, hostile_dir):
     nodes = training.forest_fit(spark, hostile_dir).toPandas()
     outline = by_key(training.stored_forest_outline(spark, hostile_dir), "tree_no")

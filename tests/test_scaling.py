@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, settings
+from tests.support import assert_same_rows, physical_plan, settings
 from txnscore.functions.numeric import fraction_order
 from txnscore.operators import running
+from txnscore.operators.joins import look_up
 from txnscore.operators.score_columns import corner_counts
 from txnscore.queries import evaluation, features, preparation, profiling, scoring
 from txnscore.sources import scratch
@@ -89,6 +90,16 @@ def test_running_totals_spread_a_hot_group_over_tasks(spark, monkeypatch, max_br
     assert found.task.value_counts(normalize=True).max() < 0.3
 
 
+def test_a_lookup_spreads_exact_copies_of_a_hot_key_over_tasks(spark):
+    rows = spark.range(0, 30_000, 1, 40).selectExpr("CASE WHEN id % 3 > 0 THEN 7 WHEN id > 30 THEN id END AS key")
+    table = spark.range(20_000).selectExpr("id AS key", "-id AS partner")
+    with settings(spark, {**EVERY_PARTITION, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = look_up(rows, table, "key").withColumn("task", F.spark_partition_id()).toArrow()
+
+    assert_same_rows(found.drop_columns("task"), rows.join(table, "key"))
+    assert found["task"].to_pandas().value_counts(normalize=True).max() < 0.3
+
+
 def test_a_single_score_is_ranked_by_many_tasks(spark):
     rows = spark.range(40_000).selectExpr("if(id % 3 = 0, 0.5D, sin(id)) AS score", "int(id % 10 = 0) AS class_label")
     with settings(spark, EVERY_PARTITION):

@@ -14,6 +14,7 @@ from txnscore.functions.sketch import merge_sketches, sketch_values
 from txnscore.functions.sorted_runs import cut_into_runs, merge_runs
 
 without_files = settings(database=None, deadline=None, derandomize=True)
+dirty_values = st.sampled_from([0.1, 3.0, -7.5, math.nan, math.inf])
 scores = st.one_of(st.sampled_from([0.0, -0.0, 1.0, 2.0]), st.floats(-1e6, 1e6))
 
 
@@ -43,7 +44,7 @@ def test_merged_runs_count_exactly_at_every_threshold(pieces, edges):
 @without_files
 @given(st.lists(st.lists(scores, min_size=1, max_size=60), min_size=1, max_size=5), st.integers(1, 25))
 def test_a_merged_sketch_is_off_by_at_most_one_step(pieces, size):
-    merged = merge_sketches(pa.Table.from_pylist([sketch_values(np.array(piece), size) for piece in pieces]))
+    merged = merge_sketches(pa.Table.from_pylist([sketch_values(np.array(piece), size) for piece in pieces]), size)
     values = np.concatenate(pieces)
 
     assert (merged["n"], merged["min_value"], merged["max_value"]) == (len(values), values.min(), values.max())
@@ -53,7 +54,7 @@ def test_a_merged_sketch_is_off_by_at_most_one_step(pieces, size):
 
 
 @without_files
-@given(st.lists(st.tuples(*[st.sampled_from([0.1, 3.0, -7.5, math.nan, math.inf])] * 2), max_size=20), st.integers(0, 20))
+@given(st.lists(st.tuples(dirty_values, dirty_values), max_size=20), st.integers(0, 20))
 def test_pair_moments_use_the_rows_where_both_values_are_finite(rows, cut):
     values = np.array(rows).reshape(-1, 2).T
     moments = merge_pair_moments(pair_moments(values[:, :cut]), pair_moments(values[:, cut:]))

@@ -66,7 +66,7 @@ def test_the_winner_is_refitted_on_train_and_scored_on_test(spark, sample_dir, t
     assert area >= brute_force.best_single_feature(rows) - 0.1
 
 
-def test_test_rows_take_no_part_and_a_search_without_winner_keeps_the_model(spark, hostile_dir, one_class_dir, tmp_path):
+def test_test_rows_take_no_part_and_no_winner_keeps_the_model(spark, hostile_dir, one_class_dir, tmp_path):
     model_path = str(tmp_path / "model")
 
     def tune(transactions_path):

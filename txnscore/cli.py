@@ -42,10 +42,10 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> None:
-    """Run a ready-made query; store its result as Parquet, or else show its first rows."""
+    """Run a ready-made query; store its result as Parquet under its name, or else show its first rows."""
     result = ready_made_queries()[name](spark, data_dir)
     if output_dir:
-        overwrite_parquet(result, output_dir)
+        overwrite_parquet(result, f"{output_dir}/{name}")
     else:
         result.show(50)
 

@@ -6,6 +6,7 @@ every merge (Shi and Schaeffer's regular sampling, 1992). Nothing is random.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from txnscore.functions.batches import flattened
 
@@ -13,7 +14,7 @@ SKETCH_COLUMNS = "n bigint, mean double, squares double, min_value double, max_v
 
 
 def sketch_values(values: np.ndarray, size: int) -> dict[str, object]:
-    """The sketch of at least one value."""
+    """The sketch of at least one value, with `size` quantiles or, if they are fewer, the values themselves."""
     ordered, mean = np.sort(values), values.mean()
     return {
         "n": len(values),
@@ -21,17 +22,17 @@ def sketch_values(values: np.ndarray, size: int) -> dict[str, object]:
         "squares": np.square(values - mean).sum(),
         "min_value": ordered[0],
         "max_value": ordered[-1],
-        "quantiles": ordered[(_levels(size) * len(values)).astype(int)],
+        "quantiles": ordered if len(values) <= size else ordered[(_levels(size) * len(values)).astype(int)],
     }
 
 
-def merge_sketches(sketches: pa.Table) -> dict[str, object]:
-    """The sketch of all values behind several sketches of one size."""
+def merge_sketches(sketches: pa.Table, size: int) -> dict[str, object]:
+    """The sketch, with exactly `size` quantiles, of all values behind several sketches."""
     n, means, squares = (sketches[name].to_numpy() for name in ("n", "mean", "squares"))
     values = flattened(sketches["quantiles"])
-    size = len(values) // len(n)
+    sizes = pc.list_value_length(sketches["quantiles"]).to_numpy()
     order = np.argsort(values)
-    reached = np.cumsum(np.repeat(n, size)[order])
+    reached = np.cumsum(np.repeat(n / sizes, sizes)[order])
     mean = np.average(means, weights=n)
     return {
         "n": n.sum(),

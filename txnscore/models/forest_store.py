@@ -46,7 +46,8 @@ def forest_named(nodes: DataFrame, name: str = SERVING_MODEL, features: Sequence
 
 
 def save_forest_model(model: PipelineModel, path: str) -> None:
-    """Store a fitted forest with its feature order in Spark ML's format, replacing an older model."""
+    """Store a fitted forest and its feature order in Spark ML's format, replacing an older model but nothing else."""
+    files.check_replaceable(SparkSession.active(), path, ("metadata", "stages"))
     model.write().overwrite().save(path)
 
 

@@ -19,9 +19,8 @@ from txnscore.sources.small import small_table
 DEFAULT_TREES = 10
 FOREST_SEED = 12345
 
-_ROWS_PER_TASK = 500_000
-# A small table still gets a few tasks, as long as each has this many rows.
-_FEW_TASKS, _FEWEST_ROWS_PER_TASK = 8, 10_000
+# Rows per task, and the number of tasks up to which that size is used: tasks grow with the table.
+_TASK_SIZES = ((10_000, 8), (250_000, 4096), (4_000_000, math.inf))
 
 
 def checked_tree_count(num_trees: object) -> int:
@@ -49,7 +48,7 @@ def forest_trainer(
     key, in a number of partitions that depends only on their count. Pass that as `n_rows` if it is known.
     """
     n_rows = train.count() if n_rows is None else n_rows
-    tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), _FEW_TASKS), 1)
+    tasks = max(min(n_rows // size + 1, most) for size, most in _TASK_SIZES)
     laid_out = train.select(key, *features, label).repartition(tasks, key).sortWithinPartitions(key).drop(key).persist()
     # Declaring the classes spares the estimator a scan for the greatest label.
     declared = laid_out.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})

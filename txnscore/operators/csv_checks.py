@@ -24,14 +24,12 @@ _FIELD_FAULTS = {
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with `is_record` and the typed columns, which are null for other lines.
 
-    A line is a record unless it is blank or its file's first non-blank line. Headers are matched by file and
-    line number, so a file of any length stays spread over many tasks.
+    A line is a record unless it is blank or its file's first non-blank line.
     """
-    filled = ~is_blank("line_text")
-    headers = lines.where(filled).groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    marked = lines.join(
-        broadcast_if_small(headers.withColumn("is_header", F.lit(True))), ["file_name", "line_no"], "left"
-    ).select(*LINE_COLUMNS, (filled & F.col("is_header").isNull()).alias("is_record"))
+    is_header = F.coalesce("is_header", F.col("line_no") == 1)
+    marked = lines.join(broadcast_if_small(_misplaced_headers(lines)), ["file_name", "line_no"], "left").select(
+        *LINE_COLUMNS, (~is_blank("line_text") & ~is_header).alias("is_record")
+    )
     record = F.when(F.col("is_record"), F.col("line_text")).otherwise("")
     return marked.select("*", F.inline(F.array(typed_record(record))))
 
@@ -62,6 +60,22 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _misplaced_headers(lines: DataFrame) -> DataFrame:
+    """The few lines for which "line 1 is the header" is wrong, with the right `is_header`.
+
+    Listing only exceptions keeps the table small however many files there are. Should it be large all the same,
+    joining by file and line number still spreads a file of any length over many tasks.
+    """
+    return (
+        lines.where(~is_blank("line_text"))
+        .groupBy("file_name")
+        .agg(F.min("line_no").alias("header_no"))
+        .where(F.col("header_no") != 1)
+        .withColumn("line_no", F.explode(F.array("header_no", F.lit(1))))
+        .select("file_name", "line_no", (F.col("line_no") == F.col("header_no")).alias("is_header"))
+    )
+
+
 def _diagnose(bad: DataFrame) -> DataFrame:
     width = len(RECORD_COLUMNS)
     valued = bad.selectExpr(*LINE_COLUMNS, LABEL, f"array({', '.join(RECORD_COLUMNS)}) AS parsed")

@@ -23,9 +23,8 @@ DENSITY_FLOOR = 1e-12
 
 # Kernel tails below this density vanish in the last bit of even the smallest density that is reported.
 _NEGLIGIBLE_DENSITY = DENSITY_FLOOR * 2.0**-53
-# Moving the values of a cell to their mean changes a kernel by under 0.8% out to 8 bandwidths.
-_CELLS_PER_BANDWIDTH = 32
-_BINNED_REACH = 9.0
+# A curve extends this many bandwidths beyond the least and the greatest value.
+_MARGIN = 3
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = BINS, label: str = LABEL) -> DataFrame:
@@ -67,27 +66,23 @@ def density_curves(
     values, axes = _values_on_axes(rows, columns, points, label)
     kernel_peak = 1 / (F.col("bandwidth") * math.sqrt(2 * math.pi))
     reach = F.sqrt(2 * F.greatest(F.log(kernel_peak) - math.log(_NEGLIGIBLE_DENSITY), F.lit(0.0)))
-    weighted = values.withColumn("weight", F.lit(1.0))
-    curves = _sum_kernels(weighted, axes.withColumn("reach", reach), columns, points, label)
+    curves = _sum_kernels(values, axes.withColumn("reach", reach), columns, points, label)
     return curves.withColumn("density", F.when(F.col("density") < DENSITY_FLOOR, 0.0).otherwise(F.col("density")))
 
 
 def estimate_density_curves(
-    rows: DataFrame, columns: Sequence[str], points: int = CURVE_POINTS, label: str = LABEL
+    rows: DataFrame, columns: Sequence[str], error: float = 0.01, points: int = CURVE_POINTS, label: str = LABEL
 ) -> DataFrame:
-    """The curves of `density_curves` within 1% of their peak, from one kernel per narrow cell of values.
+    """The curves of `density_curves` within the given share of their peak, from kernels that are cut much shorter.
 
-    Cells are a fixed share of the bandwidth, not of the range, so outliers don't coarsen them.
+    A kernel ends where it falls below that share of the least that the peak can be. Every value lies within half
+    a step of some point, and the least value lies `_MARGIN` bandwidths from the first; each gives such a bound.
     """
     values, axes = _values_on_axes(rows, columns, points, label)
-    keys = ["column_no", label]
-    cell = F.floor((F.col("value") - F.col("start")) / F.col("bandwidth") * _CELLS_PER_BANDWIDTH)
-    cells = (
-        values.join(F.broadcast(axes), keys)
-        .groupBy(*keys, cell.alias("cell"))
-        .agg(F.avg("value").alias("value"), F.count("*").alias("weight"))
-    )
-    return _sum_kernels(cells, axes.withColumn("reach", F.lit(_BINNED_REACH)), columns, points, label)
+    half_step = F.col("step") / F.col("bandwidth") / 2
+    log_least_peak = F.greatest(-half_step * half_step / 2 - math.log(points), -(_MARGIN**2) / 2 - F.log("n"))
+    reach = F.sqrt(-2 * (log_least_peak + math.log(error)))
+    return _sum_kernels(values, axes.withColumn("reach", reach), columns, points, label)
 
 
 def amount_time_grid(rows: DataFrame, bins: int = BINS, label: str = LABEL) -> DataFrame:
@@ -111,7 +106,7 @@ def _values_on_axes(
     """The finite values, and the bandwidth and grid of every column and class that isn't constant."""
     values = finite_values(labelled(rows, label), columns, [label])
     bandwidth = F.col("stddev") * F.pow("n", -0.2)
-    start, end = F.col("min_value") - 3 * bandwidth, F.col("max_value") + 3 * bandwidth
+    start, end = F.col("min_value") - _MARGIN * bandwidth, F.col("max_value") + _MARGIN * bandwidth
     axes = (
         values.groupBy("column_no", label)
         .agg(*statistics("value"))
@@ -129,7 +124,7 @@ def _values_on_axes(
 
 
 def _sum_kernels(values: DataFrame, axes: DataFrame, columns: Sequence[str], points: int, label: str) -> DataFrame:
-    """Add up weighted kernels at the grid points that lie within `reach` bandwidths of each value."""
+    """Add up the kernels at the grid points that lie within `reach` bandwidths of each value."""
     keys = ["column_no", label]
     value, bandwidth = F.col("value"), F.col("bandwidth")
     x = F.col("start") + F.col("point_no") * F.col("step")
@@ -145,7 +140,7 @@ def _sum_kernels(values: DataFrame, axes: DataFrame, columns: Sequence[str], poi
         .withColumns({"first": first, "last": last})
         .withColumn("point_no", F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))))
         .groupBy(*keys, "point_no")
-        .agg(F.sum(F.col("weight") * F.exp(-0.5 * distance * distance)).alias("mass"))
+        .agg(F.sum(F.exp(-0.5 * distance * distance)).alias("mass"))
     )
     density = F.coalesce("mass", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
     return (

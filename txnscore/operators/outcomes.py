@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import hour_number, is_finite
 from txnscore.operators.curves import curve_areas, threshold_counts
+from txnscore.operators.joins import look_up
 from txnscore.operators.prepare import labelled
 from txnscore.schema import AMOUNT, FRAUD, KEY, LABEL, NORMAL, TIME
 
@@ -75,12 +76,9 @@ def amounts_by_outcome(
 def areas_by_hour(
     scored: DataFrame, transactions: DataFrame, by: Sequence[str], score: str, label: str = LABEL
 ) -> DataFrame:
-    """Exact curve areas per group and `hour_no` of the payment. Scores of unknown payments are left out.
-
-    Nothing above the join relies on its partitioning, so adaptive execution is free to split a hot payment.
-    """
+    """Exact curve areas per group and `hour_no` of the payment. Scores of unknown payments are left out."""
     hours = transactions.where(is_finite(TIME)).select(KEY, hour_number(TIME).alias("hour_no"))
-    timed = labelled(scored, label).where(is_finite(score)).select(*by, KEY, label, score).join(hours, KEY)
+    timed = look_up(labelled(scored, label).where(is_finite(score)).select(*by, KEY, label, score), hours, KEY)
     groups = [*by, "hour_no"]
     return curve_areas(threshold_counts(timed, groups, score, label, rescan=False), groups)
 

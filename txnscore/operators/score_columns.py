@@ -19,7 +19,7 @@ from txnscore.functions.sorted_runs import CORNER_COLUMNS, RUN_COLUMNS, cut_into
 from txnscore.operators.curves import area_figures, has_curve
 from txnscore.operators.prepare import labelled
 from txnscore.operators.reshape import flagged_doubles, for_every_column
-from txnscore.operators.running import PROBES_PER_RANGE, rows_per_range
+from txnscore.operators.running import MAX_RANGES, PROBES_PER_RANGE, rows_per_range
 from txnscore.operators.sketches import sketch_columns
 from txnscore.schema import FRAUD, LABEL
 from txnscore.sources.small import fetch
@@ -90,7 +90,7 @@ def _range_edges(rows: DataFrame, scores: Sequence[Column | str], n_rows: int) -
     """
     spark = rows.sparkSession
     for_all_cores = min(4 * spark.sparkContext.defaultParallelism / (len(scores) or 1), n_rows / rows_per_range(spark))
-    n_ranges = math.ceil(max(n_rows / _VALUES_PER_RANGE, for_all_cores))
+    n_ranges = min(math.ceil(max(n_rows / _VALUES_PER_RANGE, for_all_cores)), MAX_RANGES)
     edges = [np.empty(0)] * len(scores)
     if n_ranges > 1:
         probes = rows.sample(fraction=min(1.0, PROBES_PER_RANGE * n_ranges / n_rows), seed=1)

@@ -39,18 +39,18 @@ def sketch_columns(rows: DataFrame, columns: Sequence[Column | str], size: int,
             if sketches:
                 yield pa.RecordBatch.from_pylist(sketches)
 
-    def merge(sketches: pa.Table) -> pa.Table:
+    def merge(sketches: pa.Table, n_quantiles: int) -> pa.Table:
         group = sketches.select(["column_no", "class_no"]).slice(0, 1).to_pylist()[0]
-        return pa.Table.from_pylist([group | merge_sketches(sketches)])
+        return pa.Table.from_pylist([group | merge_sketches(sketches, n_quantiles)])
 
     merged = (
         flagged_doubles(rows, F.col(label) == FRAUD if label else F.lit(False), columns)
         .mapInArrow(sketch, schema)
         .withColumn("block", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
         .groupBy("column_no", "class_no", "block")
-        .applyInArrow(merge, schema)
+        .applyInArrow(lambda block: merge(block, min(size, block["n"].to_numpy().sum())), schema)
         .groupBy("column_no", "class_no")
-        .applyInArrow(merge, schema)
+        .applyInArrow(lambda blocks: merge(blocks, size), schema)
     )
     squares = F.when(F.col("max_value") > F.col("min_value"), F.col("squares")).otherwise(0.0)
     return merged.select(

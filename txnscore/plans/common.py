@@ -11,7 +11,7 @@ from txnscore.concurrency import run_together
 from txnscore.operators.prepare import model_columns, unusable
 from txnscore.operators.splits import Split
 from txnscore.operators.summaries import describe
-from txnscore.schema import KEY, LABEL, MODEL_FEATURES
+from txnscore.schema import KEY, LABEL, MODEL_FEATURES, TIME
 from txnscore.sources.scratch import checkpoint
 from txnscore.sources.tables import overwrite_parquet
 
@@ -32,8 +32,11 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Key, time, model features and label of the transactions in Parquet. A table without ids is given some."""
-    rows = spark.read.parquet(path)
+    """Key, time, model features and label of the transactions in Parquet.
+
+    The columns may also be named as in the CSV header. A table without ids is given some.
+    """
+    rows = spark.read.parquet(path).withColumnsRenamed({"Time": TIME, "Class": LABEL})
     return model_columns(rows) if KEY in rows.columns else checkpoint(model_columns(with_row_ids(rows)))
 
 

@@ -2,7 +2,7 @@
 
 import secrets
 from collections.abc import Iterator, Sequence
-from datetime import datetime, time, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,11 @@ from txnscore.operators.splits import TEST, TRAIN, Split, split_by_class
 from txnscore.plans.common import read_transactions
 from txnscore.plans.training import quality_on_test
 from txnscore.schema import FRAUD
+from txnscore.sources import files
 from txnscore.sources.run_log import LOG_SCHEMA, RunLog
+from txnscore.sources.scratch import scratch_folder
 from txnscore.sources.small import small_table
+from txnscore.sources.tables import read_parquet
 
 METRIC = "auroc"
 
@@ -64,13 +67,15 @@ def run_sweep(
 
 
 def import_metrics(metrics: DataFrame, log_path: str) -> DataFrame:
-    """Append metrics that were tracked elsewhere to the log, one calendar day at a time; return the whole log."""
-    log = RunLog(metrics.sparkSession, log_path)
-    logged_at = F.col("logged_at")
-    for (day,) in metrics.select(logged_at.cast("date")).distinct().orderBy("logged_at").toLocalIterator():
-        midnight = datetime.combine(day, time())
-        start, end = (F.lit(str(moment)).cast("timestamp_ntz") for moment in (midnight, midnight + timedelta(days=1)))
-        log.append(metrics.where((logged_at >= start) & (logged_at < end)))
+    """Append metrics that were tracked elsewhere to the log, one calendar day at a time; return the whole log.
+
+    The metrics are first sorted into a folder per day, so that they aren't scanned anew for every day.
+    """
+    spark = metrics.sparkSession
+    log, by_day = RunLog(spark, log_path), scratch_folder(spark, "metrics")
+    metrics.withColumn("day", F.col("logged_at").cast("date")).write.partitionBy("day").parquet(by_day)
+    for day in files.list_names(spark, by_day, "day="):
+        log.append(read_parquet(spark, f"{by_day}/{day}", metrics.schema))
     return log.entries()
 
 

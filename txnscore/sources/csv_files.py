@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from txnscore.functions.text import FIELD_TYPES, is_blank, narrowest_type, spoil_lax_numbers
 from txnscore.operators.reshape import column_name, for_every_column
 from txnscore.schema import COMPONENTS, RECORD_SCHEMA
+from txnscore.sources import files
 from txnscore.sources.small import small_table
 
 HEADER = ",".join(f'"{name}"' for name in ("Time", *map(str.upper, COMPONENTS), "Amount", "Class"))
@@ -52,6 +53,7 @@ def land_files(lines: DataFrame, folder: str, *, deliveries: int = 1, lines_per_
     A long file is written as several headed parts, so that no task has to write all of it. Each part lies in
     `delivery=<d>/part=<file name>@<number>`, and all parts of a file are in the same one of the deliveries.
     """
+    files.check_replaceable(lines.sparkSession, folder, ("delivery=",))
     # Spark's reader would skip a line of tabs or other control characters; in quotes it stays a record.
     text = F.col("line_text")
     visible = F.when(text.rlike(r"^[\x00-\x20]++\z"), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)

@@ -35,6 +35,13 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def check_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...]) -> None:
+    """Fail if the path holds anything but hidden files and entries with these prefixes: it may be a typing error."""
+    for name in list_names(spark, path):
+        if not name.startswith(("_", ".", *own_prefixes)):
+            raise FileExistsError(f"won't replace {path}, which holds {name}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     fs, target = _resolve(spark, path)
