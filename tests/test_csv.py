@@ -8,12 +8,13 @@ from tests import brute_force
 from tests.datasets import csv_record, numbered, write_tables
 from tests.support import assert_same_rows, by_key
 from txnscore.operators import csv_checks
+from txnscore.operators.csv_types import infer_column_types
 from txnscore.plans.explore import run_explore
 from txnscore.plans.features import run_features
 from txnscore.plans.quarantine import run_quarantine
 from txnscore.schema import RECORD_COLUMNS
 from txnscore.sources import small
-from txnscore.sources.csv_files import HEADER, infer_column_types, land_files, read_records
+from txnscore.sources.csv_files import HEADER, land_files, read_records
 from txnscore.sources.tables import read_table, table_path
 
 

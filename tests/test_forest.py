@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -141,7 +142,7 @@ def test_the_job_publishes_and_evaluates_the_test_rows(spark, request, tmp_path,
 
 def test_a_rerun_replaces_the_table_even_if_the_catalog_has_forgotten_it(spark, hostile_dir, tmp_path):
     def published():
-        run_forest(spark, table_path(hostile_dir, "card_transactions"), str(tmp_path), num_trees=2)
+        run_forest(spark, table_path(hostile_dir, "card_transactions"), os.path.relpath(tmp_path), num_trees=2)
         return spark.table("fraud_scored").select("txn_id", "votes").toArrow()
 
     first = published()

@@ -30,6 +30,9 @@ def test_a_run_resumes_at_its_first_unfinished_stage(spark, sample_dir, one_clas
     def run(data_dir=sample_dir):
         return full_run.run_all(spark, *inputs(data_dir), str(tmp_path), tree_counts=[2, 3])
 
+    def repeated(*_, **__):
+        pytest.fail("a finished stage ran again")
+
     def crash_while_saving(*_):
         # Made-up remains of an interrupted write.
         (tmp_path / "model" / "stages" / "half").mkdir(parents=True)
@@ -41,11 +44,11 @@ def test_a_run_resumes_at_its_first_unfinished_stage(spark, sample_dir, one_clas
     assert not (tmp_path / "scored").exists()
 
     with monkeypatch.context() as patch:
-        patch.delattr(full_run, "land_files")
-        patch.delattr(full_run, "publish_explored")
+        patch.setattr(full_run, "run_land", repeated)
+        patch.setattr(full_run, "publish_explored", repeated)
         scored = run().toArrow()
-        patch.delattr(full_run, "run_tuning")
-        patch.delattr(full_run, "load_forest")
+        patch.setattr(full_run, "run_tuning", repeated)
+        patch.setattr(full_run, "load_forest", repeated)
         assert_same_rows(run(), scored)
     responses = spark.read.parquet(str(tmp_path / "responses")).toPandas()
     assert scored["probability"].null_count == 0
@@ -61,14 +64,14 @@ def test_a_stage_that_runs_again_takes_the_later_ones_with_it(spark, tmp_path):
     def run(second_input, failing=None):
         ran, stages = [], Stages(spark, str(tmp_path))
 
-        def stage(name):
+        def stage(name, _):
             if name == failing:
                 raise ConnectionError
             ran.append(name)
             return {"made_by": name}
 
         for name, stage_inputs in (("first", None), ("second", second_input), ("third", None)):
-            assert stages.run(name, lambda: stage(name), stage_inputs) == {"made_by": name}
+            assert stages.run(name, stage, name, stage_inputs) == {"made_by": name}
         return ran
 
     assert run("a") == ["first", "second", "third"]

@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,9 @@ from tests.support import assert_same_rows, run_sql
 from txnscore.queries import streams as queries
 from txnscore.sources.csv_files import HEADER
 from txnscore.sources.small import small_table
-from txnscore.sources.tables import table_path
+from txnscore.sources.tables import read_table, table_path
 from txnscore.streaming.keyed_table import KeyedTable
+from txnscore.streaming.replay import replay_rows
 from txnscore.streaming.requests import CurrentResponses, HourlyRequests, RequestStream, ResponseLog
 from txnscore.streaming.transactions import ClassProfile, ConfusionCounts, CsvIngest
 
@@ -72,6 +74,16 @@ def test_a_half_written_batch_is_never_read_and_is_made_up_for(spark, hostile_di
     assert_complete(stream, hostile_dir)
 
 
+@pytest.mark.parametrize("kind", [CurrentResponses, ConfusionCounts])
+def test_a_backfill_in_enough_deliveries_to_be_folded(spark, hostile_dir, tmp_path, kind):
+    stream = stream_over_table(spark, kind, hostile_dir, tmp_path / "output")
+    stream = replace(stream, inbox=str(tmp_path / "inbox"), max_bytes_per_batch=None)
+    replay_rows(read_table(spark, hostile_dir, STREAMS[kind][0]), stream, deliveries=9)
+
+    assert stream.table().current_batches() == [8, 7]
+    assert_complete(stream, hostile_dir)
+
+
 def test_a_running_ingest_takes_each_file_once_however_old(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

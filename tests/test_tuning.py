@@ -21,7 +21,7 @@ from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_table, table_path
 
 
-def test_each_tree_count_is_judged_on_the_holdout(spark, hostile_dir):
+def test_each_tree_count_is_rated_on_the_holdout(spark, hostile_dir):
     rows = usable(read_table(spark, hostile_dir, "card_transactions"))
     search = search_by_holdout(rows, [6, 1, 3])
     split = holdout_split(rows, 0.75)

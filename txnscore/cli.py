@@ -80,6 +80,7 @@ def setting(text: str) -> tuple[str, str]:
 
 
 COMMANDS = {
+    "land": explore.run_land,
     "explore": explore.run_explore,
     "quarantine": quarantine.run_quarantine,
     "features": features.run_features,

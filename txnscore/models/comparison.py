@@ -12,7 +12,7 @@ from txnscore.models.forest import Forest
 from txnscore.models.logistic import LogisticModel, fit_logistic
 from txnscore.operators.prepare import usable
 from txnscore.operators.reshape import column_name, top_rows, with_columns_once
-from txnscore.operators.score_columns import judge_scores
+from txnscore.operators.score_columns import evaluate_scores
 from txnscore.operators.separation import rank_by_ks
 from txnscore.operators.splits import TEST, TRAIN, split_by_time
 from txnscore.schema import COMPONENTS, KEY, MODEL_FEATURES
@@ -29,7 +29,7 @@ def compare_models(rows: DataFrame, logistic: Mapping[str, LogisticModel], fores
     """Per `kind` and `model_name`: the `misclassified` count and both curve areas on the usable rows."""
     scores = [model.margin() for model in logistic.values()] + [forest.probability() for forest in forests.values()]
     cutoffs = [0.0] * len(logistic) + [0.5] * len(forests)
-    return judge_scores(rows, [rounded(score, SCORE_DECIMALS) for score in scores], cutoffs).select(
+    return evaluate_scores(rows, [rounded(score, SCORE_DECIMALS) for score in scores], cutoffs).select(
         F.when(F.col("column_no") < len(logistic), "logistic").otherwise("forest").alias("kind"),
         column_name([*logistic, *forests]).alias("model_name"),
         *_FIGURES,
@@ -41,7 +41,7 @@ def compare_forest_sizes(rows: DataFrame, forest: Forest, tree_counts: Sequence[
     sizes = sorted(set(tree_counts))
     scores = [rounded(score, SCORE_DECIMALS) for score in forest.probabilities_by_size(sizes)]
     num_trees = F.get(F.lit(sizes), "column_no").alias("num_trees")
-    return judge_scores(rows, scores, [0.5] * len(sizes)).select(num_trees, *_FIGURES)
+    return evaluate_scores(rows, scores, [0.5] * len(sizes)).select(num_trees, *_FIGURES)
 
 
 def disagreements(rows: DataFrame, logistic: LogisticModel, forest: Forest) -> DataFrame:
@@ -83,7 +83,7 @@ def compare_feature_sets(transactions: DataFrame, train_before: float = SECONDS_
         }
         models = run_together(spark, fits.values())
         margins = [model.margin() for model in models]
-        on_test = judge_scores(split.part(TEST), margins, [0.0] * len(models), n_rows=split.size(TEST))
+        on_test = evaluate_scores(split.part(TEST), margins, [0.0] * len(models), n_rows=split.size(TEST))
         results = [
             (name, ",".join(model.features), split.size(TRAIN), split.size(TEST), model.losses[-1], figures.area_roc)
             for name, model, figures in zip(fits, models, sorted(on_test.collect()))

@@ -8,7 +8,6 @@ from numbers import Integral
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnscore.models.forest import Forest
 from txnscore.models.forest_store import as_forest

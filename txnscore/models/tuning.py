@@ -40,7 +40,7 @@ def search_by_holdout(
     train_share: float = HOLDOUT_TRAIN_SHARE,
     seed: int = VALIDATION_SEED,
 ) -> Search:
-    """Judge each tree count on a random holdout of the usable rows. Ties go to fewer trees."""
+    """Rate each tree count on a random holdout of the usable rows. Ties go to fewer trees."""
     sizes = _candidates(tree_counts)
     split = holdout_split(train, train_share, seed)
     areas = _areas_on(split, TEST, sizes, features) if split.has_both_classes(TRAIN, TEST) else {}
@@ -63,7 +63,7 @@ def search_by_folds(
     folds: int = FOLDS,
     seed: int = VALIDATION_SEED,
 ) -> Search:
-    """Judge each tree count by its mean area over stratified folds of the usable rows. Ties go to fewer trees."""
+    """Rate each tree count by its mean area over stratified folds of the usable rows. Ties go to fewer trees."""
     sizes = _candidates(tree_counts)
     split = folds_by_class(rows, folds, seed)
     areas, means = [{}] * folds, {}

@@ -65,7 +65,7 @@ def _with_exact_quartiles(rows: DataFrame, columns: Sequence[str], label: str |
         finite_values(rows, columns, classes)
         .join(F.broadcast(sketches.select(*keys, "brackets")), keys)
         .withColumn("zone", _zone())
-        .groupBy(*keys, "zone", F.when(F.col("zone") % 2 == 1, F.col("value")).alias("value"))
+        .groupBy(*keys, "zone", F.when(F.col("zone") % 2 == 1, F.col("value")).otherwise(0.0).alias("value"))
         .count()
     )
     largest = max((row.n for row in sketches.select("n").collect()), default=0)
@@ -97,9 +97,7 @@ def _zone() -> Column:
 def _interpolate(level: float) -> Column:
     """The aggregate for the value at position level * (n - 1), between its two neighbours."""
     position = f"({level}D * (count_total - 1))"
-    lower, upper = (
-        f"max(value) FILTER (WHERE {neighbour}{position} BETWEEN count_upto - count AND count_upto - 1)"
-        for neighbour in ("floor", "ceil")
-    )
+    in_bracket_at = "zone % 2 = 1 AND {} BETWEEN count_upto - count AND count_upto - 1"
+    lower, upper = (f"max(value) FILTER (WHERE {in_bracket_at.format(end + position)})" for end in ("floor", "ceil"))
     interpolated = f"{lower} + ({upper} - {lower}) * max({position} - floor{position})"
     return F.expr(f"coalesce({interpolated}, raise_error('a quartile lies outside its bracket'))")

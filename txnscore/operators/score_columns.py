@@ -54,7 +54,7 @@ def corner_counts(
     return runs.groupBy("column_no", "range_no").applyInArrow(merge_runs, CORNER_COLUMNS)
 
 
-def judge_scores(
+def evaluate_scores(
     rows: DataFrame,
     scores: Sequence[Column | str],
     cutoffs: Sequence[float],

@@ -10,9 +10,14 @@ from txnscore.operators.quartiles import profile_columns
 from txnscore.operators.summaries import audit_missing, means_by_class
 from txnscore.operators.trend import trend_bands, trend_lines
 from txnscore.plans.common import JobResult, publish_reports, with_row_ids
-from txnscore.schema import AMOUNT, LABEL, MEASURES, RECORD_COLUMNS, TIME
-from txnscore.sources.csv_files import read_records
-from txnscore.sources.tables import overwrite_parquet
+from txnscore.schema import AMOUNT, CSV_LINE_SCHEMA, LABEL, MEASURES, RECORD_COLUMNS, TIME
+from txnscore.sources.csv_files import land_files, read_records
+from txnscore.sources.tables import overwrite_parquet, read_parquet
+
+
+def run_land(spark: SparkSession, lines_path: str, csv_dir: str) -> None:
+    """Turn a Parquet table of CSV lines into a folder of CSV files, replacing an earlier landing."""
+    land_files(read_parquet(spark, lines_path, CSV_LINE_SCHEMA), csv_dir)
 
 
 def publish_explored(spark: SparkSession, csv_dir: str, explored_path: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """The whole way from delivered CSV lines to scored transactions and answered requests, in resumable stages."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
 from txnscore.functions.numeric import all_finite
-from txnscore.models.forest import Forest, answer_requests, score_forest
+from txnscore.models.forest import answer_requests, score_forest
 from txnscore.models.forest_store import load_forest
 from txnscore.models.tuning import TREE_COUNTS
 from txnscore.operators.splits import TRAIN
-from txnscore.plans.explore import profile_explored, publish_explored
+from txnscore.plans.explore import profile_explored, publish_explored, run_land
 from txnscore.plans.stages import Stages
 from txnscore.plans.tuning import run_tuning
-from txnscore.schema import CSV_LINE_SCHEMA, KEY, MODEL_FEATURES, REQUEST_SCHEMA, TRANSACTION_SCHEMA
-from txnscore.sources.csv_files import land_files
+from txnscore.schema import KEY, MODEL_FEATURES, REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from txnscore.sources.tables import overwrite_parquet, read_parquet
 
 
@@ -34,46 +34,39 @@ def run_all(
     `responses`. Started again with the same arguments, the run resumes at its first unfinished stage; use a new
     output folder for new data. With `profile`, exploring also stores its reports.
     """
-    csv_dir, explored_path, model_path = (f"{output_dir}/{name}" for name in ("csv", "explored", "model"))
-
-    def land() -> None:
-        land_files(read_parquet(spark, lines_path, CSV_LINE_SCHEMA), csv_dir)
+    stages = Stages(spark, f"{output_dir}/stages")
+    stages.run("land", partial(run_land, spark, csv_dir=f"{output_dir}/csv"), lines_path)
+    stages.run("explore", partial(_explore, spark, output_dir), profile)
+    n_train, num_trees = stages.run("tune", partial(_tune, spark, output_dir), list(tree_counts))
+    stages.run("predict", partial(_predict, spark, output_dir), transactions_path, requests_path, n_train, num_trees)
+    return spark.read.parquet(f"{output_dir}/scored")
 
-    def explore() -> None:
-        explored = publish_explored(spark, csv_dir, explored_path)
-        if profile:
-            profile_explored(explored, output_dir)
 
-    def tune() -> dict:
-        tuning = run_tuning(spark, explored_path, output_dir, model_path, tree_counts)
-        return {"n_train": tuning.split.size(TRAIN), "num_trees": tuning.num_trees}
+def _explore(spark: SparkSession, output_dir: str, profile: bool) -> None:
+    explored = publish_explored(spark, f"{output_dir}/csv", f"{output_dir}/explored")
+    if profile:
+        profile_explored(explored, output_dir)
 
-    def predict() -> None:
-        # A model left by an earlier run must not stand in for a search without a winner.
-        forest = None if tuned["num_trees"] is None else load_forest(spark, model_path)
-        scores = _scores(read_parquet(spark, transactions_path, TRANSACTION_SCHEMA), forest, **tuned)
-        responses = answer_requests(read_parquet(spark, requests_path, REQUEST_SCHEMA), forest)
-        run_together(
-            spark,
-            [
-                lambda: overwrite_parquet(scores, f"{output_dir}/scored"),
-                lambda: overwrite_parquet(responses, f"{output_dir}/responses"),
-            ],
-        )
 
-    stages = Stages(spark, f"{output_dir}/stages")
-    stages.run("land", land, inputs=lines_path)
-    stages.run("explore", explore, inputs=profile)
-    tuned = stages.run("tune", tune, inputs=tree_counts)
-    stages.run("predict", predict, inputs=[transactions_path, requests_path])
-    return spark.read.parquet(f"{output_dir}/scored")
+def _tune(spark: SparkSession, output_dir: str, tree_counts: Sequence[int]) -> tuple[int, int | None]:
+    tuning = run_tuning(spark, f"{output_dir}/explored", output_dir, f"{output_dir}/model", tree_counts)
+    return tuning.split.size(TRAIN), tuning.num_trees
 
 
-def _scores(transactions: DataFrame, forest: Forest | None, n_train: int, num_trees: int | None) -> DataFrame:
-    return score_forest(transactions.where(all_finite(MODEL_FEATURES)), forest).select(
-        KEY,
-        F.lit(n_train).cast("bigint").alias("n_train"),
-        F.lit(num_trees).cast("int").alias("num_trees"),
-        "probability",
-        "prediction",
-    )
+def _predict(
+    spark: SparkSession,
+    output_dir: str,
+    transactions_path: str,
+    requests_path: str,
+    n_train: int,
+    num_trees: int | None,
+) -> None:
+    # A model left by an earlier run must not stand in for a search without a winner.
+    forest = None if num_trees is None else load_forest(spark, f"{output_dir}/model")
+    transactions = read_parquet(spark, transactions_path, TRANSACTION_SCHEMA).where(all_finite(MODEL_FEATURES))
+    origin = F.lit(n_train).cast("bigint").alias("n_train"), F.lit(num_trees).cast("int").alias("num_trees")
+    outputs = {
+        "scored": score_forest(transactions, forest).select(KEY, *origin, "probability", "prediction"),
+        "responses": answer_requests(read_parquet(spark, requests_path, REQUEST_SCHEMA), forest),
+    }
+    run_together(spark, (partial(overwrite_parquet, rows, f"{output_dir}/{name}") for name, rows in outputs.items()))

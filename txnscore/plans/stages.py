@@ -4,6 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,11 @@ class Stages:
         self._marker_dir = marker_dir
         self._previous_run = None
 
-    def run(self, name: str, stage: Callable[[], dict | None], inputs: object = None) -> dict:
-        """Run the stage unless it has finished. Returns the few JSON facts that it returned, now or earlier."""
+    def run(self, name: str, stage: Callable[..., Any], *inputs: Any) -> Any:
+        """Call the stage with the inputs, unless that has finished before, and return its result.
+
+        Inputs and result are kept in the marker, so they must be small and fit JSON.
+        """
         path = f"{self._marker_dir}/{name}.json"
         basis = json.dumps([self._previous_run, inputs])
         marker = self._read_marker(path)
@@ -36,10 +40,10 @@ class Stages:
             logger.info("running stage %s", name)
             if marker:
                 files.write_text(self._spark, path, "{}")
-            marker = {"basis": basis, "run": uuid.uuid4().hex, "facts": stage() or {}}
+            marker = {"basis": basis, "run": uuid.uuid4().hex, "result": stage(*inputs)}
             files.write_text(self._spark, path, json.dumps(marker))
         self._previous_run = marker["run"]
-        return marker["facts"]
+        return marker["result"]
 
     def _read_marker(self, path: str) -> dict:
         if not files.exists(self._spark, path):

@@ -14,7 +14,7 @@ from txnscore.models.logistic import LogisticModel, fit_logistic, loss_table, sc
 from txnscore.operators.outcomes import misclassified
 from txnscore.operators.prepare import usable, with_feature_vector
 from txnscore.operators.reshape import column_name, top_rows
-from txnscore.operators.score_columns import corner_counts, judge_scores, quality, roc_corners
+from txnscore.operators.score_columns import corner_counts, evaluate_scores, quality, roc_corners
 from txnscore.operators.splits import SIDES, TEST, TRAIN, Split, split_by_class
 from txnscore.plans.common import JobResult, Reports, publish_reports, read_transactions, split_reports
 from txnscore.plans.features import publish_features
@@ -38,7 +38,7 @@ def forest_on_train(split: Split, num_trees: int = DEFAULT_TREES) -> Forest | No
 
 def quality_on_test(scored: DataFrame, split: Split) -> DataFrame:
     """One row on the scored test rows: class sizes, both curve areas and the `misclassified` count."""
-    return judge_scores(scored, ["probability"], [0.5], n_rows=split.size(TEST)).drop("column_no")
+    return evaluate_scores(scored, ["probability"], [0.5], n_rows=split.size(TEST)).drop("column_no")
 
 
 def evaluate_logistic(split: Split, model: LogisticModel | None, output_dir: str) -> JobResult:
@@ -149,7 +149,7 @@ def _quality_by_side(split: Split, corners: DataFrame, fitted: bool) -> DataFram
 def _quality_by_model(scored: DataFrame, kinds: list[str], split: Split) -> DataFrame:
     """Per model its test figures. The higher precision-recall area `is_better`; a tie goes to the first kind."""
     scores = [f"{kind}_probability" for kind in kinds]
-    on_test = judge_scores(scored.where(F.col("side") == TEST), scores, [0.5] * len(kinds), n_rows=split.size(TEST))
+    on_test = evaluate_scores(scored.where(F.col("side") == TEST), scores, [0.5] * len(kinds), n_rows=split.size(TEST))
     return top_rows(on_test, [F.desc_nulls_last("area_pr"), "column_no"], len(kinds), "place").select(
         column_name(kinds).alias("model"),
         "area_roc",

@@ -4,20 +4,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.operators.csv_checks import audit_files
+from txnscore.operators.csv_types import infer_column_types
 from txnscore.operators.prepare import FEATURE_VECTOR, flag_fraud
-from txnscore.plans.explore import run_explore
+from txnscore.plans.explore import run_explore, run_land
 from txnscore.plans.features import run_features
 from txnscore.plans.quarantine import run_quarantine
 from txnscore.queries import sql_parts as sql
 from txnscore.schema import RECORD_COLUMNS
-from txnscore.sources.csv_files import infer_column_types, land_files, read_records
+from txnscore.sources.csv_files import read_records
 from txnscore.sources.scratch import scratch_folder
 from txnscore.sources.tables import overwrite_parquet, read_table, table_path
 
 
 def _landed_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "csv")
-    land_files(read_table(spark, data_dir, "csv_lines"), folder)
+    run_land(spark, table_path(data_dir, "csv_lines"), folder)
     return folder
 
 

@@ -147,7 +147,7 @@ FROM curves
 
 def class_density_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's density curve per class, within 1% of the curve's peak."""
-    return distributions.estimate_density_curves(_transactions(spark, data_dir), COMPONENTS)
+    return distributions.estimate_density_curves(_transactions(spark, data_dir, spread=True), COMPONENTS)
 
 
 def class_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,12 @@
-"""Folders of delivered CSV files: landing them, reading them with the fixed schema, inferring their types."""
-
-import csv
+"""Folders of delivered CSV files: landing them, and reading them with the fixed schema."""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from txnscore.functions.text import FIELD_TYPES, is_blank, narrowest_type, spoil_lax_numbers
-from txnscore.operators.reshape import column_name, for_every_column
+from txnscore.functions.text import is_blank, spoil_lax_numbers
 from txnscore.schema import COMPONENTS, RECORD_SCHEMA
 from txnscore.sources import files
-from txnscore.sources.small import small_table
 
 HEADER = ",".join(f'"{name}"' for name in ("Time", *map(str.upper, COMPONENTS), "Amount", "Class"))
 
@@ -19,9 +15,9 @@ LINES_PER_PART = 250_000
 # Quotes are escaped by doubling them. The column limit only has to outlast a line of runaway commas.
 _DIALECT = {"escape": '"', "maxColumns": str(1 << 20)}
 
-# The CSV source drops each file's header and blank lines. With a separator that no line can hold, and no quote
-# character, it leaves the other lines whole.
-_WHOLE_LINES = {"header": "true", "recursiveFileLookup": "true", "sep": "\r", "quote": ""}
+# The CSV source drops each file's header and blank lines. With a separator and a quote that no line can hold,
+# it leaves the other lines whole.
+_WHOLE_LINES = {"header": "true", "recursiveFileLookup": "true", "sep": "\r", "quote": "\n"}
 
 
 def typed_record(line: Column) -> Column:
@@ -43,7 +39,7 @@ def read_records(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     Blank lines and each file's first line are skipped; no other line is lost. Pass `spark.read` for the files
     that are there, or `spark.readStream` for those that arrive.
     """
-    lines = _read_lines(reader, folder)
+    lines = read_lines(reader, folder)
     return lines.select(_file_name().alias("file_name"), F.inline(F.array(typed_record(F.col("line_text")))))
 
 
@@ -88,37 +84,13 @@ def land_files(lines: DataFrame, folder: str, *, deliveries: int = 1, lines_per_
     )
 
 
-def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Per header field: its `n_filled` non-empty values and the narrowest type that fits all of them.
-
-    The header is that of the file whose name sorts first, and copies of it are skipped. Unlike `inferSchema`,
-    this counts and infers in one scan, and by the same rules as `read_records` reads numbers.
-    """
-    header_line = _first_header(spark, folder)
-    if header_line is None:
-        return small_table(spark, [], "column_no int, column_name string, n_filled bigint, inferred_type string")
-    header = next(csv.reader([header_line]))
-    lines = _read_lines(spark.read, folder).where(F.col("line_text") != header_line)
-    found = (
-        with_raw_fields(lines, len(header))
-        .select(F.posexplode("fields").alias("column_no", "field"))
-        .where(F.col("field") != "")
-        .groupBy("column_no")
-        .agg(F.count("*").alias("n_filled"), F.max(narrowest_type("field")).alias("type_no"))
-    )
-    return for_every_column(found, header, ["n_filled"]).select(
-        (F.col("column_no") + 1).alias("column_no"),
-        column_name(header).alias("column_name"),
-        "n_filled",
-        F.coalesce(column_name(FIELD_TYPES, "type_no"), F.lit("string")).alias("inferred_type"),
-    )
-
-
-def _read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The `line_text` of every record in the folder's headed CSV files. Spark warns of an unexpected header."""
+    lines = reader.schema(f"`{HEADER}` string").options(**_WHOLE_LINES).csv(folder)
+    return lines.withColumnRenamed(HEADER, "line_text")
 
 
-def _first_header(spark: SparkSession, folder: str) -> str | None:
+def first_header(spark: SparkSession, folder: str) -> str | None:
     """The first non-blank line of the first file that has one."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     part_no = F.regexp_extract("path", r"/part=[^/]*@(-?\d+)/[^/]*\z", 1).try_cast("bigint")

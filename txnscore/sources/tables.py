@@ -63,6 +63,8 @@ def replace_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     The table is external. A managed one can't be replaced by a session whose catalog has forgotten it while
     its files are still in the warehouse.
     """
-    rows.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    # The catalog would take a relative path to lie in the warehouse.
+    location = files.qualified(rows.sparkSession, path)
+    rows.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     logger.info("wrote table %s to %s", name, path)
     return rows.sparkSession.table(name)

@@ -1,9 +1,10 @@
 """What all streams share: a watched folder, a stored table, and saved progress."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_parquet
 from txnscore.streaming.keyed_table import KeyedTable
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Stream(ABC):
@@ -34,7 +37,9 @@ class Stream(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the saved progress; stop when caught up, or go on at an interval such as '1 minute'."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self._writer().option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger).start()
+        writer = self._writer().option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger)
+        with _while_starting(self.spark, self._settings()):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -56,6 +61,10 @@ class Stream(ABC):
     def _writer(self) -> DataStreamWriter:
         """The sink for `_rows`."""
 
+    def _settings(self) -> dict[str, str]:
+        """Session settings that are different for this stream."""
+        return {}
+
     @property
     def _table_path(self) -> str:
         return f"{self.output_dir}/table"
@@ -107,17 +116,19 @@ class AggregatingStream(UpsertingStream):
 
     state_partitions: int = field(default=2, kw_only=True)
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        with _setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
-            return super().start(interval)
+    def _settings(self) -> dict[str, str]:
+        return {"spark.sql.shuffle.partitions": str(self.state_partitions)}
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for a moment. A stream copies the settings when it starts."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for just the moment in which a starting stream copies them."""
+    with _STARTING:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
