@@ -19,11 +19,11 @@ scores = st.one_of(st.sampled_from([0.0, -0.0, 1.0, 2.0]), st.floats(-1e6, 1e6))
 
 
 def test_chunks_keep_all_rows_and_stay_bounded():
-    batches = [pa.record_batch({"a": range(start, start + 10), "b": range(10)}) for start in range(0, 70, 10)]
-    tables = list(chunks(batches, max_values=50))
+    rows = pa.table({"doubles": [[float(number), None] for number in range(70)]})
+    found = list(chunks(rows.to_batches(10), max_values=50))
 
-    assert [table.num_rows for table in tables] == [30, 30, 10]
-    assert pa.concat_tables(tables)["a"].to_pylist() == list(range(70))
+    assert [chunk.shape for chunk in found] == [(2, 30), (2, 30), (2, 10)]
+    np.testing.assert_array_equal(np.hstack(found), [range(70), [math.nan] * 70])
 
 
 @without_files

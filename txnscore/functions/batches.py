@@ -1,42 +1,59 @@
-"""Conversions between a task's Arrow batches and NumPy arrays."""
+"""Handing columns to a task's NumPy code.
+
+Columns travel as one array per row, which Spark converts to Arrow more than twice as fast as separate columns.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from txnscore.functions.numeric import quoted
 
 # A task sorts at most about this many values at a time: 128 MB of doubles.
 CHUNK_VALUES = 1 << 24
 
 
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Stack double columns into a (columns, rows) matrix in which null is NaN."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+def as_doubles(columns: Sequence[Column | str]) -> Column:
+    """The columns of a row as one array of doubles."""
+    doubles = (F.expr(f"double({quoted(own)})") if isinstance(own, str) else own.cast("double") for own in columns)
+    return F.array(*doubles).alias("doubles")
 
 
-def flattened(lists: pa.ChunkedArray) -> np.ndarray:
-    """The elements of all lists in a column, one list after the other."""
-    return pc.list_flatten(lists).to_numpy()
+def as_matrix(rows: pa.ListArray) -> np.ndarray:
+    """A non-empty batch of `as_doubles` as a (columns, rows) matrix in which null is NaN."""
+    return np.ascontiguousarray(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T)
+
 
+def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """`as_matrix` of each batch whose only column is `as_doubles`."""
+    return (as_matrix(batch.column(0)) for batch in batches if batch.num_rows)
 
-def chunks(batches: Iterable[pa.RecordBatch], max_values: int = CHUNK_VALUES) -> Iterator[pa.Table]:
-    """Gather batches into tables that are large enough to be worth sorting, yet of bounded size."""
+
+def chunks(batches: Iterable[pa.RecordBatch], max_values: int = CHUNK_VALUES) -> Iterator[np.ndarray]:
+    """The `matrices`, joined into ones that are large enough to be worth sorting, yet of bounded size."""
     held, n_values = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_values += batch.num_rows * batch.num_columns
+    for matrix in matrices(batches):
+        held.append(matrix)
+        n_values += matrix.size
         if n_values >= max_values:
-            yield pa.Table.from_batches(held)
-            held, n_values = [], 0
-    if n_values:
-        yield pa.Table.from_batches(held)
+            chunk, held, n_values = np.hstack(held), [], 0
+            yield chunk
+    if held:
+        yield np.hstack(held)
 
 
-def finite_by_class(chunk: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For a chunk of a fraud flag followed by doubles: each column's number, normal values and fraud values."""
-    is_fraud = chunk.column(0).to_numpy()
-    for number, column in enumerate(chunk.columns[1:]):
-        values = column.to_numpy()
+def finite_by_class(chunk: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For a chunk whose first column is the 0/1 label: each other column's number, normal values and fraud values."""
+    is_fraud = chunk[0].astype(bool)
+    for number, values in enumerate(chunk[1:]):
         finite = np.isfinite(values)
         yield number, values[finite & ~is_fraud], values[finite & is_fraud]
+
+
+def flattened(lists: pa.ChunkedArray) -> np.ndarray:
+    """The elements of all lists in a column, one list after the other."""
+    return pc.list_flatten(lists).to_numpy()

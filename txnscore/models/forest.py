@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.batches import as_matrix
-from txnscore.functions.numeric import decision, quoted
+from txnscore.functions.batches import as_doubles, as_matrix
+from txnscore.functions.numeric import decision
 from txnscore.functions.tree_walk import FlatTrees, summed_votes
 from txnscore.operators.requests import PAYLOAD, parse_payloads
 from txnscore.schema import FOREST_NODE_SCHEMA, MODEL_FEATURES
@@ -43,11 +43,11 @@ class Forest:
         trees = self._trees._replace(roots=self._trees.roots[start:stop], depths=self._trees.depths[start:stop])
 
         @F.arrow_udf("double")
-        def forest_votes(*columns: pa.Array) -> pa.Array:
-            values = as_matrix(columns)
+        def forest_votes(rows: pa.Array) -> pa.Array:
+            values = as_matrix(rows)
             return pa.array(summed_votes(trees, values), mask=~np.isfinite(values).all(axis=0))
 
-        return forest_votes(*(F.expr(f"double({quoted(name)})") for name in self.features))
+        return forest_votes(as_doubles(self.features))
 
     def probability(self) -> Column:
         """The mean vote; null unless all features are finite."""

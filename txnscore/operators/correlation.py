@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.batches import as_matrix
-from txnscore.functions.numeric import quoted
+from txnscore.functions.batches import as_doubles, matrices
 from txnscore.functions.pair_moments import merge_pair_moments, pair_moments
 from txnscore.sources.small import small_table
 
@@ -59,12 +58,12 @@ def _task_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = pair_moments(np.empty((len(columns), 0)))
-        total = reduce(merge_pair_moments, (pair_moments(as_matrix(batch.columns)) for batch in batches), nothing)
+        total = reduce(merge_pair_moments, map(pair_moments, matrices(batches)), nothing)
         fields = {"pair_no": np.arange(len(a)), "n": total.n[a, b].astype(np.int64), "products": total.products[a, b]}
         for name in _PER_SIDE:
             fields |= {f"{name}_a": getattr(total, name)[a, b], f"{name}_b": getattr(total, name)[b, a]}
         yield pa.RecordBatch.from_pydict(fields)
 
     sides = ", ".join(f"{name}_{side} double" for name in _PER_SIDE for side in "ab")
-    doubles = rows.selectExpr(*(f"double({quoted(name)})" for name in columns))
+    doubles = rows.select(as_doubles(columns))
     return doubles.mapInArrow(summarise, f"pair_no bigint, n bigint, products double, {sides}")

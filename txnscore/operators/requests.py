@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import quoted
 from txnscore.functions.text import DECIMAL
-from txnscore.operators.reshape import with_columns_once
 from txnscore.schema import MODEL_FEATURES
 
 PAYLOAD = "feature"
@@ -25,9 +24,7 @@ def parse_payloads(requests: DataFrame, features: Sequence[str] = MODEL_FEATURES
     text, values = F.col(payload), F.col("_values")
     tokens = F.split(text, ",", wanted + 1)
     well_formed = text.rlike(rf"^(?:{_TOKEN},){{{wanted - 1}}}{_TOKEN}(?:,|\z)")
-    parsed = with_columns_once(
-        requests, _values=F.when(well_formed, F.slice(tokens, 1, wanted).cast("array<double>"))
-    )
+    parsed = requests.withColumn("_values", F.when(well_formed, F.slice(tokens, 1, wanted).cast("array<double>")))
 
     overflows = F.greatest(F.array_max(values), -F.array_min(values)) == float("inf")
     error = (

@@ -20,17 +20,6 @@ def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return long_values(rows, columns, keep).where(is_finite("value"))
 
 
-def flagged_doubles(rows: DataFrame, flag: Column, columns: Sequence[Column | str]) -> DataFrame:
-    """The flag followed by the columns as doubles: the layout that `finite_by_class` reads."""
-    doubles = (
-        F.expr(f"double({quoted(column)}) AS value_{number}")
-        if isinstance(column, str)
-        else column.cast("double").alias(f"value_{number}")
-        for number, column in enumerate(columns)
-    )
-    return rows.select(flag.alias("flag"), *doubles)
-
-
 def column_name(columns: Sequence[str], number: str = "column_no") -> Column:
     """The name that a column number stands for."""
     return F.get(F.from_json(F.lit(json.dumps(list(columns))), "array<string>"), number)

@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.batches import chunks, finite_by_class
+from txnscore.functions.batches import as_doubles, chunks, finite_by_class
 from txnscore.functions.numeric import double_array
 from txnscore.functions.sorted_runs import CORNER_COLUMNS, RUN_COLUMNS, cut_into_runs, merge_runs
 from txnscore.operators.curves import area_figures, has_curve
 from txnscore.operators.prepare import labelled
-from txnscore.operators.reshape import flagged_doubles, for_every_column
+from txnscore.operators.reshape import for_every_column
 from txnscore.operators.running import MAX_RANGES, PROBES_PER_RANGE, rows_per_range
 from txnscore.operators.sketches import sketch_columns
-from txnscore.schema import FRAUD, LABEL
+from txnscore.schema import LABEL
 from txnscore.sources.small import fetch
 
 # Merging a range of this many values takes about 200 MB.
@@ -50,7 +50,7 @@ def corner_counts(
             for column_no, normal, fraud in finite_by_class(chunk):
                 yield cut_into_runs(column_no, normal, fraud, edges[column_no])
 
-    runs = flagged_doubles(rows, F.col(label) == FRAUD, scores).mapInArrow(cut, RUN_COLUMNS)
+    runs = rows.select(as_doubles([label, *scores])).mapInArrow(cut, RUN_COLUMNS)
     return runs.groupBy("column_no", "range_no").applyInArrow(merge_runs, CORNER_COLUMNS)
 
 

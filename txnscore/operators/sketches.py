@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.batches import chunks, finite_by_class
+from txnscore.functions.batches import as_doubles, chunks, finite_by_class
 from txnscore.functions.sketch import SKETCH_COLUMNS, merge_sketches, sketch_values
-from txnscore.operators.reshape import flagged_doubles
-from txnscore.schema import CLASSES, FRAUD
+from txnscore.schema import CLASSES, NORMAL
 
 # A sketch of k quantiles is off by at most this many k-ths: half a step in each task and in each merge stage.
 STEPS_OF_ERROR = 1.5
@@ -44,7 +43,7 @@ def sketch_columns(rows: DataFrame, columns: Sequence[Column | str], size: int,
         return pa.Table.from_pylist([group | merge_sketches(sketches, n_quantiles)])
 
     merged = (
-        flagged_doubles(rows, F.col(label) == FRAUD if label else F.lit(False), columns)
+        rows.select(as_doubles([label or F.lit(NORMAL), *columns]))
         .mapInArrow(sketch, schema)
         .withColumn("block", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
         .groupBy("column_no", "class_no", "block")
