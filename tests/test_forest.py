@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, by_key
 from txnscore.models.forest import node_table, score_forest
-from txnscore.models.forest_store import forest_named, load_forest, save_forest_model
+from txnscore.models.forest_store import as_forest, forest_named, load_forest, save_forest_model
 from txnscore.models.forest_training import fit_forest, fit_forest_model
 from txnscore.operators.prepare import usable
 from txnscore.plans.predict import run_predict
 from txnscore.plans.training import run_comparison, run_forest
 from txnscore.queries import features, scoring, training
 from txnscore.schema import COMPONENTS, MODEL_FEATURES
+from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_table, table_path
 
 TABLES = ["sample_dir", "hostile_dir"]
@@ -69,6 +70,22 @@ def test_a_stored_model_replaces_an_older_one_and_keeps_its_feature_order(spark,
     assert_same_rows(scored.select("txn_id", "probability"), by_spark.select("txn_id", "probability"), 1e-12)
 
 
+def test_trees_that_drew_no_rows_abstain_as_in_spark_ml(spark):
+    rows = small_table(spark, [(1, 0.0, 0), (2, 1.0, 1)], "txn_id bigint, x double, class_label int")
+    model = fit_forest_model(rows, 30, features=["x"])
+    forest = as_forest(spark, model)
+
+    assert not node_table(spark, forest).where("normal_weight + fraud_weight = 0").isEmpty()
+    by_spark = model.transform(rows).select("txn_id", vector_to_array("probability")[1].alias("probability"))
+    assert_same_rows(score_forest(rows, forest).select("txn_id", "probability"), by_spark, 1e-12)
+
+
+def test_a_bare_forest_on_other_features_is_refused(spark, train, tmp_path):
+    fit_forest_model(train, 1, features=["v9", "v1"]).stages[-1].save(str(tmp_path / "bare"))
+    with pytest.raises(ValueError, match="takes 2 features"):
+        load_forest(spark, str(tmp_path / "bare"))
+
+
 def test_a_model_is_not_saved_over_other_files(train, tmp_path):
     (tmp_path / "payments.csv").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -20,14 +20,18 @@ class FlatTrees(NamedTuple):
 
 
 def summed_votes(trees: FlatTrees, values: np.ndarray) -> np.ndarray:
-    """For each column of the (features, rows) matrix, the sum over the trees of the reached leaf's vote."""
+    """For each column of the (features, rows) matrix, the sum over the trees of the reached leaf's vote.
+
+    On a tiny table a tree's resample can be empty. Such a tree has NaN for a vote and sides with the others.
+    """
+    voting = ~np.isnan(trees.vote[trees.roots])
     n_rows = values.shape[1]
     rows = np.arange(n_rows)
     feature_start = trees.feature * n_rows
     votes = np.zeros(n_rows)
-    for node, depth in zip(trees.roots, trees.depths):
+    for node, depth in zip(trees.roots[voting], trees.depths[voting]):
         for _ in range(depth):
             goes_right = values.take(feature_start.take(node) + rows) > trees.threshold.take(node)
             node = trees.children.take(2 * node + goes_right)
         votes += trees.vote.take(node)
-    return votes
+    return votes if voting.all() else votes / max(voting.sum(), 1) * len(voting)

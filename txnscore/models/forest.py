@@ -81,7 +81,7 @@ class Forest:
             feature=np.where(is_leaf, 0, feature).astype(np.int64),
             threshold=threshold,
             children=children.ravel(),
-            vote=fraud / (normal + fraud),
+            vote=fraud / np.where(normal + fraud > 0, normal + fraud, np.nan),
         )
 
 

@@ -65,6 +65,9 @@ def load_forest(spark: SparkSession, path: str, name: str = SERVING_MODEL) -> Fo
         assembler, classifier = (f"{path}/stages/{stage}" for stage in stages)
         return _read_classifier(spark, classifier, VectorAssembler.load(assembler).getInputCols())
     if files.exists(spark, f"{path}/treesMetadata"):
+        (n_features,) = spark.read.schema("numFeatures int").json(f"{path}/metadata").first()
+        if n_features != len(MODEL_FEATURES):
+            raise ValueError(f"the forest at {path} takes {n_features} features but doesn't say which")
         return _read_classifier(spark, path, MODEL_FEATURES)
     return forest_named(read_parquet(spark, path, FOREST_NODE_SCHEMA), name)
 
