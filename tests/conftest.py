@@ -4,19 +4,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import datasets
+from txnscore.cli import SESSION_DEFAULTS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with a half-hour clock change, so that any use of the session's zone shows.

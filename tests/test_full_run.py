@@ -6,11 +6,12 @@ from tests.support import assert_same_rows, by_key, run_sql
 from txnscore.plans import full_run
 from txnscore.plans.stages import Stages
 from txnscore.queries import sql_parts, training
+from txnscore.sources.csv_files import HEADER
 from txnscore.sources.tables import table_path
 
 
-def inputs(data_dir):
-    return [table_path(data_dir, name) for name in ("csv_lines", "card_transactions", "score_requests")]
+def to_score(data_dir):
+    return [table_path(data_dir, name) for name in ("card_transactions", "score_requests")]
 
 
 def test_the_model_from_the_files_ranks_new_transactions(spark, sample_dir):
@@ -28,7 +29,8 @@ def test_the_model_from_the_files_ranks_new_transactions(spark, sample_dir):
 
 def test_a_run_resumes_at_its_first_unfinished_stage(spark, sample_dir, one_class_dir, tmp_path, monkeypatch):
     def run(data_dir=sample_dir):
-        return full_run.run_all(spark, *inputs(data_dir), str(tmp_path), tree_counts=[2, 3])
+        lines_path = table_path(data_dir, "csv_lines")
+        return full_run.run_all(spark, *to_score(data_dir), str(tmp_path), lines_path=lines_path, tree_counts=[2, 3])
 
     def repeated(*_, **__):
         pytest.fail("a finished stage ran again")
@@ -60,6 +62,19 @@ def test_a_run_resumes_at_its_first_unfinished_stage(spark, sample_dir, one_clas
     assert spark.read.parquet(str(tmp_path / "responses")).where("error IS NULL").isEmpty()
 
 
+def test_a_run_can_start_from_a_folder_of_files(spark, hostile_dir, tmp_path):
+    # Made-up payments in which every feature gives the class away.
+    records = [",".join([str(number % 2)] * 31) for number in range(100)]
+    (tmp_path / "delivered").mkdir()
+    (tmp_path / "delivered" / "payments.csv").write_text("\n".join([HEADER, *records]))
+    arguments = (spark, *to_score(hostile_dir), str(tmp_path / "output"))
+
+    scored = full_run.run_all(*arguments, csv_dir=str(tmp_path / "delivered"), tree_counts=[2])
+    assert scored.select("n_train", "num_trees").distinct().collect() == [(70, 2)]
+    with pytest.raises(ValueError, match="either"):
+        full_run.run_all(*arguments)
+
+
 def test_a_stage_that_runs_again_takes_the_later_ones_with_it(spark, tmp_path):
     def run(second_input, failing=None):
         ran, stages = [], Stages(spark, str(tmp_path))

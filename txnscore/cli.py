@@ -16,7 +16,14 @@ from txnscore.sources.tables import overwrite_parquet
 from txnscore.streaming.requests import CurrentResponses, HourlyRequests, RequestStream, ResponseLog
 from txnscore.streaming.transactions import ClassProfile, ConfusionCounts, CsvIngest
 
-SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs dozens of wide plans: keep their compiled code, and skip the bookkeeping that serves debugging.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 STREAMS = {
     "responses": ResponseLog,

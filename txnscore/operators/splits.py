@@ -10,7 +10,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.draws import random_bits, uniform
@@ -26,9 +26,9 @@ TRAIN = "train"
 TEST = "test"
 SIDES = (TRAIN, TEST)
 
-# Each pass of the search for a cut looks at this many more bits of the draw; 64 in all.
-_BITS_PER_PASS = (8, 16, 16, 16, 8)
-_LOWEST_DRAW = -(1 << 63)
+_LOWEST_DRAW, _HIGHEST_DRAW = -(1 << 63), (1 << 63) - 1
+# A histogram cell is 2^8 times narrower than its distance from the nearest guess.
+_ZOOM_BITS = 8
 
 Part = str | int
 
@@ -99,7 +99,7 @@ def folds_by_class(
         raise ValueError(f"at least 2 folds are needed, not {folds}")
 
     def sizes(n: int) -> list[int]:
-        return [len(range(fold, n, folds)) for fold in range(folds)]
+        return [(n + folds - 1 - fold) // folds for fold in range(folds)]
 
     return _deal(rows, "fold_no", range(folds), sizes, seed, key, label)
 
@@ -117,12 +117,19 @@ def _counted(sided: DataFrame, column: str, label: str) -> Split:
     return Split(sided, column, counts)
 
 
-class _Cut(NamedTuple):
-    """A cut through one class's draws: it lies `rank` rows beyond the draw `start`."""
+class _Cell(NamedTuple):
+    """The rows of a class whose draws lie in the `width` values from `start`."""
 
-    label: int
     start: int
-    rank: int
+    width: int
+    n_rows: int
+
+
+class _Cut(NamedTuple):
+    """The draw at which a part of a class begins, exactly or as a guess."""
+
+    draw: int
+    is_exact: bool
 
 
 def _deal(
@@ -136,54 +143,50 @@ def _deal(
 ) -> Split:
     """Order each class by its draws and cut it into parts of exact sizes.
 
-    Instead of ranking the rows, this finds the draws at which the parts end. A histogram of the draws shows
-    the cell that holds each cut, and the next pass looks into that cell only. Two passes settle a hundred
-    thousand rows, three some billions.
+    Instead of ranking the rows, this finds the draws at which the parts begin. Draws are uniform, so these can
+    be guessed well, and a histogram that is finest around the guesses corrects them. One scan mostly settles a
+    small table, and two or three settle any.
     """
     rows = labelled(rows, label)
     draw = random_bits(seed, key)
-    draws = rows.select(F.col(label).alias("label"), draw.alias("draw"))
-
-    free_bits = 64 - _BITS_PER_PASS[0]
-    whole_classes = [_Cut(value, _LOWEST_DRAW, 0) for value in CLASSES]
-    counts, cuts = {}, []
-    for whole, cells in _count_cells(draws, whole_classes, 64, free_bits).items():
-        part_sizes = sizes(sum(count for _, count in cells))
-        counts |= {(part, whole.label): size for part, size in zip(parts, part_sizes)}
-        cuts += [_narrow(whole._replace(rank=rank), cells, free_bits) for rank in accumulate(part_sizes[:-1])]
-
-    for bits in _BITS_PER_PASS[1:]:
-        if unsettled := sorted({cut for cut in cuts if cut.rank}):
-            histograms = _count_cells(draws, unsettled, free_bits, free_bits - bits)
-            free_bits -= bits
-            cuts = [_narrow(cut, histograms[cut], free_bits) if cut.rank else cut for cut in cuts]
-    if any(cut.rank for cut in cuts):
-        raise ValueError(f"an exact split needs a different {key} in every row")
-
-    passed = sum(((F.col(label) == cut.label) & (draw >= cut.start)).cast("int") for cut in cuts)
-    return Split(rows.withColumn(column, F.lit(list(parts))[passed]), column, counts)
-
-
-def _count_cells(
-    draws: DataFrame, cuts: Sequence[_Cut], span_bits: int, cell_bits: int
-) -> dict[_Cut, list[tuple[int, int]]]:
-    """For each cut, the first draw and the row count of each occupied cell in the span that follows its start."""
-    searches = ", ".join(
-        f"if(label = {cut.label} AND draw BETWEEN {cut.start}L AND {cut.start + (1 << span_bits) - 1}L, {i}, NULL)"
-        for i, cut in enumerate(cuts)
+    guesses = {_LOWEST_DRAW + before for before in accumulate(sizes(_HIGHEST_DRAW - _LOWEST_DRAW)[:-1])}
+    for _ in range(64 // _ZOOM_BITS):
+        counts, cuts = {}, []
+        for value, cells in _histograms(rows, label, draw, guesses).items():
+            part_sizes = sizes(sum(cell.n_rows for cell in cells))
+            counts |= {(part, value): size for part, size in zip(parts, part_sizes)}
+            cuts += [(value, _locate(cells, before)) for before in accumulate(part_sizes[:-1])]
+        if all(cut.is_exact for _, cut in cuts):
+            passed = sum(((F.col(label) == value) & (draw >= cut.draw)).cast("int") for value, cut in cuts)
+            return Split(rows.withColumn(column, F.get(F.lit(list(parts)), passed)), column, counts)
+        guesses = {cut.draw for _, cut in cuts}
+    raise ValueError(f"an exact split needs a different {key} in every row")
+
+
+def _histograms(rows: DataFrame, label: str, draw: Column, guesses: set[int]) -> dict[int, list[_Cell]]:
+    """Each class's occupied cells in order: at most 64 * 2^8 for each guess, however many rows there are.
+
+    Distance is counted in the trailing bits in which a draw departs from a guess, so cells never overlap.
+    """
+    departures = [F.shiftrightunsigned(F.col("draw").bitwiseXOR(guess), 1) for guess in sorted(guesses)]
+    distance_bits = F.length(F.bin(F.array_min(F.array(*departures))))
+    cells = (
+        rows.select(label, draw.alias("draw"))
+        .withColumn("width_bits", F.greatest(distance_bits - _ZOOM_BITS, F.lit(0)))
+        .groupBy(label, "width_bits", F.expr("shiftright(draw, width_bits)"))
+        .count()
+        .collect()
     )
-    cells = draws.selectExpr(f"explode(array({searches})) AS search", f"shiftright(draw, {cell_bits}) AS cell")
-    histograms = {cut: [] for cut in cuts}
-    for search, cell, count in sorted(cells.where("search IS NOT NULL").groupBy("search", "cell").count().collect()):
-        histograms[cuts[search]].append((cell << cell_bits, count))
-    return histograms
-
-
-def _narrow(cut: _Cut, cells: Sequence[tuple[int, int]], cell_bits: int) -> _Cut:
-    """Move the cut's start up to the cell that holds it. With rank 0 the cut is settled."""
-    start, rank = cut.start, cut.rank
-    for cell_start, count in cells:
-        if rank < count:
-            return _Cut(cut.label, cell_start, rank)
-        start, rank = cell_start + (1 << cell_bits), rank - count
-    return _Cut(cut.label, min(start, -_LOWEST_DRAW - 1), rank)
+    return {
+        value: sorted(_Cell(prefix << bits, 1 << bits, count) for own, bits, prefix, count in cells if own == value)
+        for value in CLASSES
+    }
+
+
+def _locate(cells: Sequence[_Cell], rows_before: int) -> _Cut:
+    """The cut with so many rows before it. It is exact if it falls between two cells."""
+    for cell in cells:
+        if rows_before < cell.n_rows:
+            return _Cut(cell.start + cell.width * rows_before // cell.n_rows, is_exact=rows_before == 0)
+        rows_before -= cell.n_rows
+    return _Cut(_HIGHEST_DRAW, is_exact=True)

@@ -1,4 +1,4 @@
-"""The whole way from delivered CSV lines to scored transactions and answered requests, in resumable stages."""
+"""The whole way from delivered CSV files to scored transactions and answered requests, in resumable stages."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -21,29 +21,35 @@ from txnscore.sources.tables import overwrite_parquet, read_parquet
 
 def run_all(
     spark: SparkSession,
-    lines_path: str,
     transactions_path: str,
     requests_path: str,
     output_dir: str,
+    csv_dir: str | None = None,
+    lines_path: str | None = None,
     tree_counts: Sequence[int] = TREE_COUNTS,
     profile: bool = False,
 ) -> DataFrame:
-    """Land, explore, tune and predict, and return the scored transactions as stored.
+    """Explore, tune and predict, and return the scored transactions as stored.
 
-    The stages hand over through `csv`, `explored` and `model` in the output folder and end in `scored` and
-    `responses`. Started again with the same arguments, the run resumes at its first unfinished stage; use a new
-    output folder for new data. With `profile`, exploring also stores its reports.
+    The labelled payments come from a folder of CSV files, or from a table of CSV lines that is first landed as
+    `csv`. The stages hand over through `explored` and `model` and end in `scored` and `responses`. Started again
+    with the same arguments, the run resumes at its first unfinished stage; use a new output folder for new data.
+    With `profile`, exploring also stores its reports.
     """
+    if (csv_dir is None) == (lines_path is None):
+        raise ValueError("give either a folder of CSV files or a table of CSV lines")
     stages = Stages(spark, f"{output_dir}/stages")
-    stages.run("land", partial(run_land, spark, csv_dir=f"{output_dir}/csv"), lines_path)
-    stages.run("explore", partial(_explore, spark, output_dir), profile)
+    if lines_path:
+        csv_dir = f"{output_dir}/csv"
+        stages.run("land", partial(run_land, spark), lines_path, csv_dir)
+    stages.run("explore", partial(_explore, spark, output_dir), csv_dir, profile)
     n_train, num_trees = stages.run("tune", partial(_tune, spark, output_dir), list(tree_counts))
     stages.run("predict", partial(_predict, spark, output_dir), transactions_path, requests_path, n_train, num_trees)
     return spark.read.parquet(f"{output_dir}/scored")
 
 
-def _explore(spark: SparkSession, output_dir: str, profile: bool) -> None:
-    explored = publish_explored(spark, f"{output_dir}/csv", f"{output_dir}/explored")
+def _explore(spark: SparkSession, output_dir: str, csv_dir: str, profile: bool) -> None:
+    explored = publish_explored(spark, csv_dir, f"{output_dir}/explored")
     if profile:
         profile_explored(explored, output_dir)
 

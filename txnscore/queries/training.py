@@ -130,5 +130,6 @@ def logistic_vs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore the CSV files, tune a forest on them, answer the requests, and return the scored transactions."""
-    inputs = (table_path(data_dir, name) for name in ("csv_lines", "card_transactions", "score_requests"))
-    return run_all(spark, *inputs, scratch_folder(spark, "full-run"))
+    transactions, requests = table_path(data_dir, "card_transactions"), table_path(data_dir, "score_requests")
+    output_dir = scratch_folder(spark, "full-run")
+    return run_all(spark, transactions, requests, output_dir, lines_path=table_path(data_dir, "csv_lines"))
