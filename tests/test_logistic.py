@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
@@ -47,6 +48,30 @@ def test_separable_classes_and_dependent_features_give_finite_weights(spark):
     assert screened.loc["c"].drop("n").isna().all()
 
 
+def test_far_outliers_in_every_feature_do_not_stall_the_fit(spark, sample_dir):
+    table = brute_force.usable_rows(sample_dir)[[*FEATURES, "class_label"]].astype({"class_label": int})
+    for txn_id, name in zip(table.index[table.class_label == 0], FEATURES):
+        table.loc[txn_id, name] = 1e4
+    model = fit_logistic(spark.createDataFrame(pa.Table.from_pandas(table)).coalesce(1))
+
+    expected, least_loss = brute_force.fit_logistic(table[FEATURES], table.class_label)
+    np.testing.assert_allclose([model.intercept, *model.weights], expected, atol=1e-4)
+    assert model.losses[-1] == pytest.approx(least_loss, abs=1e-9)
+    assert list(model.losses) == sorted(model.losses, reverse=True) and len(model.losses) <= 101
+
+
+def test_screening_copes_with_a_giveaway_and_with_an_enormous_value(spark):
+    labels = (np.arange(1500) % 40 == 0).astype(int)
+    plain = np.random.default_rng(0).normal(labels, 1)
+    table = zip(labels * 1.0, [1e30, *plain[1:]], labels.tolist())
+    rows = small_table(spark, table, "giveaway double, spiked double, class_label int")
+    losses = by_key(fit_each_feature(rows, ["giveaway", "spiked"]), "feature").log_loss
+
+    assert losses["giveaway"] < 1e-8
+    without_spike = brute_force.fit_logistic(plain[1:, None], labels[1:])[1]
+    assert losses["spiked"] == pytest.approx(without_spike * 1499 / 1500)
+
+
 def test_a_fitted_model_can_be_stored_and_used_again(spark, hostile_dir):
     stored = training.logistic_fit(spark, hostile_dir)
     model = logistic_model_named(stored, "logit_fitted")

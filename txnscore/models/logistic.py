@@ -5,18 +5,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from txnscore.functions.numeric import all_finite, decision, double_array, sigmoid
-from txnscore.operators.prepare import FEATURE_VECTOR, with_feature_vector
+from txnscore.functions.numeric import all_finite, decision, double_array, log_loss, sigmoid
+from txnscore.models.newton import Evaluation, descend
+from txnscore.operators.prepare import FEATURE_VECTOR, class_sizes, with_feature_vector
 from txnscore.schema import LABEL, LOGISTIC_MODEL_SCHEMA, MODEL_FEATURES
 from txnscore.sources.small import fetch, small_table
 
 MAX_ITERATIONS = 100
 MAX_STORED_MODELS = 10_000
+_STALLED_AFTER = 60
 _TOLERANCE = 1e-9
 
 
@@ -43,9 +46,16 @@ class LogisticModel:
 
 
 def fit_logistic(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> LogisticModel:
-    """The maximum-likelihood model with intercept. The rows must be usable and hold both classes."""
-    estimator = LogisticRegression(featuresCol=FEATURE_VECTOR, labelCol=label, maxIter=MAX_ITERATIONS, tol=_TOLERANCE)
-    fitted = estimator.fit(with_feature_vector(train.select(*features, label), features))
+    """The maximum-likelihood model with intercept. The rows must be usable and hold both classes.
+
+    Spark ML's L-BFGS mostly needs about 20 iterations. Far outliers in several features stall it, because they
+    distort its scaling. The fit is then done over with Newton steps, which don't depend on any scaling.
+    """
+    rows = train.select(*features, label)
+    lbfgs = LogisticRegression(featuresCol=FEATURE_VECTOR, labelCol=label, maxIter=_STALLED_AFTER, tol=_TOLERANCE)
+    fitted = lbfgs.fit(with_feature_vector(rows, features))
+    if fitted.summary.totalIterations >= _STALLED_AFTER:
+        return _fit_by_newton(rows, features, label)
     # When a line search fails the optimiser lists the same state again, which is no iteration.
     losses = tuple(loss for loss, _ in groupby(fitted.summary.objectiveHistory))
     return LogisticModel(tuple(features), fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), losses)
@@ -99,6 +109,32 @@ def loss_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
     return small_table(spark, history, "iteration int, objective double, total_iterations int")
 
 
+def _fit_by_newton(rows: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
+    def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
+        return {number: _evaluate(rows, features, label, trial) for number, trial in trials.items()}
+
+    n_normal, n_fraud = class_sizes(rows, label)
+    flat = np.array([np.log(n_fraud / n_normal), *np.zeros(len(features))])
+    (path,) = descend(evaluate, evaluate({0: flat}), MAX_ITERATIONS).values()
+    intercept, *weights = path[-1].coefficients.tolist()
+    return LogisticModel(tuple(features), intercept, tuple(weights), tuple(fit.loss for fit in path))
+
+
+def _evaluate(rows: DataFrame, features: Sequence[str], label: str, coefficients: np.ndarray) -> Evaluation:
+    """One scan that gives, per term, its entry of the gradient and its row of the Hessian."""
+    terms, margin, own = [F.lit(1.0), *map(F.col, features)], F.col("margin"), F.col("term")
+    residual, variance = sigmoid(margin) - F.col(label), sigmoid(margin) * sigmoid(-margin)
+    means = [log_loss(margin, F.col(label)), residual * own, *(variance * own * term for term in terms)]
+    by_term = (
+        rows.withColumn("margin", _margin(F.lit(coefficients[0]), double_array(coefficients[1:]), features))
+        .select("*", F.posexplode(F.array(*terms)).alias("term_no", "term"))
+        .groupBy("term_no")
+        .agg(*map(F.avg, means))
+    )
+    table = np.array(sorted(by_term.collect()))
+    return Evaluation(coefficients, loss=float(table[0, 1]), gradient=table[:, 2], hessian=table[:, 3:])
+
+
 def _margin(intercept: Column, weights: Column, features: Sequence[str]) -> Column:
     weighted = sum(weights[index] * F.col(name) for index, name in enumerate(features))
     return F.when(all_finite(features), intercept + weighted)

@@ -6,10 +6,9 @@ from a fit to a histogram of the values, which is close enough that two or three
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import double_array, log_loss, sigmoid
 from txnscore.models.logistic import MAX_ITERATIONS
+from txnscore.models.newton import Evaluation, descend
 from txnscore.operators.prepare import labelled
 from txnscore.operators.reshape import finite_values
 from txnscore.operators.summaries import statistics
@@ -26,24 +26,10 @@ from txnscore.sources.small import fetch, small_table
 # Histogram cells are about 3% of a value wide. All finite doubles fall into fewer cells than the limit.
 _CELLS_PER_LOG_UNIT = 32
 _MAX_CELLS = 2 * 720 * _CELLS_PER_LOG_UNIT
-# A fit is finished when a full step promises to lower its mean loss by less than this.
-_TOLERANCE = 1e-12
 # A start that is worse than the flat model by less than this is still a good one for an idle feature.
 _START_SLACK = 1e-6
 
 
-class _Evaluation(NamedTuple):
-    """Mean loss, gradient and Hessian at some coefficients: the intercept and weight of the centred value."""
-
-    coefficients: np.ndarray
-    loss: float
-    gradient: np.ndarray
-    hessian: np.ndarray
-
-
-_Evaluator = Callable[[Mapping[int, np.ndarray]], dict[int, _Evaluation]]
-
-
 @dataclass(frozen=True)
 class _Histogram:
     """One feature's rows merged into cells: per cell its label, its mean value and its share of the rows."""
@@ -63,11 +49,22 @@ class _Histogram:
         share = self.shares @ self.labels
         return np.array([math.log(share / (1 - share)), 0.0])
 
-    def evaluate(self, coefficients: np.ndarray) -> _Evaluation:
+    def first_guess(self) -> Evaluation:
+        """The best of the flat model and a weight per sign and power of ten.
+
+        From the flat model alone, one enormous value would keep Newton's steps too short to notice the others.
+        """
+        distances = np.abs(self.values - self.centre)
+        sizes = 10.0 ** -np.unique(np.ceil(np.log10(distances[distances > 0])) + 1)
+        trials = (self.evaluate(self.flat_model() + [0, weight]) for weight in (0, *sizes, *-sizes))
+        return min(trials, key=lambda trial: trial.loss)
+
+    def evaluate(self, coefficients: np.ndarray) -> Evaluation:
+        """The evaluation as if every row had its cell's mean value."""
         design = np.stack([np.ones_like(self.values), self.values - self.centre])
         margins = coefficients @ design
         probabilities = np.exp(-np.logaddexp(0, -margins))
-        return _Evaluation(
+        return Evaluation(
             coefficients,
             loss=self.shares @ (np.logaddexp(0, margins) - self.labels * margins),
             gradient=design @ (self.shares * (probabilities - self.labels)),
@@ -85,17 +82,19 @@ def fit_each_feature(rows: DataFrame, features: Sequence[str] = COMPONENTS, labe
     centres = {number: histogram.centre for number, histogram in histograms.items()}
     flat = {number: histogram.evaluate(histogram.flat_model()) for number, histogram in histograms.items()}
 
-    def on_histograms(trials: Mapping[int, np.ndarray]) -> dict[int, _Evaluation]:
+    def on_histograms(trials: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
         return {number: histograms[number].evaluate(trial) for number, trial in trials.items()}
 
-    def on_rows(trials: Mapping[int, np.ndarray]) -> dict[int, _Evaluation]:
+    def on_rows(trials: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
         return _evaluate_on_rows(rows, features, label, centres, trials) if trials else {}
 
-    start = on_rows({number: fit.coefficients for number, fit in _minimise(on_histograms, flat).items()})
+    guesses = {number: histogram.first_guess() for number, histogram in histograms.items()}
+    rough = descend(on_histograms, guesses, MAX_ITERATIONS)
+    start = on_rows({number: path[-1].coefficients for number, path in rough.items()})
     # A histogram that is too coarse for its feature can mislead. Such a feature starts from the flat model.
     misled = [number for number, fit in flat.items() if not start[number].loss <= fit.loss + _START_SLACK]
     start |= on_rows({number: flat[number].coefficients for number in misled})
-    fits = _minimise(on_rows, start)
+    fits = {number: path[-1] for number, path in descend(on_rows, start, MAX_ITERATIONS).items()}
 
     def on_own_scale(number: int) -> tuple:
         if number not in fits:
@@ -130,7 +129,7 @@ def _histograms(rows: DataFrame, features: Sequence[str], label: str) -> tuple[d
 
 def _evaluate_on_rows(
     rows: DataFrame, features: Sequence[str], label: str, centres: Mapping[int, float], trials: Mapping[int, np.ndarray]
-) -> dict[int, _Evaluation]:
+) -> dict[int, Evaluation]:
     """Evaluate the trial coefficients in one scan, which reads only the features that are still open."""
     numbers = list(trials)
     own = F.col("column_no")
@@ -142,31 +141,6 @@ def _evaluate_on_rows(
     terms = (log_loss(margin, F.col(label)), residual, residual * x, variance, variance * x, variance * x * x)
     values = finite_values(rows, [features[number] for number in numbers], [label])
     return {
-        numbers[index]: _Evaluation(trials[numbers[index]], loss, np.array([g0, g1]), np.array([[h0, h1], [h1, h2]]))
+        numbers[index]: Evaluation(trials[numbers[index]], loss, np.array([g0, g1]), np.array([[h0, h1], [h1, h2]]))
         for index, loss, g0, g1, h0, h1, h2 in values.groupBy(own).agg(*map(F.avg, terms)).collect()
     }
-
-
-def _minimise(evaluate: _Evaluator, start: Mapping[int, _Evaluation]) -> dict[int, _Evaluation]:
-    """Newton's method on all features at once. A step that raises a loss is tried again at a quarter length."""
-    best = dict(start)
-    steps = {number: _newton_step(fit) for number, fit in best.items()}
-    for _ in range(MAX_ITERATIONS - 2):
-        steps = {number: step for number, step in steps.items() if -best[number].gradient @ step > _TOLERANCE}
-        if not steps:
-            break
-        trials = evaluate({number: best[number].coefficients + step for number, step in steps.items()})
-        for number, trial in trials.items():
-            if trial.loss <= best[number].loss:
-                best[number], steps[number] = trial, _newton_step(trial)
-            else:
-                steps[number] = steps[number] / 4
-    return best
-
-
-def _newton_step(fit: _Evaluation) -> np.ndarray:
-    """Solve with the Hessian scaled to a unit diagonal, so that the feature's unit doesn't matter."""
-    scale = np.sqrt(np.diag(fit.hessian))
-    if not (np.isfinite(scale).all() and scale.all()):
-        return np.zeros(2)
-    return -np.linalg.pinv(fit.hessian / np.outer(scale, scale)) @ (fit.gradient / scale) / scale
