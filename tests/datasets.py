@@ -113,7 +113,7 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
     odd = [csv_record(**{rng.choice(["time_s", "v9", "amount"]): text}) for text in doubles]
     odd += [csv_record(class_label=text) for text in labels]
     odd += [csv_record(v9="Inf", v10="", v28="x"), csv_record(v9="Inf", v10="NaN", class_label="7")]
-    odd += [csv_record(time_s=text) for text in ("\x001", "\x00", "#1", "\\1", " 1")]
+    odd += [csv_record(time_s=text) for text in ("\x001", "\x00", '"\x00"', "#1", "\\1", " 1")]
     odd += ["", "   ", "\t", HEADER, "1,2", "," * 30, csv_record() + ",", csv_record() + ',7,"held, then released"']
     odd += [csv_record() + "," * 35_000, csv_record() + "," + "trace " * 6000, csv_record(), csv_record()]
     return [

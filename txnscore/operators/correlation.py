@@ -19,7 +19,8 @@ _PER_SIDE = ("mean", "squares", "low", "high")
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair of columns: `n` shared finite values and `r`, null if either is constant on them.
 
-    Each task reduces its rows to one row of moments per pair, by matrix products; Spark pools these.
+    Each task reduces its rows to one row of moments per pair, by matrix products; Spark pools these into
+    one row per pair, and only that is broadcast.
     """
 
     def pooled_mean(side: str) -> Column:

@@ -1,7 +1,7 @@
 """The numbers behind distribution charts: histograms, density curves and scatter grids, per class.
 
 Each takes two scans. The first finds the axes, one row per column and class, which the second gets by
-broadcast. Only partial sums per bin or point are shuffled.
+broadcast. Only partial sums per bin or point are shuffled, and their totals are as few as the result's rows.
 """
 
 import math

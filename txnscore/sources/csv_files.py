@@ -28,7 +28,9 @@ def typed_record(line: Column) -> Column:
 def with_raw_fields(lines: DataFrame, count: int) -> DataFrame:
     """Add `fields`, the first so many fields of `line_text` without their quotes; missing and empty ones are null."""
     names = [f"_field_{index}" for index in range(count)]
-    tokens = F.from_csv("line_text", ", ".join(f"{name} string" for name in names), _DIALECT)
+    # The tokenizer would drop a NUL inside quotes, and a damaged field would pass for an empty one.
+    line = F.replace(F.col("line_text"), F.lit("\0"), F.lit("?"))
+    tokens = F.from_csv(line, ", ".join(f"{name} string" for name in names), _DIALECT)
     fields = f"array({', '.join(names)}) AS fields"
     return lines.select("*", F.inline(F.array(tokens))).selectExpr(*lines.columns, fields)
 
