@@ -1,5 +1,9 @@
 """Small file operations on any file system that the session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +60,18 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new folder under `parent`, which is removed with its contents when the block ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    fs, folder = _resolve(spark, path)
+    fs.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        fs.delete(folder, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     fs, target = _resolve(spark, path)

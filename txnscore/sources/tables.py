@@ -35,18 +35,22 @@ def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFra
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read one of the input tables from a data folder.
-
-    Ask for `spread` ahead of work that costs far more per row than reading does: a table with too few row
-    groups to occupy half the cores is then dealt out to all of them. A larger table is never shuffled.
-    """
+    """Read one of the input tables from a data folder, `spread_if_few` on request."""
     path = table_path(data_dir, name)
     rows = read_parquet(spark, path, TABLE_SCHEMAS[name])
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        few = cores // 2
-        if len(rows.inputFiles()) < few and files.size_in_bytes(spark, path) < few * _ROW_GROUP_BYTES:
-            return rows.repartition(cores)
+    return spread_if_few(rows, path) if spread else rows
+
+
+def spread_if_few(rows: DataFrame, path: str) -> DataFrame:
+    """Prepare the rows read from a path for work that costs far more per row than reading does.
+
+    A table with too few row groups to occupy half the cores is dealt out to all of them. A larger table is
+    never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few = cores // 2
+    if len(rows.inputFiles()) < few and files.size_in_bytes(rows.sparkSession, path) < few * _ROW_GROUP_BYTES:
+        return rows.repartition(cores)
     return rows
 
 
