@@ -50,12 +50,17 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def with_identity(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with their `IDENTITY` in columns of spare names, and those names."""
+    keys = [spare_name() for _ in IDENTITY]
+    return docs.withColumns(dict(zip(keys, identity()))), keys
+
+
 def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
     """Add results, at most one per `IDENTITY`, as the struct column `name`; it is null for rows without one."""
-    doc, version = identity()
-    found = F.col(name)
-    packed = results.select(F.struct("*").alias(name))
-    return docs.join(packed, (doc == found["doc"]) & (version == found["version"]), "left")
+    keyed, keys = with_identity(docs)
+    packed = results.select(*(F.col(own).alias(key) for own, key in zip(IDENTITY, keys)), F.struct("*").alias(name))
+    return keyed.join(packed, keys, "left").drop(*keys)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

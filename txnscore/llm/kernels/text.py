@@ -47,8 +47,11 @@ class Texts(NamedTuple):
         return self.between("\t", "\r") | (self.data == ord(" "))
 
     def is_letter(self) -> np.ndarray:
-        """Which bytes are ASCII letters or belong to a character beyond ASCII."""
-        return self.between("a", "z") | self.between("A", "Z") | (self.data >= 0x80)
+        """Which bytes belong to ASCII letters or to other characters, bar the Latin-1 signs and U+2000 to U+2FFF."""
+        letters = np.append(self.between("a", "z") | self.between("A", "Z") | (self.data >= 0x80), [False, False])
+        for lead, size in ((0xC2, 2), (0xE2, 3)):
+            letters[np.flatnonzero(self.data == lead)[:, None] + np.arange(size)] = False
+        return letters[:-2]
 
     def lowered(self) -> "Texts":
         """The texts with A to Z in lower case."""
@@ -156,3 +159,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in `slices` of their column `text`."""
     return (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes))
+
+
+def matrix_column(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a list column."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -2,11 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm import packing, token_files
-from txnscore.llm.corpus import read
+from txnscore.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    token_files,
+    toxicity,
+)
+from txnscore.llm.corpus import read, whole_text
 from txnscore.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -20,6 +30,70 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _in_fold(remainder: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest to each one whose id is divisible by 50."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"), 5)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit the toxicity model to the folder's labels, holding a fifth of them out."""
+    return toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model never saw."""
+    model = toxicity_model(spark, read(spark, data_dir, "documents"), data_dir)
+    scored = toxicity.score_toxicity(read(spark, data_dir, "documents", spread=True), model)
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark the third whose labels the model never saw."""
+    held_out = _in_fold(1, 3)
+    model = quality.fit_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out))
+    scored = quality.score_quality(read(spark, data_dir, "documents", spread=True), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out all repeated strings of 200 bytes; give what each document loses and a digest of what it keeps."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return repeats.remove_repeats(read(spark, data_dir, "documents", spread=True)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text without the lines that are at most one edit from an earlier line, and count what went."""
+    return line_dedup.dedup_lines(read(spark, data_dir, "documents", spread=True).select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's group under links of at least 75% Jaccard similarity between five-word shingles."""
+    grouped = near_duplicates.group_near_duplicates(read(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it quotes benchmark items, which ones, and how closely."""
+    docs, benchmark = read(spark, data_dir, "documents", spread=True), read(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.col("matches.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files; from them, give each document's place, size and the checksum of its ids."""
     folder = scratch_folder(spark, "tokens")
