@@ -23,7 +23,8 @@ _UNMASKED = np.frombuffer(bytes.maketrans(_LOOKALIKES, _MEANT), np.uint8)
 # A word is known to the lexicon by these numbers of its first bytes, which covers its inflections, and as a whole.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The lexicon is read at several strengths, as log-likelihood ratios, and the trees learn which to trust.
-EVIDENCE_TIERS = (4.0, 7.0, 12.0, 25.0)
+EVIDENCE_TIERS = (4.0, 7.0, 12.0, 20.0)
+_SALIENT_SHARE = 1 / 400
 _FILTER_BITS = 20
 
 
@@ -79,11 +80,13 @@ class Lexicon:
         return evidence
 
 
-def distinct_stems(texts: Texts) -> list[np.ndarray]:
-    """The hashed stems that occur in each text."""
+def salient_stems(texts: Texts) -> list[np.ndarray]:
+    """The hashed stems that are frequent in each text. A long text has some of nearly every stem, by chance."""
     reading = Reading.of(texts)
     kinds = [np.split(stems, np.searchsorted(words, reading.words.bounds[1:-1])) for words, stems in reading.stems()]
-    return [np.unique_counts(np.concatenate(own)).values.view(np.int64) for own in zip(*kinds)]
+    counted = (np.unique_counts(np.concatenate(own)) for own in zip(*kinds))
+    least = np.diff(reading.words.bounds) * _SALIENT_SHARE
+    return [stems[counts >= own].view(np.int64) for (stems, counts), own in zip(counted, least)]
 
 
 def family_keys(texts: Texts) -> list[int]:

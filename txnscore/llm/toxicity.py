@@ -7,6 +7,7 @@ the labels show to mark toxic texts, in whatever language.
 Fitting takes a bounded sample. Scoring is one pass over whole texts, without a shuffle.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -68,6 +69,8 @@ def fit_toxicity(
 
     rows = rows.withColumn("features", array_to_vector("features"))
     booster = GBTClassifier(maxIter=num_trees, maxDepth=max_depth, maxBins=256, stepSize=0.3, seed=1)
+    # Large leaves keep the trees from memorising the toxic texts that no feature explains.
+    booster.setMinInstancesPerNode(math.ceil(math.sqrt(sizes.sum() / 2)))
     trees = booster.fit(rows.where(F.col("fold") >= _CALIBRATION_FOLDS))
     held_back = _with_tree_score(rows.where(F.col("fold") < _CALIBRATION_FOLDS), trees, "features", "raw")
     # The two ends make the curve span all scores, however few rows it is fitted to.
@@ -101,7 +104,7 @@ def _with_tree_score(rows: DataFrame, trees: GBTClassificationModel, features: s
 
 def _lexicons(examples: DataFrame, sizes: np.ndarray) -> list[Lexicon]:
     """For each fold the lexicon of the other folds, and last that of all. `sizes` counts texts by fold and label."""
-    stems = _of_texts(insults.distinct_stems, pa.list_(pa.int64()), "array<long>")
+    stems = _of_texts(insults.salient_stems, pa.list_(pa.int64()), "array<long>")
     cells = [(fold, label) for fold in range(_FOLDS) for label in (0, 1)]
     counted = (
         examples.select("fold", "label", F.explode(stems).alias("stem"))
