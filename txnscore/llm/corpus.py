@@ -45,6 +45,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), whole_text())
 
 
+def decodable(docs: DataFrame) -> DataFrame:
+    """The `doc_id` and the `whole_text` of every row, with U+FFFD for bytes that aren't UTF-8."""
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+
+
 def spare_name() -> str:
     """A column name that no input table uses."""
     return f"_{uuid.uuid4().hex}"

@@ -1,24 +1,48 @@
 """Encoding texts with a tokenizer of the `tokenizers` library."""
 
+import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from txnscore.llm.kernels.text import Texts, bounds_of, byte_class, ranges, sliced, slices
+from txnscore.llm.kernels.text import Texts, bounds_of, byte_class, ranges, sliced
 
 _BATCH_BYTES = 1 << 21
-_CALL_BYTES = 1 << 14
-_MAX_REMEMBERED_BYTES = 1 << 25
+_CHUNKS_PER_CALL = 32
+_MAX_REMEMBERED_BYTES = 1 << 24
 
 # First bytes of the characters beyond ASCII that can be white space.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _MAYBE_SPACE = byte_class(bytes(range(0x21)) + _WIDE_SPACE_LEADS)
 
 
+class Vocabulary(NamedTuple):
+    """A tokenizer as it travels to tasks. `token_bytes` has each token's size if texts can be encoded in chunks."""
+
+    definition: str
+    largest_id: int
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def read(cls, path: str) -> "Vocabulary":
+        """Load a tokenizer's JSON file, turning off whatever would shorten or pad a text."""
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(own.content.encode()) for number, own in tokenizer.get_added_tokens_decoder().items()}
+        token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+        return cls(tokenizer.to_str(), max(sizes), token_bytes if _splits_at_words(tokenizer) else None)
+
+
 class Encoder:
     """Gives exactly the library's ids, but has it encode a repeated word only once.
 
@@ -26,24 +50,35 @@ class Encoder:
     Any other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._in_chunks = _splits_at_words(self._tokenizer)
+    def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs a task per core, and each of the library's threads would keep a cache for good.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer, self._token_bytes = Tokenizer.from_str(vocabulary.definition), vocabulary.token_bytes
+        if self._token_bytes is not None:
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's ids."""
-        cuts = _chunk_bounds(texts) if self._in_chunks else texts.bounds
+        if self._token_bytes is None:
+            return self._encode_each(texts)
+        cuts = _chunk_bounds(texts)
         chunks = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         numbers = self._remember(chunks.dictionary)[chunks.indices.to_numpy()]
         starts = self._bounds[numbers]
         lengths = self._bounds[numbers + 1] - starts
         return self._ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, texts.bounds)]
 
+    def _encode_each(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        data, ids, bounds = texts.data.tobytes(), array("I"), [0]
+        for start, end in pairwise(texts.bounds.tolist()):
+            (encoding,) = self._tokenizer.encode_batch_fast([data[start:end].decode()], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            bounds.append(len(ids))
+        return np.array(ids, np.uint32), np.array(bounds)
+
     def _forget(self) -> None:
-        self._chunks, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        self._chunks, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, int)
 
     def _remember(self, chunks: pa.Array) -> np.ndarray:
         """Encode those of the distinct chunks that are new, and give the place of each among the known ones."""
@@ -52,36 +87,50 @@ class Encoder:
         matches = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
         numbers = np.full(len(chunks), -1)
         numbers[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = chunks.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._chunks) + np.arange(len(new))
-
-        ids, lengths = [self._ids], []
-        for rows in slices(new, _CALL_BYTES):
-            strings = [chunk.decode(errors="replace") for chunk in new[rows].to_numpy(zero_copy_only=False)]
-            encoded = [own.ids for own in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            lengths.extend(map(len, encoded))
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._bounds = np.concatenate([self._bounds[:-1], self._bounds[-1] + bounds_of(lengths)])
-        self._ids = np.concatenate(ids)
+        unknown = chunks.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._chunks) + np.arange(len(unknown))
+
+        # A chunk that starts a word may follow any other, so one call takes many. Token sizes tell them apart again.
+        new = Texts.of(unknown)
+        starts_call = ~np.append(_word_starts(new.data), False)[new.bounds]
+        starts_call[::_CHUNKS_PER_CALL] = True
+        ids, _ = self._encode_each(Texts(new.data, new.bounds[starts_call]))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), new.bounds)
+        self._chunks = pa.concat_arrays([self._chunks, unknown])
+        self._bounds = np.concatenate([self._bounds[:-1], self._bounds[-1] + bounds])
+        self._ids = np.concatenate([self._ids, ids])
         return numbers
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel):
+    """Whether it is a plain byte-level BPE, none of whose added tokens could span a chunk's bounds."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or not isinstance(model, BPE):
         return False
     added = tokenizer.get_added_tokens_decoder().values()
-    fragile = any(own.lstrip or own.rstrip or own.single_word or set(own.content) & set(" ,.\n") for own in added)
-    return splitter.use_regex and not splitter.add_prefix_space and not fragile
+    return not (
+        any(own.lstrip or own.rstrip or own.single_word or set(own.content) & set(" ,.\n") for own in added)
+        or any(tokenizer.token_to_id(byte) is None for byte in ByteLevel.alphabet())
+        or model.dropout
+        or model.continuing_subword_prefix
+        or model.end_of_word_suffix
+        or splitter.add_prefix_space
+        or not splitter.use_regex
+    )
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space before something that isn't white space."""
+    starts = np.zeros(len(data), bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces] = ~_MAYBE_SPACE[data[spaces + 1]]
+    return starts
 
 
 def _chunk_bounds(texts: Texts) -> np.ndarray:
     """Places where a token starts whatever surrounds them."""
     data = texts.data
-    cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cuts[spaces[~_MAYBE_SPACE[data[spaces + 1]]]] = True
+    cuts = np.append(_word_starts(data), False)
     cuts[1:-1] |= texts.between("a", "z")[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     lone_breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
     lone_breaks = lone_breaks[texts.between("!", "~")[lone_breaks - 1] & ~_MAYBE_SPACE[data[lone_breaks + 1]]]
@@ -90,12 +139,12 @@ def _chunk_bounds(texts: Texts) -> np.ndarray:
 
 
 def encoded_documents(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For batches of `doc_id` and `text`: some documents, their ids, each closed by `end_id`, and the ids' bounds."""
     encoder = None
     for batch in sliced(batches, _BATCH_BYTES):
-        encoder = encoder or Encoder(definition)
+        encoder = encoder or Encoder(vocabulary)
         ids, bounds = encoder.encode(Texts.of(batch["text"]))
         yield batch["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 

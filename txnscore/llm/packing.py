@@ -7,17 +7,16 @@ back as a table of slots. Each piece finds its sequence by its rank among the pi
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnscore.llm.corpus import whole_text
+from txnscore.llm.corpus import decodable
 from txnscore.llm.kernels.patterns import Plan, plan_bins
 from txnscore.llm.kernels.text import bounds_of, ranges
-from txnscore.llm.kernels.tokens import encoded_documents, ids_column
+from txnscore.llm.kernels.tokens import Vocabulary, encoded_documents, ids_column
 from txnscore.sources.scratch import staged
 from txnscore.sources.small import small_table
 
@@ -37,10 +36,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    vocabulary = Vocabulary.read(tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in encoded_documents(batches, definition, end_id):
+        for doc_ids, ids, bounds in encoded_documents(batches, vocabulary, end_id):
             sizes = np.diff(bounds)
             counts = -(-sizes // capacity)
             owners = np.repeat(np.arange(len(sizes)), counts)
@@ -50,8 +49,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
             columns = {"doc_id": doc_ids.take(owners), "piece": pieces.astype(np.int32), "start": ends - lengths}
             yield pa.record_batch(columns | {"length": lengths, "ids": ids_column(ids, bounds_of(lengths))})
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return decodable(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -27,11 +27,10 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from txnscore.llm.corpus import whole_text
+from txnscore.llm.corpus import decodable
 from txnscore.llm.kernels.text import bounds_of
-from txnscore.llm.kernels.tokens import encoded_documents, ids_column
+from txnscore.llm.kernels.tokens import Vocabulary, encoded_documents, ids_column
 from txnscore.operators.running import running_totals
 from txnscore.sources import files
 from txnscore.sources.scratch import workspace
@@ -94,18 +93,17 @@ def write_token_files(
         raise ValueError("sequences and batches can't be empty")
     if files.list_names(spark, folder):
         raise FileExistsError(f"won't write token files to {folder}, which isn't empty")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    layout = _Layout(np.uint16 if largest_id < 1 << 16 else np.uint32, sequence_length, batch_sequences)
+    vocabulary = Vocabulary.read(tokenizer_path)
+    id_type = np.uint16 if max(end_id, vocabulary.largest_id) < 1 << 16 else np.uint32
+    layout = _Layout(id_type, sequence_length, batch_sequences)
     folder = files.qualified(spark, folder)
     files.make_folder(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_file(layout.batches(encoded_documents(batches, definition, end_id)), folder)
+        return _write_file(layout.batches(encoded_documents(batches, vocabulary, end_id)), folder)
 
     order = [F.col("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = decodable(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     entry = "shard long, file string, tokens long, sequences long, batch_offsets array<long>"
     with workspace(spark, "token-files") as stage:
         written = stage(ordered.mapInArrow(write, entry))
