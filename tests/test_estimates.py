@@ -6,12 +6,15 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key, settings
+from txnscore.operators import sketches
 from txnscore.operators.coarse_curves import coarse_threshold_counts
 from txnscore.operators.curves import curve_areas, roc_points, threshold_counts
 from txnscore.operators.quartiles import QUARTILES, estimate_quartiles, profile_columns
+from txnscore.operators.trend import trend_bands
 from txnscore.queries import evaluation, features, profiling
 from txnscore.schema import RECORD_COLUMNS
+from txnscore.sources.tables import read_table
 
 TABLES = ["sample_dir", "hostile_dir", "empty_dir"]
 
@@ -127,11 +130,12 @@ def test_thinned_curves_and_estimated_areas(spark, request, tables):
     assert_curves_are_thin_and_true(points, brute_force.read(data_dir, "past_scores"))
 
 
-@pytest.mark.parametrize("max_groups", [100, 2], ids=["from cut points", "from exact curves"])
-def test_coarse_curves_of_awkward_scores(spark, awkward, max_groups):
+@pytest.mark.parametrize("partitions_per_merge", [1000, 1], ids=["one block", "many blocks"])
+def test_coarse_curves_of_awkward_scores(spark, awkward, monkeypatch, partitions_per_merge):
+    monkeypatch.setattr(sketches, "_PARTITIONS_PER_MERGE", partitions_per_merge)
     table = awkward.melt("class_label", var_name="model_name", value_name="raw_score")
-    scored, by = frame(spark, table), ["model_name"]
-    coarse = coarse_threshold_counts(scored, by, "raw_score", max_groups=max_groups)
+    scored, by = frame(spark, table).repartitionByRange(5, "raw_score"), ["model_name"]
+    coarse = coarse_threshold_counts(scored, by, "raw_score")
     exact = by_key(curve_areas(threshold_counts(scored, by, "raw_score"), by), by)
 
     errors = (by_key(curve_areas(coarse, by), by) - exact).abs().max()
@@ -139,6 +143,13 @@ def test_coarse_curves_of_awkward_scores(spark, awkward, max_groups):
     assert_curves_are_thin_and_true(roc_points(coarse, by).toPandas(), table)
 
 
+def test_coarse_curves_are_the_same_without_a_broadcast(spark, awkward):
+    scored = frame(spark, awkward.melt("class_label", ["plain", "third_tied"], var_name="model", value_name="score"))
+    expected = coarse_threshold_counts(scored, ["model"], "score").toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(coarse_threshold_counts(scored, ["model"], "score", max_groups=1), expected)
+
+
 def test_coarse_areas_without_groups(spark, awkward):
     scored = frame(spark, awkward)
     estimate, exact = (
@@ -165,3 +176,8 @@ def test_trend_band_matches_a_bootstrap_of_rows(spark, request, tables):
         assert (abs(band.band_low - low) < 0.12 * (high - low)).all()
         assert (abs(band.band_high - high) < 0.12 * (high - low)).all()
         assert (band.n_resamples == 1000).all()
+
+
+def test_trend_band_is_the_same_under_any_layout(spark, hostile_dir):
+    rows = read_table(spark, hostile_dir, "card_transactions")
+    assert_same_rows(trend_bands(rows.coalesce(1)), trend_bands(rows.repartition(5)))

@@ -4,14 +4,10 @@ Unlike `rand`, they don't depend on the row's position, so a retried task, anoth
 run draws the same numbers.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MANTISSA_BITS = 53
-# A Poisson count with mean 1 exceeds this with a chance below the resolution of a uniform draw.
-_LARGEST_POISSON_COUNT = 18
 
 
 def random_bits(seed: int, *keys: Column | str) -> Column:
@@ -22,13 +18,3 @@ def random_bits(seed: int, *keys: Column | str) -> Column:
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A draw from [0, 1)."""
     return F.shiftrightunsigned(random_bits(seed, *keys), 64 - _MANTISSA_BITS) * 2.0**-_MANTISSA_BITS
-
-
-def poisson_count(uniform_draw: Column) -> Column:
-    """Turn a uniform draw into a Poisson count with mean 1: how often a resample picks a row."""
-    cumulative = math.exp(-1)
-    count = F.when(uniform_draw < cumulative, 0)
-    for times in range(1, _LARGEST_POISSON_COUNT):
-        cumulative += math.exp(-1) / math.factorial(times)
-        count = count.when(uniform_draw < cumulative, times)
-    return count.otherwise(_LARGEST_POISSON_COUNT)

@@ -2,7 +2,7 @@
 
 A sketch of each group's fraud scores gives cut points at even steps of recall. The rows are then counted per
 cell: one cell for each cut point, which keeps heavy ties apart, and one for each gap between two. Every cell
-becomes a threshold with exact counts. No gap holds more than about 0.15% of the frauds, so the ROC area is off
+becomes a threshold with exact counts. No gap holds more than about 0.2% of the frauds, so the ROC area is off
 by under 0.001 and the precision-recall area by under 0.01, whatever the scale of the scores.
 """
 
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import double_array
-from txnscore.operators.curves import accumulate_cells, class_counts, ranking_rows, threshold_counts
+from txnscore.operators.curves import accumulate_cells, class_counts, ranking_rows
 from txnscore.operators.running import with_search_position
+from txnscore.operators.sketches import merge_block
 from txnscore.schema import LABEL
+from txnscore.sources.scratch import checkpoint
 from txnscore.sources.small import freeze_if_small
 
 RECALL_STEPS = 999
@@ -22,37 +24,51 @@ MAX_THRESHOLDS = 2000
 KEEP_ALL_UP_TO = 1000
 
 # The cut points of this many groups take about 32 MB.
-MAX_SKETCHED_GROUPS = 4000
+MAX_BROADCAST_GROUPS = 4000
 
 _SKETCH_ACCURACY = 4 * RECALL_STEPS
-_DISTINCT_COUNT_ERROR = 0.04
+# Distinct scores are counted with a standard error of 2.3%.
+_DISTINCT_COUNT_BITS = 11
 
 
 def coarse_threshold_counts(
-    scored: DataFrame, by: Sequence[str], score: str, label: str = LABEL, *, max_groups: int = MAX_SKETCHED_GROUPS
+    scored: DataFrame, by: Sequence[str], score: str, label: str = LABEL, *, max_groups: int = MAX_BROADCAST_GROUPS
 ) -> DataFrame:
     """`threshold_counts` at no more than `MAX_THRESHOLDS` scores per group, the lowest among them.
 
     A group with at most `KEEP_ALL_UP_TO` distinct scores keeps them all. With more than `max_groups` groups the
-    cut points aren't broadcast, and the cells are taken from the exact curves.
+    cut points are joined by a shuffle instead of a broadcast, which doesn't change the result.
     """
     rows = ranking_rows(scored, by, score, label)
-    sketches = freeze_if_small(_sketch_cut_points(rows, by), max_groups)
-    if sketches is None:
-        cells = _cells_of_exact_curve(threshold_counts(scored, by, score, label), by)
-    else:
-        cells = _cells_between_cut_points(rows, by, sketches)
-    return accumulate_cells(cells, by, MAX_THRESHOLDS + 1)
+    cut_points = _sketch_cut_points(rows, by)
+    frozen = freeze_if_small(cut_points, max_groups)
+    cut_points = checkpoint(cut_points) if frozen is None else F.broadcast(frozen) if by else frozen
+    return accumulate_cells(_cells_between_cut_points(rows, by, cut_points), by, MAX_THRESHOLDS + 1)
 
 
 def _sketch_cut_points(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group the ascending `cuts`, or null if the group has few enough scores to keep them all."""
+    """Per group the ascending `cuts`, or null if the group has few enough scores to keep them all.
+
+    Blocks of input partitions are sketched apart, so no task merges a sketch from every partition.
+    """
+    fine_levels = double_array((step + 0.5) / _SKETCH_ACCURACY for step in range(_SKETCH_ACCURACY))
+    fraud_score = F.when(F.col("is_fraud"), F.col("score"))
+    blocks = (
+        rows.withColumn("_block", merge_block())
+        .groupBy(*by, "_block")
+        .agg(
+            F.percentile_approx(fraud_score, fine_levels, _SKETCH_ACCURACY).alias("quantiles"),
+            F.count(fraud_score).alias("weight"),
+            F.hll_sketch_agg(F.xxhash64("score"), _DISTINCT_COUNT_BITS).alias("scores"),
+        )
+    )
+    quantiles = blocks.select(*by, "weight", "scores", F.posexplode_outer("quantiles").alias("step", "quantile"))
     levels = double_array(step / RECALL_STEPS for step in range(1, RECALL_STEPS))
-    quantiles = F.percentile_approx(F.when(F.col("is_fraud"), F.col("score")), levels, _SKETCH_ACCURACY)
-    cuts = F.coalesce(F.array_distinct(quantiles), F.array())
-    # The estimate would have to miss by more than seven standard errors to break either size limit.
-    many_scores = F.approx_count_distinct("score", _DISTINCT_COUNT_ERROR) > (KEEP_ALL_UP_TO * MAX_THRESHOLDS) ** 0.5
-    return rows.groupBy(*by).agg(F.when(many_scores, cuts).alias("cuts"))
+    cuts = F.coalesce(F.array_distinct(F.percentile("quantile", levels, F.col("weight"))), F.array())
+    n_scores = F.hll_sketch_estimate(F.hll_union_agg(F.expr("if(coalesce(step, 0) = 0, scores, NULL)")))
+    # The estimate would have to miss by more than twelve standard errors to break either size limit.
+    many_scores = n_scores > (KEEP_ALL_UP_TO * MAX_THRESHOLDS) ** 0.5
+    return quantiles.groupBy(*by).agg(F.when(many_scores, cuts).alias("cuts"))
 
 
 def _cells_between_cut_points(rows: DataFrame, by: Sequence[str], sketches: DataFrame) -> DataFrame:
@@ -68,15 +84,3 @@ def _cells_between_cut_points(rows: DataFrame, by: Sequence[str], sketches: Data
         .groupBy(*by, below, F.when(own_cell, score))
         .agg(F.min(score).alias("threshold"), *class_counts())
     )
-
-
-def _cells_of_exact_curve(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge the thresholds that start and end in the same step of recall."""
-    steps = [
-        F.floor(F.try_divide(caught * (RECALL_STEPS - 1), F.col("fraud_total")))
-        for caught in (F.col("fraud_upto") - F.col("fraud"), F.col("fraud_upto"))
-    ]
-    own_cell = F.when(F.col("point_total") <= MAX_THRESHOLDS, F.col("point_upto"))
-    return counts.groupBy(*by, *steps, own_cell).agg(
-        F.min("threshold").alias("threshold"), F.sum("fraud").alias("fraud"), F.sum("normal").alias("normal")
-    )

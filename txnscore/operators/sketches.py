@@ -20,6 +20,11 @@ STEPS_OF_ERROR = 1.5
 _PARTITIONS_PER_MERGE = 1000
 
 
+def merge_block() -> Column:
+    """The number of the block of input partitions whose sketches are merged in the first stage."""
+    return F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)
+
+
 def sketch_columns(rows: DataFrame, columns: Sequence[Column | str], size: int, label: str | None = None) -> DataFrame:
     """Per `column_no` with finite values: their exact `statistics`, and `size` evenly spaced `quantiles`.
 
@@ -45,7 +50,7 @@ def sketch_columns(rows: DataFrame, columns: Sequence[Column | str], size: int,
     merged = (
         rows.select(as_doubles([label or F.lit(NORMAL), *columns]))
         .mapInArrow(sketch, schema)
-        .withColumn("block", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
+        .withColumn("block", merge_block())
         .groupBy("column_no", "class_no", "block")
         .applyInArrow(lambda block: merge(block, min(size, block["n"].to_numpy().sum())), schema)
         .groupBy("column_no", "class_no")

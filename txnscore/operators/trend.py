@@ -1,15 +1,21 @@
 """The least-squares line of one column on another per class, and its bootstrap band."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.draws import poisson_count, random_bits, uniform
+from txnscore.functions.draws import random_bits
 from txnscore.functions.numeric import all_finite
+from txnscore.functions.resampling import resampled_sums
 from txnscore.operators.prepare import labelled
-from txnscore.schema import AMOUNT, KEY, LABEL, TIME
+from txnscore.schema import AMOUNT, CLASSES, KEY, LABEL, TIME
+from txnscore.sources.small import freeze
 
 BOOTSTRAP_SEED = 12345
-_BOOTSTRAP_GROUPS = 2048
+_SUMS = ("n", "sx", "sy", "sxx", "sxy")
 
 
 def trend_lines(rows: DataFrame, x: str = TIME, y: str = AMOUNT, label: str = LABEL) -> DataFrame:
@@ -56,14 +62,16 @@ def trend_bands(
 ) -> DataFrame:
     """Each class's `fitted` line with its percentile bootstrap band, at evenly spaced points of its x range.
 
-    Rows are dealt at random into about two thousand groups per class, and the resamples draw groups, each a
-    Poisson number of times (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). Random
-    groups are as independent as the rows are, so the band is that of the usual bootstrap, but the table is
-    scanned once and the cost of resampling doesn't grow with it. A class with constant x has no band.
+    Every resample takes every row a Poisson number of times, drawn from the seed and the row's key. Tasks add up
+    their own rows, so only one row per class and resample leaves each. A class with constant x has no band.
     """
-    lines = _resampled_lines(_random_groups(rows, x, y, seed, key, label), resamples, seed, label)
+    points_of = labelled(rows, label).where(all_finite([x, y])).select(label, x, y, random_bits(seed, key))
+    extent = F.min(x).alias("x_low"), F.max(x).alias("x_high")
+    ranges = freeze(points_of.groupBy(label).agg(*extent).where("x_high > x_low"), len(CLASSES))
+    lines = _resampled_lines(points_of, {row[label]: row.x_low for row in ranges.collect()}, resamples)
+    lines = lines.join(F.broadcast(ranges), label)
     position = F.col("x_low") + F.col("point_no") * (F.col("x_high") - F.col("x_low")) / (points - 1)
-    height = F.col("y_centre") + F.col("slope") * (F.col(x) - F.col("x_centre"))
+    height = F.col("y_centre") + F.col("slope") * (F.col(x) - F.col("x_low") - F.col("x_centre"))
     is_resample = F.col("resample_no") > 0
     tail = (1 - confidence) / 2
     return (
@@ -80,58 +88,29 @@ def trend_bands(
     )
 
 
-def _random_groups(rows: DataFrame, x: str, y: str, seed: int, key: str, label: str) -> DataFrame:
-    """The regression sums of random groups of each class's rows, with x measured from the class's least."""
-    groups = (
-        labelled(rows, label)
-        .where(all_finite([x, y]))
-        .groupBy(label, F.pmod(random_bits(seed, key), F.lit(_BOOTSTRAP_GROUPS)).alias("group_no"))
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(x).alias("x_mean"),
-            F.sum(y).alias("sy"),
-            F.regr_sxx(y, x).alias("sxx"),
-            F.regr_sxy(y, x).alias("sxy"),
-            F.min(x).alias("x_min"),
-            F.max(x).alias("x_max"),
-        )
-    )
-    of_class = Window.partitionBy(label)
-    offset = F.col("x_mean") - F.col("x_low")
-    return groups.withColumns(
-        {"x_low": F.min("x_min").over(of_class), "x_high": F.max("x_max").over(of_class)}
-    ).withColumns(
-        {
-            "sx": F.col("n") * offset,
-            "sxx": F.col("sxx") + F.col("n") * offset * offset,
-            "sxy": F.col("sxy") + F.col("sy") * offset,
-        }
-    )
+def _resampled_lines(points: DataFrame, origins: Mapping[int, float], resamples: int) -> DataFrame:
+    """From label, x, y and seed: a line per class and resample that has a slope, with x measured from its origin."""
+    label = points.columns[0]
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {value: np.zeros((resamples + 1, len(_SUMS))) for value in origins}
+        for batch in batches:
+            labels, xs, ys, seeds = (column.to_numpy() for column in batch.columns)
+            for value, origin in origins.items():
+                x, y = xs[labels == value] - float(origin), ys[labels == value]
+                terms = np.column_stack([np.ones(len(x)), x, y, x * x, x * y])
+                totals[value] += resampled_sums(seeds[labels == value], terms, resamples)
+        for value, sums in totals.items():
+            numbers = np.arange(len(sums), dtype=np.int32)
+            yield pa.record_batch([np.full_like(numbers, value), numbers, *sums.T], [label, "resample_no", *_SUMS])
 
-def _resampled_lines(groups: DataFrame, resamples: int, seed: int, label: str) -> DataFrame:
-    """One line per class and resample that has a slope. Resample 0 takes every group once: the fitted line."""
-    resample_no, times = F.col("resample_no"), F.col("times")
-    totals = (
-        groups.repartition(groups.sparkSession.sparkContext.defaultParallelism, "group_no")
-        .withColumn("resample_no", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform(seed, label, "group_no", resample_no))
-        .withColumn("times", F.when(resample_no == 0, 1).otherwise(poisson_count(F.col("draw"))))
-        .groupBy(label, resample_no)
-        .agg(
-            *(F.sum(times * F.col(name)).alias(name) for name in ("n", "sx", "sy", "sxx", "sxy")),
-            *(F.first(name).alias(name) for name in ("x_low", "x_high")),
-            F.min(F.when(times > 0, F.col("x_min"))).alias("x_min"),
-            F.max(F.when(times > 0, F.col("x_max"))).alias("x_max"),
-        )
-    )
-    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
-    return totals.where(F.col("x_max") > F.col("x_min")).select(
+    per_task = points.mapInArrow(add_up, f"{label} int, resample_no int, " + ", ".join(f"{s} double" for s in _SUMS))
+    totals = per_task.groupBy(label, "resample_no").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    # A resample that drew only one value of x is left with rounding errors for a spread.
+    return totals.where("n * sxx - sx * sx > 1e-12 * n * sxx").selectExpr(
         label,
-        resample_no,
-        "x_low",
-        "x_high",
-        (F.col("x_low") + sx / n).alias("x_centre"),
-        (sy / n).alias("y_centre"),
-        F.try_divide(F.col("sxy") - sx * sy / n, F.col("sxx") - sx * sx / n).alias("slope"),
+        "resample_no",
+        "sx / n AS x_centre",
+        "sy / n AS y_centre",
+        "(n * sxy - sx * sy) / (n * sxx - sx * sx) AS slope",
     )
