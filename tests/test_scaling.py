@@ -110,6 +110,30 @@ def test_a_single_score_is_ranked_by_many_tasks(spark):
     assert (in_order.normal.cumsum() == in_order.normal_upto).all() and in_order.normal.sum() == 36_000
 
 
+def shuffled_rows(rows) -> int:
+    """How many rows all exchanges write when the DataFrame is computed."""
+    rows.collect()
+    nodes, written = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+    return written
+
+
+def test_ten_times_the_chunks_and_ranges_shuffle_far_fewer_than_a_hundred_times_the_runs(spark):
+    def corners(chunks: int):
+        rows = spark.range(0, 100 * chunks, 1, chunks).selectExpr("sin(id) AS score", "int(id % 10 = 0) AS class_label")
+        return corner_counts(rows, ["score"], fan_out=5)
+
+    with settings(spark, {running.RANGE_ROWS_SETTING: 100, "spark.sql.adaptive.enabled": False}):
+        few, many = corners(2), corners(20)
+        assert shuffled_rows(many) < 40 * shuffled_rows(few)
+        in_order = many.toPandas().sort_values("threshold", ascending=False)
+    assert (in_order.normal.cumsum() == in_order.normal_upto).all() and in_order.normal.sum() == 1800
+
+
 def test_fractions_of_huge_counts_are_ordered_exactly(spark):
     huge = 10**23
     fractions = [(huge - 1, huge), (huge - 2, huge - 1), (1, 3), (huge, 3 * huge), (huge, 3 * huge + 1), (0, 5), (7, 7)]

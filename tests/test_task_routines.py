@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from txnscore.functions.batches import chunks
 from txnscore.functions.pair_moments import merge_pair_moments, pair_moments
 from txnscore.functions.sketch import merge_sketches, sketch_values
-from txnscore.functions.sorted_runs import cut_into_runs, merge_runs
+from txnscore.functions.sorted_runs import cut_into_runs, merge_runs, recut_runs
 
 without_files = settings(database=None, deadline=None, derandomize=True)
 dirty_values = st.sampled_from([0.1, 3.0, -7.5, math.nan, math.inf])
@@ -27,15 +27,22 @@ def test_chunks_keep_all_rows_and_stay_bounded():
 
 
 @without_files
-@given(st.lists(st.tuples(st.lists(scores), st.lists(scores)), min_size=1, max_size=4), st.lists(scores, max_size=4))
-def test_merged_runs_count_exactly_at_every_threshold(pieces, edges):
+@pytest.mark.parametrize("stride", [1, 2, 3])
+@given(st.lists(st.tuples(st.lists(scores), st.lists(scores)), min_size=1, max_size=4), st.lists(scores, max_size=6))
+def test_merged_runs_count_exactly_at_every_threshold(stride, pieces, edges):
     edges = np.unique(edges)
-    runs = pa.Table.from_batches(cut_into_runs(0, np.array(normal), np.array(fraud), edges) for normal, fraud in pieces)
+    runs = pa.Table.from_batches(
+        cut_into_runs(0, *map(np.array, piece), edges, stride, lane) for lane, piece in enumerate(pieces)
+    )
+    if stride > 1:
+        groups = runs["range_no"].to_numpy() + runs["lane"].to_numpy()
+        runs = pa.concat_tables(recut_runs(runs.filter(groups == own), edges, stride, 1) for own in set(groups))
     ranges = (runs.filter(runs["range_no"].to_numpy() == number) for number in range(len(edges) + 1))
     corners = pa.concat_tables(map(merge_runs, ranges)).to_pandas()
 
     for name, values in zip(("normal", "fraud"), map(np.concatenate, zip(*pieces))):
         assert corners[name].sum() == len(values)
+        assert corners[f"{name}_sum"].sum() == pytest.approx(values.sum(), abs=1e-6)
         assert (corners[f"{name}_total"] == len(values)).all()
         assert corners[f"{name}_upto"].tolist() == [(values >= threshold).sum() for threshold in corners.threshold]
     assert {value for _, fraud in pieces for value in fraud} <= set(corners.threshold)

@@ -1,4 +1,7 @@
-"""The two task-side steps of ranking scores as arrays: cutting a sorted chunk into runs, and merging runs."""
+"""The task-side steps of ranking scores as arrays: cutting sorted values into runs, recutting and merging runs."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -7,30 +10,67 @@ from txnscore.functions.batches import flattened
 
 CLASS_NAMES = ("normal", "fraud")
 
-RUN_COLUMNS = "column_no int, range_no int, " + ", ".join(
-    f"{name}_values array<double>, {name}_repeats array<int>, {name}_above bigint, {name}_total bigint"
+RUN_COLUMNS = "column_no int, range_no int, lane int, " + ", ".join(
+    f"{name}_values array<double>, {name}_repeats array<bigint>, {name}_above bigint, {name}_total bigint"
     for name in CLASS_NAMES
 )
 CORNER_COLUMNS = "column_no int, threshold double, " + ", ".join(
-    f"{name} bigint, {name}_upto bigint, {name}_total bigint" for name in CLASS_NAMES
+    f"{name} bigint, {name}_upto bigint, {name}_total bigint, {name}_sum double" for name in CLASS_NAMES
 )
 
 
-def cut_into_runs(column_no: int, normal: np.ndarray, fraud: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-    """One row per range between the edges, with each class's distinct values in it and how often they come.
+class Tally(NamedTuple):
+    """One class's distinct values, ascending, and how often they come, out of `total` with `above` higher ones."""
+
+    values: np.ndarray
+    repeats: np.ndarray
+    above: int
+    total: int
+
+    @classmethod
+    def of_scores(cls, scores: np.ndarray) -> "Tally":
+        """Of all the scores in a chunk."""
+        return cls(*np.unique(scores, return_counts=True), 0, len(scores))
+
+    @classmethod
+    def of_runs(cls, runs: pa.Table, name: str) -> "Tally":
+        """Of one class in some runs of one range."""
+        values, places = np.unique(flattened(runs[f"{name}_values"]), return_inverse=True)
+        repeats = np.bincount(places, flattened(runs[f"{name}_repeats"])).astype(np.int64)
+        return cls(values, repeats, *(runs[f"{name}_{count}"].to_numpy().sum() for count in ("above", "total")))
+
 
-    Every row also says how many of the chunk's values lie above its range. Added up over all chunks, that tells
-    a range where it stands in the whole table without asking the other ranges.
+def cut_into_runs(
+    column_no: int, normal: np.ndarray, fraud: np.ndarray, edges: np.ndarray, stride: int = 1, lane: int = 0
+) -> pa.RecordBatch:
+    """One row per `stride` ranges between the edges, with each class's distinct values there and their repeats.
+
+    Every row also says how many of the chunk's values lie above it. Added up over all chunks, that tells a range
+    where it stands in the whole table without asking the other ranges.
     """
-    n_ranges = len(edges) + 1
-    fields = {"column_no": np.full(n_ranges, column_no, np.int32), "range_no": np.arange(n_ranges, dtype=np.int32)}
-    for name, scores in zip(CLASS_NAMES, (normal, fraud)):
-        values, repeats = np.unique(scores, return_counts=True)
-        bounds = np.concatenate([[0], np.searchsorted(values, edges, side="right"), [len(values)]]).astype(np.int32)
+    tallies = dict(zip(CLASS_NAMES, map(Tally.of_scores, (normal, fraud))))
+    return _runs(column_no, np.arange(0, len(edges) + 1, stride), lane % stride, tallies, edges)
+
+
+def recut_runs(runs: pa.Table, edges: np.ndarray, stride: int, finer_stride: int) -> pa.Table:
+    """Merge runs that cover the same `stride` ranges, and cut the result into runs of fewer ranges."""
+    column_no, first, lane = (runs[name][0].as_py() for name in ("column_no", "range_no", "lane"))
+    firsts = np.arange(first, min(first + stride, len(edges) + 1), finer_stride)
+    tallies = {name: Tally.of_runs(runs, name) for name in CLASS_NAMES}
+    return pa.table(_runs(column_no, firsts, lane % finer_stride, tallies, edges))
+
+
+def _runs(
+    column_no: int, firsts: np.ndarray, lane: int, tallies: Mapping[str, Tally], edges: np.ndarray
+) -> pa.RecordBatch:
+    firsts = firsts.astype(np.int32)
+    fields = {"column_no": np.full_like(firsts, column_no), "range_no": firsts, "lane": np.full_like(firsts, lane)}
+    for name, (values, repeats, above, total) in tallies.items():
+        bounds = np.concatenate([[0], np.searchsorted(values, edges[firsts[1:] - 1], side="right"), [len(values)]])
         fields[f"{name}_values"] = pa.ListArray.from_arrays(bounds, values)
-        fields[f"{name}_repeats"] = pa.ListArray.from_arrays(bounds, repeats.astype(np.int32))
-        fields[f"{name}_above"] = len(scores) - np.append(0, np.cumsum(repeats))[bounds[1:]]
-        fields[f"{name}_total"] = np.full(n_ranges, len(scores))
+        fields[f"{name}_repeats"] = pa.ListArray.from_arrays(bounds, repeats)
+        fields[f"{name}_above"] = above + repeats.sum() - np.append(0, np.cumsum(repeats))[bounds[1:]]
+        fields[f"{name}_total"] = np.full(len(firsts), total)
     return pa.RecordBatch.from_pydict(fields)
 
 
@@ -41,11 +81,12 @@ def merge_runs(runs: pa.Table) -> pa.Table:
     lowest = np.full(2 * len(steps), np.inf)
     fields = {"column_no": np.full(len(lowest), runs["column_no"][0].as_py(), np.int32), "threshold": lowest}
     for name in CLASS_NAMES:
-        below = np.searchsorted(steps, values[name])
+        below, repeats = np.searchsorted(steps, values[name]), flattened(runs[f"{name}_repeats"])
         cells = 2 * below + (steps[below] == values[name])
         np.minimum.at(lowest, cells, values[name] + 0.0)
-        counts = np.bincount(cells, flattened(runs[f"{name}_repeats"]), len(lowest)).astype(np.int64)
+        counts = np.bincount(cells, repeats, len(lowest)).astype(np.int64)
         fields[name] = counts
         fields[f"{name}_upto"] = runs[f"{name}_above"].to_numpy().sum() + np.cumsum(counts[::-1])[::-1]
         fields[f"{name}_total"] = np.full(len(lowest), runs[f"{name}_total"].to_numpy().sum())
+        fields[f"{name}_sum"] = np.bincount(cells, values[name] * repeats, len(lowest)).astype(float)
     return pa.table(fields).filter(lowest < np.inf)

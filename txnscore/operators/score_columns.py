@@ -2,20 +2,25 @@
 
 Ranking every value as a row of its own would multiply the table by the number of columns and sort it. Here each
 task sorts its rows column by column, merges repeats and cuts the result at shared edges. Spark shuffles these
-runs as arrays, once, and every range of every column is merged in a task of its own.
+runs as arrays, and every range of every column is merged in a task of its own.
+
+No task cuts a column into more than a fixed number of runs, so the shuffled rows grow only in proportion to the
+table. Where there are more ranges than that, runs are first gathered for wide stretches and cut again.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.batches import as_doubles, chunks, finite_by_class
 from txnscore.functions.numeric import double_array
-from txnscore.functions.sorted_runs import CORNER_COLUMNS, RUN_COLUMNS, cut_into_runs, merge_runs
+from txnscore.functions.sorted_runs import CORNER_COLUMNS, RUN_COLUMNS, cut_into_runs, merge_runs, recut_runs
 from txnscore.operators.curves import area_figures, has_curve
 from txnscore.operators.prepare import labelled
 from txnscore.operators.reshape import for_every_column
@@ -26,6 +31,8 @@ from txnscore.sources.small import fetch
 
 # Merging a range of this many values takes about 200 MB.
 _VALUES_PER_RANGE = 4_000_000
+# Two shuffles then reach the greatest number of ranges.
+FAN_OUT = 400
 
 
 def corner_counts(
@@ -35,22 +42,35 @@ def corner_counts(
     *,
     cutoffs: Sequence[float] = (),
     n_rows: int | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per `column_no`, the `threshold_counts` of its finite scores at the corners of the ROC curve.
 
     The thresholds are the scores of fraud rows and the lowest score in each stretch of normal rows between
     them; no other threshold changes a curve, an area or a distance. No stretch reaches across a cut-off.
+    `fraud_sum` and `normal_sum` add up the scores that a threshold stands for.
     Pass `n_rows` if the number of rows is roughly known, to save counting them.
     """
     rows = labelled(rows, label)
     edges = [np.union1d(own, cutoffs) for own in _range_edges(rows, scores, rows.count() if n_rows is None else n_rows)]
+    strides = [1]
+    while strides[0] * fan_out <= max(map(len, edges), default=0):
+        strides.insert(0, strides[0] * fan_out)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for lane, chunk in enumerate(chunks(batches), TaskContext.get().partitionId()):
             for column_no, normal, fraud in finite_by_class(chunk):
-                yield cut_into_runs(column_no, normal, fraud, edges[column_no])
+                yield cut_into_runs(column_no, normal, fraud, edges[column_no], strides[0], lane)
+
+    def recut(runs: DataFrame, stride: int, finer_stride: int) -> DataFrame:
+        """A stretch of so many ranges has as many lanes, so a task still gets about one range's worth."""
+        return runs.groupBy("column_no", "range_no", "lane").applyInArrow(
+            lambda own: recut_runs(own, edges[own["column_no"][0].as_py()], stride, finer_stride), RUN_COLUMNS
+        )
 
     runs = rows.select(as_doubles([label, *scores])).mapInArrow(cut, RUN_COLUMNS)
+    for step in pairwise(strides):
+        runs = recut(runs, *step)
     return runs.groupBy("column_no", "range_no").applyInArrow(merge_runs, CORNER_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.numeric import finite_or_null, fraction_order, wide_integer
+from txnscore.functions.numeric import fraction_order, wide_integer
 from txnscore.operators.prepare import concatenate, labelled
 from txnscore.operators.reshape import column_name, for_every_column, top_rows
 from txnscore.operators.score_columns import corner_counts
@@ -74,17 +74,12 @@ def compare_distributions(baseline: DataFrame, current: DataFrame, features: Seq
     """Per feature: count and mean of its finite values in two tables, and the exact `ks` distance between them."""
     tables = {NORMAL: baseline, FRAUD: current}
     both = concatenate(table.select(*features, F.lit(tag).alias("table")) for tag, table in tables.items())
-
-    def mean_in(table: DataFrame) -> Column:
-        means = table.agg(F.array(*(F.avg(finite_or_null(name)) for name in features)))
-        return F.get(means.scalar(), "column_no")
-
     return _largest_gaps(both, features, "table").select(
         column_name(features).alias("feature"),
         F.col("n_normal").alias("n_baseline"),
-        mean_in(baseline).alias("baseline_mean"),
+        F.try_divide("normal_sum", "n_normal").alias("baseline_mean"),
         F.col("n_fraud").alias("n_current"),
-        mean_in(current).alias("current_mean"),
+        F.try_divide("fraud_sum", "n_fraud").alias("current_mean"),
         "ks",
     )
 
@@ -97,9 +92,10 @@ def _largest_gaps(rows: DataFrame, features: Sequence[str], label: str) -> DataF
 
 
 def _per_feature(rows: DataFrame, features: Sequence[str], label: str, figure: Column) -> DataFrame:
-    """One row per feature with the class sizes and an aggregate of its corner counts."""
+    """One row per feature with the classes' sizes and sums, and an aggregate of its corner counts."""
     sizes = F.max("fraud_total").alias("n_fraud"), F.max("normal_total").alias("n_normal")
-    figures = corner_counts(rows, features, label).groupBy("column_no").agg(*sizes, figure)
+    sums = (F.sum(name).alias(name) for name in ("fraud_sum", "normal_sum"))
+    figures = corner_counts(rows, features, label).groupBy("column_no").agg(*sizes, *sums, figure)
     return for_every_column(figures, features, _CLASS_SIZES)
 
 
