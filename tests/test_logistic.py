@@ -8,7 +8,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from tests import brute_force
 from tests.brute_force import FEATURES
 from tests.support import by_key
+from txnscore.models import logistic
 from txnscore.models.logistic import LogisticModel, fit_logistic, logistic_model_named, score_logistic
+from txnscore.models.newton import NotConverged
 from txnscore.models.screening import fit_each_feature
 from txnscore.plans.training import run_logistic
 from txnscore.queries import features, training
@@ -60,6 +62,26 @@ def test_far_outliers_in_every_feature_do_not_stall_the_fit(spark, sample_dir):
     assert list(model.losses) == sorted(model.losses, reverse=True) and len(model.losses) <= 101
 
 
+@pytest.mark.parametrize("spiked, size", [(["v14"], 1e12), (FEATURES, 1e9)], ids=["one feature", "all features"])
+def test_one_enormous_row_on_its_own_side_leaves_the_model_as_it_is(spark, sample_dir, spiked, size):
+    table = brute_force.usable_rows(sample_dir)[[*FEATURES, "class_label"]].astype({"class_label": int})
+    outlier = table.index[table.class_label == 0][0]
+    expected, loss_of_others = brute_force.fit_logistic(table.drop(outlier)[FEATURES], table.drop(outlier).class_label)
+    for name in spiked:
+        table.loc[outlier, name] = -size * np.sign(expected[1 + FEATURES.index(name)])
+    model = fit_logistic(spark.createDataFrame(pa.Table.from_pandas(table)).coalesce(1))
+
+    np.testing.assert_allclose([model.intercept, *model.weights], expected, atol=1e-4)
+    assert model.losses[-1] == pytest.approx(loss_of_others * (len(table) - 1) / len(table), abs=1e-9)
+    assert list(model.losses) == sorted(model.losses, reverse=True) and len(model.losses) <= 101
+
+
+def test_a_fit_that_runs_out_of_iterations_fails(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(NotConverged):
+        training.logistic_fit(spark, hostile_dir)
+
+
 def test_screening_copes_with_a_giveaway_and_with_an_enormous_value(spark):
     labels = (np.arange(1500) % 40 == 0).astype(int)
     plain = np.random.default_rng(0).normal(labels, 1)

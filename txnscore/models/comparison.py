@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnscore.concurrency import run_together
 from txnscore.functions.numeric import all_finite, decision, rounded
 from txnscore.models.forest import Forest
-from txnscore.models.logistic import LogisticModel, fit_logistic
+from txnscore.models.logistic import LogisticModel, fit_logistic, margins_of
 from txnscore.operators.prepare import usable
 from txnscore.operators.reshape import column_name, top_rows, with_columns_once
 from txnscore.operators.score_columns import evaluate_scores
@@ -27,7 +27,9 @@ _FIGURES = ("misclassified", "area_roc", "area_pr")
 
 def compare_models(rows: DataFrame, logistic: Mapping[str, LogisticModel], forests: Mapping[str, Forest]) -> DataFrame:
     """Per `kind` and `model_name`: the `misclassified` count and both curve areas on the usable rows."""
-    scores = [model.margin() for model in logistic.values()] + [forest.probability() for forest in forests.values()]
+    rows = with_columns_once(rows, _margins=margins_of(logistic))
+    scores = [F.col("_margins")[number] for number in range(len(logistic))]
+    scores += [forest.probability() for forest in forests.values()]
     cutoffs = [0.0] * len(logistic) + [0.5] * len(forests)
     return evaluate_scores(rows, [rounded(score, SCORE_DECIMALS) for score in scores], cutoffs).select(
         F.when(F.col("column_no") < len(logistic), "logistic").otherwise("forest").alias("kind"),

@@ -1,26 +1,26 @@
-"""Logistic regression: fitted by Spark ML, scored as a plain column expression."""
+"""Logistic regression: fitted by Newton steps on sums over the rows, scored as a plain column expression."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from txnscore.functions.numeric import all_finite, decision, double_array, log_loss, sigmoid
-from txnscore.models.newton import Evaluation, descend
-from txnscore.operators.prepare import FEATURE_VECTOR, class_sizes, with_feature_vector
+from txnscore.functions.batches import as_doubles, matrices
+from txnscore.functions.logistic_sums import logistic_sums
+from txnscore.functions.numeric import all_finite, decision, double_array, sigmoid
+from txnscore.models.newton import Evaluation, minimise
+from txnscore.operators.sketches import sketch_columns
 from txnscore.schema import LABEL, LOGISTIC_MODEL_SCHEMA, MODEL_FEATURES
 from txnscore.sources.small import fetch, small_table
 
 MAX_ITERATIONS = 100
 MAX_STORED_MODELS = 10_000
-_STALLED_AFTER = 60
-_TOLERANCE = 1e-9
+_SCALING_QUANTILES = 64
 
 
 @dataclass(frozen=True)
@@ -48,17 +48,25 @@ class LogisticModel:
 def fit_logistic(train: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> LogisticModel:
     """The maximum-likelihood model with intercept. The rows must be usable and hold both classes.
 
-    Spark ML's L-BFGS mostly needs about 20 iterations. Far outliers in several features stall it, because they
-    distort its scaling. The fit is then done over with Newton steps, which don't depend on any scaling.
+    The rows are cached, and each iteration is one scan of them; about eight are usual. Far outliers, which stall
+    L-BFGS, only add iterations. Raises `NotConverged` if `MAX_ITERATIONS` aren't enough.
     """
-    rows = train.select(*features, label)
-    lbfgs = LogisticRegression(featuresCol=FEATURE_VECTOR, labelCol=label, maxIter=_STALLED_AFTER, tol=_TOLERANCE)
-    fitted = lbfgs.fit(with_feature_vector(rows, features))
-    if fitted.summary.totalIterations >= _STALLED_AFTER:
-        return _fit_by_newton(rows, features, label)
-    # When a line search fails the optimiser lists the same state again, which is no iteration.
-    losses = tuple(loss for loss, _ in groupby(fitted.summary.objectiveHistory))
-    return LogisticModel(tuple(features), fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), losses)
+    rows = train.select(label, *features).persist()
+    try:
+        sketches = sketch_columns(rows, rows.columns, _SCALING_QUANTILES)
+        of_label, *of_features = fetch(sketches, len(rows.columns), "sketches").sort_by("column_no").to_pylist()
+        centres, spreads = np.array([_centre_and_spread(np.array(own["quantiles"])) for own in of_features]).T
+
+        def evaluate(trials: Sequence[np.ndarray]) -> list[Evaluation]:
+            return _evaluate(rows, of_label["n"], centres, spreads, trials)
+
+        flat = np.array([np.log(of_label["mean"] / (1 - of_label["mean"])), *np.zeros(len(features))])
+        path = minimise(evaluate, flat, MAX_ITERATIONS)
+    finally:
+        rows.unpersist()
+    level, weights = path[-1].coefficients[0], path[-1].coefficients[1:] / spreads
+    losses = tuple(fit.loss for fit in path)
+    return LogisticModel(tuple(features), float(level - weights @ centres), tuple(weights.tolist()), losses)
 
 
 def score_logistic(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
@@ -68,6 +76,19 @@ def score_logistic(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
     """`score_logistic` with every model in one scan: one row per input row and `model_name`."""
+    stored, features = _as_data(models)
+    margin = _margin(F.col("intercept"), F.col("coefficients"), features)
+    return _with_scores(rows.select(F.inline(stored), "*"), margin).drop("intercept", "coefficients")
+
+
+def margins_of(models: Mapping[str, LogisticModel]) -> Column:
+    """Every model's margin, in order, as one array. The plan is the same size for any number of models."""
+    stored, features = _as_data(models)
+    return F.transform(stored, lambda model: _margin(model["intercept"], model["coefficients"], features))
+
+
+def _as_data(models: Mapping[str, LogisticModel]) -> tuple[Column, Sequence[str]]:
+    """The models as one constant array of stored rows, and the features that they all take."""
     feature_orders = {model.features for model in models.values()} or {MODEL_FEATURES}
     if len(feature_orders) > 1:
         raise ValueError("the models must take the same features")
@@ -75,9 +96,7 @@ def score_with_each(rows: DataFrame, models: Mapping[str, LogisticModel]) -> Dat
         {"model_name": name, "intercept": model.intercept, "coefficients": model.weights}
         for name, model in models.items()
     ]
-    paired = rows.select(F.inline(F.from_json(F.lit(json.dumps(stored)), ArrayType(LOGISTIC_MODEL_SCHEMA))), "*")
-    margin = _margin(F.col("intercept"), F.col("coefficients"), feature_orders.pop())
-    return _with_scores(paired, margin).drop("intercept", "coefficients")
+    return F.from_json(F.lit(json.dumps(stored)), ArrayType(LOGISTIC_MODEL_SCHEMA)), feature_orders.pop()
 
 
 def logistic_models_in(stored: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> dict[str, LogisticModel]:
@@ -109,30 +128,32 @@ def loss_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
     return small_table(spark, history, "iteration int, objective double, total_iterations int")
 
 
-def _fit_by_newton(rows: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
-    def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
-        return {number: _evaluate(rows, features, label, trial) for number, trial in trials.items()}
+def _centre_and_spread(quantiles: np.ndarray) -> tuple[float, float]:
+    """The median and the typical distance from it, neither of which an outlier can move."""
+    distances = np.abs(quantiles - np.median(quantiles))
+    return np.median(quantiles), np.median(distances[distances > 0]) if distances.any() else 1.0
 
-    n_normal, n_fraud = class_sizes(rows, label)
-    flat = np.array([np.log(n_fraud / n_normal), *np.zeros(len(features))])
-    (path,) = descend(evaluate, evaluate({0: flat}), MAX_ITERATIONS).values()
-    intercept, *weights = path[-1].coefficients.tolist()
-    return LogisticModel(tuple(features), intercept, tuple(weights), tuple(fit.loss for fit in path))
 
+def _evaluate(
+    rows: DataFrame, n_rows: int, centres: np.ndarray, spreads: np.ndarray, trials: Sequence[np.ndarray]
+) -> list[Evaluation]:
+    """One scan of label and features that evaluates some coefficients for the centred and scaled features."""
+    n_terms = len(centres) + 1
 
-def _evaluate(rows: DataFrame, features: Sequence[str], label: str, coefficients: np.ndarray) -> Evaluation:
-    """One scan that gives, per term, its entry of the gradient and its row of the Hessian."""
-    terms, margin, own = [F.lit(1.0), *map(F.col, features)], F.col("margin"), F.col("term")
-    residual, variance = sigmoid(margin) - F.col(label), sigmoid(margin) * sigmoid(-margin)
-    means = [log_loss(margin, F.col(label)), residual * own, *(variance * own * term for term in terms)]
-    by_term = (
-        rows.withColumn("margin", _margin(F.lit(coefficients[0]), double_array(coefficients[1:]), features))
-        .select("*", F.posexplode(F.array(*terms)).alias("term_no", "term"))
-        .groupBy("term_no")
-        .agg(*map(F.avg, means))
-    )
-    table = np.array(sorted(by_term.collect()))
-    return Evaluation(coefficients, loss=float(table[0, 1]), gradient=table[:, 2], hessian=table[:, 3:])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(trials) * (1 + n_terms + n_terms**2))
+        for matrix in matrices(batches):
+            design = np.vstack([np.ones(matrix.shape[1]), (matrix[1:] - centres[:, None]) / spreads[:, None]])
+            sums += np.concatenate([logistic_sums(matrix[0], design, trial) for trial in trials])
+        yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
+
+    per_task = rows.select(as_doubles(rows.columns)).mapInArrow(add_up, "entry bigint, value double")
+    totals = per_task.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
+    means = totals["value"].to_numpy().reshape(len(trials), -1) / n_rows
+    return [
+        Evaluation(trial, float(own[0]), own[1 : 1 + n_terms], own[1 + n_terms :].reshape(n_terms, n_terms))
+        for trial, own in zip(trials, means)
+    ]
 
 
 def _margin(intercept: Column, weights: Column, features: Sequence[str]) -> Column:

@@ -1,12 +1,21 @@
 """Newton steps for logistic models whose loss, gradient and curvature Spark sums over the rows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 # A fit is finished when a full step promises to lower its mean loss by less than this.
 _TOLERANCE = 1e-11
+# A far outlier's curvature can make that promise tiny long before the end, so a flat gradient is asked for too.
+_FLAT_GRADIENT = 1e-6
+# Each scan tries these multiples of the Newton step. The long one hurries past far outliers.
+_STEP_LENGTHS = np.array([1 / 16, 1 / 3, 1, 3])
+_LOSS_RESOLUTION = 1e-14
+
+
+class NotConverged(ArithmeticError):
+    """A fit didn't reach its least loss."""
 
 
 class Evaluation(NamedTuple):
@@ -21,17 +30,39 @@ class Evaluation(NamedTuple):
 Evaluator = Callable[[Mapping[int, np.ndarray]], dict[int, Evaluation]]
 
 
+def minimise(
+    evaluate: Callable[[Sequence[np.ndarray]], list[Evaluation]], start: np.ndarray, max_steps: int
+) -> list[Evaluation]:
+    """The evaluations of one model from its start to its least loss; its terms should be scaled to a spread near 1.
+
+    Each call of `evaluate` tries several lengths of a step. Fails rather than return a model that isn't the best.
+    """
+    path, shortening = evaluate([start]), 1.0
+    for _ in range(max_steps):
+        fit = path[-1]
+        step = _step(fit)
+        if -fit.gradient @ step <= _TOLERANCE / 1000 and _steepness(fit) <= _FLAT_GRADIENT:
+            return path
+        trials = evaluate([fit.coefficients + shortening * length * step for length in _STEP_LENGTHS])
+        least = np.nanmin([fit.loss, *(trial.loss for trial in trials)])
+        if best := [trial for trial in trials if trial.loss <= least + _LOSS_RESOLUTION]:
+            path.append(min(best, key=_steepness)._replace(loss=float(least)))
+        shortening = 1.0 if best else shortening / 256
+    raise NotConverged(f"the loss was still falling after {max_steps} iterations")
+
+
 def descend(evaluate: Evaluator, start: Mapping[int, Evaluation], max_steps: int) -> dict[int, list[Evaluation]]:
     """For each numbered model, the evaluations from its start to its least loss.
 
     Each call of `evaluate` serves all unfinished models. A step that raises a loss is retried at quarter length.
+    The starts must already be past any far outliers. Fails if a model isn't finished in time.
     """
     paths = {number: [fit] for number, fit in start.items()}
     steps = {number: _step(fit) for number, fit in start.items()}
     for _ in range(max_steps):
         steps = {number: step for number, step in steps.items() if -paths[number][-1].gradient @ step > _TOLERANCE}
         if not steps:
-            break
+            return paths
         trials = evaluate({number: paths[number][-1].coefficients + step for number, step in steps.items()})
         for number, trial in trials.items():
             if trial.loss <= paths[number][-1].loss:
@@ -39,12 +70,16 @@ def descend(evaluate: Evaluator, start: Mapping[int, Evaluation], max_steps: int
                 steps[number] = _step(trial)
             else:
                 steps[number] = steps[number] / 4
-    return paths
+    raise NotConverged(f"the loss of models {sorted(steps)} was still falling after {max_steps} iterations")
+
+
+def _steepness(fit: Evaluation) -> float:
+    return np.abs(fit.gradient).max()
 
 
 def _step(fit: Evaluation) -> np.ndarray:
     """Solve with the Hessian scaled to a unit diagonal, so that the features' units don't matter."""
     if not np.isfinite(fit.hessian).all():
-        return np.zeros_like(fit.gradient)
+        raise NotConverged("a feature has values whose squares are too large for a double")
     scale = np.sqrt(np.where(np.diag(fit.hessian) > 0, np.diag(fit.hessian), 1.0))
     return -np.linalg.pinv(fit.hessian / np.outer(scale, scale)) @ (fit.gradient / scale) / scale
