@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, by_key
 from txnscore.models.forest import node_table, score_forest
-from txnscore.models.forest_store import as_forest, forest_named, load_forest, save_forest_model
+from txnscore.models.forest_store import as_forest, current_version, forest_named, load_forest, save_forest_model
 from txnscore.models.forest_training import fit_forest, fit_forest_model
 from txnscore.operators.prepare import usable
 from txnscore.plans.predict import run_predict
@@ -65,11 +65,28 @@ def test_a_stored_model_replaces_an_older_one_and_keeps_its_feature_order(spark,
     forest = load_forest(spark, path)
 
     assert (forest.features, forest.num_trees) == (("v9", "v1", "v4"), 4)
-    by_spark = PipelineModel.load(path).transform(train).withColumn("probability", vector_to_array("probability")[1])
+    by_spark = PipelineModel.load(current_version(spark, path)).transform(train)
+    by_spark = by_spark.withColumn("probability", vector_to_array("probability")[1])
     scored = score_forest(train.select(*reversed(train.columns)), forest)
     assert_same_rows(scored.select("txn_id", "probability"), by_spark.select("txn_id", "probability"), 1e-12)
 
 
+def test_a_crash_while_saving_leaves_the_old_model(spark, train, tmp_path, monkeypatch):
+    path, newer = str(tmp_path), fit_forest_model(train, 3)
+    save_forest_model(fit_forest_model(train, 2), path)
+
+    def save_half(model, folder):
+        model.stages[0].save(f"{folder}/stages/0_assembler")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PipelineModel, "save", save_half)
+        save_forest_model(newer, path)
+    assert load_forest(spark, path).num_trees == 2
+    save_forest_model(newer, path)
+    assert load_forest(spark, path).num_trees == 3
+
+
 def test_trees_that_drew_no_rows_abstain_as_in_spark_ml(spark):
     rows = small_table(spark, [(1, 0.0, 0), (2, 1.0, 1)], "txn_id bigint, x double, class_label int")
     model = fit_forest_model(rows, 30, features=["x"])

@@ -1,4 +1,8 @@
-"""Stored forests: Spark ML model folders, and Parquet tables that hold the nodes of named forests."""
+"""Stored forests: Spark ML model folders, and Parquet tables that hold the nodes of named forests.
+
+A model is saved as the next numbered version under its path, and takes over only once a marker says that it is
+whole. So a stop at any moment leaves the old or the new one to load, also where renaming isn't atomic.
+"""
 
 from collections.abc import Sequence
 
@@ -21,6 +25,9 @@ SERVING_MODEL = "serving"
 # Every task holds the whole forest, at 40 bytes a node.
 MAX_NODES = 2_000_000
 
+# Parquet readers pass over names like these, so versions can lie beside a table of nodes.
+_VERSION_PREFIX, _WHOLE_MARKER = "_version-", "_WHOLE"
+
 _SAVED_NODE_SCHEMA = """
     treeID int,
     nodeData struct<
@@ -46,9 +53,19 @@ def forest_named(nodes: DataFrame, name: str = SERVING_MODEL, features: Sequence
 
 
 def save_forest_model(model: PipelineModel, path: str) -> None:
-    """Store a fitted forest and its feature order in Spark ML's format, replacing an older model but nothing else."""
-    files.check_replaceable(SparkSession.active(), path, ("metadata", "stages"))
-    model.write().overwrite().save(path)
+    """Make a fitted forest, with its feature order, the model at the path. Older versions are left for a rollback."""
+    spark = SparkSession.active()
+    files.check_replaceable(spark, path, ("metadata", "stages", "data", "treesMetadata", "part-"))
+    taken = [int(name.removeprefix(_VERSION_PREFIX)) for name in files.list_names(spark, path, _VERSION_PREFIX)]
+    version = f"{path}/{_VERSION_PREFIX}{max(taken, default=0) + 1:08d}"
+    model.save(version)
+    files.write_text(spark, f"{version}/{_WHOLE_MARKER}", "")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the last whole version, which Spark ML can load as a pipeline; the path itself if it has none."""
+    versions = (f"{path}/{name}" for name in reversed(files.list_names(spark, path, _VERSION_PREFIX)))
+    return next((version for version in versions if files.exists(spark, f"{version}/{_WHOLE_MARKER}")), path)
 
 
 def load_forest(spark: SparkSession, path: str, name: str = SERVING_MODEL) -> Forest:
@@ -59,6 +76,7 @@ def load_forest(spark: SparkSession, path: str, name: str = SERVING_MODEL) -> Fo
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no stored model at {path}")
+    path = current_version(spark, path)
     if stages := files.list_names(spark, f"{path}/stages"):
         if len(stages) != 2:
             raise ValueError(f"the model at {path} is not a feature assembler followed by a forest")
