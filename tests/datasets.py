@@ -123,6 +123,11 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         *numbered("headless.csv", [csv_record(time_s="1e9"), csv_record(time_s="3")]),
         *numbered("blank.csv", ["", " "]),
         *numbered("_ü/../%41+*~@=#?[1].csv", [HEADER, csv_record(class_label="1")]),
+        *numbered("ежедневная_выгрузка_платежей_по_картам_за_март_2024.csv", [HEADER, csv_record(time_s="5")]),
+        *numbered("long " * 60, [HEADER, csv_record(time_s="6")]),
+        *numbered("", [HEADER, csv_record(time_s="7")]),
+        ("early.csv", -1, HEADER),
+        ("early.csv", 1, csv_record(time_s="8")),
         ("gaps.csv", 300_000, HEADER),
         ("gaps.csv", 300_001, csv_record(time_s="1")),
         ("gaps.csv", 9_000_000_000, csv_record(time_s="2")),

@@ -6,10 +6,11 @@ import pytest
 
 from tests import brute_force
 from tests.datasets import csv_record, numbered, write_tables
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, settings
 from txnscore.operators import csv_checks
 from txnscore.operators.csv_types import infer_column_types
-from txnscore.plans.explore import run_explore
+from txnscore.plans.common import read_transactions
+from txnscore.plans.explore import run_explore, run_ingest
 from txnscore.plans.features import run_features
 from txnscore.plans.quarantine import run_quarantine
 from txnscore.schema import RECORD_COLUMNS
@@ -33,21 +34,62 @@ def test_a_long_file_is_landed_in_parts_without_changing_its_records(spark, host
     land_files(lines, str(whole))
     land_files(lines, str(parts), deliveries=2, lines_per_part=3)
 
-    assert max(path.read_bytes().count(b"\n") for path in parts.rglob("part-*")) == 4
+    assert max(path.read_bytes().count(b"\n") for path in parts.rglob("*.csv")) == 4
     assert_same_rows(read_records(spark.read, str(parts)), read_records(spark.read, str(whole)))
     assert_same_rows(infer_column_types(spark, str(parts)), infer_column_types(spark, str(whole)))
 
 
-def test_landing_replaces_landed_files_but_nothing_else(spark, hostile_dir, tmp_path):
+def test_landing_never_mixes_with_or_removes_other_files(spark, hostile_dir, tmp_path):
     lines = read_table(spark, hostile_dir, "csv_lines")
-    land_files(lines, str(tmp_path), deliveries=3)
-    land_files(lines.where("file_name = 'B.csv'"), str(tmp_path))
-    assert read_records(spark.read, str(tmp_path)).count() == 1
+    land_files(lines.where("file_name = 'B.csv'"), str(tmp_path / "csv"))
+    with pytest.raises(FileExistsError, match="delivery=0"):
+        land_files(lines, str(tmp_path / "csv"))
+    assert read_records(spark.read, str(tmp_path / "csv")).count() == 1
 
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    (tmp_path / "a note.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="a note.txt"):
         land_files(lines, str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / "a note.txt").exists()
+
+
+def test_many_files_land_in_few_folders(spark, tmp_path):
+    lines = spark.range(600).selectExpr("string(id div 2) AS file_name", "1 + id % 2 AS line_no", "'7' AS line_text")
+    land_files(lines, str(tmp_path))
+
+    assert sum(path.is_dir() for path in tmp_path.rglob("*")) == 17
+    assert read_records(spark.read, str(tmp_path)).select("file_name").distinct().count() == 300
+
+
+@pytest.mark.parametrize("separator", [";", "||"])
+def test_another_separator_gives_the_same_records_and_types(spark, hostile_dir, tmp_path, separator):
+    lines, commas, others = read_table(spark, hostile_dir, "csv_lines"), str(tmp_path / "a"), str(tmp_path / "b")
+    land_files(lines, commas)
+    land_files(lines, others, separator=separator)
+
+    assert_same_rows(read_records(spark.read, others, separator), read_records(spark.read, commas))
+    assert_same_rows(infer_column_types(spark, others, separator), infer_column_types(spark, commas))
+
+
+def test_under_another_separator_a_comma_spoils_only_its_own_field(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Time\tV1\tV2\tV3\n1,5\t2\t"3\t4"\t5\n')
+    assert tuple(read_records(spark.read, str(tmp_path), "\t").first())[:5] == ("a.csv", None, 2.0, None, 5.0)
+    with pytest.raises(ValueError, match="can't separate"):
+        read_records(spark.read, str(tmp_path), ".")
+
+
+def test_ids_are_the_same_however_the_files_are_split(spark, tiny_dir, tmp_path):
+    land_files(read_table(spark, tiny_dir, "csv_lines"), str(tmp_path / "csv"), lines_per_part=7)
+    keyless = read_table(spark, tiny_dir, "card_transactions").drop("txn_id")
+    keyless.repartition(3).write.option("parquet.block.size", 1000).parquet(str(tmp_path / "keyless"))
+
+    def numbered(min_partitions: int, max_bytes: int) -> tuple:
+        layout = {"spark.sql.files.minPartitionNum": min_partitions, "spark.sql.files.maxPartitionBytes": max_bytes}
+        with settings(spark, layout | {"spark.sql.files.openCostInBytes": 0, "spark.sql.files.maxPartitionNum": 8}):
+            ingested = run_ingest(spark, str(tmp_path / "csv"), str(tmp_path))
+            return ingested.toArrow(), read_transactions(spark, str(tmp_path / "keyless")).toArrow()
+
+    for whole, in_pieces in zip(numbered(1, 1 << 27), numbered(4, 2000)):
+        assert_same_rows(whole, in_pieces)
 
 
 def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark, tmp_path):

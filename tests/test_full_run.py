@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, run_sql, settings
 from txnscore.plans import full_run
 from txnscore.plans.stages import Stages
 from txnscore.queries import sql_parts, training
@@ -27,6 +27,17 @@ def test_the_model_from_the_files_ranks_new_transactions(spark, sample_dir):
     assert area >= brute_force.best_single_feature(rows) - 0.1
 
 
+def test_a_run_gives_the_same_scores_on_any_cluster(spark, tiny_dir):
+    def scores(min_partitions: int, max_bytes: int):
+        layout = {"spark.sql.files.minPartitionNum": min_partitions, "spark.sql.files.maxPartitionBytes": max_bytes}
+        with settings(spark, layout):
+            return training.full_run_job(spark, tiny_dir).toArrow()
+
+    on_one_core = scores(1, 1 << 27)
+    assert on_one_core["probability"].null_count == 0
+    assert_same_rows(on_one_core, scores(4, 20_000))
+
+
 def test_a_run_resumes_at_its_first_unfinished_stage(spark, sample_dir, one_class_dir, tmp_path, monkeypatch):
     def run(data_dir=sample_dir):
         lines_path = table_path(data_dir, "csv_lines")

@@ -12,6 +12,7 @@ STATEMENTS = {
     loading.csv_quarantine: loading.CSV_QUARANTINE_SQL,
     loading.csv_file_audit: loading.CSV_FILE_AUDIT_SQL,
     loading.explore_job: loading.EXPLORED_RECORDS_SQL,
+    loading.keyed_ingest_job: loading.NUMBERED_RECORDS_SQL,
     loading.parquet_scan: loading.PARQUET_SCAN_SQL,
     loading.parquet_sink: loading.FLAGGED_TRANSACTIONS_SQL,
     loading.feature_table_sink: loading.FEATURE_TABLE_SQL,
@@ -48,6 +49,7 @@ STATEMENTS = {
     scoring.model_disagreement: scoring.MODEL_DISAGREEMENT_SQL,
     scoring.stored_model_comparison: scoring.STORED_MODEL_COMPARISON_SQL,
     scoring.forest_size_curve: scoring.FOREST_SIZE_CURVE_SQL,
+    scoring.alert_reasons: scoring.ALERT_REASONS_SQL,
     evaluation.roc_curve: evaluation.ROC_CURVE_SQL,
     evaluation.pr_curve: evaluation.PR_CURVE_SQL,
     evaluation.area_under_roc: evaluation.AREA_UNDER_ROC_SQL,

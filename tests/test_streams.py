@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.datasets import csv_record
 from tests.support import assert_same_rows, run_sql
+from txnscore import cli
 from txnscore.queries import streams as queries
 from txnscore.sources.csv_files import HEADER
 from txnscore.sources.small import small_table
@@ -84,6 +85,23 @@ def test_a_backfill_in_enough_deliveries_to_be_folded(spark, hostile_dir, tmp_pa
     assert_complete(stream, hostile_dir)
 
 
+def test_starting_a_stream_changes_no_setting_of_the_caller(spark, hostile_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("the caller's session was changed"))
+    stream_over_table(spark, ConfusionCounts, hostile_dir, tmp_path).catch_up()
+
+    assert sorted(path.name for path in (tmp_path / "progress/state/0").glob("[0-9]*")) == ["0", "1"]
+
+
+def test_a_snapshot_has_one_row_per_key_for_any_reader(spark, hostile_dir, tmp_path):
+    stream = stream_over_table(spark, CurrentResponses, hostile_dir, tmp_path)
+    stream.catch_up()
+    cli.main(["snapshot", "--kind", "current-responses", "--output", str(tmp_path)])
+
+    snapshot = spark.read.parquet(str(tmp_path / "snapshot"))
+    assert_same_rows(snapshot, stream.read())
+    assert snapshot.count() == snapshot.select("request_id").distinct().count()
+
+
 def test_a_running_ingest_takes_each_file_once_however_old(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

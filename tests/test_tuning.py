@@ -21,18 +21,20 @@ from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_table, table_path
 
 
-def test_each_tree_count_is_rated_on_the_holdout(spark, hostile_dir):
+@pytest.mark.parametrize("metric, area", [("area_pr", brute_force.pr_area), ("area_roc", brute_force.roc_area)])
+def test_each_tree_count_is_rated_by_a_forest_of_its_own(spark, hostile_dir, metric, area):
     rows = usable(read_table(spark, hostile_dir, "card_transactions"))
-    search = search_by_holdout(rows, [6, 1, 3])
+    search = search_by_holdout(rows, [6, 1, 3], metric=metric)
     split = holdout_split(rows, 0.75)
-    nodes, held_out = node_table(spark, fit_forest(split.part(TRAIN), 6)).toPandas(), by_key(split.part(TEST))
+    held_out = by_key(split.part(TEST))
 
     results = by_key(search.results, "num_trees")
     for size, result in results.iterrows():
-        scores = brute_force.forest_probabilities(nodes[nodes.tree_no < size], held_out)
-        assert result.area_pr == pytest.approx(brute_force.pr_area(scores, held_out.class_label))
+        nodes = node_table(spark, fit_forest(split.part(TRAIN), size)).toPandas()
+        scores = brute_force.forest_probabilities(nodes, held_out)
+        assert result[metric] == pytest.approx(area(scores, held_out.class_label))
         assert (result.n_validation, result.validation_frauds) == (len(held_out), held_out.class_label.sum())
-    assert results.index[results.is_best].tolist() == [results.area_pr.idxmax()] == [search.best]
+    assert results.index[results.is_best].tolist() == [results[metric].idxmax()] == [search.best]
 
 
 def test_a_tie_goes_to_fewer_trees(spark):

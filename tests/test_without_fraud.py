@@ -23,6 +23,10 @@ WITH_NULLS = {
     training.forest_job: (None, ["votes", "probability", "prediction"]),
     training.forest_save_reload: (None, ["probability_before", "probability_after", "prediction"]),
     training.logistic_vs_forest: (None, ["logistic_probability", "forest_probability"]),
+    training.selected_features_job: (None, ["raw_prediction", "probability", "prediction"]),
+    training.model_promotion_job: (None, ["new_probability"]),
+    training.rolling_backtest_job: (4, ["intercept", "coefficients", "train_log_loss", "area_roc", "area_pr"]),
+    tuning.grid_search_job: (None, ["candidate_scores", "num_trees", "max_depth", "probability"]),
     tuning.best_model_scores: (None, ["num_trees", "probability", "prediction"]),
     tuning.tuning_job: (4, ["area_pr"]),
     tuning.forest_kfold_search: (12, ["area_pr", "mean_area_pr"]),
@@ -46,7 +50,8 @@ def test_scores_are_null(spark, data_dir, query):
     n_rows, null_columns = WITH_NULLS[query]
     result = query(spark, data_dir).toPandas()
 
-    assert len(result) == (n_rows or len(brute_force.usable_rows(data_dir)))
+    used = next(iter(result.get("features", [])), brute_force.FEATURES)
+    assert len(result) == (n_rows or len(brute_force.usable_rows(data_dir, used)))
     assert result[null_columns].isna().all(axis=None)
     assert result.drop(columns=null_columns).notna().all(axis=None)
     assert not any(result.get("is_best", []))

@@ -11,8 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscore import queries
 from txnscore.models.forest_training import checked_tree_count
-from txnscore.plans import experiment, explore, features, full_run, predict, quarantine, training, tuning
+from txnscore.models.tuning import METRICS
+from txnscore.plans import (
+    backtest,
+    experiment,
+    explore,
+    features,
+    full_run,
+    predict,
+    promotion,
+    quarantine,
+    selection,
+    training,
+    tuning,
+)
 from txnscore.sources.tables import overwrite_parquet
+from txnscore.streaming.base import UpsertingStream
 from txnscore.streaming.requests import CurrentResponses, HourlyRequests, RequestStream, ResponseLog
 from txnscore.streaming.transactions import ClassProfile, ConfusionCounts, CsvIngest
 
@@ -75,6 +89,18 @@ def run_stream(
     stream.start(interval).awaitTermination()
 
 
+def run_snapshot(spark: SparkSession, kind: str, output_dir: str) -> None:
+    """Store a stream's table as `snapshot`, plain Parquet with one row per key. The stream may be running."""
+    if not issubclass(STREAMS[kind], UpsertingStream):
+        raise ValueError(f"the {kind} stream's table is plain Parquet already")
+    overwrite_parquet(STREAMS[kind].table_in(spark, output_dir).read(), f"{output_dir}/snapshot")
+
+
+def grid_point(text: str) -> dict[str, int]:
+    """Forest settings from the command line, such as num_trees=20,max_depth=8."""
+    return {name: int(value) for name, value in map(setting, text.split(","))}
+
+
 def tree_count(text: str) -> int:
     """A tree count from the command line."""
     return checked_tree_count(int(text))
@@ -88,6 +114,7 @@ def setting(text: str) -> tuple[str, str]:
 
 COMMANDS = {
     "land": explore.run_land,
+    "ingest": explore.run_ingest,
     "explore": explore.run_explore,
     "quarantine": quarantine.run_quarantine,
     "features": features.run_features,
@@ -97,9 +124,14 @@ COMMANDS = {
     "experiment": experiment.run_experiment,
     "sweep": experiment.run_sweep,
     "tune": tuning.run_tuning,
+    "search": tuning.run_grid_search,
+    "select": selection.run_selection,
+    "promote": promotion.run_promotion,
+    "backtest": backtest.run_backtest,
     "predict": predict.run_predict,
     "run-all": full_run.run_all,
     "stream": run_stream,
+    "snapshot": run_snapshot,
     "query": run_query,
 }
 
@@ -117,6 +149,12 @@ _OPTIONS = {
     "model_name": ("--model-name", {"help": "which forest to take from a table of nodes"}),
     "num_trees": ("--num-trees", {"help": "size of the forest", "type": tree_count}),
     "tree_counts": ("--tree-counts", {"help": "forest sizes to try", "type": tree_count, "nargs": "+"}),
+    "features": ("--features", {"help": "features to train on, in the order of requests", "nargs": "+"}),
+    "pick": ("--pick", {"help": "train on so many of the features that best separate fraud", "type": int}),
+    "grid": ("--grid", {"help": "points such as num_trees=20,max_depth=8", "type": grid_point, "nargs": "+"}),
+    "metric": ("--metric", {"help": "what to rate candidates by", "choices": METRICS}),
+    "cutoffs": ("--cutoffs", {"help": "times in seconds at which to retrain", "type": int, "nargs": "+"}),
+    "separator": ("--separator", {"help": "what separates the fields of the CSV files"}),
     "table": ("--table", {"help": "catalog table to replace"}),
     "sweep": ("--name", {"help": "name under which the sweep resumes"}),
     "max_runs": ("--max-runs", {"help": "stop after so many runs", "type": int}),

@@ -37,6 +37,13 @@ def spoil_lax_numbers(line: Column) -> Column:
     return F.when(line.rlike(r'^[-+.,0123456789eE" ]*+\z'), line).otherwise(F.regexp_replace(line, lax, "?"))
 
 
+def with_commas(line: Column, separator: str) -> Column:
+    """A line of numbers with commas in place of another separator. A comma of its own spoils its field."""
+    if separator == ",":
+        return line
+    return F.replace(F.replace(line, F.lit(","), F.lit("x")), F.lit(separator), F.lit(","))
+
+
 def is_blank(line: str) -> Column:
     """True for a line that is empty or holds only spaces."""
     return F.ltrim(line) == ""

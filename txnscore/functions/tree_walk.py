@@ -35,3 +35,15 @@ def summed_votes(trees: FlatTrees, values: np.ndarray) -> np.ndarray:
             node = trees.children.take(2 * node + goes_right)
         votes += trees.vote.take(node)
     return votes if voting.all() else votes / max(voting.sum(), 1) * len(voting)
+
+
+def summed_credits(trees: FlatTrees, values: np.ndarray) -> np.ndarray:
+    """Per feature and row, by how much the splits on that feature moved the vote on the row's way, over all trees."""
+    rows, credits = np.arange(values.shape[1]), np.zeros(values.shape)
+    for node, depth in zip(trees.roots, trees.depths):
+        for _ in range(depth):
+            tested = trees.feature[node]
+            child = trees.children[2 * node + (values[tested, rows] > trees.threshold[node])]
+            credits[tested, rows] += trees.vote[child] - trees.vote[node]
+            node = child
+    return credits

@@ -10,12 +10,13 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.batches import as_doubles, as_matrix
 from txnscore.functions.numeric import decision
-from txnscore.functions.tree_walk import FlatTrees, summed_votes
+from txnscore.functions.tree_walk import FlatTrees, summed_credits, summed_votes
 from txnscore.operators.requests import PAYLOAD, parse_payloads
 from txnscore.schema import FOREST_NODE_SCHEMA, MODEL_FEATURES
 from txnscore.sources.small import small_table
@@ -61,6 +62,23 @@ class Forest:
         sums = accumulate(self.votes(start, stop) for start, stop in slices)
         return [votes / count for votes, count in zip(sums, tree_counts)]
 
+    @property
+    def baseline(self) -> float:
+        """The probability before any feature is looked at: the mean vote of the roots."""
+        return float(np.nanmean(self._trees.vote[self._trees.roots]))
+
+    def contributions(self) -> Column:
+        """Per feature, what its splits add to the `baseline` to give the probability of a row with finite features."""
+        trees = self._trees
+        n_voting = np.count_nonzero(~np.isnan(trees.vote[trees.roots]))
+
+        @F.arrow_udf("array<double>")
+        def forest_contributions(rows: pa.Array) -> pa.Array:
+            shares = summed_credits(trees, as_matrix(rows)) / n_voting
+            return pa.ListArray.from_arrays(len(shares) * np.arange(len(rows) + 1), shares.T.ravel())
+
+        return forest_contributions(as_doubles(self.features))
+
     @cached_property
     def _trees(self) -> FlatTrees:
         tree, node, left, right, feature, threshold, normal, fraud = (
@@ -94,6 +112,16 @@ def score_forest(rows: DataFrame, forest: Forest | None) -> DataFrame:
     )
 
 
+def with_class_vectors(scored: DataFrame, forest: Forest | None, probability: str) -> DataFrame:
+    """Add to scored rows the vectors of normal and fraud that Spark ML knows: `rawPrediction` and the probabilities."""
+    votes, num_trees = F.col("votes"), forest.num_trees if forest else 1
+
+    def vector(scale: int) -> Column:
+        return F.when(votes.isNotNull(), array_to_vector(F.array((num_trees - votes) / scale, votes / scale)))
+
+    return scored.withColumns({"rawPrediction": vector(1), probability: vector(num_trees)})
+
+
 def answer_requests(requests: DataFrame, forest: Forest | None) -> DataFrame:
     """Replace each request's payload with `probability` and `result`, or with an `error` if it can't be scored."""
     scored = score_forest(parse_payloads(requests, forest.features if forest else MODEL_FEATURES), forest)

@@ -1,9 +1,10 @@
 """Fitting random forests with Spark ML, repeatably."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from numbers import Integral
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -24,9 +25,31 @@ _TASK_SIZES = ((10_000, 8), (250_000, 4096), (4_000_000, math.inf))
 
 def checked_tree_count(num_trees: object) -> int:
     """The tree count as an int; fails if it is missing, not an integer or not positive."""
-    if isinstance(num_trees, bool) or not isinstance(num_trees, Integral) or num_trees < 1:
-        raise ValueError(f"the tree count must be a positive integer, not {num_trees!r}")
-    return int(num_trees)
+    return _positive(num_trees, "the tree count")
+
+
+def _positive(value: object, what: str) -> int:
+    if isinstance(value, bool) or not isinstance(value, Integral) or value < 1:
+        raise ValueError(f"{what} must be a positive integer, not {value!r}")
+    return int(value)
+
+
+class ForestSettings(NamedTuple):
+    """What can be chosen about a forest."""
+
+    num_trees: int = DEFAULT_TREES
+    max_depth: int = 5
+    max_bins: int = 32
+    min_leaf_rows: int = 1
+
+    @classmethod
+    def of(cls, chosen: Mapping[str, object]) -> "ForestSettings":
+        """The defaults, some replaced; fails on an unknown name or a value that isn't a positive integer."""
+        for name, value in chosen.items():
+            if name not in cls._fields:
+                raise ValueError(f"unknown forest setting {name!r}; known are {', '.join(cls._fields)}")
+            _positive(value, name)
+        return cls(**{name: int(value) for name, value in chosen.items()})
 
 
 @contextmanager
@@ -35,14 +58,13 @@ def forest_trainer(
     features: Sequence[str] = MODEL_FEATURES,
     *,
     n_rows: int | None = None,
-    max_depth: int = 5,
     seed: int = FOREST_SEED,
     key: str = KEY,
     label: str = LABEL,
-) -> Iterator[Callable[[int], PipelineModel]]:
-    """A function that fits a forest of a given size on the usable rows, which stay cached for the block.
+) -> Iterator[Callable[[ForestSettings], PipelineModel]]:
+    """A function that fits a forest with given settings on the usable rows, which stay cached for the block.
 
-    The trees are bootstrapped Gini trees with 32 bins that try the square root of the features at each split.
+    The trees are bootstrapped Gini trees that try the square root of the features at each split.
     Spark ML draws by partition and position, so a seed alone doesn't fix them: the rows are first laid out by
     key, in a number of partitions that depends only on their count. Pass that as `n_rows` if it is known.
     """
@@ -52,10 +74,17 @@ def forest_trainer(
     # Declaring the classes spares the estimator a scan for the greatest label.
     declared = laid_out.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
 
-    def fit(num_trees: int) -> PipelineModel:
-        classifier = RandomForestClassifier(featuresCol=FEATURE_VECTOR, labelCol=label, maxDepth=max_depth, seed=seed)
-        stages = [feature_assembler(features), classifier.setNumTrees(checked_tree_count(num_trees))]
-        return Pipeline(stages=stages).fit(declared)
+    def fit(settings: ForestSettings) -> PipelineModel:
+        classifier = RandomForestClassifier(
+            featuresCol=FEATURE_VECTOR,
+            labelCol=label,
+            numTrees=settings.num_trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            seed=seed,
+        )
+        return Pipeline(stages=[feature_assembler(features), classifier]).fit(declared)
 
     try:
         yield fit
@@ -64,9 +93,14 @@ def forest_trainer(
 
 
 def fit_forest_model(train: DataFrame, num_trees: int = DEFAULT_TREES, **options) -> PipelineModel:
-    """Fit one forest, as a Spark ML pipeline that knows its feature order. Options are those of `forest_trainer`."""
+    """Fit one forest, as a Spark ML pipeline that knows its feature order.
+
+    Options are the other `ForestSettings` and those of `forest_trainer`.
+    """
+    chosen = {name: options.pop(name) for name in ForestSettings._fields if name in options}
+    settings = ForestSettings.of({"num_trees": num_trees, **chosen})
     with forest_trainer(train, **options) as fit:
-        return fit(num_trees)
+        return fit(settings)
 
 
 def fit_forest(train: DataFrame, num_trees: int = DEFAULT_TREES, **options) -> Forest:

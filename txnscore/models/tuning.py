@@ -1,8 +1,7 @@
-"""Choosing a forest's tree count by precision-recall area, on a holdout or by cross-validation.
+"""Choosing a forest's settings by a curve area, on a holdout or by cross-validation.
 
-The trees of a forest are independent draws, so its first k trees are a forest of k trees. A search therefore
-fits only the largest candidate and scores all sizes in one pass. That takes fewer than half the trees of
-separate fits, and differences between candidates reflect their size rather than the luck of their draws.
+Every candidate gets a fit of its own. The fits run side by side on one cached layout of the rows, and all the
+forests are then scored in one scan.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +12,9 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from txnscore.concurrency import run_together
-from txnscore.models.forest_training import checked_tree_count, fit_forest
+from txnscore.models.forest import Forest
+from txnscore.models.forest_store import as_forest
+from txnscore.models.forest_training import ForestSettings, checked_tree_count, forest_trainer
 from txnscore.operators.curves import curve_areas
 from txnscore.operators.score_columns import corner_counts
 from txnscore.operators.splits import TEST, TRAIN, VALIDATION_SEED, Part, Split, folds_by_class, holdout_split
@@ -24,6 +25,46 @@ TREE_COUNTS = (5, 10, 20, 30)
 HOLDOUT_TRAIN_SHARE = 0.75
 FOLDS = 3
 
+AREA_PR, AREA_ROC = "area_pr", "area_roc"
+METRICS = (AREA_PR, AREA_ROC)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The settings to try, in order, and the metric to rate them by."""
+
+    points: tuple[ForestSettings, ...]
+    metric: str
+
+    def __post_init__(self) -> None:
+        if not self.points:
+            raise ValueError("a search needs at least one candidate")
+        if self.metric not in METRICS:
+            raise ValueError(f"unknown metric {self.metric!r}; known are {', '.join(METRICS)}")
+
+    @classmethod
+    def of(cls, points: Sequence[Mapping[str, int]], metric: str = AREA_PR) -> "Grid":
+        """From each point's settings by name."""
+        return cls(tuple(map(ForestSettings.of, points)), metric)
+
+    @classmethod
+    def of_tree_counts(cls, tree_counts: Sequence[int], metric: str = AREA_PR) -> "Grid":
+        """Only the tree count varies, rising, so that a tie goes to fewer trees."""
+        return cls(tuple(map(ForestSettings, sorted(set(map(checked_tree_count, tree_counts))))), metric)
+
+    def best(self, areas: Sequence[float | None]) -> ForestSettings | None:
+        """The first point with the highest of these areas; None if there are none."""
+        return None if None in areas else self.points[areas.index(max(areas))]
+
+
+@dataclass(frozen=True)
+class Trial:
+    """Each grid point's forest and its area on the held-out part: no forests and null areas if a class was missing."""
+
+    split: Split
+    forests: list[Forest]
+    areas: list[float | None]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -33,27 +74,39 @@ class Search:
     best: int | None
 
 
+def try_on_holdout(
+    train: DataFrame,
+    grid: Grid,
+    features: Sequence[str] = MODEL_FEATURES,
+    train_share: float = HOLDOUT_TRAIN_SHARE,
+    seed: int = VALIDATION_SEED,
+) -> Trial:
+    """Fit every grid point on a random share of the usable rows, and rate it on the others."""
+    return _trial(holdout_split(train, train_share, seed), (TRAIN, TEST), TEST, grid, features)
+
+
 def search_by_holdout(
     train: DataFrame,
     tree_counts: Sequence[int] = TREE_COUNTS,
     features: Sequence[str] = MODEL_FEATURES,
     train_share: float = HOLDOUT_TRAIN_SHARE,
     seed: int = VALIDATION_SEED,
+    metric: str = AREA_PR,
 ) -> Search:
     """Rate each tree count on a random holdout of the usable rows. Ties go to fewer trees."""
-    sizes = _candidates(tree_counts)
-    split = holdout_split(train, train_share, seed)
-    areas = _areas_on(split, TEST, sizes, features) if split.has_both_classes(TRAIN, TEST) else {}
-    best = _winner(areas)
+    grid = Grid.of_tree_counts(tree_counts, metric)
+    trial = try_on_holdout(train, grid, features, train_share, seed)
+    split, best = trial.split, grid.best(trial.areas)
     results = small_table(
         train.sparkSession,
         [
-            (size, split.size(), split.size(TEST), split.counts[TEST, FRAUD], areas.get(size), size == best)
-            for size in sizes
+            (point.num_trees, split.size(), split.size(TEST), split.counts[TEST, FRAUD], area, point == best)
+            for point, area in zip(grid.points, trial.areas)
         ],
-        "num_trees int, n_train bigint, n_validation bigint, validation_frauds bigint, area_pr double, is_best boolean",
+        "num_trees int, n_train bigint, n_validation bigint, validation_frauds bigint, "
+        f"{metric} double, is_best boolean",
     )
-    return Search(results, best)
+    return Search(results, best and best.num_trees)
 
 
 def search_by_folds(
@@ -62,42 +115,38 @@ def search_by_folds(
     features: Sequence[str] = MODEL_FEATURES,
     folds: int = FOLDS,
     seed: int = VALIDATION_SEED,
+    metric: str = AREA_PR,
 ) -> Search:
     """Rate each tree count by its mean area over stratified folds of the usable rows. Ties go to fewer trees."""
-    sizes = _candidates(tree_counts)
+    grid = Grid.of_tree_counts(tree_counts, metric)
     split = folds_by_class(rows, folds, seed)
-    areas, means = [{}] * folds, {}
-    if split.has_both_classes(*range(folds)):
-        fits = (partial(_areas_on, split, fold, sizes, features) for fold in range(folds))
-        areas = run_together(rows.sparkSession, fits)
-        means = {size: fmean(of_fold[size] for of_fold in areas) for size in sizes}
-    best = _winner(means)
+    trials = (partial(_trial, split, range(folds), fold, grid, features) for fold in range(folds))
+    by_point = list(zip(*(trial.areas for trial in run_together(rows.sparkSession, trials))))
+    means = [None if None in areas else fmean(areas) for areas in by_point]
+    best = grid.best(means)
     results = small_table(
         rows.sparkSession,
         [
-            (size, fold, split.size(fold), split.counts[fold, FRAUD], of_fold.get(size), means.get(size), size == best)
-            for size in sizes
-            for fold, of_fold in enumerate(areas)
+            (point.num_trees, fold, split.size(fold), split.counts[fold, FRAUD], area, mean, point == best)
+            for point, areas, mean in zip(grid.points, by_point, means)
+            for fold, area in enumerate(areas)
         ],
         "num_trees int, fold_no int, n_rows bigint, n_fraud bigint, "
-        "area_pr double, mean_area_pr double, is_best boolean",
+        f"{metric} double, mean_{metric} double, is_best boolean",
     )
-    return Search(results, best)
-
-
-def _candidates(tree_counts: Sequence[int]) -> list[int]:
-    if not tree_counts:
-        raise ValueError("a search needs at least one tree count")
-    return sorted(set(map(checked_tree_count, tree_counts)))
+    return Search(results, best and best.num_trees)
 
 
-def _areas_on(split: Split, held_out: Part, sizes: Sequence[int], features: Sequence[str]) -> dict[int, float]:
-    """Each size's precision-recall area on one part, of a forest fitted on the other parts."""
-    n_held_out = split.size(held_out)
-    forest = fit_forest(split.without(held_out), max(sizes), features=features, n_rows=split.size() - n_held_out)
-    corners = corner_counts(split.part(held_out), forest.probabilities_by_size(sizes), n_rows=n_held_out)
-    return {sizes[row.column_no]: row.area_pr for row in curve_areas(corners, ["column_no"]).collect()}
+def _trial(split: Split, parts: Sequence[Part], held_out: Part, grid: Grid, features: Sequence[str]) -> Trial:
+    """Rate on one of the parts the forests that are fitted on the others."""
+    if not split.has_both_classes(*parts):
+        return Trial(split, [], [None] * len(grid.points))
+    spark, n_held_out = split.rows.sparkSession, split.size(held_out)
+    with forest_trainer(split.without(held_out), features, n_rows=split.size() - n_held_out) as fit:
 
+        def forest_at(point: ForestSettings) -> Forest:
+            return as_forest(spark, fit(point))
 
-def _winner(areas: Mapping[int, float]) -> int | None:
-    return max(sorted(areas), key=areas.get, default=None)
+        forests = run_together(spark, (partial(forest_at, point) for point in grid.points))
+    corners = corner_counts(split.part(held_out), [forest.probability() for forest in forests], n_rows=n_held_out)
+    return Trial(split, forests, [row[grid.metric] for row in sorted(curve_areas(corners, ["column_no"]).collect())])

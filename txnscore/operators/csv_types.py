@@ -5,13 +5,13 @@ import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.text import FIELD_TYPES, narrowest_type
+from txnscore.functions.text import FIELD_TYPES, narrowest_type, with_commas
 from txnscore.operators.reshape import column_name, for_every_column
 from txnscore.sources.csv_files import first_header, read_lines, with_raw_fields
 from txnscore.sources.small import small_table
 
 
-def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
+def infer_column_types(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
     """Per header field: its `n_filled` non-empty values and the narrowest type that fits all of them.
 
     The header is that of the file whose name sorts first, and copies of it are skipped. Unlike `inferSchema`,
@@ -20,8 +20,10 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     header_line = first_header(spark, folder)
     if header_line is None:
         return small_table(spark, [], "column_no int, column_name string, n_filled bigint, inferred_type string")
-    header = next(csv.reader([header_line]))
-    lines = read_lines(spark.read, folder).where(F.col("line_text") != header_line)
+    marked = header_line.replace(separator, "\0")
+    header = [name.replace("\0", separator) for name in next(csv.reader([marked], delimiter="\0"))]
+    lines = read_lines(spark.read, folder, separator).where(F.col("line_text") != header_line)
+    lines = lines.withColumn("line_text", with_commas(F.col("line_text"), separator))
     found = (
         with_raw_fields(lines, len(header))
         .select(F.posexplode("fields").alias("column_no", "field"))

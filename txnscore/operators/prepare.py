@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.numeric import all_finite, quoted
 from txnscore.operators.reshape import top_rows
 from txnscore.operators.running import running_totals
-from txnscore.schema import CLASSES, FRAUD, KEY, LABEL, MODEL_FEATURES, TIME
+from txnscore.schema import CLASSES, FRAUD, KEY, LABEL, MEASURES, MODEL_FEATURES, TIME
 
 FEATURE_VECTOR = "features"
 
@@ -65,9 +65,20 @@ def class_sizes(rows: DataFrame, label: str = LABEL) -> tuple[int, int]:
     return tuple(rows.agg(*(F.count_if(F.col(label) == value) for value in CLASSES)).collect()[0])
 
 
+def checked_features(features: Sequence[str]) -> tuple[str, ...]:
+    """The names in their order; fails if there are none, or if one is unknown or repeated."""
+    if not features:
+        raise ValueError("a model needs at least one feature")
+    if unknown := [name for name in features if name not in MEASURES]:
+        raise ValueError(f"unknown features: {unknown}")
+    if len(set(features)) < len(features):
+        raise ValueError(f"a feature is repeated in {list(features)}")
+    return tuple(features)
+
+
 def model_columns(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> DataFrame:
     """Keep the key, the time, the features and the label."""
-    return rows.select(KEY, TIME, *features, label)
+    return rows.select(*dict.fromkeys([KEY, TIME, *features, label]))
 
 
 def feature_assembler(features: Sequence[str] = MODEL_FEATURES) -> VectorAssembler:

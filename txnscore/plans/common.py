@@ -1,6 +1,6 @@
 """Steps that several jobs share: loading transactions, setting rows aside and publishing reports."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
-from txnscore.operators.prepare import model_columns, unusable
+from txnscore.operators.numbering import numbered_rows
+from txnscore.operators.prepare import checked_features, model_columns, unusable
 from txnscore.operators.splits import Split
 from txnscore.operators.summaries import describe
 from txnscore.schema import KEY, LABEL, MODEL_FEATURES, TIME
-from txnscore.sources.scratch import checkpoint
 from txnscore.sources.tables import overwrite_parquet
 
 Reports = Mapping[str, Callable[[], DataFrame]]
@@ -26,18 +26,14 @@ class JobResult:
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Number the rows as `txn_id`, with gaps. The numbers depend on the layout, so store them before use."""
-    return rows.select(F.monotonically_increasing_id().alias(KEY), "*")
+def read_transactions(spark: SparkSession, path: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Key, time, the given features and label of the transactions in Parquet.
 
-
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Key, time, model features and label of the transactions in Parquet.
-
-    The columns may also be named as in the CSV header. A table without ids is given some.
+    The columns may also be named as in the CSV header. A table without ids is given some, the same every time.
     """
-    rows = spark.read.parquet(path).withColumnsRenamed({"Time": TIME, "Class": LABEL})
-    return model_columns(rows) if KEY in rows.columns else checkpoint(model_columns(with_row_ids(rows)))
+    features, rows = checked_features(features), spark.read.parquet(path)
+    keyed = rows if KEY in rows.columns else numbered_rows(rows)
+    return model_columns(keyed.withColumnsRenamed({"Time": TIME, "Class": LABEL}), features)
 
 
 def publish_reports(spark: SparkSession, output_dir: str, reports: Reports) -> dict[str, DataFrame]:
@@ -54,9 +50,9 @@ def set_aside(rows: DataFrame, output_dir: str) -> DataFrame:
     return overwrite_parquet(rows, f"{output_dir}/set_aside").agg(F.count("*").alias("n_rows"))
 
 
-def split_reports(transactions: DataFrame, split: Split, output_dir: str) -> Reports:
+def split_reports(transactions: DataFrame, split: Split, output_dir: str, features: Sequence[str]) -> Reports:
     """The reports on a training job's input: the rows set aside, and how alike train and test are."""
     return {
-        "set_aside": lambda: set_aside(unusable(transactions), output_dir),
-        "split_statistics": lambda: describe(split.rows, [MODEL_FEATURES[0], LABEL], ["side"]),
+        "set_aside": lambda: set_aside(unusable(transactions, features), output_dir),
+        "split_statistics": lambda: describe(split.rows, [features[0], LABEL], ["side"]),
     }

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from txnscore.models.forest import score_forest
 from txnscore.models.forest_store import as_forest
-from txnscore.models.forest_training import checked_tree_count, forest_trainer
+from txnscore.models.forest_training import ForestSettings, checked_tree_count, forest_trainer
 from txnscore.operators.prepare import usable
 from txnscore.operators.splits import TEST, TRAIN, Split, split_by_class
 from txnscore.plans.common import read_transactions
 from txnscore.plans.training import quality_on_test
-from txnscore.schema import FRAUD
+from txnscore.schema import FRAUD, MODEL_FEATURES
 from txnscore.sources import files
 from txnscore.sources.run_log import LOG_SCHEMA, RunLog
 from txnscore.sources.scratch import scratch_folder
@@ -24,22 +24,26 @@ from txnscore.sources.tables import read_parquet
 METRIC = "auroc"
 
 
-def roc_areas_on_test(split: Split, tree_counts: Sequence[int]) -> Iterator[float | None]:
+def roc_areas_on_test(
+    split: Split, tree_counts: Sequence[int], features: Sequence[str] = MODEL_FEATURES
+) -> Iterator[float | None]:
     """For each tree count in turn, the test ROC area of a forest fitted on train; None if a side lacks a class."""
     if not split.has_both_classes(TRAIN, TEST):
         yield from (None for _ in tree_counts)
         return
-    with forest_trainer(split.part(TRAIN), n_rows=split.size(TRAIN)) as fit:
+    with forest_trainer(split.part(TRAIN), features, n_rows=split.size(TRAIN)) as fit:
         for num_trees in tree_counts:
-            scored = score_forest(split.part(TEST), as_forest(split.rows.sparkSession, fit(num_trees)))
+            scored = score_forest(split.part(TEST), as_forest(split.rows.sparkSession, fit(ForestSettings(num_trees))))
             yield quality_on_test(scored, split).collect()[0].area_roc
 
 
-def run_experiment(spark: SparkSession, transactions_path: str, log_path: str, num_trees: int) -> DataFrame:
+def run_experiment(
+    spark: SparkSession, transactions_path: str, log_path: str, num_trees: int, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
     """Run one experiment, append it to the log, and return its entry as read back."""
     num_trees = checked_tree_count(num_trees)
     log = RunLog(spark, log_path)
-    (run_id,) = _run_and_log(transactions_path, [num_trees], log)
+    (run_id,) = _run_and_log(transactions_path, features, [num_trees], log)
     return log.entries().where(F.col("run_id") == run_id)
 
 
@@ -50,6 +54,7 @@ def run_sweep(
     tree_counts: Sequence[int],
     sweep: str = "tree_count",
     max_runs: int | None = None,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> DataFrame:
     """Run the experiment for each tree count that the named sweep hasn't logged yet; return the sweep's entries.
 
@@ -62,7 +67,7 @@ def run_sweep(
     done = F.collect_set(F.when(F.col("num_trees").isin(wanted), F.col("num_trees")))
     finished, last_attempt = log.entries().where(in_sweep).agg(done, F.max("attempt")).collect()[0]
     if pending := [size for size in wanted if size not in finished][:max_runs]:
-        _run_and_log(transactions_path, pending, log, sweep, (last_attempt or 0) + 1)
+        _run_and_log(transactions_path, features, pending, log, sweep, (last_attempt or 0) + 1)
     return log.entries().where(in_sweep)
 
 
@@ -80,13 +85,18 @@ def import_metrics(metrics: DataFrame, log_path: str) -> DataFrame:
 
 
 def _run_and_log(
-    transactions_path: str, tree_counts: Sequence[int], log: RunLog, sweep: str | None = None, attempt: int = 1
+    transactions_path: str,
+    features: Sequence[str],
+    tree_counts: Sequence[int],
+    log: RunLog,
+    sweep: str | None = None,
+    attempt: int = 1,
 ) -> list[int]:
     """Run the experiments on one split. Each is logged under a random id, which other sessions won't draw too."""
-    split = split_by_class(usable(read_transactions(log.spark, transactions_path)))
+    split = split_by_class(usable(read_transactions(log.spark, transactions_path, features), features))
     sizes = (split.size(TRAIN), split.size(TEST), split.counts[TEST, FRAUD])
     run_ids = [secrets.randbits(63) for _ in tree_counts]
-    for area, run_id, num_trees in zip(roc_areas_on_test(split, tree_counts), run_ids, tree_counts):
+    for area, run_id, num_trees in zip(roc_areas_on_test(split, tree_counts, features), run_ids, tree_counts):
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         entry = (run_id, now, num_trees, METRIC, area, sweep, attempt, *sizes)
         log.append(small_table(log.spark, [entry], LOG_SCHEMA.toDDL()))

@@ -5,25 +5,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.operators.distributions import amount_time_grid, density_curves, histograms
+from txnscore.operators.numbering import numbered_records
 from txnscore.operators.prepare import flag_fraud
 from txnscore.operators.quartiles import profile_columns
 from txnscore.operators.summaries import audit_missing, means_by_class
 from txnscore.operators.trend import trend_bands, trend_lines
-from txnscore.plans.common import JobResult, publish_reports, with_row_ids
-from txnscore.schema import AMOUNT, CSV_LINE_SCHEMA, LABEL, MEASURES, RECORD_COLUMNS, TIME
-from txnscore.sources.csv_files import land_files, read_records
+from txnscore.plans.common import JobResult, publish_reports
+from txnscore.schema import AMOUNT, CSV_LINE_SCHEMA, KEY, LABEL, MEASURES, RECORD_COLUMNS, TIME
+from txnscore.sources.csv_files import land_files
 from txnscore.sources.tables import overwrite_parquet, read_parquet
 
 
-def run_land(spark: SparkSession, lines_path: str, csv_dir: str) -> None:
-    """Turn a Parquet table of CSV lines into a folder of CSV files, replacing an earlier landing."""
-    land_files(read_parquet(spark, lines_path, CSV_LINE_SCHEMA), csv_dir)
+def run_land(spark: SparkSession, lines_path: str, csv_dir: str, separator: str = ",") -> None:
+    """Turn a Parquet table of CSV lines into a new folder of files with that separator."""
+    land_files(read_parquet(spark, lines_path, CSV_LINE_SCHEMA), csv_dir, separator=separator)
 
 
-def publish_explored(spark: SparkSession, csv_dir: str, explored_path: str) -> DataFrame:
+def run_ingest(spark: SparkSession, csv_dir: str, output_dir: str, separator: str = ",") -> DataFrame:
+    """Replace `transactions` with every delivered record, its origin, and an id that is the same on any cluster."""
+    return overwrite_parquet(numbered_records(spark, csv_dir, separator), f"{output_dir}/transactions")
+
+
+def publish_explored(spark: SparkSession, csv_dir: str, explored_path: str, separator: str = ",") -> DataFrame:
     """Replace the explored table with every CSV record, complete or not, numbered and flagged for fraud."""
-    records = read_records(spark.read, csv_dir).select(*RECORD_COLUMNS)
-    return overwrite_parquet(flag_fraud(with_row_ids(records)), explored_path)
+    records = numbered_records(spark, csv_dir, separator).select(KEY, *RECORD_COLUMNS)
+    return overwrite_parquet(flag_fraud(records), explored_path)
 
 
 def profile_explored(explored: DataFrame, output_dir: str, charts: bool = False) -> dict[str, DataFrame]:
@@ -45,7 +51,9 @@ def profile_explored(explored: DataFrame, output_dir: str, charts: bool = False)
     return publish_reports(explored.sparkSession, output_dir, reports)
 
 
-def run_explore(spark: SparkSession, csv_dir: str, output_dir: str, charts: bool = False) -> JobResult:
+def run_explore(
+    spark: SparkSession, csv_dir: str, output_dir: str, charts: bool = False, separator: str = ","
+) -> JobResult:
     """Publish `explored` and profile it. The text is parsed once; every report reads the Parquet copy."""
-    explored = publish_explored(spark, csv_dir, f"{output_dir}/explored")
+    explored = publish_explored(spark, csv_dir, f"{output_dir}/explored", separator)
     return JobResult(explored, profile_explored(explored, output_dir, charts))

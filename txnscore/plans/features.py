@@ -1,5 +1,7 @@
 """Publishing the feature table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.concurrency import run_together
@@ -10,19 +12,22 @@ from txnscore.schema import MODEL_FEATURES
 from txnscore.sources.tables import overwrite_parquet
 
 
-def publish_features(transactions: DataFrame, path: str) -> DataFrame:
+def publish_features(transactions: DataFrame, path: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Replace the feature table: key, time, features, label and vector of every row with finite features."""
-    return overwrite_parquet(with_feature_vector(model_columns(transactions).where(all_finite(MODEL_FEATURES))), path)
+    finite = model_columns(transactions, features).where(all_finite(features))
+    return overwrite_parquet(with_feature_vector(finite, features), path)
 
 
-def run_features(spark: SparkSession, transactions_path: str, output_dir: str) -> JobResult:
+def run_features(
+    spark: SparkSession, transactions_path: str, output_dir: str, features: Sequence[str] = MODEL_FEATURES
+) -> JobResult:
     """Publish `features`, and set aside and count the rows with a null, NaN or infinite feature."""
-    transactions = read_transactions(spark, transactions_path)
-    reports = {"set_aside": lambda: set_aside(transactions.where(~all_finite(MODEL_FEATURES)), output_dir)}
+    transactions = read_transactions(spark, transactions_path, features)
+    reports = {"set_aside": lambda: set_aside(transactions.where(~all_finite(features)), output_dir)}
     table, published = run_together(
         spark,
         [
-            lambda: publish_features(transactions, f"{output_dir}/features"),
+            lambda: publish_features(transactions, f"{output_dir}/features", features),
             lambda: publish_reports(spark, output_dir, reports),
         ],
     )

@@ -1,5 +1,6 @@
 """The whole way from delivered CSV files to scored transactions and answered requests, in resumable stages."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -28,10 +29,12 @@ def run_all(
     lines_path: str | None = None,
     tree_counts: Sequence[int] = TREE_COUNTS,
     profile: bool = False,
+    features: Sequence[str] = MODEL_FEATURES,
+    separator: str = ",",
 ) -> DataFrame:
     """Explore, tune and predict, and return the scored transactions as stored.
 
-    The labelled payments come from a folder of CSV files, or from a table of CSV lines that is first landed as
+    The labelled payments come from a folder of CSV files, or from a table of CSV lines that is first landed in
     `csv`. The stages hand over through `explored` and `model` and end in `scored` and `responses`. Started again
     with the same arguments, the run resumes at its first unfinished stage; use a new output folder for new data.
     With `profile`, exploring also stores its reports.
@@ -40,28 +43,38 @@ def run_all(
         raise ValueError("give either a folder of CSV files or a table of CSV lines")
     stages = Stages(spark, f"{output_dir}/stages")
     if lines_path:
-        csv_dir = f"{output_dir}/csv"
-        stages.run("land", partial(run_land, spark), lines_path, csv_dir)
-    stages.run("explore", partial(_explore, spark, output_dir), csv_dir, profile)
-    n_train, num_trees = stages.run("tune", partial(_tune, spark, output_dir), list(tree_counts))
-    stages.run("predict", partial(_predict, spark, output_dir), transactions_path, requests_path, n_train, num_trees)
+        csv_dir = stages.run("land", partial(_land, spark, output_dir), lines_path, separator)
+    stages.run("explore", partial(_explore, spark, output_dir), csv_dir, profile, separator)
+    n_train, num_trees = stages.run("tune", partial(_tune, spark, output_dir), list(tree_counts), list(features))
+    predict = partial(_predict, spark, output_dir, features)
+    stages.run("predict", predict, transactions_path, requests_path, n_train, num_trees)
     return spark.read.parquet(f"{output_dir}/scored")
 
 
-def _explore(spark: SparkSession, output_dir: str, csv_dir: str, profile: bool) -> None:
-    explored = publish_explored(spark, csv_dir, f"{output_dir}/explored")
+def _land(spark: SparkSession, output_dir: str, lines_path: str, separator: str) -> str:
+    """Land in a folder of this attempt's own, so that no file of an earlier one is read."""
+    csv_dir = f"{output_dir}/csv/{uuid.uuid4().hex}"
+    run_land(spark, lines_path, csv_dir, separator)
+    return csv_dir
+
+
+def _explore(spark: SparkSession, output_dir: str, csv_dir: str, profile: bool, separator: str) -> None:
+    explored = publish_explored(spark, csv_dir, f"{output_dir}/explored", separator)
     if profile:
         profile_explored(explored, output_dir)
 
 
-def _tune(spark: SparkSession, output_dir: str, tree_counts: Sequence[int]) -> tuple[int, int | None]:
-    tuning = run_tuning(spark, f"{output_dir}/explored", output_dir, f"{output_dir}/model", tree_counts)
+def _tune(
+    spark: SparkSession, output_dir: str, tree_counts: Sequence[int], features: Sequence[str]
+) -> tuple[int, int | None]:
+    tuning = run_tuning(spark, f"{output_dir}/explored", output_dir, f"{output_dir}/model", tree_counts, features)
     return tuning.split.size(TRAIN), tuning.num_trees
 
 
 def _predict(
     spark: SparkSession,
     output_dir: str,
+    features: Sequence[str],
     transactions_path: str,
     requests_path: str,
     n_train: int,
@@ -69,7 +82,7 @@ def _predict(
 ) -> None:
     # A model left by an earlier run must not stand in for a search without a winner.
     forest = None if num_trees is None else load_forest(spark, f"{output_dir}/model")
-    transactions = read_parquet(spark, transactions_path, TRANSACTION_SCHEMA).where(all_finite(MODEL_FEATURES))
+    transactions = read_parquet(spark, transactions_path, TRANSACTION_SCHEMA).where(all_finite(features))
     origin = F.lit(n_train).cast("bigint").alias("n_train"), F.lit(num_trees).cast("int").alias("num_trees")
     outputs = {
         "scored": score_forest(transactions, forest).select(KEY, *origin, "probability", "prediction"),

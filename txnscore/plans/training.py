@@ -3,12 +3,13 @@
 If train lacks a class there is no model. The jobs then still publish their tables, with null scores.
 """
 
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
-from txnscore.models.forest import Forest, score_forest
+from txnscore.models.forest import Forest, score_forest, with_class_vectors
 from txnscore.models.forest_training import DEFAULT_TREES, checked_tree_count, fit_forest
 from txnscore.models.logistic import LogisticModel, fit_logistic, loss_table, score_logistic, weight_table
 from txnscore.operators.outcomes import misclassified
@@ -18,7 +19,7 @@ from txnscore.operators.score_columns import corner_counts, evaluate_scores, qua
 from txnscore.operators.splits import SIDES, TEST, TRAIN, Split, split_by_class
 from txnscore.plans.common import JobResult, Reports, publish_reports, read_transactions, split_reports
 from txnscore.plans.features import publish_features
-from txnscore.schema import FRAUD, KEY, LABEL
+from txnscore.schema import FRAUD, KEY, LABEL, MODEL_FEATURES
 from txnscore.sources.scratch import checkpoint
 from txnscore.sources.small import small_table
 from txnscore.sources.tables import overwrite_parquet, replace_table
@@ -26,14 +27,16 @@ from txnscore.sources.tables import overwrite_parquet, replace_table
 SCORED_TABLE = "fraud_scored"
 
 
-def logistic_on_train(split: Split) -> LogisticModel | None:
+def logistic_on_train(split: Split, features: Sequence[str] = MODEL_FEATURES) -> LogisticModel | None:
     """The logistic regression fitted on the train side, if that has both classes."""
-    return fit_logistic(split.part(TRAIN)) if split.has_both_classes(TRAIN) else None
+    return fit_logistic(split.part(TRAIN), features) if split.has_both_classes(TRAIN) else None
 
 
-def forest_on_train(split: Split, num_trees: int = DEFAULT_TREES) -> Forest | None:
+def forest_on_train(split: Split, num_trees: int, features: Sequence[str]) -> Forest | None:
     """The forest fitted on the train side, if that has both classes."""
-    return fit_forest(split.part(TRAIN), num_trees, n_rows=split.size(TRAIN)) if split.has_both_classes(TRAIN) else None
+    if not split.has_both_classes(TRAIN):
+        return None
+    return fit_forest(split.part(TRAIN), num_trees, features=features, n_rows=split.size(TRAIN))
 
 
 def quality_on_test(scored: DataFrame, split: Split) -> DataFrame:
@@ -58,29 +61,32 @@ def evaluate_logistic(split: Split, model: LogisticModel | None, output_dir: str
     return JobResult(scored, publish_reports(spark, output_dir, reports))
 
 
-def run_logistic(spark: SparkSession, transactions_path: str, output_dir: str) -> JobResult:
+def run_logistic(
+    spark: SparkSession, transactions_path: str, output_dir: str, features: Sequence[str] = MODEL_FEATURES
+) -> JobResult:
     """Publish `features`, fit a logistic regression, and publish `scored` with the reports."""
-    transactions = read_transactions(spark, transactions_path)
-    split = split_by_class(usable(transactions))
+    transactions = read_transactions(spark, transactions_path, features)
+    split = split_by_class(usable(transactions, features))
     evaluated, on_input, _ = run_together(
         spark,
         [
-            lambda: evaluate_logistic(split, logistic_on_train(split), output_dir),
-            lambda: publish_reports(spark, output_dir, split_reports(transactions, split, output_dir)),
-            lambda: publish_features(transactions, f"{output_dir}/features"),
+            lambda: evaluate_logistic(split, logistic_on_train(split, features), output_dir),
+            lambda: publish_reports(spark, output_dir, split_reports(transactions, split, output_dir, features)),
+            lambda: publish_features(transactions, f"{output_dir}/features", features),
         ],
     )
     return JobResult(evaluated.table, {**on_input, **evaluated.reports})
 
 
-def publish_scored_table(rows: DataFrame, forest: Forest | None, table: str, path: str) -> DataFrame:
+def publish_scored_table(
+    rows: DataFrame, forest: Forest | None, table: str, path: str, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
     """Replace a catalog table with the rows, their feature vector and the forest's scores.
 
-    `probabilities` is the vector of both classes' probabilities, which Spark ML's evaluators can read.
+    `rawPrediction` and `probabilities` are vectors for both classes, which Spark ML's evaluators can read.
     """
-    probability = F.col("probability")
-    both = F.when(probability.isNotNull(), array_to_vector(F.array(1 - probability, probability)))
-    return replace_table(with_feature_vector(score_forest(rows, forest)).withColumn("probabilities", both), table, path)
+    scored = with_class_vectors(score_forest(rows, forest), forest, "probabilities")
+    return replace_table(with_feature_vector(scored, features), table, path)
 
 
 def run_forest(
@@ -89,22 +95,23 @@ def run_forest(
     output_dir: str,
     num_trees: int = DEFAULT_TREES,
     table: str = SCORED_TABLE,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> JobResult:
     """Fit a forest, replace the catalog table with the scored test rows, and report on them.
 
     The result lists every usable row; test rows carry their scores as read back from the table.
     """
     checked_tree_count(num_trees)
-    transactions = read_transactions(spark, transactions_path)
-    split = split_by_class(usable(transactions))
+    transactions = read_transactions(spark, transactions_path, features)
+    split = split_by_class(usable(transactions, features))
     forest, on_input = run_together(
         spark,
         [
-            lambda: forest_on_train(split, num_trees),
-            lambda: publish_reports(spark, output_dir, split_reports(transactions, split, output_dir)),
+            lambda: forest_on_train(split, num_trees, features),
+            lambda: publish_reports(spark, output_dir, split_reports(transactions, split, output_dir, features)),
         ],
     )
-    scored = publish_scored_table(split.part(TEST), forest, table, f"{output_dir}/scored")
+    scored = publish_scored_table(split.part(TEST), forest, table, f"{output_dir}/scored", features)
     reports: Reports = {
         "quality": lambda: quality_on_test(scored, split),
         "misclassified": lambda: misclassified(scored),
@@ -116,13 +123,17 @@ def run_forest(
 
 
 def run_comparison(
-    spark: SparkSession, transactions_path: str, output_dir: str, num_trees: int = DEFAULT_TREES
+    spark: SparkSession,
+    transactions_path: str,
+    output_dir: str,
+    num_trees: int = DEFAULT_TREES,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> JobResult:
     """Fit both kinds of model on one split, store `scored` with both probabilities, and name the better one."""
     checked_tree_count(num_trees)
-    split = split_by_class(usable(read_transactions(spark, transactions_path)))
-    fitted = run_together(spark, [lambda: logistic_on_train(split), lambda: forest_on_train(split, num_trees)])
-    models = dict(zip(("logistic", "forest"), fitted))
+    split = split_by_class(usable(read_transactions(spark, transactions_path, features), features))
+    fits = [lambda: logistic_on_train(split, features), lambda: forest_on_train(split, num_trees, features)]
+    models = dict(zip(("logistic", "forest"), run_together(spark, fits)))
     probabilities = [
         (model.probability() if model else F.lit(None).cast("double")).alias(f"{kind}_probability")
         for kind, model in models.items()

@@ -1,21 +1,22 @@
-"""Choosing the forest's tree count and storing the winner for serving."""
+"""Choosing the forest's settings and storing the winner for serving."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.concurrency import run_together
 from txnscore.models.forest import Forest, score_forest
 from txnscore.models.forest_store import load_forest, save_forest_model
-from txnscore.models.forest_training import fit_forest_model
-from txnscore.models.tuning import TREE_COUNTS, search_by_holdout
-from txnscore.operators.prepare import usable
+from txnscore.models.forest_training import ForestSettings, fit_forest_model
+from txnscore.models.tuning import AREA_PR, TREE_COUNTS, Grid, search_by_holdout, try_on_holdout
+from txnscore.operators.prepare import concatenate, usable
 from txnscore.operators.splits import TEST, TRAIN, Split, split_by_class
 from txnscore.plans.common import JobResult, publish_reports, read_transactions
 from txnscore.plans.training import quality_on_test
-from txnscore.schema import KEY, LABEL
+from txnscore.schema import KEY, LABEL, MODEL_FEATURES
+from txnscore.sources.small import small_table
 from txnscore.sources.tables import overwrite_parquet
 
 
@@ -33,23 +34,31 @@ class Tuning:
         return None if self.num_trees is None else load_forest(self.search.sparkSession, self.model_path)
 
 
+def store_forest_on_train(split: Split, settings: ForestSettings, features: Sequence[str], model_path: str) -> None:
+    """Fit a forest on all of train and make it the stored model."""
+    model = fit_forest_model(split.part(TRAIN), features=features, n_rows=split.size(TRAIN), **settings._asdict())
+    save_forest_model(model, model_path)
+
+
 def run_tuning(
     spark: SparkSession,
     transactions_path: str,
     output_dir: str,
     model_path: str,
     tree_counts: Sequence[int] = TREE_COUNTS,
+    features: Sequence[str] = MODEL_FEATURES,
+    metric: str = AREA_PR,
 ) -> Tuning:
     """Search on a holdout of train, refit the winner on all of train, and replace the stored model with it.
 
     Test rows take no part. Without a winner the stored model stays as it is.
     """
-    split = split_by_class(usable(read_transactions(spark, transactions_path)))
-    search = search_by_holdout(split.part(TRAIN), tree_counts)
+    split = split_by_class(usable(read_transactions(spark, transactions_path, features), features))
+    search = search_by_holdout(split.part(TRAIN), tree_counts, features, metric=metric)
 
     def store_winner() -> None:
         if search.best is not None:
-            save_forest_model(fit_forest_model(split.part(TRAIN), search.best, n_rows=split.size(TRAIN)), model_path)
+            store_forest_on_train(split, ForestSettings(search.best), features, model_path)
 
     reports, _ = run_together(
         spark, [lambda: publish_reports(spark, output_dir, {"search": lambda: search.results}), store_winner]
@@ -69,3 +78,50 @@ def evaluate_winner(tuning: Tuning, output_dir: str) -> JobResult:
     reports = publish_reports(spark, output_dir, {"quality": lambda: quality_on_test(scored, split)})
     listed = scored.unionByName(split.part(TRAIN).select(*described), allowMissingColumns=True)
     return JobResult(listed, {"search": tuning.search, **reports})
+
+
+def run_grid_search(
+    spark: SparkSession,
+    transactions_path: str,
+    output_dir: str,
+    model_path: str,
+    grid: Sequence[Mapping[str, int]],
+    metric: str = AREA_PR,
+    features: Sequence[str] = MODEL_FEATURES,
+) -> JobResult:
+    """Rate any forest settings on a holdout of train; refit, store and test the first of the best.
+
+    `scored` lists every usable row with the winner's settings. Its `side` is fit, validation, with every point's
+    `candidate_scores`, or test, with the stored winner's `probability`. Without a winner the stored model stays.
+    """
+    grid = Grid.of(grid, metric)
+    split = split_by_class(usable(read_transactions(spark, transactions_path, features), features))
+    trial = try_on_holdout(split.part(TRAIN), grid, features)
+    best, winner = grid.best(trial.areas), None
+    if best:
+        store_forest_on_train(split, best, features, model_path)
+        winner = load_forest(spark, model_path)
+
+    def listed(rows: DataFrame, side: str, **scores: Column) -> DataFrame:
+        return rows.select(
+            KEY,
+            LABEL,
+            F.lit(side).alias("side"),
+            F.lit(scores.get("candidates") if best else None).cast("array<double>").alias("candidate_scores"),
+            *(F.lit(getattr(best, name, None)).cast("int").alias(name) for name in ForestSettings._fields),
+            F.lit(scores.get("probability")).cast("double").alias("probability"),
+        )
+
+    sides = [
+        listed(trial.split.part(TRAIN), "fit"),
+        listed(trial.split.part(TEST), "validation", candidates=F.array(*map(Forest.probability, trial.forests))),
+        listed(score_forest(split.part(TEST), winner), TEST, probability=F.col("probability")),
+    ]
+    scored = overwrite_parquet(concatenate(sides), f"{output_dir}/scored")
+    results = [(*point, area, point is best) for point, area in zip(grid.points, trial.areas)]
+    columns = ", ".join(f"{name} int" for name in ForestSettings._fields) + f", {metric} double, is_best boolean"
+    reports = {
+        "search": lambda: small_table(spark, results, columns),
+        "quality": lambda: quality_on_test(scored, split),
+    }
+    return JobResult(scored, publish_reports(spark, output_dir, reports))

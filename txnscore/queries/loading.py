@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.operators.csv_checks import audit_files
 from txnscore.operators.csv_types import infer_column_types
 from txnscore.operators.prepare import FEATURE_VECTOR, flag_fraud
-from txnscore.plans.explore import run_explore, run_land
+from txnscore.plans.explore import run_explore, run_ingest, run_land
 from txnscore.plans.features import run_features
 from txnscore.plans.quarantine import run_quarantine
 from txnscore.queries import sql_parts as sql
@@ -16,9 +16,9 @@ from txnscore.sources.scratch import scratch_folder
 from txnscore.sources.tables import overwrite_parquet, read_table, table_path
 
 
-def _landed_files(spark: SparkSession, data_dir: str) -> str:
+def _landed_files(spark: SparkSession, data_dir: str, separator: str = ",") -> str:
     folder = scratch_folder(spark, "csv")
-    run_land(spark, table_path(data_dir, "csv_lines"), folder)
+    run_land(spark, table_path(data_dir, "csv_lines"), folder, separator)
     return folder
 
 
@@ -100,6 +100,18 @@ def explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPLORED_RECORDS_SQL = f"SELECT {sql.RECORD}, class_label = 1 AS fraud FROM {sql.CSV_RECORDS}"
 
 
+def keyed_ingest_job(spark: SparkSession, data_dir: str, separator: str = ";") -> DataFrame:
+    """Load files that were delivered with another separator into a table whose ids are the same on any cluster."""
+    return run_ingest(spark, _landed_files(spark, data_dir, separator), scratch_folder(spark, "ingest"), separator)
+
+
+NUMBERED_RECORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY file_name, line_no) AS txn_id, file_name,
+       row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS record_no, {sql.RECORD}
+FROM {sql.CSV_RECORDS}
+"""
+
+
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions, read with their fixed schema."""
     return read_table(spark, data_dir, "card_transactions")

@@ -4,6 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.models import comparison
+from txnscore.models.explanation import explain_alerts
 from txnscore.models.forest import Forest, answer_requests, score_forest
 from txnscore.models.forest_store import forest_named, forests_in
 from txnscore.models.logistic import logistic_model_named, logistic_models_in, score_with_each
@@ -173,3 +174,29 @@ errors AS (
 SELECT num_trees, misclassified, area_roc, area_pr
 FROM errors LEFT JOIN {sql.areas("scores", "num_trees")} USING (num_trees)
 """
+
+
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transaction that the serving forest flags, how much each feature raised or lowered its probability."""
+    return explain_alerts(_transactions(spark, data_dir), _serving_forest(spark, data_dir))
+
+
+ALERT_REASONS_SQL = f"""
+WITH RECURSIVE nodes AS (
+    SELECT *, fraud_weight / (normal_weight + fraud_weight) AS share FROM forest_nodes WHERE model_name = 'serving'
+),
+flagged AS (SELECT txn_id, x, probability FROM {sql.forest_scored(sql.TRANSACTION_VECTORS)} WHERE prediction = 1),
+walk AS (
+    SELECT txn_id, x, root.*, 0 AS position, 0::DOUBLE AS credit FROM flagged JOIN nodes root ON node_no = 0
+    UNION ALL
+    SELECT txn_id, x, child.*, walk.feature_index + 1, child.share - walk.share FROM walk JOIN nodes child
+      ON child.tree_no = walk.tree_no
+     AND child.node_no = if(x[walk.feature_index + 1] <= walk.threshold, walk.left_child, walk.right_child)
+),
+credits AS (SELECT txn_id, position, sum(credit) AS credit FROM walk GROUP BY txn_id, position),
+roots AS (SELECT avg(share) AS baseline, count(*) AS n_trees FROM nodes WHERE node_no = 0)
+SELECT txn_id, name AS feature, x[position] AS feature_value, probability, baseline,
+       coalesce(credit, 0) / n_trees AS contribution,
+       (row_number() OVER (PARTITION BY txn_id ORDER BY round(contribution, 9) DESC, position))::INTEGER AS reason_rank
+FROM flagged CROSS JOIN roots CROSS JOIN {sql.names(MODEL_FEATURES)} LEFT JOIN credits USING (txn_id, position)
+"""

@@ -12,8 +12,11 @@ from txnscore.models.logistic import LogisticModel, fit_logistic, loss_table, we
 from txnscore.operators.prepare import class_sizes, has_both_classes, usable
 from txnscore.operators.splits import split_by_class
 from txnscore.plans import training
+from txnscore.plans.backtest import run_backtest
 from txnscore.plans.common import JobResult
 from txnscore.plans.full_run import run_all
+from txnscore.plans.promotion import run_promotion
+from txnscore.plans.selection import run_selection
 from txnscore.schema import KEY, LABEL, LOGISTIC_MODEL_SCHEMA
 from txnscore.sources.scratch import scratch_folder
 from txnscore.sources.small import small_table
@@ -128,6 +131,26 @@ def logistic_vs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_comparison(spark, transactions, scratch_folder(spark, "comparison")).table
 
 
+def selected_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a forest on the five features that best separate fraud, and return its published scores as lists."""
+    transactions, output_dir = table_path(data_dir, "card_transactions"), scratch_folder(spark, "selection")
+    scored = run_selection(spark, transactions, output_dir, f"{output_dir}/model", pick=5).table
+    lists = {name: F.when(F.col(name).isNotNull(), vector_to_array(name)) for name in ("rawPrediction", "probability")}
+    return scored.withColumns(lists).withColumnRenamed("rawPrediction", "raw_prediction")
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a new forest challenge a copy of the serving one; every usable row with the old, new and live score."""
+    output_dir = scratch_folder(spark, "promotion")
+    read_table(spark, data_dir, "forest_nodes").write.parquet(f"{output_dir}/model")
+    return run_promotion(spark, table_path(data_dir, "card_transactions"), output_dir, f"{output_dir}/model").table
+
+
+def rolling_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic regression refitted every six hours of the second day, each rated on the payments that follow."""
+    return run_backtest(spark, table_path(data_dir, "card_transactions"), scratch_folder(spark, "backtest"))
+
+
 def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore the CSV files, tune a forest on them, answer the requests, and return the scored transactions."""
     transactions, requests = table_path(data_dir, "card_transactions"), table_path(data_dir, "score_requests")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from txnscore.models.forest import node_table
 from txnscore.models.forest_training import DEFAULT_TREES
-from txnscore.models.tuning import TREE_COUNTS, search_by_folds, search_by_holdout
+from txnscore.models.tuning import AREA_ROC, TREE_COUNTS, search_by_folds, search_by_holdout
 from txnscore.operators.experiments import current_metrics, leaderboard
 from txnscore.operators.prepare import usable
 from txnscore.operators.splits import TRAIN, Split, split_by_class
 from txnscore.plans.experiment import METRIC, import_metrics, roc_areas_on_test, run_experiment, run_sweep
-from txnscore.plans.tuning import Tuning, evaluate_winner, run_tuning
+from txnscore.plans.tuning import Tuning, evaluate_winner, run_grid_search, run_tuning
 from txnscore.sources.scratch import scratch_folder
 from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_table, table_path
@@ -56,6 +56,14 @@ def forest_kfold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_by_folds(usable(read_table(spark, data_dir, "card_transactions"))).results
 
 
+def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search tree count and depth by ROC area; every usable row with the candidates' or the winner's scores."""
+    grid = [{"num_trees": num_trees, "max_depth": max_depth} for num_trees in (10, 20) for max_depth in (5, 8)]
+    transactions, output_dir = table_path(data_dir, "card_transactions"), scratch_folder(spark, "grid")
+    result = run_grid_search(spark, transactions, output_dir, f"{output_dir}/model", grid, AREA_ROC)
+    return result.table.drop("max_bins", "min_leaf_rows")
+
+
 def forest_experiment(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """A trial run that leaves the run log alone: the test ROC area of a forest of the given size."""
     (area,) = roc_areas_on_test(_split(spark, data_dir), [num_trees])

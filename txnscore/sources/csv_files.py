@@ -1,16 +1,23 @@
 """Folders of delivered CSV files: landing them, and reading them with the fixed schema."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import hashlib
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from txnscore.functions.text import is_blank, spoil_lax_numbers
+from txnscore.functions.task_files import open_file, put_file
+from txnscore.functions.text import is_blank, spoil_lax_numbers, with_commas
 from txnscore.schema import COMPONENTS, RECORD_SCHEMA
 from txnscore.sources import files
+from txnscore.sources.scratch import workspace
 
 HEADER = ",".join(f'"{name}"' for name in ("Time", *map(str.upper, COMPONENTS), "Amount", "Class"))
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 # Quotes are escaped by doubling them. The column limit only has to outlast a line of runaway commas.
 _DIALECT = {"escape": '"', "maxColumns": str(1 << 20)}
@@ -19,10 +26,12 @@ _DIALECT = {"escape": '"', "maxColumns": str(1 << 20)}
 # it leaves the other lines whole.
 _WHOLE_LINES = {"header": "true", "recursiveFileLookup": "true", "sep": "\r", "quote": "\n"}
 
+_LANDED_PART = r"^(.*)/landed-([0-9a-f]{32})_(-?[0-9]+)\.csv$"
+
 
-def typed_record(line: Column) -> Column:
+def typed_record(line: Column, separator: str = ",") -> Column:
     """A CSV line as a struct of the fixed schema. Missing, empty and unreadable fields are null; extra ones ignored."""
-    return F.from_csv(spoil_lax_numbers(line), RECORD_SCHEMA.simpleString(), _DIALECT)
+    return F.from_csv(spoil_lax_numbers(with_commas(line, separator)), RECORD_SCHEMA.simpleString(), _DIALECT)
 
 
 def with_raw_fields(lines: DataFrame, count: int) -> DataFrame:
@@ -35,68 +44,72 @@ def with_raw_fields(lines: DataFrame, count: int) -> DataFrame:
     return lines.select("*", F.inline(F.array(tokens))).selectExpr(*lines.columns, fields)
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_records(reader: DataFrameReader | DataStreamReader, folder: str, separator: str = ",") -> DataFrame:
     """The `file_name` and the typed columns of every record in the folder's headed CSV files.
 
     Blank lines and each file's first line are skipped; no other line is lost. Pass `spark.read` for the files
     that are there, or `spark.readStream` for those that arrive.
     """
-    lines = read_lines(reader, folder)
-    return lines.select(_file_name().alias("file_name"), F.inline(F.array(typed_record(F.col("line_text")))))
+    record = typed_record(F.col("line_text"), separator)
+    file_name = delivered_name(F.col("_metadata.file_path")).alias("file_name")
+    lines = read_lines(reader, folder, separator).select(file_name, "line_text")
+    return lines.select("file_name", F.inline(F.array(record)))
 
 
-def land_files(lines: DataFrame, folder: str, *, deliveries: int = 1, lines_per_part: int = LINES_PER_PART) -> None:
-    """Replace the folder with the CSV files held in a table of `file_name`, `line_no` and `line_text`.
+def land_files(
+    lines: DataFrame, folder: str, *, separator: str = ",", deliveries: int = 1, lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Fill a new or empty folder with the CSV files held in a table of `file_name`, `line_no` and `line_text`.
 
-    A long file is written as several headed parts, so that no task has to write all of it. Each part lies in
-    `delivery=<d>/part=<file name>@<number>`, and all parts of a file are in the same one of the deliveries.
+    Every comma is written as the separator. A long file is written as several headed parts, so that no task has
+    to write all of it. Parts are named by a digest of the file's name, whatever its length or alphabet, and a
+    hidden file beside them holds the name itself. They lie in 16 folders under one of the `delivery=<d>`.
     """
-    files.check_replaceable(lines.sparkSession, folder, ("delivery=",))
+    spark, text = lines.sparkSession, F.replace(F.col("line_text"), F.lit(","), F.lit(separator))
+    header = _header(separator)
+    if found := files.list_names(spark, folder):
+        raise FileExistsError(f"won't land files in {folder}, which holds {found[0]}")
+    files.make_folder(spark, folder)
+    folder = files.qualified(spark, folder)
+
+    def write_part(key: tuple, part: pa.Table) -> pa.Table:
+        file_name, part_no, is_first = (value.as_py() for value in key)
+        digest = hashlib.sha256(file_name.encode()).hexdigest()[:32]
+        place = f"{folder}/delivery={int(digest, 16) % deliveries}/{digest[0]}"
+        texts = [header] * (not is_first) + part.sort_by("line_no")["line_text"].to_pylist()
+        put_file(f"{place}/_{digest}.name", file_name.encode())
+        put_file(f"{place}/landed-{digest}_{part_no}.csv", "\n".join([*texts, ""]).encode())
+        return part.select(["file_name", "part_no"]).slice(0, 1)
+
+    def write_parts(rows: DataFrame, is_first: Column) -> DataFrame:
+        parts = rows.withColumn("is_first", is_first).groupBy("file_name", "part_no", "is_first")
+        return parts.applyInArrow(write_part, "file_name string, part_no bigint")
+
     # Spark's reader would skip a line of tabs or other control characters; in quotes it stays a record.
-    text = F.col("line_text")
     visible = F.when(text.rlike(r"^[\x00-\x20]++\z"), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     records = lines.where(~is_blank("line_text")).select(
-        "file_name",
-        F.floor(F.col("line_no") / lines_per_part).alias("part_no"),
-        "line_no",
-        visible.alias("line_text"),
-    )
-    added_headers = (
-        records.select("file_name", "part_no")
-        .distinct()
-        .withColumn("first_part", F.min("part_no").over(Window.partitionBy("file_name")))
-        .where(F.col("part_no") > F.col("first_part"))
-        .select("file_name", "part_no", F.lit(None).alias("line_no"), F.lit(HEADER).alias("line_text"))
-    )
-    (
-        records.unionByName(added_headers)
-        .select(
-            F.pmod(F.xxhash64("file_name"), F.lit(deliveries)).alias("delivery"),
-            F.concat_ws("@", _encode_name(F.col("file_name")), "part_no").alias("part"),
-            "line_no",
-            "line_text",
-        )
-        .repartition("part")
-        .sortWithinPartitions("delivery", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("delivery", "part")
-        .text(folder)
+        "file_name", F.floor(F.col("line_no") / lines_per_part).alias("part_no"), "line_no", visible.alias("line_text")
     )
+    # A file's own header nearly always lies in part 0. Where it turns out not to, that one part is written again.
+    firsts = write_parts(records, F.col("part_no") == 0).groupBy("file_name").agg(F.min("part_no").alias("first"))
+    with workspace(spark, "landing") as stage:
+        unusual = stage(firsts.where("first != 0"))
+        if not unusual.isEmpty():
+            again = records.join(unusual, "file_name").where("part_no IN (0, first)")
+            stage(write_parts(again, F.col("part_no") == F.col("first")))
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, separator: str = ",") -> DataFrame:
     """The `line_text` of every record in the folder's headed CSV files. Spark warns of an unexpected header."""
-    lines = reader.schema(f"`{HEADER}` string").options(**_WHOLE_LINES).csv(folder)
-    return lines.withColumnRenamed(HEADER, "line_text")
+    header = _header(separator)
+    lines = reader.schema(f"`{header}` string").options(**_WHOLE_LINES).csv(folder)
+    return lines.withColumnRenamed(header, "line_text")
 
 
 def first_header(spark: SparkSession, folder: str) -> str | None:
     """The first non-blank line of the first file that has one."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    part_no = F.regexp_extract("path", r"/part=[^/]*@(-?\d+)/[^/]*\z", 1).try_cast("bigint")
-    in_order = listing.select(F.struct(_file_name(), part_no, "path").alias("file")).orderBy("file")
+    in_order = listing.select(F.struct(*file_order(F.col("_metadata.file_path")), "path").alias("file")).orderBy("file")
     skipped = 0
     while first := in_order.offset(skipped).head(1):
         literal_path = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in first[0].file.path)
@@ -106,13 +119,30 @@ def first_header(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def _encode_name(name: Column) -> Column:
-    """A file name in characters that no file system or partition path alters: URL-encoded, with ~ for %."""
-    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+def file_order(path: Column) -> tuple[Column, Column]:
+    """For the URI of a file in a folder: the `file_name` that it was delivered under, and its `part_no`."""
+    part_no = F.regexp_extract(path, _LANDED_PART, 3).try_cast("bigint")
+    return delivered_name(path).alias("file_name"), part_no.alias("part_no")
+
+
+def delivered_name(path: Column) -> Column:
+    """The name of the delivered file behind a URI, whether it was landed in parts or not."""
+
+    def name_of(uri: str) -> str:
+        if landed := re.match(_LANDED_PART, uri):
+            with open_file(f"{unquote(landed[1])}/_{landed[2]}.name") as stored:
+                return stored.read().decode()
+        return unquote(uri.rpartition("/")[2])
+
+    @F.arrow_udf("string")
+    def delivered_names(uris: pa.Array) -> pa.Array:
+        distinct = uris.dictionary_encode()
+        return pa.array(map(name_of, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
+
+    return delivered_names(path)
 
 
-def _file_name() -> Column:
-    """The name of the delivered file that a row comes from, whether it was landed in parts or not."""
-    landed = F.regexp_extract("_metadata.file_path", r"/part=([^/]*@)-?\d+/[^/]*\z", 1)
-    plain = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(landed == "", plain).otherwise(F.translate(landed, "~@", "%")))
+def _header(separator: str) -> str:
+    if separator != "," and not re.fullmatch(r'[^\w,."`+\-\r\n]+', separator):
+        raise ValueError(f"{separator!r} can't separate fields: it is empty or could be part of one")
+    return HEADER.replace(",", separator)

@@ -1,10 +1,8 @@
 """What all streams share: a watched folder, a stored table, and saved progress."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from threading import Lock
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +14,6 @@ from txnscore.sources.small import small_table
 from txnscore.sources.tables import read_parquet
 from txnscore.streaming.keyed_table import KeyedTable
 
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class Stream(ABC):
@@ -37,9 +33,8 @@ class Stream(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the saved progress; stop when caught up, or go on at an interval such as '1 minute'."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer().option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger)
-        with _while_starting(self.spark, self._settings()):
-            return writer.start()
+        writer = replace(self, spark=_own_session(self.spark, self._settings()))._writer()
+        return writer.option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -98,9 +93,14 @@ class UpsertingStream(Stream):
     def read(self) -> DataFrame:
         return self.table().read()
 
+    @classmethod
+    def table_in(cls, spark: SparkSession, output_dir: str) -> KeyedTable:
+        """The table that a stream of this kind keeps in a folder."""
+        return KeyedTable(spark, f"{output_dir}/table", StructType.fromDDL(cls.columns), cls.keys)
+
     def table(self) -> KeyedTable:
         """The stored table."""
-        return KeyedTable(self.spark, self._table_path, StructType.fromDDL(self.columns), self.keys)
+        return self.table_in(self.spark, self.output_dir)
 
     def _writer(self) -> DataStreamWriter:
         return self._rows().writeStream.outputMode("update").foreachBatch(self.table().upsert)
@@ -120,15 +120,13 @@ class AggregatingStream(UpsertingStream):
         return {"spark.sql.shuffle.partitions": str(self.state_partitions)}
 
 
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for just the moment in which a starting stream copies them."""
-    with _STARTING:
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
+def _own_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """The caller's session or, if settings have to change, a new one that is otherwise set up alike."""
+    if not changes:
+        return spark
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | changes).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

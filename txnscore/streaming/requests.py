@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,8 +50,9 @@ class CurrentResponses(RequestStream, UpsertingStream):
     )
     keys = ("request_id",)
 
-    def table(self) -> KeyedTable:
-        return replace(super().table(), merge=latest_attempts)
+    @classmethod
+    def table_in(cls, spark: SparkSession, output_dir: str) -> KeyedTable:
+        return replace(super().table_in(spark, output_dir), merge=latest_attempts)
 
     def _rows(self) -> DataFrame:
         return self._arriving(REQUEST_SCHEMA).select(
