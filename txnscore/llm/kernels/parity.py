@@ -39,6 +39,12 @@ class Sets(NamedTuple):
         """One of the sets."""
         return self.hashes[self.bounds[number] : self.bounds[number + 1]]
 
+    def overlap(self, first: int, second: int) -> tuple[int, int]:
+        """The sizes of the intersection and of the union of two of the sets."""
+        both = self.members(first), self.members(second)
+        shared = len(np.intersect1d(*both, assume_unique=True))
+        return shared, sum(map(len, both)) - shared
+
 
 def _run_starts(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     starts = np.ones(len(values) + 1, bool)
@@ -97,21 +103,36 @@ def merge_groups(sets: Sets, groups: np.ndarray, percent: int) -> np.ndarray:
 
     Only sets in different groups are compared, first by their folded sketches and then, nearest first, exactly.
     """
-    groups, sizes, sketches = groups.copy(), np.diff(sets.bounds), folded_sketches(sets)
-    for own in range(1, len(sizes)):
-        others = np.flatnonzero(groups[:own] != groups[own])
-        hamming = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
-        least_difference = np.maximum(hamming, np.abs(sizes[others] - sizes[own]))
-        possible = (100 + percent) * least_difference <= (100 - percent) * (sizes[others] + sizes[own])
-        for other in others[possible][np.argsort(hamming[possible])].tolist():
+    groups, sketches = groups.copy(), folded_sketches(sets)
+    for own in range(1, len(groups)):
+        for other in _possible_partners(sets, sketches, own, np.flatnonzero(groups[:own] != groups[own]), percent):
             if groups[other] != groups[own]:
-                shared = len(np.intersect1d(sets.members(own), sets.members(other), assume_unique=True))
-                if 100 * shared >= percent * (sizes[own] + sizes[other] - shared):
+                shared, united = sets.overlap(own, other)
+                if 100 * shared >= percent * united:
                     kept, dropped = sorted(groups[[own, other]])
                     groups[groups == dropped] = kept
     return groups
 
 
+def all_links(sets: Sets, percent: int) -> Iterator[tuple[int, int, int, int]]:
+    """Every two similar sets, the earlier first, with the sizes of their intersection and union."""
+    sketches = folded_sketches(sets)
+    for own in range(1, len(sketches)):
+        for other in _possible_partners(sets, sketches, own, np.arange(own), percent):
+            shared, united = sets.overlap(own, other)
+            if 100 * shared >= percent * united:
+                yield other, own, shared, united
+
+
+def _possible_partners(sets: Sets, sketches: np.ndarray, own: int, others: np.ndarray, percent: int) -> list[int]:
+    """Those of the others that neither their size nor their Hamming distance rules out, nearest first."""
+    sizes = np.diff(sets.bounds)
+    hamming = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
+    least_difference = np.maximum(hamming, np.abs(sizes[others] - sizes[own]))
+    possible = (100 + percent) * least_difference <= (100 - percent) * (sizes[others] + sizes[own])
+    return others[possible][np.argsort(hamming[possible])].tolist()
+
+
 def folded_sketches(sets: Sets) -> np.ndarray:
     """The sketches XOR-folded to one width of about eight bits per shingle, as rows of 64-bit words."""
     sizes = np.diff(sets.bounds)

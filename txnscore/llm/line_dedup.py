@@ -97,16 +97,16 @@ def _blocks_to_edit(lines: DataFrame, firsts: DataFrame, max_edits: int, stage:
         block = F.substr("line", deletion["head"] + 1, F.col("chars") - deletion["head"] - deletion["tail"])
         return F.struct(_remainder_key(deletion).alias("rest"), block.alias("block"))
 
-    suspects = _sharing_rest(firsts.select("place", F.explode("halves").alias("rest")), stage)
+    suspects = _sharing(firsts.select("place", F.explode("halves").alias("rest")), "rest", stage)
     texts = with_columns_once(lines.join(suspects, "place", "left_semi"), chars=F.length("line"))
     blocks = stage(texts.select("place", F.inline(F.transform(_deletions(F.sqrt), cut))))
     release_shuffles(lines.sparkSession)
-    return _sharing_rest(blocks, stage)
+    return _sharing(blocks, "rest", stage)
 
 
-def _sharing_rest(rows: DataFrame, stage: Stage) -> DataFrame:
-    """The rows whose `rest` isn't unique. The counts are staged so that adaptive execution can split a hot key."""
-    return rows.join(stage(rows.groupBy("rest").count().where("count > 1")), "rest", "left_semi")
+def _sharing(rows: DataFrame, key: str, stage: Stage) -> DataFrame:
+    """The rows whose key isn't unique. The counts are staged so that adaptive execution can split a hot key."""
+    return rows.join(stage(rows.groupBy(key).count().where("count > 1")), key, "left_semi")
 
 
 def _variants(blocks: DataFrame, max_edits: int) -> DataFrame:
@@ -114,16 +114,23 @@ def _variants(blocks: DataFrame, max_edits: int) -> DataFrame:
 
     A substitution is a blanked character, written as a line feed, which no line holds. Edits go left to right.
     """
-    edit = """inline(array_append(
-        flatten(transform(filter(sequence(0, length(variant)), at -> at >= next), at -> array(
-            named_struct('variant', overlay(variant, '', at, 1), 'next', at, 'edits', edits + 1, 'deleted', deleted + 1),
-            named_struct('variant', overlay(variant, '\\n', at, 1), 'next', at + 1, 'edits', edits + 1, 'deleted', deleted)
-        ))),
-        named_struct('variant', variant, 'next', length(variant) + 1, 'edits', edits, 'deleted', deleted)
-    ))"""
-    variants = blocks.selectExpr("place", "rest", "block", "block AS variant", "1 AS next", "0 AS edits", "0 AS deleted")
+    text, first_open, edits, deleted = map(F.col, ("variant", "first_open", "edits", "deleted"))
+
+    def variant(*values: Column) -> Column:
+        return F.struct(*values).cast("struct<variant string, first_open int, edits int, deleted int>")
+
+    def edited_at(position: Column) -> Column:
+        return F.array(
+            variant(F.overlay(text, F.lit(""), position, 1), position, edits + 1, deleted + 1),
+            variant(F.overlay(text, F.lit("\n"), position, 1), position + 1, edits + 1, deleted),
+        )
+
+    positions = F.filter(F.sequence(F.lit(0), F.length(text)), lambda position: position >= first_open)
+    finished = variant(text, F.length(text) + 1, edits, deleted)
+    successors = F.inline(F.array_append(F.flatten(F.transform(positions, edited_at)), finished))
+    variants = blocks.selectExpr("*", "block AS variant", "1 AS first_open", "0 AS edits", "0 AS deleted")
     for _ in range(max_edits):
-        variants = variants.selectExpr("place", "rest", "block", edit)
+        variants = variants.select("place", "rest", "block", successors)
     return variants.select(F.xxhash64("rest", "variant").alias("key"), "place", "rest", "block", "edits", "deleted")
 
 
@@ -133,11 +140,9 @@ def _near_earlier(blocks: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
     Two lines with a common variant are apart by one's edits plus the other's deletions. So for each number of
     deletions that may still be spent, a key keeps its earliest line that needs no more.
     """
-    variants = _variants(stage(blocks), max_edits)
+    shared = stage(_sharing(_variants(stage(blocks), max_edits), "key", stage))
     line = F.struct("place", "rest", "block")
     earliest = F.array(*(F.min(F.when(F.col("deleted") <= spare, line)) for spare in range(max_edits + 1)))
-    shared = variants.join(stage(variants.groupBy("key").count().where("count > 1")), "key", "left_semi")
-    shared = stage(shared)
     matched = shared.join(stage(shared.groupBy("key").agg(earliest.alias("earliest"))), "key")
     other = F.col("earliest")[max_edits - F.col("edits")]
     within = (other["rest"] == F.col("rest")) & (F.levenshtein("block", other["block"], max_edits) >= 0)
@@ -148,7 +153,8 @@ def _rewritten(docs: DataFrame, per_row: DataFrame) -> DataFrame:
     found, lines, kept = spare_name(), spare_name(), spare_name()
     rows = with_columns_once(attach(docs, per_row, found), **{lines: F.split(whole_text(), "\n")})
     blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
-    rows = with_columns_once(rows, **{kept: F.sort_array(F.concat(F.coalesce(F.col(found)["kept"], F.array()), blanks))})
+    staying = F.concat(F.coalesce(F.col(found)["kept"], F.array()), blanks)
+    rows = with_columns_once(rows, **{kept: F.sort_array(staying)})
     n_similar, has_text = F.coalesce(F.col(found)["n_similar"], F.lit(0)), F.col("text").isNotNull()
     results = {
         "text": F.when(has_text, F.array_join(F.transform(kept, lambda number: F.col(lines)[number]), "\n")),

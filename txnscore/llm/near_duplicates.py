@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from txnscore.llm.components import connected_components
 from txnscore.llm.corpus import doc_id_of, identified, identity, spare_name, whole_text, with_identity
-from txnscore.llm.kernels.parity import LEAST_PERCENT, Sets, block_keys, blocks_needed, merge_groups
+from txnscore.llm.kernels.parity import LEAST_PERCENT, Sets, all_links, block_keys, blocks_needed, merge_groups
 from txnscore.llm.kernels.text import Texts, matrix_column, sliced, slices
 from txnscore.sources.scratch import Stage, release_shuffles, staged, workspace
 
@@ -44,8 +44,6 @@ def group_near_duplicates(
     whole. Repeated rows get the same result, and a null id counts as the largest. Columns of the same names are
     replaced, and an empty table stays empty.
     """
-    if not LEAST_PERCENT <= percent <= 100 or min(shingle_words, tile_texts) < 1:
-        raise ValueError(f"the similarity must be {LEAST_PERCENT} to 100 per cent, and sizes must be positive")
     with workspace(docs.sparkSession, "near-duplicates") as stage:
         per_text = staged(_SelfJoin(percent, shingle_words, tile_texts, stage).groups(docs), "text-groups")
 
@@ -67,6 +65,16 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     return keyed.join(firsts.select(keys), keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 
+def similar_pairs(docs: DataFrame, *, percent: int = 75, shingle_words: int = 5, tile_texts: int = 64) -> DataFrame:
+    """Every link between two different texts: `doc_id` and `other_id`, their least ids, `n_shared` and `n_united`.
+
+    Texts and odd rows are read as by `group_near_duplicates`, which is far cheaper where only the groups matter:
+    a family of near copies has links in proportion to the square of its size.
+    """
+    with workspace(docs.sparkSession, "similar-pairs") as stage:
+        return staged(_SelfJoin(percent, shingle_words, tile_texts, stage).pairs(docs), "similar-pairs")
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -80,13 +88,33 @@ class _SelfJoin:
     tile_texts: int
     stage: Stage
 
+    def __post_init__(self):
+        if not LEAST_PERCENT <= self.percent <= 100 or min(self.shingle_words, self.tile_texts) < 1:
+            raise ValueError(f"the similarity must be {LEAST_PERCENT} to 100 per cent, and sizes must be positive")
+
+    def pairs(self, docs: DataFrame) -> DataFrame:
+        """All links, from holding every tile of a hub against every other."""
+        percent, shingle_words = self.percent, self.shingle_words
+        names = ["doc", "other", "node", "other_node", "n_shared", "n_united"]
+
+        def link(cell: pa.Table) -> pa.Table:
+            cell = cell.sort_by([("doc", "ascending"), ("node", "ascending")])
+            links = list(all_links(Sets.of(Texts.of(cell["text"].combine_chunks()), shingle_words), percent))
+            first, second, *sizes = np.array(links, np.int64).reshape(-1, 4).T
+            ends = [cell[name].take(own) for name in ("doc", "node") for own in (first, second)]
+            return pa.table(ends + sizes, names)
+
+        members = self._hub_members(self._suspects(self._distinct_texts(docs)))
+        tiled = members.join(self.stage(self._tile_counts(members)), "hub")
+        placed = tiled.select("hub", F.inline(_meetings(_tile("tiles"), F.col("tiles"))), "doc", "node", "text")
+        links = placed.groupBy("hub", "row", "column").applyInArrow(link, ", ".join(f"{name} long" for name in names))
+        ids = doc_id_of("doc").alias("doc_id"), doc_id_of("other").alias("other_id")
+        return links.distinct().select(*ids, "n_shared", "n_united")
+
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per distinct text: `digest`, `n_shingles`, its group's `first_doc`, and whether it is that one's text."""
         texts = self._distinct_texts(docs)
-        release_shuffles(docs.sparkSession)
-        suspects = self._suspects(texts)
-        release_shuffles(docs.sparkSession)
-        roots = self._roots(self._hub_members(suspects))
+        roots = self._roots(self._hub_members(self._suspects(texts)))
 
         grouped = _in_groups(texts.select("node", "doc", "digest", "n_shingles"), roots)
         firsts = self.stage(grouped.groupBy("group").agg(F.min(F.struct("doc", "digest")).alias("first")))
@@ -113,12 +141,14 @@ class _SelfJoin:
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):
                 for step, owners, keys, needed in block_keys(Sets.of(Texts.of(batch["text"]), shingle_words), percent):
-                    yield pa.record_batch({"key": keys, "slot": 2 * batch[0].to_numpy()[owners] + step, "needed": needed})
+                    slots = 2 * batch["node"].to_numpy()[owners] + step
+                    yield pa.record_batch({"key": keys, "slot": slots, "needed": needed})
 
         return texts.select("node", "text").mapInArrow(cut, "key long, slot long, needed long")
 
     def _suspects(self, texts: DataFrame) -> DataFrame:
         """The texts that, in some band, have fewer blocks of their own than would rule out a partner."""
+        release_shuffles(texts.sparkSession)
         counted = self._blocks(texts).groupBy("key").agg(F.count("*").alias("count"), F.min("slot").alias("slot"))
         unique = counted.where("count = 1").groupBy("slot").agg(F.count("*").alias("unique"))
         slots = texts.selectExpr("node", "posexplode(needed) AS (step, needed)").withColumn(
@@ -126,7 +156,7 @@ class _SelfJoin:
         )
         nodes = self.stage(slots.join(unique, "slot", "left").where("coalesce(unique, 0) < needed").select("node"))
         release_shuffles(texts.sparkSession)
-        return self.stage(texts.select("node", "n_shingles", "text").join(nodes, "node", "left_semi"))
+        return self.stage(texts.select("node", "doc", "n_shingles", "text").join(nodes, "node", "left_semi"))
 
     def _hub_members(self, suspects: DataFrame) -> DataFrame:
         """The suspects, once for each `hub` that one of their rarest blocks belongs to.
@@ -134,6 +164,7 @@ class _SelfJoin:
         A block belongs to the least node that has it, or rather to the least node which that one meets in turn.
         That gathers a family of near copies in a few hubs, instead of one for each edit that some of them share.
         """
+        release_shuffles(suspects.sparkSession)
         blocks = self._blocks(suspects)
         counted = blocks.groupBy("key").agg(F.count("*").alias("count"), F.expr("min(slot) div 2 AS pivot"))
         rarity = F.row_number().over(Window.partitionBy("slot").orderBy(F.asc_nulls_first("count"), "key"))
@@ -147,9 +178,7 @@ class _SelfJoin:
 
     def _roots(self, members: DataFrame) -> DataFrame:
         """The `connected_components` of all links within hubs."""
-        totals = F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")
-        sizes = members.groupBy("hub").agg(*totals).select("hub", self._tile_count("texts", "shingles").alias("tiles"))
-        crowded = self.stage(sizes.where("tiles > 1"))
+        crowded = self.stage(self._tile_counts(members).where("tiles > 1"))
 
         # Two independent tilings tie the tiles of a crowded hub together.
         tilings = F.array(*(_cell(F.lit(tiling), _tile("tiles", tiling)) for tiling in (0, 1)))
@@ -161,7 +190,7 @@ class _SelfJoin:
 
         crowd = self.stage(_in_groups(members.join(crowded, "hub", "left_semi"), roots))
         largest = F.max(F.struct("texts", "shingles", "group")).alias("main")
-        per_group = crowd.groupBy("hub", "group").agg(*totals)
+        per_group = crowd.groupBy("hub", "group").agg(*_totals())
         per_hub = per_group.groupBy("hub").agg(largest, *(F.sum(name).alias(name) for name in ("texts", "shingles")))
         grids = per_hub.where("texts > main.texts").select(
             "hub",
@@ -171,12 +200,15 @@ class _SelfJoin:
         )
         strays, in_main = F.col("stray_tiles"), F.col("group") == F.col("main")
         own = F.when(in_main, strays + _tile("main_tiles")).otherwise(_tile("stray_tiles"))
-        partners = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + F.col("main_tiles")) - 1)
-        cells = F.transform(partners, lambda other: _cell(F.least(own, other), F.greatest(own, other)))
+        cells = _meetings(own, F.when(in_main, strays).otherwise(strays + F.col("main_tiles")))
         return connected_components(roots.union(self._links(crowd.join(self.stage(grids), "hub"), cells)), self.stage)
 
+    def _tile_counts(self, members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("hub").agg(*_totals())
+        return sizes.select("hub", self._tile_count("texts", "shingles").alias("tiles"))
+
     def _tile_count(self, texts: str, shingles: str) -> Column:
-        """Tiles grow with the root of their hub, up to a bound, so that neither their number nor their size runs away."""
+        """Tiles grow with the square root of their hub, up to a bound, which keeps both their number and size low."""
         size = f"least(greatest({self.tile_texts}, 2 * sqrt({texts})), {_MAX_TILE_TEXTS})"
         return F.expr(f"least({texts}, ceil(greatest(({texts}) / {size}, ({shingles}) / {_MAX_TILE_SHINGLES})))")
 
@@ -199,6 +231,16 @@ def _in_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("group", F.coalesce("parent", "node")).drop("parent")
 
 
+def _totals() -> tuple[Column, Column]:
+    return F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")
+
+
+def _meetings(tile: Column, n_partners: Column) -> Column:
+    """The cells in which a tile meets each of the first so many tiles."""
+    partners = F.sequence(F.lit(0), n_partners - 1)
+    return F.transform(partners, lambda other: _cell(F.least(tile, other), F.greatest(tile, other)))
+
+
 def _tile(count: str, tiling: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(tiling)), count)
 

@@ -20,7 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from txnscore.llm.corpus import IDENTITY, attach, doc_id_of, identified, spare_name, whole_text
@@ -69,19 +69,32 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, *, max_fragments: int = MAX_FRAGMENTS_PER_ANCHOR
 ) -> DataFrame:
-    """Every occurrence of every maximal repeat: `repeat_id`, a digest of its bytes, `doc_id`, `start` and `length`.
+    """Repeated strings with all of their occurrences, one per row: `repeat_id`, `doc_id`, `start` and `length`.
 
-    Repeats are maximal within their fragments, so a long one comes as a chain of overlapping groups. The
-    occurrences cover exactly the bytes that `remove_repeats` cuts, and odd rows are treated as there.
+    The maximal repeats of neighbouring fragments are joined where they have the same occurrences, so a copied
+    passage or document is one group. Where a part of it also occurs elsewhere, that part is a group of its own
+    and the passage is listed up to it and from it on. The occurrences cover exactly the bytes that
+    `remove_repeats` cuts, and odd rows are treated as there.
     """
     with workspace(docs.sparkSession, "repeats") as stage:
         fragments = _suspect_fragments(docs, min_length, max_fragments, stage)
         columns = "anchor long, digest long, repeat_id string, low long, length long"
         listed = stage(_by_anchor(fragments).mapInArrow(partial(_listed_occurrences, min_length), columns))
-        occurrences = fragments.join(listed, _FRAGMENT).select(
-            "repeat_id", doc_id_of("doc").alias("doc_id"), F.expr("start + low AS start"), "length"
-        )
-        return staged(occurrences, "repeat-groups")
+        pieces = fragments.join(listed, _FRAGMENT).selectExpr("repeat_id", *IDENTITY, "start + low AS start", "length")
+        whole = _joined_up(stage(pieces), stage)
+        return staged(whole.select("repeat_id", doc_id_of("doc").alias("doc_id"), "start", "length"), "repeat-groups")
+
+
+def _joined_up(occurrences: DataFrame, stage: Stage) -> DataFrame:
+    """Extend each repeat by those that overlap it and occur wherever it does, shifted alike, and drop these."""
+    origin = F.min(F.struct(*IDENTITY, "start"))["start"].alias("origin")
+    placed = occurrences.join(stage(occurrences.groupBy("repeat_id").agg(origin)), "repeat_id")
+    shape = F.sum(F.xxhash64(*IDENTITY, F.col("start") - F.col("origin")).cast("decimal(20, 0)")).alias("shape")
+    per_repeat = placed.groupBy("repeat_id", F.expr("origin AS start"), F.expr("origin + length AS end")).agg(shape)
+    chains = _in_runs(per_repeat, ["shape"]).agg(
+        F.min_by("repeat_id", "start").alias("repeat_id"), (F.max("end") - F.min("start")).alias("length")
+    )
+    return occurrences.drop("length").join(stage(chains), "repeat_id")
 
 
 def _suspect_fragments(docs: DataFrame, min_length: int, max_fragments: int, stage: Stage) -> DataFrame:
@@ -144,16 +157,16 @@ def _by_anchor(fragments: DataFrame) -> DataFrame:
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Per row of the input, its `spans` in order, those that touch or overlap joined."""
-    in_order = Window.partitionBy(*IDENTITY).orderBy("start", "end")
+    runs = _in_runs(spans, IDENTITY).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def _in_runs(spans: DataFrame, by: list[str]) -> GroupedData:
+    """Group the spans that touch or overlap. All spans with one value of `by` must lie in one text."""
+    in_order = Window.partitionBy(*by).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.col("start") > reached)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*IDENTITY, "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*IDENTITY)
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    )
+    opening = spans.withColumn("opens", F.col("start") > reached)
+    return opening.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*by, "run")
 
 
 def _fragment_windows(min_length: int, gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,16 +18,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.functions.task_files import locate, open_file
 from txnscore.llm.corpus import decodable
 from txnscore.llm.kernels.text import bounds_of
 from txnscore.llm.kernels.tokens import Vocabulary, encoded_documents, ids_column
@@ -127,7 +126,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     shard = TaskContext.get().partitionId()
     name = f"part-{shard:06d}-{uuid.uuid4().hex}.arrows"
     entry = {"shard": shard, "file": name, "tokens": 0, "sequences": 0, "batch_offsets": []}
-    file_system, path = _locate(f"{folder}/{name}")
+    file_system, path = locate(f"{folder}/{name}")
     with file_system.open_output_stream(path) as sink, pa.ipc.new_stream(sink, first.schema) as writer:
         for batch in chain([first], batches):
             writer.write_batch(batch)
@@ -152,7 +151,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def _read_files(folder: str, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in entries):
         position = entry["first_token"]
-        with _open(f"{folder}/{entry['file']}") as source:
+        with open_file(f"{folder}/{entry['file']}") as source:
             for doc_ids, ids, bounds in _whole_documents(pa.ipc.open_stream(source)):
                 columns = [doc_ids, position + bounds[:-1], np.diff(bounds), ids_column(ids, bounds)]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
@@ -177,7 +176,7 @@ class Sequences:
     """Random access to the sequences of a folder, without Spark. Local files are mapped and never copied."""
 
     def __init__(self, folder: str):
-        file_system, path = _locate(f"{folder}/{MANIFEST}")
+        file_system, path = locate(f"{folder}/{MANIFEST}")
         self._folder = folder
         self._manifest = pq.read_table(path, filesystem=file_system).sort_by("first_sequence")
         self._bounds = bounds_of(self._manifest["n_sequences"].to_numpy())
@@ -191,19 +190,7 @@ class Sequences:
             raise IndexError(f"there is no sequence {number}")
         (entry,) = self._manifest.slice(np.searchsorted(self._bounds, number, "right") - 1, 1).to_pylist()
         batch_no, row = divmod(number - entry["first_sequence"], entry["batch_sequences"])
-        with _open(f"{self._folder}/{entry['file']}") as source:
+        with open_file(f"{self._folder}/{entry['file']}") as source:
             schema = pa.ipc.read_schema(source)
             source.seek(entry["batch_offsets"][batch_no])
             return pa.ipc.read_record_batch(pa.ipc.read_message(source), schema).slice(row, 1)
-
-
-def _locate(location: str) -> tuple[pafs.FileSystem, str]:
-    """PyArrow's file system and path for a location as Hadoop writes it."""
-    if location.startswith("file:") or "://" not in location:
-        return pafs.LocalFileSystem(use_mmap=True), str(Path(location.removeprefix("file:")).absolute())
-    return pafs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
-def _open(location: str) -> pa.NativeFile:
-    file_system, path = _locate(location)
-    return file_system.open_input_file(path)
