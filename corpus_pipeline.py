@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and the data folder
 `benchmark`. All but the last return the columns that they were given, whatever these are called or hold.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = stage(step(spark, docs, sf_dir))
             release_shuffles(spark)
         return staged(last(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline, and write one row per packed sequence to a new folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    packing.assemble(run(spark, options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
