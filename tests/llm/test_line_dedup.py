@@ -52,8 +52,8 @@ def test_edited_lines_go_exactly_as_by_brute_force(spark, max_edits, longest):
 
 
 def test_odd_rows(spark):
-    long_line, short_line = prose(-2, 30_000), prose(903, 60)
-    rows = [*odd_rows(), (7, f"{long_line[:99_999]}#{long_line[99_999:]}\nend\n\nend"), (8, short_line)]
+    long_line, short_line = prose(-2, 200_000), prose(903, 60)
+    rows = [*odd_rows(200_000), (7, f"{long_line[:99_999]}#{long_line[99_999:]}\nend\n\nend"), (8, short_line)]
     results = dedup_lines(with_clashing_columns(documents(spark, rows), "n_lines", "kept")).collect()
 
     assert_passed_through(results, rows)

@@ -8,8 +8,6 @@ For one edit, deletion goes from coarse to fine, which loses no match: first hal
 of it, and characters only within a block whose deletion left the line equal to another.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from txnscore.llm.corpus import IDENTITY, attach, identified, spare_name, whole_
 from txnscore.operators.reshape import with_columns_once
 from txnscore.sources.scratch import Stage, release_shuffles, staged, workspace
 
-# Blocks are laid out for a length rounded down to this step, so that lines one character apart agree on them.
+# Halves and blocks are laid out for a length that is rounded down to this step.
 _LENGTH_STEP = 8
 
 
@@ -57,7 +55,12 @@ def _is_blank(line: Column) -> Column:
 
 def _first_occurrences(lines: DataFrame) -> DataFrame:
     """Per distinct line its earliest `place`, its length in `chars`, and the keys of its `halves`."""
-    halves = F.transform(_deletions(lambda length: length / 2), _remainder_key).alias("halves")
+
+    def half_keys(length: Column) -> Column:
+        half = (length / 2).cast("int")
+        return F.array(F.xxhash64(length, F.left("line", half)), F.xxhash64(-length, F.right("line", half)))
+
+    halves = F.flatten(F.transform(_nominal_lengths(), half_keys)).alias("halves")
     keyed = with_columns_once(lines, chars=F.length("line")).select(
         F.xxhash64("line").alias("digest"),
         F.xxhash64(F.lit(1), "line").alias("second_digest"),
@@ -66,26 +69,35 @@ def _first_occurrences(lines: DataFrame) -> DataFrame:
     return keyed.groupBy("digest", "second_digest").agg(F.min("occurrence").alias("first")).select("first.*")
 
 
-def _deletions(block_size: Callable[[Column], Column]) -> Column:
-    """The ways to delete a block of a line, each as the `head` and `tail` characters that remain.
+def _nominal_lengths() -> Column:
+    """One or two lengths, none above a line's `chars`, of which lines one character apart have one in common."""
+    return F.array_distinct(F.array(*(own - own % _LENGTH_STEP for own in (F.col("chars"), F.col("chars") - 1))))
+
 
-    If two lines are one edit apart, some deletion that both have takes the edit out of both.
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each way to delete a `block` of about the square root of a line's length, with the key of the `rest`.
+
+    What precedes a block is counted from the line's start, and what follows it from the end. So if two lines are
+    one edit apart, some deletion leaves both with the same rest. Keys are built from hashes of blocks, which keeps
+    the work linear in the length.
     """
+    sized = with_columns_once(lines, chars=F.length("line")).withColumn("length", F.explode(_nominal_lengths()))
+    length, size = F.col("length"), F.greatest(F.ceil(F.sqrt("length")), F.lit(_LENGTH_STEP)).cast("int")
 
-    def of_length(length: Column) -> Column:
-        size = F.greatest(F.ceil(block_size(length)), F.lit(1)).cast("int")
-        heads = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), size)
-        return F.transform(
-            heads, lambda head: F.struct(head.alias("head"), F.greatest(length - head - size, F.lit(0)).alias("tail"))
-        )
+    def cut(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.format_string("(?s).{1,%d}|^", size), 0)
 
-    lengths = (own - own % _LENGTH_STEP for own in (F.col("chars"), F.col("chars") - 1))
-    return F.flatten(F.transform(F.array_distinct(F.array(*lengths)), of_length))
+    def hashed(blocks: Column) -> Column:
+        return F.transform(blocks, lambda block: F.xxhash64(block))
 
+    def deletion(_: Column, number: Column) -> Column:
+        before, after = F.slice("from_start", 1, number), F.slice("from_end", number + 2, F.size("from_end"))
+        block = F.left(F.array_join(F.slice("blocks", number + 1, 2), ""), size + F.col("chars") - length)
+        return F.struct(F.xxhash64(length, number, before, after).alias("rest"), block.alias("block"))
 
-def _remainder_key(deletion: Column) -> Column:
-    head, tail = deletion["head"], deletion["tail"]
-    return F.xxhash64(head, tail, F.left("line", head), F.substr("line", F.col("chars") - tail + 1, tail))
+    blocks, last_blocks = cut(F.col("line")), cut(F.right("line", length))
+    laid_out = with_columns_once(sized, blocks=blocks, from_start=hashed(blocks), from_end=hashed(last_blocks))
+    return laid_out.select("place", F.inline(F.transform("from_end", deletion)))
 
 
 def _blocks_to_edit(lines: DataFrame, firsts: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
@@ -93,13 +105,8 @@ def _blocks_to_edit(lines: DataFrame, firsts: DataFrame, max_edits: int, stage:
     if max_edits > 1:
         return lines.join(firsts, "place", "left_semi").selectExpr("place", "0L AS rest", "line AS block")
 
-    def cut(deletion: Column) -> Column:
-        block = F.substr("line", deletion["head"] + 1, F.col("chars") - deletion["head"] - deletion["tail"])
-        return F.struct(_remainder_key(deletion).alias("rest"), block.alias("block"))
-
     suspects = _sharing(firsts.select("place", F.explode("halves").alias("rest")), "rest", stage)
-    texts = with_columns_once(lines.join(suspects, "place", "left_semi"), chars=F.length("line"))
-    blocks = stage(texts.select("place", F.inline(F.transform(_deletions(F.sqrt), cut))))
+    blocks = stage(_blocks(lines.join(suspects, "place", "left_semi")))
     release_shuffles(lines.sparkSession)
     return _sharing(blocks, "rest", stage)
 
