@@ -35,7 +35,7 @@ def brute_force(texts: list[str | None], length: int) -> dict[str | None, tuple[
 def test_odd_rows_lose_exactly_their_repeated_bytes(spark, max_fragments):
     rng, passage = random.Random(3), prose(50, 30)
     texts = [f"{prose(number, 4)} {passage[rng.randrange(60) : -rng.randrange(1, 60)]}" for number in range(30)]
-    texts += ["x" * 40, "y" * 41, "abc" * 200, "q" * 25, "q" * 25, "é" + "z1" * 20, "©" + "z1" * 20]
+    texts += ["x" * 40, "y" * 41, "abc" * 3000, "q" * 25, "q" * 25, "é" + "z1" * 20, "©" + "z1" * 20]
     texts += [prose(-2, 8000)[32_700:32_800]]
     rows = [*enumerate(texts), *odd_rows(8000)]
     docs = with_clashing_columns(documents(spark, rows), "kept", "removed_spans", "spans")

@@ -34,6 +34,7 @@ MAX_FRAGMENTS_PER_ANCHOR = 500
 # A distinct fragment is known by its anchor and a hash of its bytes.
 _FRAGMENT = ["anchor", "digest"]
 _GRAM_SHARES = (0.25, 0.9, 1.0)
+_FRAGMENTS_PER_BATCH = 2048
 _SUFFIX_ARRAY_BYTES = 1 << 15
 _FAR = (1 << 31) - 1
 
@@ -60,8 +61,7 @@ def remove_repeats(
 
     found = spare_name()
     removed = F.coalesce(F.col(found)["spans"], F.array())
-    data = whole_text().cast("binary")
-    pieces = F.transform(_gaps(removed), lambda gap: _bytes_at(data, gap["start"], gap["end"]).cast("string"))
+    pieces = _excerpts(whole_text().cast("binary"), _gaps(removed))["text"].cast("array<string>")
     columns = {"removed_spans": removed, "kept": F.array_join(pieces, "").cast("binary")}
     return attach(docs, runs, found).withColumns(columns).drop(found)
 
@@ -133,10 +133,9 @@ def _suspect_regions(docs: DataFrame, min_length: int, gram: int, stage: Stage)
     suspect = stage(per_row.select(*IDENTITY, _gaps(F.col("cleared")).alias("windows")))
 
     everything = F.expr(f"array(struct(0L AS start, {_FAR}L AS end))")
-    windows = texts.join(suspect, IDENTITY, "left").select("*", F.inline(F.coalesce("windows", everything)))
-    region = _bytes_at(F.col("text"), F.col("start"), F.least(F.col("end") + (min_length - 1), F.lit(_FAR)))
-    within = windows.where(F.col("start") + min_length <= F.length("text"))
-    return within.select(*IDENTITY, "start", region.alias("text"))
+    regions = _excerpts(F.col("text"), F.coalesce("windows", everything), beyond=min_length - 1)
+    cut_out = texts.join(suspect, IDENTITY, "left").select(*IDENTITY, F.inline(regions))
+    return cut_out.where(F.length("text") >= min_length)
 
 
 def _gaps(spans: Column) -> Column:
@@ -146,8 +145,16 @@ def _gaps(spans: Column) -> Column:
     return F.filter(gaps, lambda gap: gap["start"] < gap["end"])
 
 
-def _bytes_at(data: Column, start: Column, end: Column) -> Column:
-    return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+def _excerpts(data: Column, spans: Column, beyond: int = 0) -> Column:
+    """The `start` and `text` of each span of the bytes, continued for so many bytes beyond its end."""
+
+    def excerpt(own: Column, span: Column) -> Column:
+        length = F.least(span["end"] - span["start"] + beyond, F.length(own)).cast("int")
+        text = F.substring(own, (span["start"] + 1).cast("int"), length)
+        return F.struct(span["start"].alias("start"), text.alias("text"))
+
+    # As a lambda's argument the bytes are read once. As a column they would be copied for every span.
+    return F.transform(F.array(data), lambda own: F.transform(spans, lambda span: excerpt(own, span)))[0]
 
 
 def _by_anchor(fragments: DataFrame) -> DataFrame:
@@ -177,14 +184,17 @@ def _fragment_windows(min_length: int, gram: int, batches: Iterable[pa.RecordBat
 
 
 def _fragment_texts(min_length: int, gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, 1 << 17):
+    for batch in sliced(batches):
         regions = Texts.of(batch["text"])
-        anchors, owners, starts, n_windows = cut_fragments(regions, min_length, gram)
-        sizes = n_windows + min_length - 1
-        texts = Texts(regions.data[ranges(regions.bounds[owners] + starts, sizes)], bounds_of(sizes))
-        identity = {name: batch[name].take(owners) for name in IDENTITY}
-        starts = batch["start"].to_numpy()[owners] + starts
-        yield pa.record_batch({"anchor": anchors, **identity, "start": starts, "text": texts.to_arrow()})
+        fragments = cut_fragments(regions, min_length, gram)
+        # A periodic text has a fragment for every period, far more bytes in all than the text itself.
+        for low in range(0, len(fragments.anchors), _FRAGMENTS_PER_BATCH):
+            anchors, owners, starts, n_windows = (own[low : low + _FRAGMENTS_PER_BATCH] for own in fragments)
+            sizes = n_windows + min_length - 1
+            texts = Texts(regions.data[ranges(regions.bounds[owners] + starts, sizes)], bounds_of(sizes))
+            identity = {name: batch[name].take(owners) for name in IDENTITY}
+            starts = batch["start"].to_numpy()[owners] + starts
+            yield pa.record_batch({"anchor": anchors, **identity, "start": starts, "text": texts.to_arrow()})
 
 
 def _scanned(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[tuple[pa.RecordBatch, Occurrences]]:
