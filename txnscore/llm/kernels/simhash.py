@@ -6,6 +6,8 @@ within `radius` bits differ by at most `radius // 4` bits in one of their four b
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,11 @@ class WeightedWords(NamedTuple):
         return dict(zip(hashes.tolist(), (sums[-len(hashes) :] - sums[: len(hashes)]).tolist()))
 
 
+def _weighted_jaccard(first: dict[int, int], second: dict[int, int]) -> float:
+    shared = sum(first[shingle] for shingle in first.keys() & second.keys())
+    return shared / (sum(first.values()) + sum(second.values()) - shared)
+
+
 class _Counters:
     """Running sums of the words' votes per bit, from which any window's SimHash is one subtraction."""
 
@@ -114,15 +121,16 @@ class ItemIndex:
 
     def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, float]]:
         """Text number, item number, first word and similarity of the best verified window for each such pair."""
-        words, best = WeightedWords.of(texts), {}
-        for text, item, start, end in sorted(set(self._candidates(words))):
+        words = WeightedWords.of(texts)
+        for (text, item), windows in groupby(sorted(set(self._candidates(words))), itemgetter(0, 1)):
             wanted = self._items.shingles(*self._items.bounds[item : item + 2], self._shingle_words)
-            found = words.shingles(start, end, self._shingle_words)
-            shared = sum(wanted[shingle] for shingle in wanted.keys() & found.keys())
-            similarity = shared / (sum(wanted.values()) + sum(found.values()) - shared)
-            if similarity >= self._min_similarity and similarity > best.get((text, item), (0, 0))[1]:
-                best[text, item] = start - int(words.bounds[text]), similarity
-        return (pair + match for pair, match in best.items())
+            verified = (
+                (start, _weighted_jaccard(wanted, words.shingles(start, end, self._shingle_words)))
+                for _, _, start, end in windows
+            )
+            start, similarity = max(verified, key=itemgetter(1))
+            if similarity >= self._min_similarity:
+                yield text, item, start - int(words.bounds[text]), similarity
 
     def _candidates(self, words: WeightedWords) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, and the item-sized run of words that lines up with it, wherever fingerprints are near."""
