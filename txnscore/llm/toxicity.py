@@ -31,6 +31,8 @@ MAX_STEMS = 50_000
 _FOLDS = 8
 # Rows of the folds below this one calibrate the trees, and the others fit them.
 _CALIBRATION_FOLDS = 2
+# The calibration curve has long flat steps. This share of the trees' own score keeps the texts on one in order.
+_TIE_BREAK = 0.001
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         described = docs.withColumn(features, array_to_vector(_features([model.lexicon], F.lit(0))))
         columns = {model.calibration.featuresCol: raw, model.calibration.predictionCol: score}
         scored = model.calibration.transform(_with_tree_score(described, model.trees, features, raw), columns)
+        scored = scored.withColumn(score, F.col(score) + _TIE_BREAK * (F.col(raw) - F.col(score)))
     results = {"score": F.col(score), "predicted": (F.col(score) >= 0.5).cast("int")}
     return scored.withColumns(results).drop(features, raw, score)
 
@@ -134,6 +137,7 @@ def _of_texts(routine: Callable[[Texts], Sequence], arrow_type: pa.DataType, spa
     def apply(column: pa.Array) -> pa.Array:
         return pa.array([value for rows in slices(column) for value in routine(Texts.of(column[rows]))], arrow_type)
 
+    # The mark keeps the optimizer from calling it a second time for a filter.
     return F.arrow_udf(apply, spark_type).asNondeterministic()("text")
 
 
