@@ -109,7 +109,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, separato
 def first_header(spark: SparkSession, folder: str) -> str | None:
     """The first non-blank line of the first file that has one."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    in_order = listing.select(F.struct(*file_order(F.col("_metadata.file_path")), "path").alias("file")).orderBy("file")
+    file = F.struct(*file_order(F.col("_metadata.file_path")), "path").alias("file")
+    in_order = listing.where("length > 0").select(file).orderBy("file")
     skipped = 0
     while first := in_order.offset(skipped).head(1):
         literal_path = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in first[0].file.path)
