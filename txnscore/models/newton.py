@@ -54,8 +54,9 @@ def minimise(
 def descend(evaluate: Evaluator, start: Mapping[int, Evaluation], max_steps: int) -> dict[int, list[Evaluation]]:
     """For each numbered model, the evaluations from its start to its least loss.
 
-    Each call of `evaluate` serves all unfinished models. A step that raises a loss is retried at quarter length.
-    The starts must already be past any far outliers. Fails if a model isn't finished in time.
+    Each call of `evaluate` serves all unfinished models. A step that raises a loss is retried at quarter length,
+    and none may promise more than twice what the last one did. The starts must already be past any far outliers.
+    Fails if a model isn't finished in time.
     """
     paths = {number: [fit] for number, fit in start.items()}
     steps = {number: _step(fit) for number, fit in start.items()}
@@ -66,8 +67,9 @@ def descend(evaluate: Evaluator, start: Mapping[int, Evaluation], max_steps: int
         trials = evaluate({number: paths[number][-1].coefficients + step for number, step in steps.items()})
         for number, trial in trials.items():
             if trial.loss <= paths[number][-1].loss:
+                allowed, step = -2 * paths[number][-1].gradient @ steps[number], _step(trial)
                 paths[number].append(trial)
-                steps[number] = _step(trial)
+                steps[number] = step * allowed / max(allowed, -trial.gradient @ step)
             else:
                 steps[number] = steps[number] / 4
     raise NotConverged(f"the loss of models {sorted(steps)} was still falling after {max_steps} iterations")
