@@ -9,6 +9,7 @@ from tests.datasets import csv_record, numbered, write_tables
 from tests.support import assert_same_rows, by_key, settings
 from txnscore.operators import csv_checks
 from txnscore.operators.csv_types import infer_column_types
+from txnscore.operators.running import RANGE_ROWS_SETTING
 from txnscore.plans.common import read_transactions
 from txnscore.plans.explore import run_explore, run_ingest
 from txnscore.plans.features import run_features
@@ -88,8 +89,10 @@ def test_ids_are_the_same_however_the_files_are_split(spark, tiny_dir, tmp_path)
             ingested = run_ingest(spark, str(tmp_path / "csv"), str(tmp_path))
             return ingested.toArrow(), read_transactions(spark, str(tmp_path / "keyless")).toArrow()
 
-    for whole, in_pieces in zip(numbered(1, 1 << 27), numbered(4, 2000)):
-        assert_same_rows(whole, in_pieces)
+    expected = numbered(1, 1 << 27)
+    with settings(spark, {RANGE_ROWS_SETTING: 2}):
+        for whole, in_pieces in zip(expected, numbered(4, 2000)):
+            assert_same_rows(whole, in_pieces)
 
 
 def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark, tmp_path):

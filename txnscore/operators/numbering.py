@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.operators.running import running_totals
+from txnscore.operators.running import rows_per_range, running_totals
 from txnscore.schema import KEY, RECORD_COLUMNS
 from txnscore.sources.csv_files import file_order, read_lines, typed_record
 from txnscore.sources.scratch import checkpoint, staged
-from txnscore.sources.small import MAX_BROADCAST_ROWS
+from txnscore.sources.small import freeze_if_small
 
 
 def numbered_records(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
@@ -54,9 +54,11 @@ def numbered_rows(stored: DataFrame) -> DataFrame:
 
 def _offsets(blocks: DataFrame, **wanted: tuple[Sequence[str], Sequence[str]]) -> DataFrame:
     """For each named grouping and order, add the sum of `n` over the blocks before. Few blocks are broadcast."""
-    blocks = checkpoint(blocks)
-    n_blocks = blocks.count()
+    few = rows_per_range(blocks.sparkSession)
+    frozen = freeze_if_small(blocks, few)
+    blocks = checkpoint(blocks) if frozen is None else frozen.coalesce(1)
+    hint = {"source": blocks} if frozen is None else {"max_group_rows": few}
     for name, (by, order) in wanted.items():
-        totals = running_totals(blocks, by, order, ["n"], max_group_rows=n_blocks)
+        totals = running_totals(blocks, by, order, ["n"], **hint)
         blocks = totals.select(*blocks.columns, (F.col("n_upto") - F.col("n")).alias(name))
-    return F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_ROWS else blocks
+    return blocks if frozen is None else F.broadcast(blocks)

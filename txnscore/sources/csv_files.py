@@ -13,7 +13,8 @@ from txnscore.functions.task_files import open_file, put_file
 from txnscore.functions.text import is_blank, spoil_lax_numbers, with_commas
 from txnscore.schema import COMPONENTS, RECORD_SCHEMA
 from txnscore.sources import files
-from txnscore.sources.scratch import workspace
+from txnscore.sources.scratch import staged
+from txnscore.sources.small import MAX_BROADCAST_ROWS, freeze_if_small
 
 HEADER = ",".join(f'"{name}"' for name in ("Time", *map(str.upper, COMPONENTS), "Amount", "Class"))
 
@@ -92,11 +93,12 @@ def land_files(
     )
     # A file's own header nearly always lies in part 0. Where it turns out not to, that one part is written again.
     firsts = write_parts(records, F.col("part_no") == 0).groupBy("file_name").agg(F.min("part_no").alias("first"))
-    with workspace(spark, "landing") as stage:
-        unusual = stage(firsts.where("first != 0"))
-        if not unusual.isEmpty():
-            again = records.join(unusual, "file_name").where("part_no IN (0, first)")
-            stage(write_parts(again, F.col("part_no") == F.col("first")))
+    unusual = freeze_if_small(firsts.where("first != 0"), MAX_BROADCAST_ROWS)
+    if unusual is None:
+        unusual = staged(firsts.where("first != 0"), "first-parts")
+    if not unusual.isEmpty():
+        again = records.join(unusual, "file_name").where("part_no IN (0, first)")
+        write_parts(again, F.col("part_no") == F.col("first")).write.format("noop").mode("append").save()
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, separator: str = ",") -> DataFrame:
