@@ -61,6 +61,8 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Free the executors' disks of finished shuffles, which Spark drops only once it has collected their plans."""
+    # The latest job is still referred to for a moment, until another takes its place.
+    spark.range(0, 1, 1, 1).collect()
     spark._jvm.System.gc()
 
 
