@@ -81,11 +81,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         _ranked(sized, histogram)
         .join(F.broadcast(_slots(spark, plan_bins(histogram))), "size")
         .withColumn("run", run)
-        .select("row", "size", "rank", F.expr("run.first_sequence + (rank - run.first_rank) div run.copies AS id"))
+        .withColumn("sequence_id", F.expr("run.first_sequence + (rank - run.first_rank) div run.copies"))
+        .withColumn("offset", F.expr("run.offset + (rank - run.first_rank) % run.copies * size"))
     )
-    earlier = Window.partitionBy("id").orderBy(F.desc("size"), "rank").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.sum("row.length").over(earlier) - F.col("row.length")
-    return placed.select("row.*", F.col("id").alias("sequence_id"), offset.alias("offset"))
+    if unit > 1:
+        # The plan's slots are for rounded lengths, so the pieces have to close up.
+        ends = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("offset"))
+        placed = placed.withColumn("offset", ends - F.col("row.length"))
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
@@ -108,14 +111,14 @@ def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
 
 
 def _slots(spark: SparkSession, plan: Plan) -> DataFrame:
-    """Per size, its `runs`: from `first_rank` on, pieces go to consecutive sequences, `copies` to each."""
+    """Per size, its `runs`: from `first_rank` on, `copies` pieces go to each next sequence, at `offset`."""
     runs, ranks, first_sequence = defaultdict(list), Counter(), 0
     for pattern, repeats in plan:
         for size, copies in Counter(pattern).items():
-            runs[size].append((ranks[size], first_sequence, copies))
+            runs[size].append((ranks[size], first_sequence, copies, sum(own for own in pattern if own > size)))
             ranks[size] += repeats * copies
         first_sequence += repeats
-    columns = "size int, runs array<struct<first_rank long, first_sequence long, copies long>>"
+    columns = "size int, runs array<struct<first_rank long, first_sequence long, copies long, offset long>>"
     return small_table(spark, runs.items(), columns)
 
 
