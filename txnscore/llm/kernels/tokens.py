@@ -147,6 +147,10 @@ def encoded_documents(
         encoder = encoder or Encoder(vocabulary)
         ids, bounds = encoder.encode(Texts.of(batch["text"]))
         yield batch["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    # The worker lives on to serve other stages, and the allocators would keep all that the encoder took.
+    del encoder
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def ids_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
