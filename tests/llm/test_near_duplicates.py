@@ -11,6 +11,7 @@ from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose,
 from txnscore.llm import queries
 from txnscore.llm.kernels.parity import Sets, block_keys, folded_sketches
 from txnscore.llm.near_duplicates import group_near_duplicates, similar_pairs
+from txnscore.llm.unique_keys import count_unique_keys
 
 
 def shingles(text: str) -> set[tuple]:
@@ -70,6 +71,17 @@ def test_the_stored_corpus_agrees_with_brute_force(spark, tiny_dir):
     assert sorted(queries.near_duplicate_groups(spark, tiny_dir).collect()) == brute_force(texts)
 
 
+def test_unique_keys_are_counted_exactly_through_several_shuffles(spark):
+    rows = spark.range(0, 3000, 1, 5).selectExpr("xxhash64(if(id % 3 = 0, 0, id % 2500)) AS key", "id % 7 AS owner")
+    table = rows.toPandas()
+
+    def keys_of(batches):
+        return ((batch["key"].to_numpy(), batch["owner"].to_numpy()) for batch in batches)
+
+    found = count_unique_keys(rows, keys_of, 3000, keys_per_task=100, bits_per_shuffle=2)
+    assert dict(found.collect()) == table.drop_duplicates("key", keep=False).owner.value_counts().to_dict()
+
+
 @settings(database=None, deadline=None, derandomize=True)
 @given(st.integers(1, 600), st.floats(0, 1), st.sampled_from([60, 75, 90, 100]), st.sampled_from([20, 60, 64]))
 def test_sets_at_the_threshold_share_a_block_however_unevenly_they_hash(shared, split, percent, hash_bits):

@@ -4,18 +4,19 @@ Similar sets differ in few bits of their sketches, hence in few blocks of them:
 one is equal (the pigeonhole principle). So texts need only meet if they share a block in a size band.
 
 1. Equal texts are merged.
-2. One aggregation finds the blocks that occur once. A text with enough of these has no partner; most end here.
+2. One count finds the blocks that occur once. A text with enough of these has no partner; most end here.
 3. Each other text keeps as many of its rarest blocks as it needs, which passes over boilerplate.
 4. The texts that share a block go to one hub. There, sketches bound the difference of each pair that isn't yet
    connected, and the sets themselves decide the rest. Only links that join two groups leave a task.
-5. A crowded hub is worked in tiles. Tiles alone connect most of it, and only the texts that remain outside its
-   largest group are then held against all tiles.
+5. A crowded hub is worked in tiles, which alone connect most of it. Of the texts outside its largest group, most
+   have too many shingles of their own to link at all, and only the others are held against all tiles.
 
 No link is lost and nothing is sampled. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 from txnscore.llm.components import connected_components
 from txnscore.llm.corpus import doc_id_of, identified, identity, spare_name, whole_text, with_identity
 from txnscore.llm.kernels.parity import LEAST_PERCENT, Sets, all_links, block_keys, blocks_needed, merge_groups
-from txnscore.llm.kernels.text import Texts, matrix_column, sliced, slices
+from txnscore.llm.kernels.text import Texts, matrix_column, mix, sliced, slices
+from txnscore.llm.unique_keys import Keyed, count_unique_keys
 from txnscore.sources.scratch import Stage, release_shuffles, staged, workspace
 
 _MAX_TILE_TEXTS, _MAX_TILE_SHINGLES = 1024, 1 << 18
+# About so many filled blocks does a text have, over both of its bands.
+_BLOCKS_PER_SHINGLE = 0.7
 
 
 def group_near_duplicates(
@@ -135,26 +139,18 @@ class _SelfJoin:
         named = distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest(F.col("text"))})
         return self.stage(named.selectExpr("node", "doc", "digest", "size.n AS n_shingles", "size.needed", "text"))
 
-    def _blocks(self, texts: DataFrame) -> DataFrame:
-        percent, shingle_words = self.percent, self.shingle_words
-
-        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches):
-                for step, owners, keys, needed in block_keys(Sets.of(Texts.of(batch["text"]), shingle_words), percent):
-                    slots = 2 * batch["node"].to_numpy()[owners] + step
-                    yield pa.record_batch({"key": keys, "slot": slots, "needed": needed})
-
-        return texts.select("node", "text").mapInArrow(cut, "key long, slot long, needed long")
-
     def _suspects(self, texts: DataFrame) -> DataFrame:
         """The texts that, in some band, have fewer blocks of their own than would rule out a partner."""
+        blocks = partial(_blocks, self.percent, self.shingle_words)
+
+        def keys_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Keyed]:
+            return ((own["key"].to_numpy(), own["slot"].to_numpy()) for own in blocks(batches))
+
         release_shuffles(texts.sparkSession)
-        counted = self._blocks(texts).groupBy("key").agg(F.count("*").alias("count"), F.min("slot").alias("slot"))
-        unique = counted.where("count = 1").groupBy("slot").agg(F.count("*").alias("unique"))
-        slots = texts.selectExpr("node", "posexplode(needed) AS (step, needed)").withColumn(
-            "slot", 2 * F.col("node") + F.col("step")
-        )
-        nodes = self.stage(slots.join(unique, "slot", "left").where("coalesce(unique, 0) < needed").select("node"))
+        unique = count_unique_keys(texts.select("node", "text"), keys_of, int(_BLOCKS_PER_SHINGLE * _n_shingles(texts)))
+        slots = texts.selectExpr("node", "posexplode(needed) AS (step, needed)")
+        counted = slots.join(unique, F.col("owner") == 2 * F.col("node") + F.col("step"), "left")
+        nodes = self.stage(counted.where("coalesce(n_unique, 0) < needed").select("node"))
         release_shuffles(texts.sparkSession)
         return self.stage(texts.select("node", "doc", "n_shingles", "text").join(nodes, "node", "left_semi"))
 
@@ -165,7 +161,8 @@ class _SelfJoin:
         That gathers a family of near copies in a few hubs, instead of one for each edit that some of them share.
         """
         release_shuffles(suspects.sparkSession)
-        blocks = self._blocks(suspects)
+        cut = partial(_blocks, self.percent, self.shingle_words)
+        blocks = suspects.select("node", "text").mapInArrow(cut, "key long, slot long, needed long")
         counted = blocks.groupBy("key").agg(F.count("*").alias("count"), F.expr("min(slot) div 2 AS pivot"))
         rarity = F.row_number().over(Window.partitionBy("slot").orderBy(F.asc_nulls_first("count"), "key"))
         ranked = blocks.join(self.stage(counted.where("count > 1")), "key", "left").withColumn("rarity", rarity)
@@ -174,7 +171,7 @@ class _SelfJoin:
 
         onward = self.stage(meets.groupBy("node").agg(F.min("pivot").alias("hub")).withColumnRenamed("node", "pivot"))
         hubs = meets.join(onward, "pivot", "left").selectExpr("node", "least(pivot, hub) AS hub").distinct()
-        return self.stage(hubs.join(suspects, "node"))
+        return self.stage(hubs.join(suspects, "node").withColumn("member", F.monotonically_increasing_id()))
 
     def _roots(self, members: DataFrame) -> DataFrame:
         """The `connected_components` of all links within hubs."""
@@ -188,7 +185,7 @@ class _SelfJoin:
         if crowded.isEmpty():
             return roots
 
-        crowd = self.stage(_in_groups(members.join(crowded, "hub", "left_semi"), roots))
+        crowd = self.stage(_in_groups(self._linkable(members.join(crowded, "hub", "left_semi")), roots))
         largest = F.max(F.struct("texts", "shingles", "group")).alias("main")
         per_group = crowd.groupBy("hub", "group").agg(*_totals())
         per_hub = per_group.groupBy("hub").agg(largest, *(F.sum(name).alias(name) for name in ("texts", "shingles")))
@@ -203,6 +200,29 @@ class _SelfJoin:
         cells = _meetings(own, F.when(in_main, strays).otherwise(strays + F.col("main_tiles")))
         return connected_components(roots.union(self._links(crowd.join(self.stage(grids), "hub"), cells)), self.stage)
 
+    def _linkable(self, members: DataFrame) -> DataFrame:
+        """The members that could have a partner, given that only shingles `common` in their hub can be shared."""
+        shingle_words = self.shingle_words
+
+        def keys_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Keyed]:
+            for batch in sliced(batches):
+                hashes, bounds = Sets.of(Texts.of(batch["text"]), shingle_words)
+                hubs, owners = (np.repeat(batch[name].to_numpy(), np.diff(bounds)) for name in ("hub", "member"))
+                yield (hashes ^ mix(hubs.view(np.uint64))).view(np.int64), owners
+
+        def could_link(other: Column) -> Column:
+            shared = F.least("common", other["common"])
+            return 100 * shared >= self.percent * (F.col("n_shingles") + other["n_shingles"] - shared)
+
+        own = count_unique_keys(members.select("hub", "member", "text"), keys_of, _n_shingles(members))
+        counted = members.join(own, F.col("owner") == F.col("member"), "left")
+        measured = self.stage(counted.withColumn("common", F.expr("n_shingles - coalesce(n_unique, 0)")))
+        # One entry per number of common shingles, so the list is no longer than a text.
+        smallest = measured.groupBy("hub", "common").agg(F.min("n_shingles").alias("n_shingles"))
+        partners = smallest.groupBy("hub").agg(F.collect_list(F.struct("common", "n_shingles")).alias("partners"))
+        hopeful = measured.join(self.stage(partners), "hub").where(F.exists("partners", could_link))
+        return hopeful.select(members.columns)
+
     def _tile_counts(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("hub").agg(*_totals())
         return sizes.select("hub", self._tile_count("texts", "shingles").alias("tiles"))
@@ -227,6 +247,16 @@ class _SelfJoin:
         return placed.groupBy("hub", "row", "column").applyInArrow(link, "node long, parent long")
 
 
+def _blocks(percent: int, shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        for step, owners, keys, needed in block_keys(Sets.of(Texts.of(batch["text"]), shingle_words), percent):
+            yield pa.record_batch({"key": keys, "slot": 2 * batch["node"].to_numpy()[owners] + step, "needed": needed})
+
+
+def _n_shingles(texts: DataFrame) -> int:
+    return texts.agg(F.sum("n_shingles")).first()[0] or 0
+
+
 def _in_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("group", F.coalesce("parent", "node")).drop("parent")
 
