@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from txnscore.llm import queries
 from txnscore.llm.kernels import hnsw
-from txnscore.llm.neighbours import build_index, search
+from txnscore.llm.neighbours import build_index, measure_recall, search
 from txnscore.sources.small import small_table
 
 
@@ -41,6 +41,17 @@ def test_recall_over_shards_and_blocks_with_copies_and_a_tight_cluster(spark):
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist() == [3, 6, 9, 12, 15]
 
 
+def test_the_measured_recall_of_a_poor_index_is_its_true_recall(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 48))
+    vectors[::4] = vectors[0]
+    rows = table(spark, enumerate(vectors.tolist()))
+    index, asked = build_index(rows, shard_rows=800, degree=2, beam_width=2), rows.where("vec_id % 50 = 0")
+    expected = recall_of_exact_scores(search(index, asked, 5, beam_width=1).toPandas(), vectors)
+
+    assert expected < 0.9
+    assert measure_recall(index, asked, 5, beam_width=1, block_rows=12) == pytest.approx(expected)
+
+
 def test_recall_on_the_stored_embeddings(spark, tiny_dir):
     vectors = np.stack(pd.read_parquet(f"{tiny_dir}/embeddings.parquet").sort_values("vec_id").embedding).astype(float)
     assert recall_of_exact_scores(queries.nearest_neighbours(spark, tiny_dir).toPandas(), vectors) >= 0.97
@@ -50,14 +61,18 @@ def test_odd_vectors(spark):
     unusable = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0])]
     usable = [(10, [1.0, 0.0]), (11, [1e300, 1e300]), (12, [1e-300, 0.0]), (12, [1e-300, 0.0]), (12, [-1.0, 0.0])]
     rows = with_clashing_columns(table(spark, [*unusable, *usable, (None, [1.0, 0.0]), (13, [1.0])]), "shard", "score")
-    found = sorted(search(build_index(rows), rows, 5).collect())
+    index = build_index(rows)
+    found = sorted(search(index, rows, 5).collect())
 
+    assert measure_recall(index, rows, 5) == 1
     assert [row[:3] for row in found] == [(10, 1, 12), (10, 2, 11), (11, 1, 10), (11, 2, 12), (12, 1, 10), (12, 2, 11)]
     assert [row.score for row in found] == pytest.approx([1, 0.5**0.5, 0.5**0.5, 0.5**0.5, 1, 0.5**0.5])
 
 
 def test_an_empty_table_has_no_neighbours(spark):
-    assert search(build_index(table(spark, [])), table(spark, [(1, [1.0])]), 5).collect() == []
+    index, asked = build_index(table(spark, [])), table(spark, [(1, [1.0])])
+    assert search(index, asked, 5).collect() == []
+    assert measure_recall(index, asked, 5) == 1
 
 
 def test_layers_shrink_and_link_only_their_own_nodes_once():

@@ -8,6 +8,7 @@ A hash of the id deals the rows to shards of bounded size, so no value or cluste
 queries meets every shard, and Spark merges the shards' answers.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -27,6 +28,13 @@ _SHARD = (
 )
 # The graph ranks in single precision, so this many times the wanted nodes are scored again exactly.
 _RESCORED = 3
+# Brute force holds the cosines of this many queries with a whole shard at a time.
+_SCANNED_QUERIES = 256
+# Cosines this close are equal but for rounding.
+_TIE = 1e-12
+
+# From a shard, its vectors, the queries and a number: so many near nodes per query, padded with -1.
+_Finder = Callable[[pa.Table, np.ndarray, np.ndarray, int], np.ndarray]
 
 
 def build_index(
@@ -59,6 +67,27 @@ def search(
     share an id count as one, with the best of their scores. A query without candidates gives no row, nor does an
     empty table. A wider beam finds more of the true neighbours, at a cost in proportion.
     """
+    return _nearest(index, queries, count, partial(_walk, beam_width=beam_width), block_rows)
+
+
+def measure_recall(
+    index: DataFrame, queries: DataFrame, count: int, *, beam_width: int = 200, block_rows: int = 2048
+) -> float:
+    """The share of the queries' true `count` nearest that `search` finds, by brute force over every shard.
+
+    A neighbour counts if it is as near as the last true one, so ties cost nothing. Odd rows are read as by
+    `search`, and where there is nothing to find the recall is 1.
+    """
+    true = _nearest(index, queries, count, _scan, block_rows).groupBy("query_id")
+    bars = true.agg(F.count("*").alias("wanted"), (F.min("score") - _TIE).alias("bar"))
+    found = search(index, queries, count, beam_width=beam_width, block_rows=block_rows)
+    per_query = bars.join(found, "query_id", "left").groupBy("query_id", "wanted")
+    hits, wanted = per_query.agg(F.expr("count_if(score >= bar) AS hits")).agg(F.sum("hits"), F.sum("wanted")).first()
+    return hits / wanted if wanted else 1.0
+
+
+def _nearest(index: DataFrame, queries: DataFrame, count: int, find: _Finder, block_rows: int) -> DataFrame:
+    """Bring every block of queries to every shard, and merge what is found there."""
     if min(count, block_rows) < 1:
         raise ValueError("the number of neighbours and the block size must be positive")
     asked = _usable(queries)
@@ -67,9 +96,8 @@ def search(
     meeting = ["dimension", "shard", "block"]
     sides = (_copied(index, blocks, "block"), _copied(_dealt(asked, blocks, "block"), shards, "shard"))
     graphs, questions = (side.repartition(_partitions(index), *meeting).groupBy(*meeting) for side in sides)
-    answer = partial(_search_shard, count=count, beam_width=max(beam_width, _RESCORED * (count + 1)))
     found = graphs.cogroup(questions).applyInArrow(
-        lambda shard, block: answer(shard, block), "query_id long, vec_id long, score double"
+        lambda shard, block: _search_shard(shard, block, count, find), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
@@ -118,13 +146,23 @@ def _build_shard(rows: pa.Table, degree: int, beam_width: int) -> pa.Table:
     return shard
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, count: int, beam_width: int) -> pa.Table:
+def _walk(shard: pa.Table, vectors: np.ndarray, queries: np.ndarray, n_nodes: int, beam_width: int) -> np.ndarray:
+    graph = hnsw.Graph(_unit(vectors), _flat(shard, "links"), shard["degree"][0].as_py())
+    return hnsw.search(graph, _unit(queries), max(beam_width, n_nodes))[:, :n_nodes]
+
+
+def _scan(_: pa.Table, vectors: np.ndarray, queries: np.ndarray, n_nodes: int) -> np.ndarray:
+    unit, n_nodes = _unit(vectors, np.float64), min(n_nodes, len(vectors))
+    parts = np.split(_unit(queries, np.float64), range(_SCANNED_QUERIES, len(queries), _SCANNED_QUERIES))
+    return np.vstack([np.argpartition(-part @ unit.T, n_nodes - 1)[:, :n_nodes].copy() for part in parts])
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, count: int, find: _Finder) -> pa.Table:
     if not shard.num_rows or not block.num_rows:
         return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
     queries = _flat(block, "embedding").reshape(block.num_rows, -1)
     vectors = _flat(shard, "vectors").reshape(-1, queries.shape[1])
-    graph = hnsw.Graph(_unit(vectors), _flat(shard, "links"), shard["degree"][0].as_py())
-    found = hnsw.search(graph, _unit(queries), beam_width)[:, : _RESCORED * (count + 1)]
+    found = find(shard, vectors, queries, _RESCORED * (count + 1))
     scores = np.column_stack([_cosines(queries, vectors[nodes]) for nodes in found.T])[found >= 0]
     askers, nodes = np.nonzero(found >= 0)[0], found[found >= 0]
 
@@ -152,9 +190,9 @@ def _tamed(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+def _unit(vectors: np.ndarray, precision: type = np.float32) -> np.ndarray:
     vectors = _tamed(vectors)
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(precision)
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
