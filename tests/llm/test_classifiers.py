@@ -13,6 +13,7 @@ from txnscore.llm import queries
 from txnscore.llm.kernels import insults
 from txnscore.llm.kernels.line_crf import forward_backward
 from txnscore.llm.kernels.text import Texts
+from txnscore.llm.model_store import load_quality, load_toxicity, save_quality, save_toxicity
 from txnscore.llm.quality import fit_quality, score_quality
 from txnscore.llm.toxicity import fit_toxicity, score_toxicity
 from txnscore.sources.small import small_table
@@ -35,16 +36,24 @@ def examples(spark, label: str, of_class: dict):
 
 
 @pytest.fixture(scope="module")
-def toxicity(spark):
-    model = fit_toxicity(*examples(spark, "toxic", {0: lambda seed: prose(seed, 48), 1: abusive}), num_trees=3)
-    return lambda docs: score_toxicity(docs, model)
+def toxicity_model(spark):
+    return fit_toxicity(*examples(spark, "toxic", {0: lambda seed: prose(seed, 48), 1: abusive}), num_trees=3)
 
 
 @pytest.fixture(scope="module")
-def quality(spark):
+def toxicity(toxicity_model):
+    return lambda docs: score_toxicity(docs, toxicity_model)
+
+
+@pytest.fixture(scope="module")
+def quality_model(spark):
     kinds = {0: lambda seed: f"{junk(seed)}\n{junk(-seed)}", 1: lambda seed: f"{prose(seed, 30)}\n{prose(seed + 1, 9)}"}
-    model = fit_quality(*examples(spark, "quality", kinds))
-    return lambda docs: score_quality(docs, model)
+    return fit_quality(*examples(spark, "quality", kinds))
+
+
+@pytest.fixture(scope="module")
+def quality(quality_model):
+    return lambda docs: score_quality(docs, quality_model)
 
 
 def test_new_and_disguised_forms_of_a_learnt_insult_are_caught(spark, toxicity):
@@ -80,6 +89,33 @@ def test_without_examples_nothing_is_rejected(spark):
     assert {row.predicted for row in score_quality(docs, fit_quality(docs, labels)).collect()} == {1}
 
 
+@pytest.mark.parametrize(
+    "fitted, fit, save, load, score",
+    [
+        ("toxicity_model", fit_toxicity, save_toxicity, load_toxicity, score_toxicity),
+        ("quality_model", fit_quality, save_quality, load_quality, score_quality),
+    ],
+    ids=["toxicity", "quality"],
+)
+def test_a_stored_model_scores_as_before(spark, request, tmp_path, fitted, fit, save, load, score):
+    docs = documents(spark, [(1, abusive(7002)), (2, junk(3)), *odd_rows(50)])
+    without_examples = fit(docs, small_table(spark, [], "doc_id long, toxic int, quality int"))
+    for name, model in (("fitted", request.getfixturevalue(fitted)), ("unfitted", without_examples)):
+        save(spark, model, str(tmp_path / name))
+        assert score(docs, load(spark, str(tmp_path / name))).collect() == score(docs, model).collect()
+
+    with pytest.raises(FileExistsError):
+        save(spark, without_examples, str(tmp_path / "fitted"))
+
+
+def test_an_interrupted_save_or_another_kind_of_model_is_not_loaded(spark, tmp_path, toxicity_model):
+    toxicity_model.trees.save(str(tmp_path / "half" / "trees"))
+    save_quality(spark, None, str(tmp_path / "other"))
+    for name in ("half", "other"):
+        with pytest.raises(FileNotFoundError, match="no finished toxicity model"):
+            load_toxicity(spark, str(tmp_path / name))
+
+
 @pytest.mark.parametrize(
     "query, label, fold, accuracy",
     [(queries.toxicity_scores, "toxic", (0, 5), 0.93), (queries.quality_scores, "quality", (1, 3), 0.97)],

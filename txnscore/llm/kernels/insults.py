@@ -66,17 +66,17 @@ class Lexicon:
 
     def __init__(self, stems: np.ndarray, evidence: np.ndarray):
         order = np.argsort(stems)
-        self._stems, self._evidence = stems[order], evidence[order]
+        self.stems, self.evidence = stems[order], evidence[order]
 
     def look_up(self, stems: np.ndarray) -> np.ndarray:
         """The evidence for each stem; 0 if it is unknown."""
         shift = np.uint64(64 - _FILTER_BITS)
         possible = np.zeros(1 << _FILTER_BITS, bool)
-        possible[self._stems >> shift] = True
+        possible[self.stems >> shift] = True
         asked = np.flatnonzero(possible[(stems >> shift).view(np.int64)])
-        places = np.searchsorted(self._stems[:-1], stems[asked])
+        places = np.searchsorted(self.stems[:-1], stems[asked])
         evidence = np.zeros(len(stems))
-        evidence[asked] = np.where(self._stems[places] == stems[asked], self._evidence[places], 0)
+        evidence[asked] = np.where(self.stems[places] == stems[asked], self.evidence[places], 0)
         return evidence
 
 
