@@ -5,12 +5,17 @@ Each stage takes the documents that the one before it kept, and the data folder
 """
 
 import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.llm import decontamination, line_dedup, near_duplicates, packing, queries, toxicity
 from txnscore.llm.corpus import read
+from txnscore.plans.stages import Stages
+from txnscore.sources import files
 from txnscore.sources.scratch import release_shuffles, staged, workspace
 
 
@@ -79,14 +84,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return staged(last(spark, docs, sf_dir), last_name)
 
 
+def run_resumably(spark: SparkSession, data_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but each stage's table stays in `work_dir` and is returned under the stage's name.
+
+    A later call for the same data folder goes on at the first stage that hasn't finished. Changes within the
+    data folder aren't noticed, so take a new work folder after them.
+    """
+    data_dir, work_dir = files.qualified(spark, data_dir), files.qualified(spark, work_dir)
+    progress, tables = Stages(spark, f"{work_dir}/_finished"), {}
+    docs = read(spark, data_dir, "documents", spread=True)
+    for name, step in STAGES:
+        table = progress.run(name, partial(_attempt, step, docs, work_dir), name, data_dir)
+        docs = tables[name] = spark.read.parquet(f"{work_dir}/{table}")
+        release_shuffles(spark)
+    return tables
+
+
+def _attempt(step: Callable[..., DataFrame], docs: DataFrame, work_dir: str, name: str, data_dir: str) -> str:
+    """Write a stage's result to a subfolder that no other attempt uses, and give that folder's name."""
+    table = f"{name}-{uuid.uuid4().hex}"
+    step(docs.sparkSession, docs, data_dir).write.parquet(f"{work_dir}/{table}", compression="zstd")
+    return table
+
+
 def main() -> None:
     """Run the pipeline, and write one row per packed sequence to a new folder."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--work", help="shared folder that keeps each stage's table, so that a stopped run resumes")
     options = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    packing.assemble(run(spark, options.data)).write.parquet(options.output)
+    pieces = run_resumably(spark, options.data, options.work)["packing"] if options.work else run(spark, options.data)
+    packing.assemble(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -54,6 +54,35 @@ def test_each_stage_takes_effect_and_leaves_everything_else(spark, data_dir, mon
     assert Tokenizer.from_file(queries.tokenizer_path()).decode(ids[:-1]) == prose(201, 50)
 
 
+def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, data_dir, monkeypatch):
+    documents(spark, PLANTED).write.parquet(f"{data_dir}/documents.parquet")
+    calls = []
+
+    def noted(name, step):
+        def call(session, docs, folder):
+            calls.append(name)
+            if calls == ["toxicity", "line_dedup", "near_duplicates"]:
+                return docs.where(F.assert_true(F.col("doc_id") < 203, "the cluster is gone").isNull())
+            return step(session, docs, folder)
+
+        return name, call
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="the cluster is gone"):
+        corpus_pipeline.run_resumably(spark, data_dir, f"{data_dir}/work")
+    tables = corpus_pipeline.run_resumably(spark, data_dir, f"{data_dir}/work")
+
+    assert calls == [*names[:3], *names[2:]]
+    assert {name: sorted(row.doc_id for row in rows.collect()) for name, rows in tables.items()} == {
+        "toxicity": [200, 201, 202, 203, 204],
+        "line_dedup": [200, 201, 203, 204],
+        "near_duplicates": [200, 201, 204],
+        "decontamination": [200, 201],
+        "packing": [200, 201],
+    }
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
