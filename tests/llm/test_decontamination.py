@@ -64,6 +64,23 @@ def test_a_copy_is_found_at_every_length_and_offset():
         assert matches(items, texts) == [(number, number, offset, 1.0) for number in range(len(items))]
 
 
+@pytest.mark.parametrize(
+    "kept, found",
+    [([3], True), ([1, 2], True), ([0, 5], True), (range(6), True), ([4], False), ([0, 1], False)],
+    ids=["long line", "short lines in a row", "outer lines", "all lines", "short line", "too few words"],
+)
+def test_lines_of_an_item_count_once_from_thirteen_words_on(kept, found):
+    lines = [prose(seed, length) for seed, length in enumerate((6, 6, 7, 13, 12, 7))]
+    text = " ".join([prose(50, 9), *(lines[number] for number in kept), prose(51, 9)])
+    assert matches([prose(52, 20), "\n".join(lines)], [text]) == [(0, 1, 9, 1.0)] * found
+
+
+def test_an_edited_copy_is_rated_as_a_whole_though_one_line_is_unchanged():
+    item = f"{prose(1, 30)}\n{prose(2, 30)}"
+    text = item.replace(item.split()[10], "changed", 1)
+    assert matches([item], [text]) == [(0, 0, 0, pytest.approx(51 / 61, abs=0.05))]
+
+
 def test_nearly_all_copies_with_a_changed_word_are_found():
     items = [prose(seed, 55) for seed in range(200)]
     texts = [f"{prose(999, n % 9)} {item.replace(item.split()[n % 55], 'changed', 1)}" for n, item in enumerate(items)]

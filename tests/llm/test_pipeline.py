@@ -83,6 +83,17 @@ def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, data_dir, monkeyp
     }
 
 
+def test_a_quote_is_dropped_after_it_lost_its_inner_line_as_a_repeat(spark, tmp_path):
+    first, inner, last = prose(5003, 20), prose(5004, 20), prose(5005, 6)
+    item, folder = f"{first}\n{inner}\n{last}", str(tmp_path)
+    small_table(spark, [(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(n, f"{prose(n, 40)} {item} {prose(10 + n, 40)}") for n in (1, 2)] + [(3, prose(3, 40))]
+    shortened = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), folder)
+
+    assert f"{first}\n{last}" in shortened.where("doc_id = 2").first().text
+    assert [row.doc_id for row in corpus_pipeline.drop_contaminated(spark, shortened, folder).collect()] == [3]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []

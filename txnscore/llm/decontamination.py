@@ -4,6 +4,9 @@ A window of about an item's size slides over each text. Its 64-bit SimHash is lo
 items' fingerprints, which finds all of them within a Hamming radius. Each hit lines an item up with a run of
 exactly as many words, and the weighted Jaccard similarity of their shingles decides.
 
+A quote may have lost lines, for instance as repeats of an earlier quote. So excerpts of an item are searched for
+in the same way, if they have 13 words or more: each line, shorter lines in a row, and the first joined to the last.
+
 Case, punctuation and spacing don't count. An unchanged copy is always found, and nothing below the threshold is
 ever reported. An edited copy is found if one of its windows stays within the radius.
 
@@ -44,7 +47,8 @@ def find_contamination(
     """Add `contaminated` and `matches`: `item_id`, `first_word` and `similarity` of each quoted item's best window.
 
     The benchmark has an integer `item_id` and a `text`. Of equally good windows the first is given. A smaller
-    radius makes large benchmarks cheaper and misses more edited copies.
+    radius makes large benchmarks cheaper and misses more edited copies. Where only excerpts of an item match, the
+    window and its similarity are those of the best excerpt.
 
     Texts and items that are null or have no words match nothing. An item shorter than a shingle matches only a
     text of just its words. Texts of any length are searched whole. Repeated rows get the same result, repeated

@@ -5,8 +5,8 @@ within `radius` bits differ by at most `radius // 4` bits in one of their four b
 """
 
 import math
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ _BLOCK_BASES = np.arange(_BLOCKS, dtype=np.int32) * _BLOCK_VALUES
 # A window's weight fits the 16-bit counters.
 _MAX_WORD_WEIGHT, _MAX_WINDOW = 6, 4096
 _SLAB = 1 << 13
+# Fewer words of an item than this may be a common phrase.
+_MIN_PASSAGE_WORDS = 13
 
 
 class WeightedWords(NamedTuple):
@@ -103,11 +105,40 @@ def _window_size(item_words: int) -> int:
     return size
 
 
+def _excerpts(line_bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The word numbers of the parts of an item that give a quote away after it has lost lines.
+
+    These are the shortest runs of lines with enough words, and the first line joined to the last.
+    """
+    bounds = np.unique(line_bounds)
+    if len(bounds) < 3:
+        return
+    for line, end in enumerate(np.searchsorted(bounds, bounds[:-1] + _MIN_PASSAGE_WORDS)):
+        if end < len(bounds) and bounds[end] - bounds[line + 1] < _MIN_PASSAGE_WORDS:
+            yield np.arange(bounds[line], bounds[end])
+    outer = np.diff(bounds)[[0, -1]]
+    if outer.max() < _MIN_PASSAGE_WORDS <= outer.sum():
+        yield ranges(bounds[[0, -2]], outer)
+
+
+def _passages(items: Texts) -> tuple[WeightedWords, list[int]]:
+    """The words of all items and then of their excerpts, and the number of each such passage's item."""
+    cuts = np.union1d(items.bounds, np.flatnonzero(items.data == ord("\n")))
+    lines = WeightedWords.of(Texts(items.data, cuts))
+    per_item = [lines.bounds[first : last + 1] for first, last in pairwise(np.searchsorted(cuts, items.bounds))]
+    passages = [(item, np.arange(own[0], own[-1])) for item, own in enumerate(per_item)]
+    passages += [(item, excerpt) for item, own in enumerate(per_item) for excerpt in _excerpts(own)]
+    taken = np.concatenate([np.arange(0), *(own for _, own in passages)])
+    bounds = bounds_of(np.array([len(own) for _, own in passages]))
+    return WeightedWords(lines.hashes[taken], lines.weights[taken], bounds), [item for item, _ in passages]
+
+
 class ItemIndex:
-    """Some benchmark items, with the fingerprint of each one's window at every offset in it."""
+    """Some benchmark items and their excerpts, with the fingerprint of each one's window at every offset in it."""
 
     def __init__(self, items: Texts, radius: int, shingle_words: int, min_similarity: float):
-        self._items = words = WeightedWords.of(items)
+        words, self._item_of = _passages(items)
+        self._passages = words
         self._shingle_words, self._min_similarity = shingle_words, min_similarity
         lengths = np.diff(words.bounds)
         sizes = np.array([_window_size(length) if length else 0 for length in lengths], np.int64)
@@ -120,32 +151,40 @@ class ItemIndex:
             self._by_size[size] = index, owners, starts - words.bounds[owners]
 
     def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, float]]:
-        """Text number, item number, first word and similarity of the best verified window for each such pair."""
-        words = WeightedWords.of(texts)
-        for (text, item), windows in groupby(sorted(set(self._candidates(words))), itemgetter(0, 1)):
-            wanted = self._items.shingles(*self._items.bounds[item : item + 2], self._shingle_words)
-            verified = (
-                (start, _weighted_jaccard(wanted, words.shingles(start, end, self._shingle_words)))
-                for _, _, start, end in windows
-            )
-            start, similarity = max(verified, key=itemgetter(1))
-            if similarity >= self._min_similarity:
-                yield text, item, start - int(words.bounds[text]), similarity
+        """Text number, item number, first word and similarity of the best verified window for each such pair.
+
+        An item's excerpts count only in a text that doesn't match the whole of it.
+        """
+        words, whole, in_part = WeightedWords.of(texts), {}, {}
+        for (text, passage), runs in groupby(sorted(set(self._candidates(words))), itemgetter(0, 1)):
+            item = self._item_of[passage]
+            if (text, item) not in whole and (verified := self._verified(words, passage, runs)):
+                (whole if passage == item else in_part).setdefault((text, item), []).extend(verified)
+        for (text, item), verified in (whole | in_part).items():
+            start, similarity = max(sorted(verified), key=itemgetter(1))
+            yield text, item, start - int(words.bounds[text]), similarity
+
+    def _verified(self, words: WeightedWords, passage: int, runs: Iterable[tuple]) -> list[tuple[int, float]]:
+        """Start and similarity of the candidates that are similar enough to a passage."""
+        size = self._shingle_words
+        wanted = self._passages.shingles(*self._passages.bounds[passage : passage + 2], size)
+        rated = ((start, _weighted_jaccard(wanted, words.shingles(start, end, size))) for _, _, start, end in runs)
+        return [(start, similarity) for start, similarity in rated if similarity >= self._min_similarity]
 
     def _candidates(self, words: WeightedWords) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item, and the item-sized run of words that lines up with it, wherever fingerprints are near."""
+        """Text, passage, and the run of as many words that lines up with it, wherever fingerprints are near."""
         windows = {size: self._windows(words.bounds, size) for size in self._by_size}
         for low in range(0, len(words.hashes) if windows else 0, _SLAB):
             counters = _Counters(words, low, low + _SLAB + max(windows))
-            for size, (index, items, offsets) in self._by_size.items():
+            for size, (index, owners, offsets) in self._by_size.items():
                 texts, starts, ends = windows[size][:, slice(*np.searchsorted(windows[size][1], [low, low + _SLAB]))]
                 askers, members = index.near(counters.fingerprints(starts, ends))
                 if len(askers):
-                    texts, items, starts = texts[askers], items[members], starts[askers] - offsets[members]
-                    spans = np.maximum(np.diff(self._items.bounds)[items], self._shingle_words)
+                    texts, passages, starts = texts[askers], owners[members], starts[askers] - offsets[members]
+                    spans = np.maximum(np.diff(self._passages.bounds)[passages], self._shingle_words)
                     starts = np.maximum(np.minimum(starts, words.bounds[texts + 1] - spans), words.bounds[texts])
                     ends = np.minimum(starts + spans, words.bounds[texts + 1])
-                    yield from zip(texts.tolist(), items.tolist(), starts.tolist(), ends.tolist())
+                    yield from zip(texts.tolist(), passages.tolist(), starts.tolist(), ends.tolist())
 
     def _windows(self, bounds: np.ndarray, size: int) -> np.ndarray:
         """Text, start and end of the windows of one size. A text somewhat shorter than that is one window."""
