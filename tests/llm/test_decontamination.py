@@ -87,6 +87,16 @@ def test_nearly_all_copies_with_a_changed_word_are_found():
     assert len(matches(items, texts)) >= 196
 
 
+def test_edited_copies_are_found_alike_at_every_offset():
+    items = [prose(seed, 55).split() for seed in range(300)]
+    edited = [" ".join([*words[:25], "three changed phrases", *words[28:]]) for words in items]
+    found = []
+    for offset in range(8):
+        texts = [f"{prose(998, 20 + offset)} {copy} {prose(999, 20)}" for copy in edited]
+        found.append({item for _, item, _, _ in matches(list(map(" ".join, items)), texts)})
+    assert found[0] and all(own == found[0] for own in found)
+
+
 @pytest.mark.parametrize("radius", [0, 3, 4, 11])
 def test_the_multi_index_finds_every_fingerprint_within_its_radius(radius):
     rng = np.random.default_rng(radius)

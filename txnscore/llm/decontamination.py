@@ -1,8 +1,9 @@
 """Finding documents that quote the items of a benchmark.
 
-A window of about an item's size slides over each text. Its 64-bit SimHash is looked up in a multi-index of the
-items' fingerprints, which finds all of them within a Hamming radius. Each hit lines an item up with a run of
-exactly as many words, and the weighted Jaccard similarity of their shingles decides.
+A window of about an item's size slides over each text, word by word. Its 64-bit SimHash is looked up in a
+multi-index of the items' fingerprints, which finds all of them within a Hamming radius. Each hit lines an item up
+with a run of exactly as many words, and the weighted Jaccard similarity of their shingles decides. Stretches that
+share no shingle with any item can't match, so they need no fingerprints.
 
 A quote may have lost lines, for instance as repeats of an earlier quote. So excerpts of an item are searched for
 in the same way, if they have 13 words or more: each line, shorter lines in a row, and the first joined to the last.

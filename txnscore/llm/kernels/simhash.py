@@ -11,6 +11,8 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from txnscore.llm.kernels.text import Texts, bounds_of, ranges, shingle_hashes
 
@@ -19,6 +21,8 @@ _BLOCK_BASES = np.arange(_BLOCKS, dtype=np.int32) * _BLOCK_VALUES
 # A window's weight fits the 16-bit counters.
 _MAX_WORD_WEIGHT, _MAX_WINDOW = 6, 4096
 _SLAB = 1 << 13
+# A window is near more fingerprints the longer it is, so a lookup takes windows of about so many words in all.
+_LOOKUP_WORDS = 1 << 18
 # Fewer words of an item than this may be a common phrase.
 _MIN_PASSAGE_WORDS = 13
 
@@ -93,14 +97,10 @@ def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
     return (fingerprints.view(np.uint16).reshape(-1, _BLOCKS) + _BLOCK_BASES).ravel()
 
 
-def _stride(size: int) -> int:
-    return math.ceil(size / 6)
-
-
 def _window_size(item_words: int) -> int:
-    """The largest of a few standard sizes at which some window of a text lies wholly in any copy of the item."""
+    """The largest of a few standard sizes that leaves room for a sixth as many windows in a copy of the item."""
     size = 1
-    while (larger := math.ceil(size * 1.25)) + _stride(larger) - 1 <= min(item_words, _MAX_WINDOW):
+    while (larger := math.ceil(size * 1.25)) + math.ceil(larger / 6) - 1 <= min(item_words, _MAX_WINDOW):
         size = larger
     return size
 
@@ -140,6 +140,7 @@ class ItemIndex:
         words, self._item_of = _passages(items)
         self._passages = words
         self._shingle_words, self._min_similarity = shingle_words, min_similarity
+        self._shingles = np.unique(shingle_hashes(words.hashes, shingle_words))
         lengths = np.diff(words.bounds)
         sizes = np.array([_window_size(length) if length else 0 for length in lengths], np.int64)
         counters = _Counters(words, 0, len(words.hashes))
@@ -148,7 +149,7 @@ class ItemIndex:
             counts = np.where(sizes == size, lengths - size + 1, 0)
             starts, owners = ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
             index = HammingIndex(counters.fingerprints(starts, starts + size), radius)
-            self._by_size[size] = index, owners, starts - words.bounds[owners]
+            self._by_size[size] = index, owners, starts - words.bounds[owners], lengths[owners].max()
 
     def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, float]]:
         """Text number, item number, first word and similarity of the best verified window for each such pair.
@@ -173,26 +174,38 @@ class ItemIndex:
 
     def _candidates(self, words: WeightedWords) -> Iterator[tuple[int, int, int, int]]:
         """Text, passage, and the run of as many words that lines up with it, wherever fingerprints are near."""
-        windows = {size: self._windows(words.bounds, size) for size in self._by_size}
-        for low in range(0, len(words.hashes) if windows else 0, _SLAB):
-            counters = _Counters(words, low, low + _SLAB + max(windows))
-            for size, (index, owners, offsets) in self._by_size.items():
-                texts, starts, ends = windows[size][:, slice(*np.searchsorted(windows[size][1], [low, low + _SLAB]))]
-                askers, members = index.near(counters.fingerprints(starts, ends))
-                if len(askers):
+        gaps, spans = self._gaps(words), np.maximum(np.diff(self._passages.bounds), self._shingle_words)
+        # A similar run shares a shingle with its passage, so none of its words lies further from one than its length.
+        kept = np.flatnonzero(gaps < spans.max(initial=0))
+        close = WeightedWords(words.hashes[kept], words.weights[kept], np.searchsorted(kept, words.bounds))
+        for low in range(0, len(kept) if self._by_size else 0, _SLAB):
+            counters, slab = _Counters(close, low, low + _SLAB + max(self._by_size)), kept[low : low + _SLAB]
+            for size, (index, owners, offsets, longest) in self._by_size.items():
+                for texts, starts, ends in self._windows(words.bounds, slab[gaps[slab] < longest], size):
+                    askers, members = index.near(counters.fingerprints(*np.searchsorted(kept, [starts, ends])))
                     texts, passages, starts = texts[askers], owners[members], starts[askers] - offsets[members]
-                    spans = np.maximum(np.diff(self._passages.bounds)[passages], self._shingle_words)
-                    starts = np.maximum(np.minimum(starts, words.bounds[texts + 1] - spans), words.bounds[texts])
-                    ends = np.minimum(starts + spans, words.bounds[texts + 1])
-                    yield from zip(texts.tolist(), passages.tolist(), starts.tolist(), ends.tolist())
-
-    def _windows(self, bounds: np.ndarray, size: int) -> np.ndarray:
-        """Text, start and end of the windows of one size. A text somewhat shorter than that is one window."""
-        lengths = np.diff(bounds)
-        counts = np.maximum(lengths - size, 0) // _stride(size) + 1
-        counts[2 * lengths < size] = 0
+                    first, last = words.bounds[texts], words.bounds[texts + 1]
+                    starts = np.maximum(np.minimum(starts, last - spans[passages]), first)
+                    runs = np.vstack([texts, passages, starts, np.minimum(starts + spans[passages], last)])
+                    _, distinct = np.unique(starts * len(spans) + passages, return_index=True)
+                    yield from zip(*runs[:, distinct].tolist())
+
+    def _gaps(self, words: WeightedWords) -> np.ndarray:
+        """How far each word is from the start of a shingle that a passage has, or from a text shorter than one."""
+        lengths, places = np.diff(words.bounds), np.arange(len(words.hashes))
+        shared = np.repeat(lengths < self._shingle_words, lengths)
+        known = pc.is_in(pa.array(shingle_hashes(words.hashes, self._shingle_words)), pa.array(self._shingles))
+        shared[: len(known)] |= known.to_numpy(zero_copy_only=False)
+        before = np.maximum.accumulate(np.where(shared, places, -np.inf))
+        after = np.minimum.accumulate(np.where(shared, places, np.inf)[::-1])[::-1]
+        return np.minimum(places - before, after - places)
+
+    def _windows(self, bounds: np.ndarray, starts: np.ndarray, size: int) -> list[np.ndarray]:
+        """Text, start and end of the windows of one size, per lookup. A text somewhat shorter is one window."""
+        texts = np.searchsorted(bounds, starts, "right") - 1
+        first, last = bounds[texts], bounds[texts + 1]
+        fits = (starts + size <= last) | (starts == first) & (2 * (last - first) >= size)
         if size < _window_size(self._shingle_words):
-            counts[lengths >= self._shingle_words] = 0
-        texts = np.repeat(np.arange(len(counts)), counts)
-        starts = bounds[texts] + _stride(size) * ranges(np.zeros_like(counts), counts)
-        return np.vstack([texts, starts, np.minimum(starts + size, bounds[texts + 1])])
+            fits &= last - first < self._shingle_words
+        windows, step = np.vstack([texts, starts, np.minimum(starts + size, last)])[:, fits], _LOOKUP_WORDS // size
+        return [windows[:, low : low + step] for low in range(0, windows.shape[1], step)]
