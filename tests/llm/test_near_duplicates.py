@@ -78,10 +78,24 @@ def test_unique_keys_are_counted_exactly_through_several_shuffles(spark):
     def keys_of(batches):
         return ((batch["key"].to_numpy(), batch["owner"].to_numpy()) for batch in batches)
 
-    found = count_unique_keys(rows, keys_of, 3000, keys_per_task=100, bits_per_shuffle=2)
+    found = count_unique_keys(rows, keys_of, 3000, keys_per_task=100)
     assert dict(found.collect()) == table.drop_duplicates("key", keep=False).owner.value_counts().to_dict()
 
 
+def test_unique_keys_are_counted_by_a_sort_that_can_spill(spark, capsys):
+    rows = spark.range(0, 12, 1, 2).selectExpr("if(id = 3, 2, id % 10) AS key", "id % 2 AS owner")
+
+    def keys_of(batches):
+        return ((own["key"].to_numpy(), own["owner"].to_numpy()) for batch in batches for own in (batch, batch[:0]))
+
+    found = count_unique_keys(rows, keys_of, 12)
+    found.explain()
+    plan = capsys.readouterr().out
+
+    assert dict(found.collect()) == {0: 3, 1: 3}
+    assert "Sort [key" in plan and "FlatMapGroupsInArrow" not in plan
+
+
 @settings(database=None, deadline=None, derandomize=True)
 @given(st.integers(1, 600), st.floats(0, 1), st.sampled_from([60, 75, 90, 100]), st.sampled_from([20, 60, 64]))
 def test_sets_at_the_threshold_share_a_block_however_unevenly_they_hash(shared, split, percent, hash_bits):

@@ -1,9 +1,7 @@
 """Counting, for each owner of 64-bit hash keys, how many of its keys occur nowhere else.
 
-With a row for every key, the hash tables of an aggregation would fill the executors' heaps. Here tasks sort their
-keys, merge repeats, which also disarms hot keys, and send them as arrays by their leading bits. No task cuts
-its keys into more than a fixed number of arrays; where that leaves too many for one task, they are cut again.
-The counts travel back to their owners in the same way.
+Nearly all keys are distinct, so the hash tables of an aggregation by key would fill the executors' heaps. Spark
+sorts them instead, which can spill. Each batch sends a key only once, so that a hot key doesn't crowd one task.
 """
 
 import math
@@ -11,19 +9,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
-
-from txnscore.llm.kernels.text import Texts
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 Keyed = tuple[np.ndarray, np.ndarray]
 
 KEYS_PER_TASK = 1_500_000
-_PACK = "bucket long, lane long, keys binary, values binary"
 _SEVERAL = -1
-# Multiplying by an odd number spreads the owners over all leading bits, and can be undone.
-_SPREAD = 0x2545F4914F6CDD1D
-_UNSPREAD = np.uint64(pow(_SPREAD, -1, 1 << 64)).view(np.int64)
 
 
 def count_unique_keys(
@@ -32,81 +24,21 @@ def count_unique_keys(
     n_keys: int,
     *,
     keys_per_task: int = KEYS_PER_TASK,
-    bits_per_shuffle: int = 9,
 ) -> DataFrame:
     """`owner` and `n_unique` for the owners that have a unique key.
 
-    `keys_of` turns a task's batches into evenly spread keys and their non-negative owners, both as int64.
+    `keys_of` turns a task's batches into keys and their non-negative owners, both as int64.
     `n_keys`, roughly how many there are in all, only decides how the work is shared.
     """
-    bits = max(1, math.ceil(math.log2(max(1, n_keys / keys_per_task))))
-    first, *later = [*range(bits_per_shuffle, bits, bits_per_shuffle), bits]
-
-    def packed(keyed: Keyed, depth: int, lane: int) -> pa.RecordBatch:
-        return _packs(*keyed, depth, lane % (1 << bits - depth))
-
-    def cut_again(packs: DataFrame, merge: Callable[..., Keyed], depth: int) -> DataFrame:
-        return packs.groupBy("bucket", "lane").applyInArrow(
-            lambda own: pa.table(packed(merge(*_unpacked(own)), depth, own["lane"][0].as_py())), _PACK
-        )
-
-    def gathered(packs: DataFrame, merge: Callable[..., Keyed]) -> GroupedData:
-        for depth in later:
-            packs = cut_again(packs, merge, depth)
-        return packs.groupBy("bucket")
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lane, chunk in enumerate(_chunks(keys_of(batches), keys_per_task // 2), TaskContext.get().partitionId()):
-            yield packed(_merged(*chunk), first, lane)
-
-    def count(bucket: pa.Table) -> pa.Table:
-        _, owners = _merged(*_unpacked(bucket))
-        counts = np.unique_counts(owners[owners != _SEVERAL] * _SPREAD)
-        return pa.table(packed(counts, first, bucket["bucket"][0].as_py()))
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        spread_owners, counts = _summed(*_unpacked(bucket))
-        return pa.table({"owner": spread_owners * _UNSPREAD, "n_unique": counts})
-
-    per_bucket = gathered(rows.mapInArrow(cut, _PACK), _merged).applyInArrow(count, _PACK)
-    return gathered(per_bucket, _summed).applyInArrow(add_up, "owner long, n_unique long")
-
-
-def _chunks(parts: Iterable[Keyed], size: int) -> Iterator[Keyed]:
-    held, n_held = [], 0
-    for part in parts:
-        held.append(part)
-        n_held += len(part[0])
-        if n_held > size:
-            chunk, held, n_held = tuple(map(np.concatenate, zip(*held))), [], 0
-            yield chunk
-    if n_held:
-        yield tuple(map(np.concatenate, zip(*held)))
-
-
-def _merged(keys: np.ndarray, owners: np.ndarray) -> Keyed:
-    """The distinct keys in order, each with its one owner or `_SEVERAL`."""
-    order = np.argsort(keys)
-    keys, owners = keys[order], owners[order]
-    repeated = keys[1:] == keys[:-1]
-    owners[:-1][repeated] = _SEVERAL
-    firsts = np.append(True, ~repeated)
-    return keys[firsts], owners[firsts]
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> Keyed:
-    """The distinct keys in order, each with the sum of its counts."""
-    keys, places = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(places, counts).astype(np.int64)
-
-
-def _packs(keys: np.ndarray, values: np.ndarray, depth: int, lane: int) -> pa.RecordBatch:
-    """One row for each value that the first `depth` bits of the sorted keys take."""
-    buckets = keys >> 64 - depth
-    starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
-    arrays = (Texts(own.view(np.uint8), 8 * np.append(starts, len(keys))).to_arrow() for own in (keys, values))
-    return pa.record_batch([buckets[starts], np.full(len(starts), lane), *arrays], ["bucket", "lane", "keys", "values"])
-
 
-def _unpacked(packs: pa.Table) -> Keyed:
-    return tuple(Texts.of(packs[name].combine_chunks()).data.view(np.int64) for name in ("keys", "values"))
+    def key_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, owners in keys_of(batches):
+            _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+            merged = pa.record_batch({"key": keys[firsts], "owner": np.where(counts == 1, owners[firsts], _SEVERAL)})
+            # The shuffle compresses better while an owner's keys stay together.
+            yield merged.take(np.argsort(firsts))
+
+    keyed = rows.mapInArrow(key_rows, "key long, owner long")
+    dealt = keyed.repartition(max(2, math.ceil(n_keys / keys_per_task)), "key")
+    counted = dealt.withColumn("n_rows", F.count("*").over(Window.partitionBy("key")))
+    return counted.where(f"n_rows = 1 AND owner != {_SEVERAL}").groupBy("owner").agg(F.count("*").alias("n_unique"))
