@@ -14,6 +14,7 @@ from txnscore.llm import queries
 from txnscore.llm.kernels.suffixes import maximal_repeats
 from txnscore.llm.kernels.text import Texts
 from txnscore.llm.repeats import remove_repeats, repeat_groups
+from txnscore.sources import scratch
 
 
 def brute_force(texts: list[str | None], length: int) -> dict[str | None, tuple[list, bytes]]:
@@ -45,6 +46,42 @@ def test_odd_rows_lose_exactly_their_repeated_bytes(spark, max_fragments):
     assert {row.text: (row.removed_spans, row.kept) for row in results} == brute_force([row[1] for row in rows], 40)
 
 
+def near_copies(count: int) -> list[str]:
+    """Texts that differ only in a number, which comes so often that nearly all of their anchors are crowded."""
+    return [f"{number:02}".join(prose(part, 20)[:45] for part in range(4)) for number in range(count)]
+
+
+def test_copies_of_crowded_fragments_add_nothing_to_cut_again(spark, monkeypatch):
+    def counted(rows, path):
+        table = written(rows, path)
+        if {"anchor", "start", "text"} <= set(table.columns):
+            n_cut[copies].append(table.count())
+        return table
+
+    written, n_cut = scratch._written, defaultdict(list)
+    monkeypatch.setattr(scratch, "_written", counted)
+    for copies in (0, 20):
+        texts = near_copies(12) + near_copies(6) * copies
+        results = remove_repeats(documents(spark, enumerate(texts)), 40, max_fragments=2).collect()
+        expected = brute_force(texts, 40)
+        assert [(row.removed_spans, row.kept) for row in sorted(results)] == [expected[text] for text in texts]
+
+    assert len(n_cut[0]) == 3 and n_cut[20][1:] == n_cut[0][1:]
+
+
+def test_groups_under_crowded_anchors_reach_every_copy(spark):
+    texts = near_copies(12) + near_copies(2) * 3
+    covered, strings = defaultdict(set), defaultdict(list)
+    for row in repeat_groups(documents(spark, enumerate(texts)), 40, max_fragments=2).collect():
+        covered[row.doc_id].update(range(row.start, row.start + row.length))
+        strings[row.repeat_id].append(texts[row.doc_id].encode()[row.start : row.start + row.length])
+
+    expected = brute_force(texts, 40)
+    assert all(len(own) > 1 and len(set(own)) == 1 for own in strings.values())
+    for doc_id, text in enumerate(texts):
+        assert covered[doc_id] == {position for run in expected[text][0] for position in range(*run)}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

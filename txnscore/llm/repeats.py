@@ -6,17 +6,19 @@ meet when fragments are shuffled by anchor.
 
 1. Anchors are counted without moving text. A fragment whose anchor is unique holds no repeated window.
 2. The others are cut out, and equal ones are merged before the shuffle.
-3. An anchor that still has too many fragments gives them up to be cut again with longer grams. At worst a gram is
-   a whole window, and its anchor has one distinct fragment.
+3. An anchor that still has too many fragments gives them up to be cut again with longer grams, each once however
+   often it occurs. At worst a gram is a whole window, and its anchor has one distinct fragment.
 4. Tasks sort the suffixes of some anchors at a time and scan them for maximal repeats.
+5. What is found in a fragment is handed back to the fragments that it was cut from, and only then to the rows.
 
 Hashes only decide where strings meet; strings are compared by their bytes. Texts are read as UTF-8, null as
 empty, and a match never goes on into another row. Every row counts, so a repeated row repeats its whole text.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,18 @@ _SUFFIX_ARRAY_BYTES = 1 << 15
 _FAR = (1 << 31) - 1
 
 
+class _Level(NamedTuple):
+    """The fragments for one length of gram.
+
+    `places` has the `start` of each in what it was cut from: at the first level a row, known by its `IDENTITY`,
+    later a distinct fragment of the level before, known by `outer_anchor` and `outer_digest`. `settled` has the
+    distinct fragments that aren't cut again, with their `text` and whether they are `copied` in the input.
+    """
+
+    places: DataFrame
+    settled: DataFrame
+
+
 def remove_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, *, max_fragments: int = MAX_FRAGMENTS_PER_ANCHOR
 ) -> DataFrame:
@@ -52,10 +66,10 @@ def remove_repeats(
     work per anchor and never changes the result.
     """
     with workspace(docs.sparkSession, "repeats") as stage:
-        fragments = _suspect_fragments(docs, min_length, max_fragments, stage)
-        cover = partial(_covered_ranges, min_length)
-        covered = stage(_by_anchor(fragments).mapInArrow(cover, "anchor long, digest long, low long, high long"))
-        spans = fragments.join(covered, _FRAGMENT).selectExpr(*IDENTITY, "start + low AS start", "start + high AS end")
+        levels = _suspect_fragments(docs, min_length, max_fragments, stage)
+        columns = "anchor long, digest long, low long, high long"
+        covered = _found_in_rows(levels, partial(_covered_ranges, min_length), columns, _outer_ranges, stage)
+        spans = covered.selectExpr(*IDENTITY, "start + low AS start", "start + high AS end")
         runs = staged(_merged(spans), "repeated-spans")
     release_shuffles(docs.sparkSession)
 
@@ -77,10 +91,10 @@ def repeat_groups(
     `remove_repeats` cuts, and odd rows are treated as there.
     """
     with workspace(docs.sparkSession, "repeats") as stage:
-        fragments = _suspect_fragments(docs, min_length, max_fragments, stage)
+        levels = _suspect_fragments(docs, min_length, max_fragments, stage)
         columns = "anchor long, digest long, repeat_id string, low long, length long"
-        listed = stage(_by_anchor(fragments).mapInArrow(partial(_listed_occurrences, min_length), columns))
-        pieces = fragments.join(listed, _FRAGMENT).selectExpr("repeat_id", *IDENTITY, "start + low AS start", "length")
+        listed = _found_in_rows(levels, partial(_listed_occurrences, min_length), columns, _outer_occurrences, stage)
+        pieces = listed.selectExpr("repeat_id", *IDENTITY, "start + low AS start", "length")
         whole = _joined_up(stage(pieces), stage)
         return staged(whole.select("repeat_id", doc_id_of("doc").alias("doc_id"), "start", "length"), "repeat-groups")
 
@@ -97,27 +111,63 @@ def _joined_up(occurrences: DataFrame, stage: Stage) -> DataFrame:
     return occurrences.drop("length").join(stage(chains), "repeat_id")
 
 
-def _suspect_fragments(docs: DataFrame, min_length: int, max_fragments: int, stage: Stage) -> DataFrame:
-    """Fragments that hold every repeated window: `anchor`, `digest`, `text`, and the row and `start` it is from."""
+def _suspect_fragments(docs: DataFrame, min_length: int, max_fragments: int, stage: Stage) -> list[_Level]:
+    """Levels of ever finer fragments. Between them, the settled ones hold every repeated window."""
     if min_length < 1:
         raise ValueError("repeats must be at least one byte long")
     grams = sorted({max(1, int(share * min_length)) for share in _GRAM_SHARES})
-    regions = _suspect_regions(docs, min_length, grams[0], stage)
-    settled = []
+    regions = _suspect_regions(docs, min_length, grams[0], stage).withColumn("copied", F.lit(False))
+    source, levels = IDENTITY, []
     for gram in grams:
         release_shuffles(docs.sparkSession)
-        columns = "anchor long, doc long, version long, start long, text binary"
-        cut = regions.mapInArrow(partial(_fragment_texts, min_length, gram), columns)
+        columns = "anchor long, {} long, {} long, copied boolean, start long, text binary".format(*source)
+        cut = regions.mapInArrow(partial(_fragment_texts, min_length, gram, [*source, "copied"]), columns)
         fragments = stage(cut.withColumn("digest", F.xxhash64("text")))
-        sizes = fragments.select(_FRAGMENT).distinct().groupBy("anchor").count()
+        places = fragments.select(*_FRAGMENT, *source, "start")
+        distinct = stage(fragments.groupBy(*_FRAGMENT, "text").agg(F.expr("count(*) > 1 OR any(copied) AS copied")))
+        sizes = distinct.groupBy("anchor").count()
         crowded = stage(sizes.where((F.col("count") > max_fragments) & F.lit(gram < min_length)))
         if crowded.isEmpty():
-            settled.append(fragments)
+            levels.append(_Level(places, distinct))
             break
-        settled.append(fragments.join(crowded, "anchor", "left_anti"))
-        regions = fragments.join(crowded, "anchor", "left_semi").select(*IDENTITY, "start", "text")
+        levels.append(_Level(places, distinct.join(crowded, "anchor", "left_anti")))
+        source = [f"outer_{name}" for name in _FRAGMENT]
+        given_up = distinct.join(crowded, "anchor", "left_semi")
+        regions = given_up.withColumnsRenamed(dict(zip(_FRAGMENT, source))).withColumn("start", F.lit(0).cast("long"))
     release_shuffles(docs.sparkSession)
-    return reduce(DataFrame.unionByName, settled)
+    return levels
+
+
+def _found_in_rows(
+    levels: list[_Level],
+    scan: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    columns: str,
+    hand_back: Callable[[DataFrame], DataFrame],
+    stage: Stage,
+) -> DataFrame:
+    """The `columns` that `scan` finds in fragments, with the `IDENTITY` and `start` of every place of these.
+
+    `hand_back` restates what is found at the places of one level as found in the fragments of the level before.
+    """
+    placed = None
+    for places, settled in reversed(levels):
+        found = settled.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, columns)
+        if placed is not None:
+            found = found.unionByName(hand_back(placed))
+        placed = places.join(stage(found), _FRAGMENT)
+    return placed
+
+
+def _outer_ranges(covered: DataFrame) -> DataFrame:
+    """The `_covered_ranges` of fragments that were cut again, from those of their parts."""
+    per_fragment = covered.groupBy(F.col("outer_anchor").alias("anchor"), F.col("outer_digest").alias("digest"))
+    return per_fragment.agg(F.expr("min(start + low) AS low"), F.expr("max(start + high) AS high"))
+
+
+def _outer_occurrences(listed: DataFrame) -> DataFrame:
+    """The `_listed_occurrences` in fragments that were cut again, from those in their parts."""
+    outer = "outer_anchor AS anchor", "outer_digest AS digest"
+    return listed.selectExpr(*outer, "repeat_id", "start + low AS low", "length")
 
 
 def _suspect_regions(docs: DataFrame, min_length: int, gram: int, stage: Stage) -> DataFrame:
@@ -157,11 +207,6 @@ def _excerpts(data: Column, spans: Column, beyond: int = 0) -> Column:
     return F.transform(F.array(data), lambda own: F.transform(spans, lambda span: excerpt(own, span)))[0]
 
 
-def _by_anchor(fragments: DataFrame) -> DataFrame:
-    distinct = fragments.groupBy(*_FRAGMENT, "text").agg((F.count("*") > 1).alias("copied"))
-    return distinct.repartition("anchor").sortWithinPartitions("anchor")
-
-
 def _merged(spans: DataFrame) -> DataFrame:
     """Per row of the input, its `spans` in order, those that touch or overlap joined."""
     runs = _in_runs(spans, IDENTITY).agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -183,7 +228,9 @@ def _fragment_windows(min_length: int, gram: int, batches: Iterable[pa.RecordBat
         yield pa.record_batch({"anchor": anchors, **identity, "start": starts, "end": starts + n_windows})
 
 
-def _fragment_texts(min_length: int, gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragment_texts(
+    min_length: int, gram: int, keep: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         regions = Texts.of(batch["text"])
         fragments = cut_fragments(regions, min_length, gram)
@@ -192,9 +239,9 @@ def _fragment_texts(min_length: int, gram: int, batches: Iterable[pa.RecordBatch
             anchors, owners, starts, n_windows = (own[low : low + _FRAGMENTS_PER_BATCH] for own in fragments)
             sizes = n_windows + min_length - 1
             texts = Texts(regions.data[ranges(regions.bounds[owners] + starts, sizes)], bounds_of(sizes))
-            identity = {name: batch[name].take(owners) for name in IDENTITY}
+            kept = {name: batch[name].take(owners) for name in keep}
             starts = batch["start"].to_numpy()[owners] + starts
-            yield pa.record_batch({"anchor": anchors, **identity, "start": starts, "text": texts.to_arrow()})
+            yield pa.record_batch({"anchor": anchors, **kept, "start": starts, "text": texts.to_arrow()})
 
 
 def _scanned(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[tuple[pa.RecordBatch, Occurrences]]:
