@@ -1,5 +1,7 @@
 """The approximate operators keep their stated errors, also on awkward distributions."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -90,6 +92,25 @@ def test_quartiles_of_sorted_and_tied_values_in_many_partitions(spark, awkward):
     np.testing.assert_allclose(exact[list(QUARTILES)], expected, rtol=1e-14)
 
 
+def test_the_chunks_of_long_partitions_never_meet_in_one_merge(spark, awkward, monkeypatch):
+    def merge_few(group: pa.Table, size: int):
+        if len(group) > 40:
+            raise MemoryError(f"{len(group)} sketches in one merge")
+        return merge(group, size)
+
+    merge, table = sketches.merge_sketches, pd.concat([awkward[["plain", "third_tied"]]] * 10)
+    monkeypatch.setattr(sketches, "merge_sketches", merge_few)
+    monkeypatch.setattr(sketches, "chunks", partial(sketches.chunks, max_values=1))
+    rows = frame(spark, table).repartitionByRange(2, "plain").sortWithinPartitions("plain")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5000}):
+        exact = by_key(profile_columns(rows, list(table)), "column_name")
+        assert_ranks_are_close(by_key(estimate_quartiles(rows, list(table)), "column_name"), table)
+
+    expected = table[exact.index].describe().T
+    actual = exact[["n", "mean", "stddev", "min_value", *QUARTILES, "max_value"]]
+    np.testing.assert_allclose(actual, expected, rtol=1e-12)
+
+
 @pytest.mark.parametrize("tables", TABLES)
 def test_estimated_densities(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

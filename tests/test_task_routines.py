@@ -1,6 +1,7 @@
 """Properties of the NumPy routines that run inside tasks. They must not depend on how rows fall into batches."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,20 @@ def test_chunks_keep_all_rows_and_stay_bounded():
     np.testing.assert_array_equal(np.hstack(found), [range(70), [math.nan] * 70])
 
 
+def test_four_times_the_rows_of_a_partition_take_no_more_memory():
+    batch = pa.record_batch({"doubles": pa.ListArray.from_arrays(np.arange(10_001) * 32, np.ones(320_000))})
+
+    def peak_bytes(n_batches: int) -> int:
+        tracemalloc.start()
+        try:
+            assert sum(chunk.sum() for chunk in chunks([batch] * n_batches)) == 320_000 * n_batches
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(100) < 1.1 * peak_bytes(25) < 64 << 20
+
+
 @without_files
 @pytest.mark.parametrize("stride", [1, 2, 3])
 @given(st.lists(st.tuples(st.lists(scores), st.lists(scores)), min_size=1, max_size=4), st.lists(scores, max_size=6))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.numeric import quoted
 
-# A task sorts at most about this many values at a time: 128 MB of doubles.
-CHUNK_VALUES = 1 << 24
+# A task sorts at most about this many values at a time: 16 MB of doubles, a small part of a usual partition.
+# While a chunk is joined, its pieces and the chunk before it are held too, and so on every core of an executor.
+CHUNK_VALUES = 1 << 21
 
 
 def as_doubles(columns: Sequence[Column | str]) -> Column:

@@ -1,7 +1,8 @@
 """Quantile sketches of many columns from one scan.
 
-Tasks sort their own rows as arrays, which takes a fraction of the time of feeding `percentile_approx` value by
-value. Sketches are merged in two stages, so no task gets one from each of a million input partitions.
+Tasks sort their own rows as arrays, a chunk at a time, which takes a fraction of the time of feeding
+`percentile_approx` value by value. Sketches are merged in two stages, so no task gets one from each of a million
+input partitions, or from each chunk of a long one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,8 @@ from txnscore.schema import CLASSES, NORMAL
 STEPS_OF_ERROR = 1.5
 
 _PARTITIONS_PER_MERGE = 1000
+# A partition's chunks are dealt in turn to this many lanes, which the first stage merges apart.
+_LANES = 32
 
 
 def merge_block() -> Column:
@@ -33,9 +36,9 @@ def sketch_columns(rows: DataFrame, columns: Sequence[Column | str], size: int,
     schema = f"column_no bigint, class_no bigint, {SKETCH_COLUMNS}"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for number, chunk in enumerate(chunks(batches)):
             sketches = [
-                {"column_no": column_no, "class_no": class_no, **sketch_values(values, size)}
+                {"lane": number % _LANES, "column_no": column_no, "class_no": class_no, **sketch_values(values, size)}
                 for column_no, *of_classes in finite_by_class(chunk)
                 for class_no, values in zip(CLASSES, of_classes)
                 if len(values)
@@ -49,9 +52,9 @@ def sketch_columns(rows: DataFrame, columns: Sequence[Column | str], size: int,
 
     merged = (
         rows.select(as_doubles([label or F.lit(NORMAL), *columns]))
-        .mapInArrow(sketch, schema)
+        .mapInArrow(sketch, f"lane bigint, {schema}")
         .withColumn("block", merge_block())
-        .groupBy("column_no", "class_no", "block")
+        .groupBy("column_no", "class_no", "block", "lane")
         .applyInArrow(lambda block: merge(block, min(size, block["n"].to_numpy().sum())), schema)
         .groupBy("column_no", "class_no")
         .applyInArrow(lambda blocks: merge(blocks, size), schema)
